@@ -91,6 +91,10 @@ class Kind:
     def overview_table(self) -> str:
         return f"{self.name}_overview"
 
+    @property
+    def feed_table(self) -> str:
+        return f"{self.name}_feed"
+
     def stored_schema(self, measure_type: str = "float") -> T.StructType:
         """Stored rows. ``row_id`` names a row and orders rows that share a key."""
         return schema_of(row_id="bigint", **self._types(measure_type, "timestamp_ntz"))

@@ -20,7 +20,7 @@ _REQUEST = {
 SCHEMAS = {
     **{kind.table: kind.stored_schema() for kind in KINDS},
     **{kind.overview_table: kind.overview_schema(count_type="int") for kind in KINDS},
-    **{f"{kind.name}_feed": kind.feed_schema() for kind in KINDS},
+    **{kind.feed_table: kind.feed_schema() for kind in KINDS},
     "load_requests": schema_of(
         **_REQUEST, range_start="timestamp_ntz", range_end="timestamp_ntz", utc_offset_minutes="int"
     ),
@@ -37,6 +37,11 @@ SCHEMAS = {
 }
 
 
+def read_table(spark: SparkSession, name: str, path: str) -> DataFrame:
+    """The Parquet data at ``path``, read with the schema declared for table ``name``."""
+    return spark.read.schema(SCHEMAS[name]).parquet(path)
+
+
 def exchange_codes(exchanges: DataFrame) -> list[str]:
     """The known exchange codes as a list, which is checked to be short."""
     found = exchanges.select("exchange").take(_MAX_EXCHANGES + 1)
@@ -53,7 +58,7 @@ class Inputs:
     folder: str
 
     def table(self, name: str) -> DataFrame:
-        return self.spark.read.schema(SCHEMAS[name]).parquet(f"{self.folder}/{name}.parquet")
+        return read_table(self.spark, name, f"{self.folder}/{name}.parquet")
 
     def rows(self, kind: Kind) -> DataFrame:
         return self.table(kind.table)
@@ -65,7 +70,7 @@ class Inputs:
         return self.rows(TICK)
 
     def feed(self, kind: Kind) -> DataFrame:
-        return self.table(f"{kind.name}_feed")
+        return self.table(kind.feed_table)
 
     def overview(self, kind: Kind) -> DataFrame:
         return self.table(kind.overview_table).to(kind.overview_schema())

@@ -26,12 +26,14 @@ _MAX_NAMED_PARTITIONS = 5_000
 _MAX_NAMED_FOLDERS = 32
 
 # Spark cannot skip row groups by a timestamp_ntz, so each row also carries its minute's number.
+# Files that other programs wrote lack it, and are read without skipping.
 _MINUTE = "minute_no"
 
 # Text that can name a folder on any file system and is read back unchanged. Other text (empty,
 # very long, not ASCII) is filed under a digest, and its rows carry the true spelling.
 _FOLDER_SAFE = "(?!__)[ -~]{1,80}"
 _DIGEST_PREFIX = "__"
+_DIGEST = f"^{_DIGEST_PREFIX}[0-9a-f]{{64}}$"
 _SPELLING = "spelling"
 
 
@@ -112,7 +114,7 @@ class PartitionedTable:
         """The rows in ``scope``, optionally with fields of Spark's ``_metadata`` column."""
         rows = self._scan(scope.partitions)
         if scope.minutes:
-            rows = rows.where(F.col(_MINUTE).between(*scope.minutes))
+            rows = rows.where(F.isnull(_MINUTE) | F.col(_MINUTE).between(*scope.minutes))
         return self._as_declared(rows, file_columns)
 
     def scope_of(self, wanted: DataFrame, span: tuple[str, str] | None = None) -> Scope:
@@ -165,7 +167,7 @@ class PartitionedTable:
 
     def _scan(self, only: Mapping[str, Collection]) -> DataFrame:
         """The rows as filed, listing and reading only the folders that ``only`` allows."""
-        labels = {name: {_label(v) for v in values if v is not None} for name, values in only.items()}
+        labels = {name: {*values, *map(_label, values)} - {None} for name, values in only.items()}
         extra = [StructField(_MINUTE, LongType())]
         if self._texts:
             extra.append(StructField(_SPELLING, StructType([self.schema[n] for n in self._texts])))
@@ -198,7 +200,7 @@ class PartitionedTable:
         from_files = [f"_metadata.{name}" for name in file_columns]
         if not self._texts:
             return filed.selectExpr(*self.schema.names, *from_files)
-        digested = " OR ".join(f"startswith({name}, '{_DIGEST_PREFIX}')" for name in self._texts)
+        digested = " OR ".join(f"{name} RLIKE '{_DIGEST}'" for name in self._texts)
         spelt = (f"{_SPELLING}.{n}" if n in self._texts else n for n in self.schema.names)
         plain = filed.where(f"NOT ({digested})").selectExpr(*self.schema.names, *from_files)
         return plain.union(filed.where(digested).selectExpr(*spelt, *from_files))

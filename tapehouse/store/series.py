@@ -21,7 +21,7 @@ from tapehouse.runtime import pin, run_together
 from tapehouse.schema import TIME_ORDER, Kind
 from tapehouse.sources.folder import Folder
 from tapehouse.sources.rewrites import Rewrites
-from tapehouse.sources.tables import ROWS_PER_FILE, FlatTable, PartitionedTable, own_attempt
+from tapehouse.sources.tables import ROWS_PER_FILE, FlatTable, PartitionedTable, Scope, own_attempt
 
 _log = logging.getLogger(__name__)
 
@@ -237,9 +237,9 @@ class SeriesStore:
         """
         self._before_write()
         measured = rows if sized_like is None else sized_like
-        identity = [*self.kind.key, "row_id"]
-        stored = self._around(measured, ("datetime", "datetime")).select(*identity)
-        self._table.append(rows.join(stored, identity, "left_anti"), measured)
+        stored = self._around(measured, ("datetime", "datetime")).alias("stored")
+        same = all_of(F.expr(f"new.{name} <=> stored.{name}") for name in (*self.kind.key, "row_id"))
+        self._table.append(rows.alias("new").join(stored, same, "left_anti"), measured)
 
     # Deleting and rewriting
 
