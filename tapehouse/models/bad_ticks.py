@@ -8,14 +8,14 @@ score adds up its surprises, each roughly the negative logarithm of how often th
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, WindowSpec
+from pyspark.sql import DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
-from tapehouse.functions.measures import quoted, total_size, wide
+from tapehouse.functions.measures import total_size, wide
 from tapehouse.functions.times import MICROS_PER_SECOND, micros_between
 from tapehouse.operators.keyed import Lookup
-from tapehouse.operators.ordering import SlicedOrder, number_all
-from tapehouse.operators.quality import book_faults
+from tapehouse.operators.ordering import with_neighbours, number_all
+from tapehouse.operators.quality import book_faults, with_absent_prices_null
 from tapehouse.runtime import pin
 from tapehouse.schema import ASK_VOLUMES, BID_VOLUMES, INSTRUMENT, TICK, TIME_ORDER
 
@@ -36,14 +36,11 @@ _UNSEEN_RATE = 1e-6
 
 def tick_signals(ticks: DataFrame) -> DataFrame:
     """What the model looks at in every tick: measurements, and a struct of discrete ``faults``."""
-
-    def price(name: str) -> Column:
-        return F.when(quoted(name), wide(name))
-
-    last, bid, ask = price("last_price"), price("bid_price_1"), price("ask_price_1")
+    last, bid, ask = wide("last_price"), wide("bid_price_1"), wide("ask_price_1")
     level = F.abs(F.coalesce(bid, ask))
     faults = book_faults() | {"no_price": last.isNull(), "no_local_time": F.isnull("local_time")}
-    signals = ticks.select(
+    flags = (hit.eqNullSafe(True).alias(name) for name, hit in faults.items())
+    signals = with_absent_prices_null(ticks).select(
         "row_id",
         *TICK.key,
         last.alias("price"),
@@ -51,17 +48,16 @@ def tick_signals(ticks: DataFrame) -> DataFrame:
         ((ask - bid) / level).alias("spread"),
         (micros_between("datetime", "local_time") / MICROS_PER_SECOND).alias("delay"),
         F.log1p(total_size((*BID_VOLUMES, *ASK_VOLUMES))).alias("book_size"),
-        F.struct(*(hit.eqNullSafe(True).alias(name) for name, hit in faults.items())).alias("faults"),
+        F.struct(*flags).alias("faults"),
     )
 
     def with_jump(rows: DataFrame, window: WindowSpec) -> DataFrame:
         """The distance to the closest neighbouring price, which stays small at a real gap."""
         neighbours = [F.lag("price", offset).over(window) for offset in (-2, -1, 1, 2)]
         distances = (F.abs(F.col("price") / neighbour - 1) for neighbour in neighbours)
-        return rows.withColumn("price_jump", F.least(*distances))
+        return rows.withColumn("price_jump", F.least(*distances)).drop("price")
 
-    order = SlicedOrder.of(ticks, INSTRUMENT, TIME_ORDER)
-    return order.nearby(signals, with_jump, before=2, after=2).drop("price")
+    return with_neighbours(signals, INSTRUMENT, TIME_ORDER, with_jump, before=2, after=2)
 
 
 def learn_profiles(signals: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tapehouse.functions.measures import positive, quoted, total_size, wide
 from tapehouse.functions.times import seconds, storage_literal
-from tapehouse.operators.ordering import SlicedOrder
+from tapehouse.operators.ordering import with_neighbours
 from tapehouse.runtime import pin
 from tapehouse.schema import ASK_VOLUMES, BID_VOLUMES, DEFAULT_ZONE, INSTRUMENT, TICK, TIME_ORDER
 from tapehouse.sources.folder import Folder
@@ -55,14 +55,12 @@ def book_features(ticks: DataFrame) -> DataFrame:
         )
         return stepped.withColumn("past_moves", F.avg("last_move").over(past))
 
-    order = SlicedOrder.of(books, INSTRUMENT, TIME_ORDER)
+    examples = with_neighbours(
+        books, INSTRUMENT, TIME_ORDER, in_context, before=_MEMORY_TICKS + 1, after=1
+    ).fillna(0.0, list(FEATURES))
     soon = F.col("next_time") <= F.col("datetime") + seconds(_HORIZON_SECONDS)
     outcome = F.when(soon & F.expr("next_bid != bid"), F.expr("next_bid > bid"))
-    return (
-        order.nearby(books, in_context, before=_MEMORY_TICKS + 1, after=1)
-        .select("row_id", *TICK.key, *FEATURES, "next_time", outcome.alias("moved_up"))
-        .fillna(0.0, list(FEATURES))
-    )
+    return examples.select("row_id", *TICK.key, *FEATURES, "next_time", outcome.alias("moved_up"))
 
 
 @dataclass(frozen=True)

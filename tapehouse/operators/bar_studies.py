@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tapehouse.functions import times
 from tapehouse.functions.measures import positive, wide
 from tapehouse.operators.keyed import first_per_key, top_per_key
-from tapehouse.operators.ordering import SlicedOrder, Total
+from tapehouse.operators.ordering import SlicedOrder, Total, with_neighbours, with_previous
 from tapehouse.runtime import pin
 from tapehouse.schema import BAR
 
@@ -30,17 +30,14 @@ def daily(bars: DataFrame) -> DataFrame:
     return bars.where("bar_interval = 'd'")
 
 
-def ordered_closes(bars: DataFrame) -> tuple[DataFrame, SlicedOrder]:
-    """The positive closes of every series, one per time, and their order."""
-    rows = bars.select("row_id", *BAR.key, "close_price")
-    order = SlicedOrder.of(rows, BAR.series, ["datetime"])
-    closes = first_per_key(order.cluster(rows), BAR.key).where(positive("close_price"))
-    return closes.drop("row_id"), order
+def positive_closes(bars: DataFrame) -> DataFrame:
+    """The key and close of the bars that count and have a positive close."""
+    earliest = first_per_key(bars, BAR.key)
+    return earliest.where(positive("close_price")).select(*BAR.key, "close_price")
 
 
 def rolling_stats(bars: DataFrame, length: int = 20) -> DataFrame:
     """Log returns, and the mean, channel and volatility of the last ``length`` bars."""
-    closes, order = ordered_closes(bars)
     close = wide("close_price")
 
     def statistics(rows: DataFrame, window: WindowSpec) -> DataFrame:
@@ -56,7 +53,9 @@ def rolling_stats(bars: DataFrame, length: int = 20) -> DataFrame:
             }
         )
 
-    return order.nearby(closes, statistics, before=length).drop("close_price")
+    return with_neighbours(
+        bars, BAR.series, ["datetime"], statistics, before=length, prepare=positive_closes
+    ).drop("close_price")
 
 
 def exponential_averages(bars: DataFrame, spans: Sequence[int] = (12, 26)) -> DataFrame:
@@ -72,7 +71,8 @@ def exponential_averages(bars: DataFrame, spans: Sequence[int] = (12, 26)) -> Da
     size = int(math.log(_LARGEST_WEIGHT) / -math.log(min(decays.values())))
     reach = math.ceil(math.log(sys.float_info.min) / math.log(max(decays.values())) / size)
 
-    closes, order = ordered_closes(bars)
+    order = SlicedOrder.of(bars, BAR.series, ["datetime"])
+    closes = order.hold(positive_closes(order.cluster(bars)))
     placed = order.number(closes, "position").selectExpr(
         "*", f"(position - 1) DIV {size} AS block", f"(position - 1) % {size} + 1 AS step"
     )
@@ -86,19 +86,20 @@ def exponential_averages(bars: DataFrame, spans: Sequence[int] = (12, 26)) -> Da
     def handed_on(name: str, decay: float) -> Column:
         return F.col(name) * decay**size * F.pow(decay**size, F.col("distance") - 1)
 
+    def average(name: str, decay: float) -> Column:
+        so_far = Window.partitionBy(*block).orderBy("step")
+        return (F.zeroifnull(name) + F.sum(at_block_start(decay)).over(so_far)) * F.pow(decay, "step")
+
+    sums = (F.sum(at_block_start(decay)).alias(name) for name, decay in decays.items())
     carried = (
         placed.groupBy(*block)
-        .agg(F.max("step").alias("bars"), *(F.sum(at_block_start(d)).alias(n) for n, d in decays.items()))
+        .agg(F.max("step").alias("bars"), *sums)
         .where(F.col("bars") == size)
         .withColumn("distance", F.explode(F.sequence(F.lit(1), F.lit(reach))))
         .groupBy(*BAR.series, (F.col("block") + F.col("distance")).alias("block"))
         .agg(*(F.sum(handed_on(name, decay)).alias(name) for name, decay in decays.items()))
     )
-    so_far = Window.partitionBy(*block).orderBy("step").rowsBetween(Window.unboundedPreceding, 0)
-    averages = (
-        ((F.zeroifnull(name) + F.sum(at_block_start(d)).over(so_far)) * F.pow(d, "step")).alias(name)
-        for name, d in decays.items()
-    )
+    averages = (average(name, decay).alias(name) for name, decay in decays.items())
     return placed.join(carried, block, "left").select(*BAR.key, *averages)
 
 
@@ -116,17 +117,18 @@ def continuous_futures(bars: DataFrame) -> DataFrame:
     leading = first_per_key(months, [*product, "datetime"], (F.desc("open_interest"), "symbol"))
     leading = pin(leading.select(*product, "datetime", "symbol", "close_price"))
 
-    order = SlicedOrder.of(leading, product, ["datetime"])
     outgoing = months.selectExpr(
         "exchange", "datetime", "symbol AS symbol_before", "close_price AS outgoing_close"
     )
     rolls = (
-        order.previous(leading, symbol_before="symbol")
+        with_previous(leading, product, ["datetime"], symbol_before="symbol")
         .join(outgoing, ["exchange", "datetime", "symbol_before"], "left")
         .withColumn("rolled", F.expr("(symbol != symbol_before) IS TRUE"))
     )
     factor = F.when(F.col("rolled"), wide("close_price") / wide("outgoing_close"))
-    adjusted = order.running(rolls, inclusive=False, backwards=True, later=Total.product(factor))
+    adjusted = SlicedOrder.of(leading, product, ["datetime"]).running(
+        rolls, inclusive=False, backwards=True, later=Total.product(factor)
+    )
     return adjusted.selectExpr(
         *leading.columns, "rolled", "close_price * nvl(later, 1D) AS adjusted_close"
     )

@@ -13,7 +13,7 @@ from tapehouse.functions.times import micros_between
 from tapehouse.operators import intake
 from tapehouse.operators.intake import Exchanges, Screening, keyed_records
 from tapehouse.operators.keyed import Lookup, first_per_key
-from tapehouse.operators.ordering import SlicedOrder, Total
+from tapehouse.operators.ordering import SlicedOrder, Total, distinct, with_previous
 from tapehouse.runtime import pin
 from tapehouse.schema import ARRIVAL_ORDER, DEFAULT_ZONE, TICK, Kind
 
@@ -105,9 +105,8 @@ def summarize_batches(feed: DataFrame, kind: Kind, zone: str = DEFAULT_ZONE) ->
     """One row per batch and series, which shows the batches that mix series or come unsorted."""
     parts = ("batch_id", *kind.series)
     delivered = keyed_records(feed, kind, zone).select("record_id", *parts, "datetime")
-    order = SlicedOrder.of(delivered, parts, ["record_id"])
     summaries = pin(
-        order.previous(order.cluster(delivered).distinct(), time_before="datetime")
+        with_previous(delivered, parts, ["record_id"], distinct, time_before="datetime")
         .groupBy(*parts)
         .agg(
             F.count("*").alias("record_count"),

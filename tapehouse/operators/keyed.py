@@ -51,10 +51,15 @@ class Lookup:
         limit = table.sparkSession.conf.get(BROADCAST_BYTES, str(_DEFAULT_BROADCAST_BYTES))
         self.is_small = (size or 0) <= int(limit)
 
+    @property
+    def hinted(self) -> DataFrame:
+        """The table, marked for broadcast if it fits, for a plain join onto evenly spread rows."""
+        return F.broadcast(self.table) if self.is_small else self.table
+
     def attach(self, rows: DataFrame, how: str = "inner") -> DataFrame:
         """Join the table onto ``rows``; ``how`` is inner, left, left_semi or left_anti."""
         if self.is_small:
-            return rows.join(F.broadcast(self.table), self.keys, how)
+            return rows.join(self.hinted, self.keys, how)
         sizes = rows.groupBy(*self.keys).agg(F.count("*").alias("_rows"))
         busiest = F.broadcast(pin(sizes.orderBy(F.desc("_rows")).limit(_BUSIEST_KEYS)))
         their_entries = F.broadcast(self.table.join(busiest, self.keys, "left_semi"))

@@ -64,10 +64,7 @@ def warmup_bars(
     bars: DataFrame, requests: DataFrame, count: int = 20, zone: str = DEFAULT_ZONE
 ) -> DataFrame:
     """The last ``count`` bars before each requested range, to prime a strategy's indicators."""
-    requests = requests_for(requests, BAR, zone)
-    wanted = requests.groupBy(*BAR.series).agg(F.max("range_start").alias("_until"))
-    bars = Lookup(wanted, BAR.series).prefilter(bars, F.expr("datetime < _until"))
-    return rows_before(first_per_key(bars, BAR.key), requests, BAR.series, count).selectExpr(
+    return rows_before(bars, requests_for(requests, BAR, zone), BAR.series, count).selectExpr(
         "request_id", "rows_back AS bars_back", "row_id", "datetime", *BAR_MEASURES
     )
 
@@ -80,8 +77,6 @@ def quotes_as_of(ticks: DataFrame, requests: DataFrame, zone: str = DEFAULT_ZONE
     quotes = ticks.where(quoted("last_price")).select(
         *INSTRUMENT, "row_id", "datetime", "last_price", "bid_price_1", "ask_price_1"
     )
-    wanted = probes.groupBy(*INSTRUMENT).agg(F.max("as_of").alias("_until"))
-    quotes = Lookup(wanted, INSTRUMENT).prefilter(quotes, F.expr("datetime <= _until"))
     age = times.micros_between("latest.datetime", "as_of")
     return latest_row(probes, quotes, INSTRUMENT, F.col("as_of"), "request_id").select(
         "request_id", "as_of", "latest.*", age.alias("age_us")

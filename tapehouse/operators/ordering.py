@@ -1,9 +1,12 @@
 """Window calculations over ordered groups of any size.
 
 A window partitioned by series sends a whole series to one task, and one busy instrument can hold
-a third of the data. ``SlicedOrder`` cuts such a group into consecutive slices of similar row
-count, runs the window per slice, and passes only totals or a few edge rows between slices. The
-results equal those of the plain window.
+a third of the data. Here such a group is cut into consecutive slices of similar row count, and the
+window runs per slice. Running totals are carried from slice to slice, and windows that look at
+neighbouring rows get slices that overlap. The results equal those of the plain window.
+
+Groups are given by ``keys`` and ascend by ``order``. Neither set of columns may hold nulls, and
+together they should identify a row.
 """
 
 from __future__ import annotations
@@ -19,12 +22,16 @@ from tapehouse.runtime import pin
 
 SLICE = "_slice"
 SLICE_ROWS = "spark.tapehouse.sliceRows"
-MIN_SLICE_ROWS = 50_000
-MAX_SLICE_ROWS = 1_000_000
+MIN_SLICE_ROWS = 60_000
 
-# Slices grow rather than exceed this number, which bounds everything broadcast in this module.
-_MAX_SLICES = 250_000
+_MAX_SLICE_ROWS = 1_000_000
 _SAMPLES_PER_SLICE = 32
+_SAMPLES_PER_NEIGHBOUR = 8
+# Slices grow rather than let the sample exceed this size. That leaves at most about 250,000 cuts,
+# which bounds everything that is broadcast per cut or per slice.
+_MAX_SAMPLES = 8_000_000
+
+Step = Callable[[DataFrame], DataFrame]
 
 
 @dataclass(frozen=True)
@@ -54,12 +61,11 @@ class Total:
 
 @dataclass(frozen=True)
 class SlicedOrder:
-    """Groups by ``keys``, ascending by ``order``, with the points at which large groups are cut.
+    """Ordered groups, with the positions at which the large ones are cut.
 
-    Neither set of columns may hold nulls, and together they should identify a row. A row's slice
-    depends only on these columns and the pinned cuts, so a retried task assigns the same slices.
-    The cuts affect balance and never results, so they may be measured on cheaper rows than the
-    ones they are applied to.
+    A row's slice depends only on its own columns and the pinned cuts, so a retried task assigns
+    the same slices. The cuts affect balance and never totals, so they may be measured on cheaper
+    rows than the ones they are applied to.
     """
 
     keys: tuple[str, ...]
@@ -74,42 +80,47 @@ class SlicedOrder:
         rows: DataFrame,
         keys: Sequence[str],
         order: Sequence[str],
-        min_rows: int = MIN_SLICE_ROWS,
-        max_rows: int = MAX_SLICE_ROWS,
+        slice_rows: Callable[[int], int] | None = None,
     ) -> SlicedOrder:
-        """Measure the groups of ``rows`` and cut those that exceed a fair share of the work."""
-        keys, order, spark = tuple(keys), tuple(order), rows.sparkSession
-        sizes = rows.groupBy(*keys).agg(F.count("*").alias("_rows"))
-        total, largest = sizes.selectExpr("nvl(sum(_rows), 0)", "nvl(max(_rows), 0)").first()
-        fair_share = total // (2 * spark.sparkContext.defaultParallelism)
-        wanted = int(spark.conf.get(SLICE_ROWS, "0")) or min(max(fair_share, min_rows), max_rows)
-        slice_rows = max(wanted, total // _MAX_SLICES)
-        if largest <= slice_rows:
-            return cls(keys, order, total)
-        cuts = pin(_sample_cuts(rows, keys, order, slice_rows))
-        return cls(keys, order, total, cuts, cuts.agg(F.max(F.size("_cuts"))).first()[0] or 0)
+        """Cut the groups of ``rows`` that are too large for one task.
+
+        ``slice_rows`` turns the total row count into a slice size. The default is a share that
+        keeps all cores busy and still fits a task's memory.
+        """
+        return _measure(rows, rows, keys, order, slice_rows)
 
     @property
     def is_cut(self) -> bool:
-        return self.cuts is not None
+        return self.most_cuts > 0
 
     def assign(self, rows: DataFrame) -> DataFrame:
         """Add the ``SLICE`` column, which counts from 0 within each group."""
-        return self._locate(rows, "left") if self.is_cut else rows.withColumn(SLICE, F.lit(0))
+        if not self.is_cut:
+            return rows.withColumn(SLICE, F.lit(0))
+        return _place(self, rows, "left").drop("_copy")
 
     def cut_groups(self, rows: DataFrame) -> DataFrame:
         """Like ``assign``, but only the rows of groups that are cut."""
-        return self._locate(rows, "inner")
+        return _place(self, rows, "inner").drop("_copy")
 
     def cluster(self, rows: DataFrame) -> DataFrame:
         """If no group is too large, shuffle by group once for all per-group steps that follow."""
         return rows if self.is_cut else rows.repartition(*self.keys)
 
+    def hold(self, rows: DataFrame) -> DataFrame:
+        """Pin costly rows if a running total would otherwise compute them twice."""
+        return pin(rows) if self.is_cut else rows
+
+    def window(self, backwards: bool = False) -> WindowSpec:
+        """The window over one slice."""
+        part = (*self.keys, SLICE) if self.is_cut else self.keys
+        return Window.partitionBy(*part).orderBy(*map(F.desc if backwards else F.asc, self.order))
+
     def running(
         self, rows: DataFrame, *, inclusive: bool = True, backwards: bool = False, **totals: Total
     ) -> DataFrame:
         """Add each total over the group's rows up to this one (``backwards``: from this one)."""
-        frame = self._window(backwards).rowsBetween(
+        frame = self.window(backwards).rowsBetween(
             Window.unboundedPreceding, Window.currentRow if inclusive else -1
         )
         own = {name: total.aggregate(total.value).over(frame) for name, total in totals.items()}
@@ -124,7 +135,7 @@ class SlicedOrder:
         slices = self.cut_groups(rows).groupBy(*self.keys, SLICE)
         carried = slices.agg(*(t.aggregate(t.value).alias(name) for name, t in totals.items()))
         carry = [t.aggregate(name).over(earlier_slices).alias(name) for name, t in totals.items()]
-        carried = carried.select(*self.keys, SLICE, F.struct(*carry).alias("_carry"))
+        carried = pin(carried.select(*self.keys, SLICE, F.struct(*carry).alias("_carry")))
         merged = {name: t.merge(F.col("_carry")[name], F.col(name)) for name, t in totals.items()}
         return (
             self.assign(rows)
@@ -138,61 +149,6 @@ class SlicedOrder:
         """Number each group's rows from 1 in the 64-bit column ``name``."""
         return self.running(rows, **{name: Total.sum(F.lit(1))})
 
-    def nearby(
-        self,
-        rows: DataFrame,
-        compute: Callable[[DataFrame, WindowSpec], DataFrame],
-        before: int = 0,
-        after: int = 0,
-    ) -> DataFrame:
-        """Let ``compute`` add window columns that look at most so many rows back and ahead."""
-        if not self.is_cut:
-            return compute(rows, self._window())
-        padded = self.assign(rows).withColumn("_own", F.lit(True))
-        for reach, backwards in ((before, False), (after, True)):
-            if reach:
-                lent = self._lend_edges(rows, reach, backwards)
-                padded = padded.unionByName(lent.withColumn("_own", F.lit(False)))
-        return compute(padded, self._window()).where("_own").drop(SLICE, "_own")
-
-    def previous(self, rows: DataFrame, **values: Column | str) -> DataFrame:
-        """Add the given values from the group's previous row, null in its first."""
-        return self.nearby(rows, partial(_shifted, F.lag, values), before=1)
-
-    def following(self, rows: DataFrame, **values: Column | str) -> DataFrame:
-        """Add the given values from the group's next row, null in its last."""
-        return self.nearby(rows, partial(_shifted, F.lead, values), after=1)
-
-    def _sorting(self, backwards: bool) -> list[Column]:
-        return [F.desc(name) if backwards else F.asc(name) for name in self.order]
-
-    def _window(self, backwards: bool = False) -> WindowSpec:
-        part = (*self.keys, SLICE) if self.is_cut else self.keys
-        return Window.partitionBy(*part).orderBy(*self._sorting(backwards))
-
-    def _locate(self, rows: DataFrame, how: str) -> DataFrame:
-        """Count the cuts before each row by a binary search, unrolled so that it is compiled."""
-        found = rows.join(F.broadcast(self.cuts), list(self.keys), how).withColumn(SLICE, F.lit(0))
-        here, passed = F.struct(*self.order), F.col(SLICE)
-        for power in reversed(range(self.most_cuts.bit_length())):
-            step = 2**power
-            beyond = F.get("_cuts", passed + (step - 1)) < here
-            found = found.withColumn(SLICE, passed + F.when(beyond, step).otherwise(0))
-        # The one-element explode keeps the optimizer from inlining the steps into one another,
-        # which would double the expression with every step.
-        return found.select(*rows.columns, F.explode(F.array(SLICE)).alias(SLICE))
-
-    def _lend_edges(self, rows: DataFrame, reach: int, backwards: bool) -> DataFrame:
-        """Copy the last rows of each slice to every later slice that starts within ``reach``."""
-        from_end = F.row_number().over(self._window(not backwards))
-        edges = self.cut_groups(rows).withColumn("_rank", from_end).where(F.col("_rank") <= reach)
-        following = (
-            Window.partitionBy(*self.keys).orderBy(*self._sorting(backwards)).rowsBetween(1, reach)
-        )
-        edges = edges.withColumn("_reached", F.collect_set(SLICE).over(following))
-        borrowers = F.array_remove("_reached", F.col(SLICE))
-        return edges.select(*rows.columns, F.explode(borrowers).alias(SLICE))
-
 
 def number_all(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
     """Number all rows from 1 in one sequence, slice by slice."""
@@ -202,21 +158,123 @@ def number_all(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
     return SlicedOrder.of(grouped, ["_all"], order).number(grouped, name).drop("_all")
 
 
+def with_neighbours(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    compute: Callable[[DataFrame, WindowSpec], DataFrame],
+    *,
+    before: int = 0,
+    after: int = 0,
+    prepare: Step | None = None,
+) -> DataFrame:
+    """Let ``compute`` add window columns that look at most so many rows back and ahead.
+
+    ``prepare`` first reduces the rows of each position to at most one. Given here rather than
+    applied beforehand, it shares the window's shuffle when no group has to be cut.
+    """
+    prepared = prepare(rows) if prepare else rows
+    sliced = _measure(rows, prepared, keys, order, before=before, after=after)
+    if not sliced.is_cut:
+        return compute(prepare(sliced.cluster(rows)) if prepare else rows, sliced.window())
+
+    here, own = F.struct(*order), F.col(SLICE)
+    needed_later = F.when(here > F.get("_cuts", own)["overlap_after"], own + 1)
+    needed_earlier = F.when(here <= F.get("_cuts", own - 1)["overlap_until"], own - 1)
+    padded = _place(sliced, prepared, "left", (needed_later, needed_earlier))
+    return compute(padded, sliced.window()).where("_copy = 0").drop(SLICE, "_copy")
+
+
+def with_previous(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    prepare: Step | None = None,
+    **values: Column | str,
+) -> DataFrame:
+    """Add the given values from the group's previous row, null in its first."""
+    lagged = partial(_shifted, F.lag, values)
+    return with_neighbours(rows, keys, order, lagged, before=1, prepare=prepare)
+
+
+def with_next(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    prepare: Step | None = None,
+    **values: Column | str,
+) -> DataFrame:
+    """Add the given values from the group's next row, null in its last."""
+    led = partial(_shifted, F.lead, values)
+    return with_neighbours(rows, keys, order, led, after=1, prepare=prepare)
+
+
+def distinct(rows: DataFrame) -> DataFrame:
+    """The ``prepare`` step for rows that share a position only as exact copies."""
+    return rows.distinct()
+
+
 def _shifted(shift: Callable, values: dict, rows: DataFrame, window: WindowSpec) -> DataFrame:
     return rows.withColumns({name: shift(value).over(window) for name, value in values.items()})
 
 
-def _sample_cuts(
-    rows: DataFrame, keys: tuple[str, ...], order: tuple[str, ...], slice_rows: int
-) -> DataFrame:
-    """For each large group, the sorted positions that lie about ``slice_rows`` rows apart."""
-    stride = max(1, slice_rows // _SAMPLES_PER_SLICE)
-    return (
-        rows.where(F.pmod(F.xxhash64(*keys, *order), F.lit(stride)) == 0)
-        .select(*keys, F.struct(*order).alias("_at"))
+def _measure(
+    counted: DataFrame,
+    sampled: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    slice_rows: Callable[[int], int] | None = None,
+    before: int = 0,
+    after: int = 0,
+) -> SlicedOrder:
+    """Choose cuts about a slice apart from a hash sample of the positions.
+
+    A cut is the last position of its slice. Its overlap reaches ``before`` samples back and
+    ``after`` samples ahead, and so holds at least that many rows on either side.
+    """
+    spark, total = counted.sparkSession, counted.count()
+    fair_share = total // (2 * spark.sparkContext.defaultParallelism)
+    size = slice_rows(total) if slice_rows else min(max(fair_share, MIN_SLICE_ROWS), _MAX_SLICE_ROWS)
+    size = int(spark.conf.get(SLICE_ROWS, str(size)))
+    if total <= 2 * size:
+        return SlicedOrder(tuple(keys), tuple(order), total)
+
+    wanted_samples = max(_SAMPLES_PER_SLICE, _SAMPLES_PER_NEIGHBOUR * (before + after))
+    samples = max(min(wanted_samples, size), before + 1, after)
+    stride = max(size // samples, total // _MAX_SAMPLES, 1)
+    window = Window.partitionBy(*keys).orderBy("at")
+    cut = F.struct(
+        "at",
+        F.lag("at", before).over(window).alias("overlap_after"),
+        F.lead("at", after).over(window).alias("overlap_until"),
+    )
+    leaves_enough = F.lead("at", max(samples // 2, after)).over(window).isNotNull()
+    chosen = (F.row_number().over(window) % samples == 0) & leaves_enough
+    cuts = pin(
+        sampled.where(F.pmod(F.xxhash64(*keys, *order), F.lit(stride)) == 0)
+        .select(*keys, F.struct(*order).alias("at"))
         .distinct()
-        .withColumn("_rank", F.row_number().over(Window.partitionBy(*keys).orderBy("_at")))
-        .where(F.col("_rank") % (slice_rows // stride) == 0)
+        .select(*keys, cut.alias("cut"), chosen.alias("chosen"))
+        .where("chosen")
         .groupBy(*keys)
-        .agg(F.sort_array(F.collect_list("_at")).alias("_cuts"))
+        .agg(F.sort_array(F.collect_list("cut")).alias("_cuts"))
     )
+    most_cuts = cuts.selectExpr("nvl(max(size(_cuts)), 0)").first()[0]
+    return SlicedOrder(tuple(keys), tuple(order), total, cuts, most_cuts)
+
+
+def _place(sliced: SlicedOrder, rows: DataFrame, how: str, also: Sequence[Column] = ()) -> DataFrame:
+    """Each row with its own slice (``_copy`` 0), and a copy for each slice in ``also``.
+
+    The cuts before a row are counted by a binary search, unrolled so that Spark compiles it.
+    """
+    found = rows.join(F.broadcast(sliced.cuts), list(sliced.keys), how).withColumn(SLICE, F.lit(0))
+    here, passed = F.struct(*sliced.order), F.col(SLICE)
+    for power in reversed(range(sliced.most_cuts.bit_length())):
+        step = 2**power
+        beyond = F.get("_cuts", passed + (step - 1))["at"] < here
+        found = found.withColumn(SLICE, passed + F.when(beyond, step).otherwise(0))
+    # Even with one element, the explode is needed: it keeps the optimizer from inlining the steps
+    # into later filters, which would double the expression with every step.
+    slices = F.posexplode(F.array(SLICE, *also)).alias("_copy", SLICE)
+    return found.select(*rows.columns, slices).where(F.isnotnull(SLICE))

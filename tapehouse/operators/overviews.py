@@ -55,16 +55,16 @@ def look_up(series: DataFrame, overview: DataFrame, kind: Kind) -> DataFrame:
     return found.withColumn("listed", F.isnotnull("listed"))
 
 
-def extend(offer: DataFrame, counts: DataFrame, kind: Kind) -> DataFrame:
+def extend(offer: DataFrame) -> DataFrame:
     """Set the overview values of saved series to what the save leaves.
 
-    ``offer`` is the offer's summary with its old overview rows looked up, and ``counts`` has each
+    ``offer`` is the offer's summary with its old overview rows looked up, and with each
     series' ``priced_rows`` after the save. The span only ever widens. The first batch of a new
     series is counted by its size; from the second batch on, the count is of priced rows.
     """
     first_batch = F.col("single_batch") & ~F.col("listed")
     count = F.when(first_batch, F.col("offered_times")).otherwise(F.col("priced_rows"))
-    return offer.join(counts.select(*kind.series, "priced_rows"), list(kind.series)).withColumns(
+    return offer.withColumns(
         {
             "overview_count": count,
             "start_time": F.least("start_time", "first_offered"),

@@ -19,10 +19,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tapehouse.functions.measures import wide
-from tapehouse.operators.bar_studies import daily, ordered_closes
+from tapehouse.operators.bar_studies import daily, positive_closes
 from tapehouse.operators.keyed import Lookup, top_per_key
-from tapehouse.operators.ordering import SlicedOrder
-from tapehouse.schema import INSTRUMENT, schema_of
+from tapehouse.operators.ordering import SlicedOrder, with_previous
+from tapehouse.schema import BAR, INSTRUMENT, schema_of
 
 # The task code travels with the job, so executors need not have the library installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -48,8 +48,9 @@ def correlated_peers(
     numbered = SlicedOrder.of(eligible, ["exchange"], ["symbol"]).number(eligible, "member")
     members = Lookup(numbered, INSTRUMENT)
 
-    closes, order = ordered_closes(daily(bars))
-    steps = order.previous(closes, close_before="close_price").where("close_before IS NOT NULL")
+    steps = with_previous(
+        daily(bars), BAR.series, ["datetime"], positive_closes, close_before="close_price"
+    ).where("close_before IS NOT NULL")
     entry = F.struct(
         (F.col("member") % block_size).alias("slot"),
         F.log(wide("close_price") / wide("close_before")).alias("value"),

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tapehouse.functions import times
 from tapehouse.functions.measures import any_of, finite, positive, quoted, wide
 from tapehouse.operators.keyed import Lookup, first_per_key
-from tapehouse.operators.ordering import SlicedOrder
+from tapehouse.operators.ordering import with_neighbours
 from tapehouse.operators.resampling import combined_prices
 from tapehouse.schema import (
     AMOUNTS,
@@ -45,24 +45,24 @@ def bar_value_faults() -> dict[str, Column]:
     }
 
 
-def book_faults() -> dict[str, Column]:
-    """The ways in which a tick's order book or last price can be inconsistent."""
-    has = {n: quoted(n) for n in (*BID_PRICES, *ASK_PRICES, "last_price", "limit_up", "limit_down")}
+def with_absent_prices_null(ticks: DataFrame) -> DataFrame:
+    """Replace the zeros and non-finite values that stand for a missing price or limit by null."""
+    prices = (*BID_PRICES, *ASK_PRICES, "last_price", "limit_up", "limit_down")
+    return ticks.withColumns({name: F.when(quoted(name), F.col(name)) for name in prices})
 
-    def above(upper: str, lower: str) -> Column:
-        """Null unless both prices are present."""
-        return F.when(has[upper] & has[lower], F.col(upper) > F.col(lower))
 
-    bid, ask = BID_PRICES[0], ASK_PRICES[0]
+def book_faults() -> dict[str, Column]:
+    """The ways in which a tick can be inconsistent, for ticks whose absent prices are null."""
+    bid, ask = F.col(BID_PRICES[0]), F.col(ASK_PRICES[0])
     descending = (*pairwise(BID_PRICES), *pairwise(reversed(ASK_PRICES)))
     return {
-        "no_book": ~has[bid] & ~has[ask],
-        "one_sided": has[bid] != has[ask],
-        "crossed": above(bid, ask),
-        "locked": has[bid] & (F.col(bid) == F.col(ask)),
-        "unordered": any_of(~above(upper, lower) for upper, lower in descending),
+        "no_book": bid.isNull() & ask.isNull(),
+        "one_sided": bid.isNull() != ask.isNull(),
+        "crossed": bid > ask,
+        "locked": bid == ask,
+        "unordered": any_of(F.expr(f"{upper} <= {lower}") for upper, lower in descending),
         "negative_size": F.least(*BID_VOLUMES, *ASK_VOLUMES) < 0,
-        "outside_limits": above("last_price", "limit_up") | above("limit_down", "last_price"),
+        "outside_limits": F.expr("last_price > limit_up OR last_price < limit_down"),
     }
 
 
@@ -81,7 +81,7 @@ def check_bars(bars: DataFrame) -> DataFrame:
 
 def check_books(ticks: DataFrame) -> DataFrame:
     """One row per tick and fault of its book."""
-    return _list_faults(ticks, book_faults(), TICK.key)
+    return _list_faults(with_absent_prices_null(ticks), book_faults(), TICK.key)
 
 
 def with_local_median(ticks: DataFrame) -> DataFrame:
@@ -94,8 +94,7 @@ def with_local_median(ticks: DataFrame) -> DataFrame:
         median = F.expr("if(_around[0] IS NULL, NULL, _around[2])")
         return ranked.withColumn("local_median", median).drop("_around")
 
-    order = SlicedOrder.of(ticks, INSTRUMENT, TIME_ORDER)
-    return order.nearby(ticks, median_of_five, before=2, after=2)
+    return with_neighbours(ticks, INSTRUMENT, TIME_ORDER, median_of_five, before=2, after=2)
 
 
 def price_spikes(ticks: DataFrame, one_part_in: int = 10) -> DataFrame:
@@ -187,5 +186,6 @@ def latency_quantiles(ticks: DataFrame) -> DataFrame:
 
 
 def _list_faults(rows: DataFrame, faults: Mapping[str, Column], key: Sequence[str]) -> DataFrame:
-    found = F.array(*(F.when(applies, name) for name, applies in faults.items()))
-    return rows.select("row_id", F.explode(found).alias("fault"), *key).where("fault IS NOT NULL")
+    flags = (applies.alias(name) for name, applies in faults.items())
+    found = F.explode(F.array(*(F.when(F.col(name), name) for name in faults))).alias("fault")
+    return rows.select("row_id", *key, *flags).select("row_id", found, *key).dropna(subset="fault")

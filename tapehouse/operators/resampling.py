@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tapehouse.functions import times
 from tapehouse.functions.measures import finite, quoted, wide
 from tapehouse.operators.keyed import first_per_key
-from tapehouse.operators.ordering import SlicedOrder
+from tapehouse.operators.ordering import with_previous
 from tapehouse.schema import BAR, BAR_PRICES, INSTRUMENT, TIME_ORDER
 
 # Which interval is built from which.
@@ -37,8 +37,8 @@ def minute_bars(ticks: DataFrame) -> DataFrame:
     """
     measure_type = dict(ticks.dtypes)["last_price"]
     priced = ticks.where(quoted("last_price"))
-    steps = SlicedOrder.of(priced, INSTRUMENT, TIME_ORDER).previous(
-        priced, **{f"{name}_before": name for name in _SUMMED}
+    steps = with_previous(
+        priced, INSTRUMENT, TIME_ORDER, **{f"{name}_before": name for name in _SUMMED}
     )
 
     def traded(name: str) -> Column:

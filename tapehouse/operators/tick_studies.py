@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from tapehouse.functions import times
 from tapehouse.functions.measures import positive, quoted, total_size, wide
-from tapehouse.operators.ordering import SlicedOrder, Total
+from tapehouse.operators.ordering import SlicedOrder, Total, with_next, with_previous
+from tapehouse.runtime import pin
 from tapehouse.schema import ASK_VOLUMES, BID_VOLUMES, INSTRUMENT, TIME_ORDER
 
 
@@ -23,10 +24,9 @@ def book_liquidity(ticks: DataFrame, max_weight_seconds: int = 60) -> DataFrame:
         "ask_depth": total_size(ASK_VOLUMES),
     }
     quotes = ticks.where(positive("bid_price_1", "ask_price_1") & (bid < ask)).withColumns(figures)
-    order = SlicedOrder.of(quotes, INSTRUMENT, TIME_ORDER)
     stood = times.micros_between("datetime", "next_time") / times.MICROS_PER_SECOND
     weighted = (
-        order.following(quotes, next_time="datetime")
+        with_next(quotes, INSTRUMENT, TIME_ORDER, next_time="datetime")
         .where("next_time > datetime")
         .withColumn("weight", F.least(stood, F.lit(max_weight_seconds)))
     )
@@ -45,13 +45,17 @@ def limit_episodes(ticks: DataFrame, max_pause_seconds: int = 300) -> DataFrame:
 
     side = F.when(at("limit_up"), "up").when(at("limit_down"), "down").alias("side")
     priced = ticks.where(quoted("last_price")).select(*INSTRUMENT, *TIME_ORDER, "last_price", side)
-    order = SlicedOrder.of(priced, INSTRUMENT, TIME_ORDER)
-    compared = order.previous(priced, before=F.struct("side", "last_price", "datetime"))
+    compared = with_previous(
+        priced, INSTRUMENT, TIME_ORDER, before=F.struct("side", "last_price", "datetime")
+    )
+    at_limit = pin(compared.where("side IS NOT NULL"))
     continues = F.expr("side = before.side AND last_price = before.last_price") & (
         F.col("datetime") <= F.col("before.datetime") + times.seconds(max_pause_seconds)
     )
     start = F.when(continues, None).otherwise(F.struct(*TIME_ORDER))
-    runs = order.running(compared.where("side IS NOT NULL"), start=Total.max(start))
+    runs = SlicedOrder.of(at_limit, INSTRUMENT, TIME_ORDER).running(
+        at_limit, start=Total.max(start)
+    )
     return runs.groupBy(
         F.col("start.row_id").alias("first_row_id"),
         *INSTRUMENT,

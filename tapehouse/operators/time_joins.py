@@ -2,8 +2,8 @@
 
 Joining on the series and filtering on time would compare every request with every row of its
 series. Instead, the requested times are sorted in among the rows, where a running total tells each
-of them what lies before it. The cost is one sort plus the size of the answer, however unevenly
-rows and requests are spread over series and time.
+of them what lies before it. The cost is a sort plus the size of the answer, however unevenly rows
+and requests are spread over series and time.
 """
 
 from __future__ import annotations
@@ -13,8 +13,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tapehouse.operators.keyed import Lookup
+from tapehouse.functions.times import MINUTE, microseconds, period_number
+from tapehouse.operators.keyed import Lookup, first_per_key
 from tapehouse.operators.ordering import SlicedOrder, Total
+from tapehouse.runtime import pin
 
 # Where an entry sorts among the rows that have exactly its time.
 _BEFORE, _ROW, _AFTER = -1, 0, 1
@@ -37,35 +39,38 @@ def rows_in_ranges(rows: DataFrame, requests: DataFrame, series: Sequence[str])
     rows = Lookup(wanted, series).prefilter(rows, F.expr("datetime BETWEEN _from AND _to"))
     starts = _markers(requests, series, "range_start", _BEFORE)
     ends = _markers(requests, series, "range_end", _AFTER)
-    order, numbered, counted = _count_rows_before(rows, starts.union(ends), series)
-
+    order, counted = _count_rows(rows, starts.union(ends), series)
     spans = (
-        counted.groupBy(*series, "request_id")
-        .agg((F.min("_rows") + 1).alias("_first"), F.max("_rows").alias("_last"))
-        .where("_first <= _last")
+        counted.where(F.col("_side") != _ROW)
+        .groupBy(*series, F.col("row_id").alias("request_id"))
+        .agg((F.min("_position") + 1).alias("_first"), F.max("_position").alias("_last"))
     )
-    return (
-        numbered.withColumn("_block", F.expr(f"_position DIV {_BLOCK_ROWS}"))
-        .join(_blocks(spans, spread=order.is_cut), [*series, "_block"])
-        .where("_position BETWEEN _first AND _last")
-        .selectExpr("request_id", "_position - _first + 1 AS seq_no", *rows.columns)
+    return _rows_at(counted, spans, order).selectExpr(
+        "request_id", "_position - _first + 1 AS seq_no", *rows.columns
     )
 
 
 def rows_before(
     rows: DataFrame, requests: DataFrame, series: Sequence[str], count: int
 ) -> DataFrame:
-    """Each request's last ``count`` rows strictly before ``range_start``, however old.
+    """Each request's last ``count`` times strictly before ``range_start``, however old.
 
-    Returns the columns of ``rows`` with ``request_id`` and ``rows_back``, 1 for the newest.
+    Of rows with one time the lowest ``row_id`` counts. Returns the columns of ``rows`` with
+    ``request_id`` and ``rows_back``, 1 for the newest.
     """
     requests = requests.dropna(subset=[*series, "range_start"])
-    starts = _markers(requests, series, "range_start", _BEFORE)
-    _, numbered, counted = _count_rows_before(rows, starts, series)
-    wanted = counted.withColumn("rows_back", F.explode(F.sequence(F.lit(1), F.lit(count))))
-    wanted = wanted.withColumn("_position", F.expr("_rows - rows_back + 1"))
-    return numbered.join(wanted, [*series, "_position"]).select(
-        "request_id", "rows_back", *rows.columns
+    wanted = requests.groupBy(*series).agg(F.max("range_start").alias("_until"))
+    rows = Lookup(wanted, series).prefilter(rows, F.expr("datetime < _until"))
+    rows = pin(first_per_key(rows, ["datetime", *series]))
+    order, counted = _count_rows(rows, _markers(requests, series, "range_start", _BEFORE), series)
+    spans = counted.where(F.col("_side") != _ROW).selectExpr(
+        *series,
+        "row_id AS request_id",
+        f"greatest(_position - {count - 1}, 1) AS _first",
+        "_position AS _last",
+    )
+    return _rows_at(counted, spans, order).selectExpr(
+        "request_id", "int(_last - _position + 1) AS rows_back", *rows.columns
     )
 
 
@@ -76,11 +81,6 @@ def latest_row(
 
     Of rows with one time the lowest ``row_id`` wins. ``latest`` is null if there is no such row.
     """
-    values = F.struct(*(name for name in rows.columns if name not in series))
-    candidate = F.struct("datetime", F.bitwise_not("row_id").alias("tie"), values.alias("values"))
-    entries = rows.select(
-        *series, "datetime", F.lit(_ROW).alias("_side"), "row_id", candidate.alias("_candidate")
-    )
     marked = probes.select(
         *series,
         at.alias("datetime"),
@@ -89,7 +89,17 @@ def latest_row(
         F.struct(*probes.columns).alias("_probe"),
     )
     answerable = F.expr(" AND ".join(f"{name} IS NOT NULL" for name in (*series, "datetime")))
-    merged = entries.unionByName(marked.where(answerable), allowMissingColumns=True)
+    markers = marked.where(answerable)
+
+    values = F.struct(*(name for name in rows.columns if name not in series)).alias("values")
+    entries = _possible_answers(rows, markers, series).select(
+        *series,
+        "datetime",
+        F.lit(_ROW).alias("_side"),
+        "row_id",
+        F.struct("datetime", values).alias("_candidate"),
+    )
+    merged = entries.unionByName(markers, allowMissingColumns=True)
     answered = (
         SlicedOrder.of(merged, series, _ORDER)
         .running(merged, _newest=Total.max("_candidate"))
@@ -100,38 +110,57 @@ def latest_row(
     return answered.unionByName(unanswered, allowMissingColumns=True)
 
 
+def _possible_answers(rows: DataFrame, markers: DataFrame, series: Sequence[str]) -> DataFrame:
+    """Reduce rows, ahead of any shuffle, to the last of each minute that no marker divides."""
+    minute = period_number("datetime", MINUTE)
+    ends_minute = period_number(F.col("datetime") + microseconds(1), MINUTE) != minute
+    divided = markers.where(~ends_minute).select(
+        *series, minute.alias("_minute"), F.lit(True).alias("_divided")
+    )
+    cells = (
+        Lookup(divided.distinct(), [*series, "_minute"])
+        .attach(rows.withColumn("_minute", minute), "left")
+        .withColumn("_exact", F.when(F.col("_divided"), F.col("datetime")))
+    )
+    last = first_per_key(cells, ["_minute", "_exact", *series], (F.desc("datetime"), "row_id"))
+    return pin(last.select(*rows.columns))
+
+
 def _markers(requests: DataFrame, series: Sequence[str], time: str, side: int) -> DataFrame:
     return requests.selectExpr(
         *series, f"{time} AS datetime", f"{side} AS _side", "request_id AS row_id"
     )
 
 
-def _count_rows_before(
+def _count_rows(
     rows: DataFrame, markers: DataFrame, series: Sequence[str]
-) -> tuple[SlicedOrder, DataFrame, DataFrame]:
-    """Give each row its ``_position`` in the series, and each marker the ``_rows`` before it."""
-    rows = rows.withColumn("_side", F.lit(_ROW))
-    merged = rows.select(*markers.columns).union(markers)
+) -> tuple[SlicedOrder, DataFrame]:
+    """Merge rows and markers; ``_position`` is the number of the series' rows up to each."""
+    merged = rows.withColumn("_side", F.lit(_ROW)).unionByName(markers, allowMissingColumns=True)
     order = SlicedOrder.of(merged, series, _ORDER)
-    counted = (
-        order.running(merged, _rows=Total.sum((F.col("_side") == _ROW).cast("int")))
-        .where(F.col("_side") != _ROW)
-        .selectExpr(*series, "row_id AS request_id", "_rows")
-    )
-    return order, order.number(rows, "_position"), counted
+    return order, order.running(merged, _position=Total.sum((F.col("_side") == _ROW).cast("int")))
 
 
-def _blocks(spans: DataFrame, spread: bool) -> DataFrame:
-    """One row for each block of positions that a span touches.
+def _rows_at(counted: DataFrame, spans: DataFrame, order: SlicedOrder) -> DataFrame:
+    """Join each span with the rows at positions ``_first`` to ``_last``, block by block.
 
-    A span is first divided into stretches. With ``spread`` these are shuffled, so that no single
-    task lists all blocks of a request for a huge series.
+    Where a series is huge, spans are first divided into stretches and shuffled, so that no single
+    task lists all blocks of a request.
     """
     first, last = f"_first DIV {_BLOCK_ROWS}", f"_last DIV {_BLOCK_ROWS}"
-    stretches = spans.selectExpr(
+    stretches = spans.where("_first <= _last").selectExpr(
         "*", f"explode(sequence({first}, {last}, {_BLOCKS_PER_STRETCH})) AS _stretch"
     )
-    if spread:
+    if order.is_cut:
         stretches = stretches.repartition("request_id", "_stretch")
     stretch_end = f"least(_stretch + {_BLOCKS_PER_STRETCH - 1}, {last})"
-    return stretches.selectExpr("*", f"explode(sequence(_stretch, {stretch_end})) AS _block")
+    blocks = stretches.selectExpr(
+        *spans.columns, f"explode(sequence(_stretch, {stretch_end})) AS _block"
+    )
+    keys = [*order.keys, "_block"]
+    return (
+        counted.where(F.col("_side") == _ROW)
+        .withColumn("_block", F.expr(f"_position DIV {_BLOCK_ROWS}"))
+        .join(Lookup(blocks, keys).hinted, keys)
+        .where("_position BETWEEN _first AND _last")
+    )

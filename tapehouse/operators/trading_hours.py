@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tapehouse.functions import times
 from tapehouse.functions.measures import finite, positive, wide
 from tapehouse.operators.keyed import Lookup, first_per_key
-from tapehouse.operators.ordering import SlicedOrder
+from tapehouse.operators.ordering import distinct, with_next, with_previous
 from tapehouse.operators.resampling import combined_prices
 from tapehouse.schema import BAR_PRICES, INSTRUMENT, TICK
 
@@ -55,8 +55,7 @@ def off_session(ticks: DataFrame, sessions: DataFrame) -> DataFrame:
 def session_coverage(ticks: DataFrame, sessions: DataFrame) -> DataFrame:
     """How well each session within a series' span was recorded, sessions without ticks included."""
     stamps = ticks.select(*TICK.key)
-    order = SlicedOrder.of(stamps, INSTRUMENT, ["datetime"])
-    steps = order.previous(order.cluster(stamps).distinct(), time_before="datetime")
+    steps = with_previous(stamps, INSTRUMENT, ["datetime"], distinct, time_before="datetime")
     session_days = _by_day(_as_stretches(sessions))
 
     earlier = F.when(F.col("time_before") >= F.col("since"), F.col("time_before"))
@@ -104,9 +103,9 @@ def bar_gaps(bars: DataFrame, sessions: DataFrame) -> DataFrame:
     ends = stamps.groupBy(*INSTRUMENT).agg(F.explode(outer).alias("datetime"))
     posts = on_grid.select(*TICK.key).union(ends)
 
-    order = SlicedOrder.of(stamps, INSTRUMENT, ["datetime"])
-    spans = order.previous(order.cluster(posts).distinct(), span_start=_just_after("datetime"))
-    spans = spans.withColumnRenamed("datetime", "span_end")
+    spans = with_previous(
+        posts, INSTRUMENT, ["datetime"], distinct, span_start=_just_after("datetime")
+    ).withColumnRenamed("datetime", "span_end")
     missing = _trading_minutes(spans.where("span_start IS NOT NULL"), open_days, _extent(sessions))
     length = (F.col("last_minute") - F.col("first_minute")).cast("bigint") / times.MINUTE + 1
     runs = missing.groupBy(*INSTRUMENT, "span_end").agg(
@@ -119,10 +118,12 @@ def bar_gaps(bars: DataFrame, sessions: DataFrame) -> DataFrame:
 
 def aligned_closes(bars: DataFrame, sessions: DataFrame) -> DataFrame:
     """Every minute series on its exchange's trading minutes, the last close carried forward."""
-    rows = _minute_bars(bars).select("row_id", *TICK.key, "close_price")
-    order = SlicedOrder.of(rows, INSTRUMENT, ["datetime"])
-    closes = first_per_key(order.cluster(rows), TICK.key).where(finite("close_price"))
-    spans = order.following(closes, next_time="datetime").select(
+
+    def closes(rows: DataFrame) -> DataFrame:
+        return first_per_key(rows, TICK.key).where(finite("close_price"))
+
+    steps = with_next(_minute_bars(bars), INSTRUMENT, ["datetime"], closes, next_time="datetime")
+    spans = steps.select(
         *INSTRUMENT,
         "close_price",
         F.col("datetime").alias("span_start"),

@@ -225,8 +225,8 @@ def _extended(inputs: Inputs, kind: Kind) -> DataFrame:
     offered, stored = _offered(inputs, kind), inputs.rows(kind)
     after = stored.unionByName(intake.missing_rows(offered, stored, kind).drop("batch_id"))
     offer = overviews.look_up(overviews.summarize_offer(offered, kind), inputs.overview(kind), kind)
-    changes = overviews.extend(offer.where("listed"), overviews.measure_series(after, kind), kind)
-    return changes.select(*kind.series, *OVERVIEW_VALUES)
+    counted = offer.where("listed").join(overviews.measure_series(after, kind), list(kind.series))
+    return overviews.extend(counted).select(*kind.series, *OVERVIEW_VALUES)
 
 
 def _refreshed(inputs: Inputs, kind: Kind) -> DataFrame:

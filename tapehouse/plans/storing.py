@@ -16,7 +16,6 @@ from tapehouse.runtime import pin, run_together, scratch_path
 from tapehouse.schema import BAR, TICK, TIME_ORDER, Kind
 from tapehouse.sources.inputs import Inputs
 from tapehouse.store import transfer
-from tapehouse.store.market import MarketStore
 from tapehouse.store.series import SeriesStore
 
 _log = logging.getLogger(__name__)

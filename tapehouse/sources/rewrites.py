@@ -31,15 +31,18 @@ class Rewrites:
         self._settled = False
 
     @contextmanager
-    def change(self) -> Iterator[Callable[[str, DataFrame], DataFrame]]:
+    def change(self) -> Iterator[Callable[..., DataFrame]]:
         """Yield ``stage(table_name, rows)``, and apply all that was staged when the block ends.
 
         ``stage`` returns the staged rows, from which the next table's content can be derived.
+        Further keywords go to the table's ``overwrite_from``, and may affect only the file layout.
         """
         self.settle()
         folder = OwnFolder(self._staging)
+        layouts: dict[str, dict] = {}
 
-        def stage(name: str, rows: DataFrame) -> DataFrame:
+        def stage(name: str, rows: DataFrame, **layout: int) -> DataFrame:
+            layouts[name] = layout
             schema = self._tables[name].schema
             rows.select(*schema.names).to(schema).write.parquet((folder / name).path)
             return (folder / name).read_parquet(schema)
@@ -47,7 +50,7 @@ class Rewrites:
         yield stage
         self._settled = False
         folder.mark(_STAGED)
-        self._apply(folder)
+        self._apply(folder, layouts)
         folder.remove()
         self._settled = True
 
@@ -62,12 +65,12 @@ class Rewrites:
             return
         for folder in self._staging.children():
             if (folder / _STAGED).exists() and not (folder / _APPLIED).exists():
-                self._apply(folder)
+                self._apply(folder, {})
                 folder.mark(_APPLIED)
                 _log.warning("finished an interrupted rewrite; %s is no longer needed", folder.path)
         self._settled = True
 
-    def _apply(self, folder: Folder) -> None:
+    def _apply(self, folder: Folder, layouts: Mapping[str, dict]) -> None:
         for name, table in self._tables.items():
             if (folder / name).exists():
-                table.overwrite_from(folder / name)
+                table.overwrite_from(folder / name, **layouts.get(name, {}))

@@ -17,8 +17,8 @@ from tapehouse.functions.times import MINUTE, period_number
 from tapehouse.operators.ordering import MIN_SLICE_ROWS, SLICE, SlicedOrder
 from tapehouse.sources.folder import Folder
 
-ROWS_PER_FILE = 4_000_000
-
+_MAX_FILE_ROWS = 4_000_000
+_FILES_PER_SMALL_TABLE = 16
 _BYTES_PER_FLAT_FILE = 128 * 1024 * 1024
 # A scan is pruned by name to at most this many partitions, and lists at most so many names of a
 # folder level one by one. Beyond that it reads or lists more, and the caller's join decides.
@@ -37,6 +37,11 @@ _DIGEST = f"^{_DIGEST_PREFIX}[0-9a-f]{{64}}$"
 _SPELLING = "spelling"
 
 
+def rows_per_file(total_rows: int) -> int:
+    """The file size to aim at. A small table gets small files, to be read and written in parallel."""
+    return min(max(total_rows // _FILES_PER_SMALL_TABLE, MIN_SLICE_ROWS), _MAX_FILE_ROWS)
+
+
 def folder_label(name: str) -> Column:
     """The text under which a value of column ``name`` is filed."""
     digest = f"concat('{_DIGEST_PREFIX}', sha2({name}, 256))"
@@ -49,7 +54,7 @@ def spread_for_writing(rows: DataFrame, order: SlicedOrder) -> DataFrame:
     A group's slices go to consecutive tasks, so its files never overlap in time.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    tasks = max(cores, order.most_cuts + 1, math.ceil(order.row_count / ROWS_PER_FILE))
+    tasks = max(cores, order.most_cuts + 1, math.ceil(order.row_count / _MAX_FILE_ROWS))
     task = F.pmod(F.hash(*order.keys).cast("bigint") + F.col(SLICE), F.lit(tasks))
     return order.assign(rows).repartitionById(tasks, task.cast("int")).drop(SLICE)
 
@@ -137,20 +142,24 @@ class PartitionedTable:
     def append(self, rows: DataFrame, sized_like: DataFrame | None = None) -> None:
         """Add rows. If they are costly to compute twice, ``sized_like`` is a cheaper superset."""
         measured = rows if sized_like is None else sized_like
-        self._writer(rows, measured, MIN_SLICE_ROWS).mode("append").parquet(self.folder.path)
+        self._writer(rows, measured).mode("append").parquet(self.folder.path)
 
     def blanks(self, partitions: DataFrame) -> DataFrame:
         """The rows that make an overwrite empty the given partitions."""
         return partitions.select(*self.partition_columns).to(self.schema)
 
-    def overwrite_from(self, staged: Folder) -> None:
+    def overwrite_from(self, staged: Folder, file_rows: int | None = None) -> None:
         """Replace the partitions that occur in the staged rows, and no others."""
         rows = staged.read_parquet(self.schema)
-        writer = self._writer(rows, rows, ROWS_PER_FILE).mode("overwrite")
+        writer = self._writer(rows, rows, file_rows).mode("overwrite")
         writer.option("partitionOverwriteMode", "dynamic").parquet(self.folder.path)
 
-    def _writer(self, rows: DataFrame, measured: DataFrame, min_rows: int) -> DataFrameWriter:
-        order = SlicedOrder.of(measured, self.partition_columns, self.order, min_rows, ROWS_PER_FILE)
+    def _writer(
+        self, rows: DataFrame, measured: DataFrame, file_rows: int | None = None
+    ) -> DataFrameWriter:
+        order = SlicedOrder.of(
+            measured, self.partition_columns, self.order, lambda n: file_rows or rows_per_file(n)
+        )
         filed = {_MINUTE: period_number(self._time, MINUTE)}
         if self._texts:
             labels = {name: folder_label(name) for name in self._texts}
@@ -181,7 +190,7 @@ class PartitionedTable:
             reader = self.folder.spark.read.schema(schema).option("basePath", self.folder.path)
             rows = reader.parquet(*paths)
         for name, values in labels.items():
-            rows = rows.where(F.col(name).isin(*values))
+            rows = rows.where(_one_of(name, values))
         return rows.where(f"{self._time} IS NOT NULL")
 
     def _folders_pattern(self, labels: Mapping[str, Collection]) -> str:
@@ -215,6 +224,12 @@ def own_attempt() -> dict[str, int]:
     return {"mapreduce.job.application.attempt.id": secrets.randbelow(2**31)}
 
 
+def _one_of(name: str, values: Collection) -> str:
+    """SQL for ``isin``, which is slow to build for long lists. Text is given as bytes, unquoted."""
+    literals = (f"string(X'{v.encode().hex()}')" if isinstance(v, str) else str(v) for v in values)
+    return f"{name} IN ({', '.join(literals)})" if values else "false"
+
+
 def _label(value: object) -> object:
     """``folder_label`` for a single value."""
     if not isinstance(value, str) or re.fullmatch(_FOLDER_SAFE, value):

@@ -21,7 +21,7 @@ from tapehouse.runtime import pin, run_together
 from tapehouse.schema import TIME_ORDER, Kind
 from tapehouse.sources.folder import Folder
 from tapehouse.sources.rewrites import Rewrites
-from tapehouse.sources.tables import ROWS_PER_FILE, FlatTable, PartitionedTable, Scope, own_attempt
+from tapehouse.sources.tables import FlatTable, PartitionedTable, Scope, own_attempt, rows_per_file
 
 _log = logging.getLogger(__name__)
 
@@ -194,34 +194,23 @@ class SeriesStore:
         A save recounts each series it touches. With ``stream``, the caller promises that nothing
         else writes between its saves, so a series is counted once and then kept up by addition.
         """
-        last_stream_id = self._before_write()
-        kind = self.kind
+        kind, last_stream_id = self.kind, self._before_write()
+        stream_id = (last_stream_id or uuid.uuid4().hex) if stream else None
         if "batch_id" not in rows.columns:
             rows = rows.withColumn("batch_id", F.lit(0))
         summary = overviews.summarize_offer(rows, kind)
         offer = Lookup(overviews.look_up(summary, self._overview.read(), kind), kind.series)
-        if not offer.row_count:
-            self._stream_id = last_stream_id
-            return rows.limit(0)
 
         scope = self._table.scope_of(offer.table, ("first_offered", "last_offered"))
         contested = F.expr("datetime BETWEEN first_offered AND last_offered")
         stored = offer.prefilter(self._table.read(scope), contested)
-        added = intake.missing_rows(rows, stored, kind)
-        if stream:
-            added = pin(added)
-        self._table.append(added, sized_like=rows)
-
-        stream_id = (last_stream_id or uuid.uuid4().hex) if stream else None
-        if stream and last_stream_id:
-            counts = self._running_counts(offer.table, added, last_stream_id)
-        else:
-            counts = overviews.measure_series(self._table.read(scope.at_all_times()), kind)
-        exact = F.col("overview_count") == F.col("priced_rows")
-        changes = overviews.extend(offer.table, counts, kind).withColumn(
-            _COUNTED_BY, F.when(exact, F.lit(stream_id).cast("string"))
-        )
-        self._rewrites.replace(_OVERVIEW, overviews.upsert(self._overview.read(), changes, kind))
+        added = pin(intake.missing_rows(rows, stored, kind).select(*self._table.schema.names))
+        if offer.row_count:
+            overview = self._overview_after(offer.table, added, scope, stream_id)
+            with self._rewrites.change() as stage:
+                run_together(
+                    self.spark, lambda: self._table.append(added), lambda: stage(_OVERVIEW, overview)
+                )
         self._stream_id = stream_id
         return added
 
@@ -306,10 +295,12 @@ class SeriesStore:
         """
         self._before_write()
         before = pin(self.file_counts())
-        scattered = F.col("files") > 1 + 2 * F.col("stored_rows") / ROWS_PER_FILE
+        file_rows = rows_per_file(before.selectExpr("nvl(sum(stored_rows), 0)").first()[0])
+        scattered = F.col("files") > 1 + 2 * F.col("stored_rows") / file_rows
         fragmented = Lookup(before.where(scattered), self.kind.series)
         if fragmented.row_count:
-            self._rewrites.replace(_ROWS, self.rows_of(fragmented))
+            with self._rewrites.change() as stage:
+                stage(_ROWS, self.rows_of(fragmented), file_rows=file_rows)
         return before
 
     def set_overview(self, overview: DataFrame) -> None:
@@ -325,18 +316,27 @@ class SeriesStore:
         """At least the rows of the series in ``wanted`` over ``span``, and few others."""
         return self._table.read(self._table.scope_of(wanted, span))
 
-    def _running_counts(self, offer: DataFrame, added: DataFrame, stream_id: str) -> DataFrame:
-        """Priced rows per offered series, recounting only those new to this stream."""
-        keys = list(self.kind.series)
-        known = F.col(_COUNTED_BY).eqNullSafe(stream_id)
-        summed = (
-            offer.where(known)
-            .join(overviews.measure_series(added, self.kind), keys, "left")
-            .selectExpr(*keys, "overview_count + nvl(priced_rows, 0) AS priced_rows")
+    def _overview_after(
+        self, offer: DataFrame, added: DataFrame, scope: Scope, stream_id: str | None
+    ) -> DataFrame:
+        """The overview once ``added`` is appended, from the files as they are listed now."""
+        kind, keys = self.kind, list(self.kind.series)
+        this_stream = F.lit(stream_id).cast("string")
+        counted = (F.col(_COUNTED_BY) == this_stream).eqNullSafe(True)
+        to_count = self._table.scope_of(offer.where(~counted)) if stream_id else scope.at_all_times()
+
+        def priced(rows: DataFrame, name: str) -> DataFrame:
+            return rows.groupBy(*keys).agg(F.count(kind.price).alias(name))
+
+        before = F.when(counted, F.col("overview_count")).otherwise(F.zeroifnull("recounted"))
+        totals = (
+            offer.join(priced(self._table.read(to_count), "recounted"), keys, "left")
+            .join(priced(added, "gained"), keys, "left")
+            .withColumn("priced_rows", before + F.zeroifnull("gained"))
         )
-        unknown = offer.where(~known)
-        recounted = overviews.measure_series(self._around(unknown), self.kind)
-        return summed.union(recounted.join(unknown, keys, "left_semi").select(*summed.columns))
+        exact = F.col("overview_count") == F.col("priced_rows")
+        changes = overviews.extend(totals).withColumn(_COUNTED_BY, F.when(exact, this_stream))
+        return overviews.upsert(self._overview.read(), changes, kind)
 
     def _named(self, series: Sequence[str]) -> dict[str, str]:
         if len(series) != len(self.kind.series):

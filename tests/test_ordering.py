@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tapehouse.operators.ordering import SLICE, SlicedOrder, Total, number_all
+from tapehouse.operators.ordering import SLICE, SlicedOrder, Total, number_all, with_neighbours
 from tapehouse.sources.sequences import write_sequence
 from tests.builders import data_files, values
 
@@ -42,19 +42,24 @@ def test_running_totals_equal_the_plain_window(rows, order, inclusive, backwards
 
 
 @pytest.mark.parametrize(("before", "after"), [(1, 0), (0, 1), (20, 9)])
-def test_neighbours_are_found_across_short_and_empty_slices(rows, order, before, after):
+def test_neighbours_are_found_across_slices(rows, before, after):
     def around(padded, window):
         frame = window.rowsBetween(-before, after)
         return padded.withColumn("around", F.collect_list("position").over(frame))
 
-    sparse = rows.where("value != 0")
-    plain = around(sparse, Window.partitionBy("name").orderBy("position"))
-    assert values(order.nearby(sparse, around, before, after), *plain.columns) == values(plain)
+    def sparse(all_rows):
+        return all_rows.where("value != 0")
+
+    plain = around(sparse(rows), Window.partitionBy("name").orderBy("position"))
+    sliced = with_neighbours(
+        rows, ["name"], ["position"], around, before=before, after=after, prepare=sparse
+    )
+    assert values(sliced, *plain.columns) == values(plain)
 
 
 def test_copies_of_one_time_are_spread_over_slices(spark):
     ticks = spark.range(900_000).selectExpr("if(id % 3 = 0, 0, id % 999) AS name", "7 AS time", "id")
-    order = SlicedOrder.of(ticks, ["name"], ["time", "id"], max_rows=50_000)
+    order = SlicedOrder.of(ticks, ["name"], ["time", "id"], slice_rows=lambda total: 50_000)
     sizes = order.assign(ticks).groupBy("name", SLICE).count()
     assert sizes.agg(F.max("count")).first()[0] < 100_000
     assert sizes.where(f"name != 0 AND {SLICE} != 0").isEmpty()

@@ -33,7 +33,7 @@ def stopped_before(owner: type, method: str):
 def stopped_while_overwriting(table_type: type):
     """Stop when the old files of this test's table are gone and the new ones are not there yet."""
 
-    def half_done(self, *_) -> None:
+    def half_done(self, *_, **__) -> None:
         for file in data_files(self.folder.path):
             file.unlink()
         raise Stopped

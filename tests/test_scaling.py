@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from types import SimpleNamespace
+from unittest import mock
 
 import pytest
 from pyspark.sql import DataFrame
 
 from tapehouse import TICK, MarketStore
+from tapehouse.operators import intake
 from tapehouse.operators.keyed import first_per_key
 from tapehouse.runtime import CHECKPOINT_DIR, scratch_path, shared_folder
 from tapehouse.sources.inputs import Inputs
@@ -45,8 +47,10 @@ def test_load_lists_one_folder_and_skips_most_of_its_rows(long_history):
 
 
 def test_save_compares_only_with_its_own_series_and_span(long_history):
-    added = long_history.save(feed(long_history.spark, TICK, [row(3_000, symbol="B")]))
-    assert added.isEmpty() and rows_scanned(added) < 50_000
+    with mock.patch.object(intake, "missing_rows", wraps=intake.missing_rows) as compare:
+        added = long_history.save(feed(long_history.spark, TICK, [row(3_000, symbol="B")]))
+    _, compared_with, _ = compare.call_args.args
+    assert added.isEmpty() and rows_scanned(compared_with) < 50_000
 
 
 def test_copies_of_a_key_are_dropped_before_the_shuffle(spark, sample_dir):
