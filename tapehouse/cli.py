@@ -52,7 +52,8 @@ def _record(spark: SparkSession, args: Namespace) -> None:
     store = _series_store(spark, args)
     stream = feeds.read_feed(spark, store.kind, args.inbox)
     trigger = {"availableNow": True} if args.once else {"processingTime": args.every}
-    feeds.record(stream, store, args.progress, _exchanges(spark, args), **trigger).awaitTermination()
+    query = feeds.record(stream, store, args.progress, _exchanges(spark, args), **trigger)
+    query.awaitTermination()
 
 
 def _load(spark: SparkSession, args: Namespace) -> DataFrame:

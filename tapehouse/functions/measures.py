@@ -1,11 +1,10 @@
-"""Tests on prices and amounts. Each is true or false, never null, so it can be negated.
+"""Expressions on prices and amounts. The tests are true or false, never null, so they negate well.
 
 Spark orders NaN above every number, so a bare ``price > 0`` would let it through.
 """
 
 from __future__ import annotations
 
-import math
 import operator
 from collections.abc import Iterable
 from functools import reduce
@@ -13,6 +12,10 @@ from functools import reduce
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_FINITE = "abs({0}) < float('inf')"
+_QUOTED = f"{_FINITE} AND {{0}} != 0"
+_POSITIVE = "{0} > 0 AND {0} < float('inf')"
+
 
 def all_of(conditions: Iterable[Column]) -> Column:
     """The conjunction of one or more conditions."""
@@ -26,30 +29,38 @@ def any_of(conditions: Iterable[Column]) -> Column:
 
 def finite(*names: str) -> Column:
     """None of the columns is null, NaN or infinite."""
-    return all_of(F.isnotnull(name) & (F.abs(name) < math.inf) for name in names)
+    return _holds(_FINITE, names)
 
 
 def quoted(*names: str) -> Column:
     """All columns hold a price. Gateways send zero for none; spreads do trade below zero."""
-    return all_of(finite(name) & (F.abs(name) > 0) for name in names)
+    return _holds(_QUOTED, names)
 
 
 def positive(*names: str) -> Column:
     """All columns are finite and above zero."""
-    return all_of(finite(name) & (F.col(name) > 0) for name in names)
+    return _holds(_POSITIVE, names)
+
+
+def quoted_or_null(name: str) -> Column:
+    """The price, or null if the column holds none."""
+    return F.expr(f"if({_QUOTED.format(name)}, {name}, NULL)")
 
 
 def wide(name: str) -> Column:
     """A measure as a 64-bit float, for arithmetic."""
-    return F.col(name).cast("double")
+    return F.expr(f"CAST({name} AS double)")
 
 
 def total_size(names: Iterable[str]) -> Column:
     """The 64-bit sum of book volumes, where a negative or non-finite one counts as zero."""
-    sizes = (F.when(positive(name), wide(name)).otherwise(0.0) for name in names)
-    return reduce(operator.add, sizes)
+    return F.expr(" + ".join(f"if({_POSITIVE.format(name)}, {name}, 0D)" for name in names))
 
 
 def finite_magnitude(name: str) -> Column:
     """The 64-bit absolute value, or zero if not finite. Its sum serves as a checksum of prices."""
-    return F.when(finite(name), F.abs(wide(name))).otherwise(0.0)
+    return F.expr(f"if({_FINITE.format(name)}, abs({name}), 0D)")
+
+
+def _holds(test: str, names: Iterable[str]) -> Column:
+    return F.expr(" AND ".join(f"{name} IS NOT NULL AND {test.format(name)}" for name in names))

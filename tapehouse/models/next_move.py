@@ -19,7 +19,14 @@ from tapehouse.schema import ASK_VOLUMES, BID_VOLUMES, DEFAULT_ZONE, INSTRUMENT,
 from tapehouse.sources.folder import Folder
 
 # Every feature lies between -1 and 1 and has no unit, so one model serves all instruments.
-FEATURES = ("imbalance", "deep_imbalance", "trade_side", "last_move", "past_imbalance", "past_moves")
+FEATURES = (
+    "imbalance",
+    "deep_imbalance",
+    "trade_side",
+    "last_move",
+    "past_imbalance",
+    "past_moves",
+)
 
 _MEMORY_TICKS = 4
 _HORIZON_SECONDS = 60

@@ -54,7 +54,7 @@ def rolling_stats(bars: DataFrame, length: int = 20) -> DataFrame:
         )
 
     return with_neighbours(
-        bars, BAR.series, ["datetime"], statistics, before=length, prepare=positive_closes
+        positive_closes(bars), BAR.series, ["datetime"], statistics, before=length, sized_like=bars
     ).drop("close_price")
 
 
@@ -72,7 +72,7 @@ def exponential_averages(bars: DataFrame, spans: Sequence[int] = (12, 26)) -> Da
     reach = math.ceil(math.log(sys.float_info.min) / math.log(max(decays.values())) / size)
 
     order = SlicedOrder.of(bars, BAR.series, ["datetime"])
-    closes = order.hold(positive_closes(order.cluster(bars)))
+    closes = order.hold(positive_closes(bars))
     placed = order.number(closes, "position").selectExpr(
         "*", f"(position - 1) DIV {size} AS block", f"(position - 1) % {size} + 1 AS step"
     )
@@ -88,7 +88,8 @@ def exponential_averages(bars: DataFrame, spans: Sequence[int] = (12, 26)) -> Da
 
     def average(name: str, decay: float) -> Column:
         so_far = Window.partitionBy(*block).orderBy("step")
-        return (F.zeroifnull(name) + F.sum(at_block_start(decay)).over(so_far)) * F.pow(decay, "step")
+        total = F.zeroifnull(name) + F.sum(at_block_start(decay)).over(so_far)
+        return total * F.pow(decay, "step")
 
     sums = (F.sum(at_block_start(decay)).alias(name) for name, decay in decays.items())
     carried = (
@@ -138,7 +139,7 @@ def turnover_leaders(bars: DataFrame, count: int = 10) -> DataFrame:
     """Each exchange's ``count`` most traded instruments per day, with their share of its total."""
     at_midnight = daily(bars).where(F.col("datetime") == times.period_start("datetime", times.DAY))
     traded = first_per_key(at_midnight, BAR.key).where(positive("turnover"))
-    traded = traded.select("exchange", F.to_date("datetime").alias("trade_date"), "symbol", "turnover")
+    traded = traded.selectExpr("exchange", "to_date(datetime) AS trade_date", "symbol", "turnover")
     day = ["exchange", "trade_date"]
     totals = traded.groupBy(*day).agg(F.sum(wide("turnover")).alias("total"))
     return (

@@ -29,7 +29,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
         )
         merges.append(Lookup(chosen, ["node"]))
         for _ in range(2):
-            edges = merges[-1].attach(edges).selectExpr("neighbour AS node", "component AS neighbour")
+            relabelled = merges[-1].attach(edges)
+            edges = relabelled.selectExpr("neighbour AS node", "component AS neighbour")
         edges = pin(edges.where("node != neighbour").distinct())
         if edges.isEmpty():
             break

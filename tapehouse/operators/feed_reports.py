@@ -13,7 +13,7 @@ from tapehouse.functions.times import micros_between
 from tapehouse.operators import intake
 from tapehouse.operators.intake import Exchanges, Screening, keyed_records
 from tapehouse.operators.keyed import Lookup, first_per_key
-from tapehouse.operators.ordering import SlicedOrder, Total, distinct, with_previous
+from tapehouse.operators.ordering import SlicedOrder, Total, with_previous
 from tapehouse.runtime import pin
 from tapehouse.schema import ARRIVAL_ORDER, DEFAULT_ZONE, TICK, Kind
 
@@ -26,7 +26,8 @@ _SKETCH_BITS = 14
 def invalid_records(screened: Screening, kind: Kind) -> DataFrame:
     """Each invalid record, its offending value, and the size of the batch it takes down."""
     records = screened.refused.select("record_id", "batch_id", "reason", *kind.series).distinct()
-    sizes = Lookup(records.groupBy("batch_id").agg(F.count("*").alias("batch_records")), ["batch_id"])
+    counts = records.groupBy("batch_id").agg(F.count("*").alias("batch_records"))
+    sizes = Lookup(counts, ["batch_id"])
     blamed = zip(("symbol", "exchange", "interval"), kind.series)
     bad_value = F.coalesce(*(F.when(F.col("reason") == why, F.col(name)) for why, name in blamed))
     return sizes.attach(records.where("reason IS NOT NULL")).select(
@@ -105,10 +106,11 @@ def summarize_batches(feed: DataFrame, kind: Kind, zone: str = DEFAULT_ZONE) ->
     """One row per batch and series, which shows the batches that mix series or come unsorted."""
     parts = ("batch_id", *kind.series)
     delivered = keyed_records(feed, kind, zone).select("record_id", *parts, "datetime")
+    steps = with_previous(
+        delivered.distinct(), parts, ["record_id"], sized_like=feed, time_before="datetime"
+    )
     summaries = pin(
-        with_previous(delivered, parts, ["record_id"], distinct, time_before="datetime")
-        .groupBy(*parts)
-        .agg(
+        steps.groupBy(*parts).agg(
             F.count("*").alias("record_count"),
             F.countDistinct("datetime").alias("distinct_times"),
             F.min("datetime").alias("start_time"),
@@ -163,7 +165,8 @@ def ignored_corrections(
         first_per_key(differing, ["record_id"])
         .select("record_id", "row_id", *kind.key, pairs)
         .where("NOT (pair.stored_value <=> pair.offered_value)")
-        .select("record_id", _measure_name(kind).alias("measure_name"), "row_id", *kind.key, "pair.*")
+        .withColumn("measure_name", _measure_name(kind))
+        .select("record_id", "measure_name", "row_id", *kind.key, "pair.*")
     )
 
 

@@ -12,10 +12,8 @@ from pyspark.sql import functions as F
 from tapehouse.functions import times
 from tapehouse.functions.measures import quoted
 from tapehouse.operators.keyed import Lookup, first_per_key
-from tapehouse.operators.ordering import number_all
 from tapehouse.operators.overviews import stack_kinds
 from tapehouse.operators.time_joins import latest_row, rows_before, rows_in_ranges
-from tapehouse.runtime import pin
 from tapehouse.schema import (
     BAR,
     BAR_MEASURES,
@@ -30,6 +28,7 @@ from tapehouse.schema import (
 
 # The source that loaded rows are labelled with, in place of the gateway that delivered them.
 STORE_GATEWAY = "DB"
+REPLAY_ORDER = ("known_at", "kind", "row_id")
 
 
 def with_storage_bounds(requests: DataFrame, zone: str = DEFAULT_ZONE) -> DataFrame:
@@ -136,8 +135,8 @@ def missing_ranges(
     )
 
 
-def replay_sequence(bars: DataFrame, ticks: DataFrame) -> DataFrame:
-    """All bars and ticks as one numbered sequence, in the order in which they became known.
+def replay_events(bars: DataFrame, ticks: DataFrame) -> DataFrame:
+    """All bars and ticks, one per key, which ``REPLAY_ORDER`` sorts as they became known.
 
     A bar is known when it ends, and comes before a tick of the same moment, which already belongs
     to the next bar.
@@ -150,6 +149,5 @@ def replay_sequence(bars: DataFrame, ticks: DataFrame) -> DataFrame:
 
     bars = bars.where(F.col("bar_interval").isin(*BAR_SECONDS))
     bar_end = F.col("datetime") + times.seconds(times.bar_length("bar_interval"))
-    merged = pin(stack_kinds(events(bars, BAR, bar_end), events(ticks, TICK, F.col("datetime"))))
-    order = ("known_at", "kind", "row_id")
-    return number_all(merged, order, "seq_no").select("seq_no", *order, *INSTRUMENT, "price")
+    merged = stack_kinds(events(bars, BAR, bar_end), events(ticks, TICK, F.col("datetime")))
+    return merged.select(*REPLAY_ORDER, *INSTRUMENT, "price")

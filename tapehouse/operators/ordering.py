@@ -31,8 +31,6 @@ _SAMPLES_PER_NEIGHBOUR = 8
 # which bounds everything that is broadcast per cut or per slice.
 _MAX_SAMPLES = 8_000_000
 
-Step = Callable[[DataFrame], DataFrame]
-
 
 @dataclass(frozen=True)
 class Total:
@@ -103,10 +101,6 @@ class SlicedOrder:
         """Like ``assign``, but only the rows of groups that are cut."""
         return _place(self, rows, "inner").drop("_copy")
 
-    def cluster(self, rows: DataFrame) -> DataFrame:
-        """If no group is too large, shuffle by group once for all per-group steps that follow."""
-        return rows if self.is_cut else rows.repartition(*self.keys)
-
     def hold(self, rows: DataFrame) -> DataFrame:
         """Pin costly rows if a running total would otherwise compute them twice."""
         return pin(rows) if self.is_cut else rows
@@ -150,12 +144,18 @@ class SlicedOrder:
         return self.running(rows, **{name: Total.sum(F.lit(1))})
 
 
+def as_one_group(rows: DataFrame, order: Sequence[str]) -> tuple[DataFrame, SlicedOrder]:
+    """The rows with a key column that puts them all in one group, and that group's order."""
+    # The key is computed rather than literal, because Spark would fold a literal away and be left
+    # without an equality to join the cuts on.
+    grouped = rows.withColumn("_all", F.pmod(F.hash(order[-1]), F.lit(1)))
+    return grouped, SlicedOrder.of(grouped, ["_all"], order)
+
+
 def number_all(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
     """Number all rows from 1 in one sequence, slice by slice."""
-    # All rows form one group. Its key is computed rather than literal, because Spark would fold a
-    # literal away and be left without an equality to join the cuts on.
-    grouped = rows.withColumn("_all", F.pmod(F.hash(order[-1]), F.lit(1)))
-    return SlicedOrder.of(grouped, ["_all"], order).number(grouped, name).drop("_all")
+    grouped, sliced = as_one_group(rows, order)
+    return sliced.number(grouped, name).drop(*sliced.keys)
 
 
 def with_neighbours(
@@ -166,22 +166,21 @@ def with_neighbours(
     *,
     before: int = 0,
     after: int = 0,
-    prepare: Step | None = None,
+    sized_like: DataFrame | None = None,
 ) -> DataFrame:
     """Let ``compute`` add window columns that look at most so many rows back and ahead.
 
-    ``prepare`` first reduces the rows of each position to at most one. Given here rather than
-    applied beforehand, it shares the window's shuffle when no group has to be cut.
+    If ``rows`` are costly to count, ``sized_like`` is a cheaper superset of them.
     """
-    prepared = prepare(rows) if prepare else rows
-    sliced = _measure(rows, prepared, keys, order, before=before, after=after)
+    counted = rows if sized_like is None else sized_like
+    sliced = _measure(counted, rows, keys, order, before=before, after=after)
     if not sliced.is_cut:
-        return compute(prepare(sliced.cluster(rows)) if prepare else rows, sliced.window())
+        return compute(rows, sliced.window())
 
     here, own = F.struct(*order), F.col(SLICE)
     needed_later = F.when(here > F.get("_cuts", own)["overlap_after"], own + 1)
     needed_earlier = F.when(here <= F.get("_cuts", own - 1)["overlap_until"], own - 1)
-    padded = _place(sliced, prepared, "left", (needed_later, needed_earlier))
+    padded = _place(sliced, rows, "left", (needed_later, needed_earlier))
     return compute(padded, sliced.window()).where("_copy = 0").drop(SLICE, "_copy")
 
 
@@ -189,29 +188,26 @@ def with_previous(
     rows: DataFrame,
     keys: Sequence[str],
     order: Sequence[str],
-    prepare: Step | None = None,
+    *,
+    sized_like: DataFrame | None = None,
     **values: Column | str,
 ) -> DataFrame:
     """Add the given values from the group's previous row, null in its first."""
     lagged = partial(_shifted, F.lag, values)
-    return with_neighbours(rows, keys, order, lagged, before=1, prepare=prepare)
+    return with_neighbours(rows, keys, order, lagged, before=1, sized_like=sized_like)
 
 
 def with_next(
     rows: DataFrame,
     keys: Sequence[str],
     order: Sequence[str],
-    prepare: Step | None = None,
+    *,
+    sized_like: DataFrame | None = None,
     **values: Column | str,
 ) -> DataFrame:
     """Add the given values from the group's next row, null in its last."""
     led = partial(_shifted, F.lead, values)
-    return with_neighbours(rows, keys, order, led, after=1, prepare=prepare)
-
-
-def distinct(rows: DataFrame) -> DataFrame:
-    """The ``prepare`` step for rows that share a position only as exact copies."""
-    return rows.distinct()
+    return with_neighbours(rows, keys, order, led, after=1, sized_like=sized_like)
 
 
 def _shifted(shift: Callable, values: dict, rows: DataFrame, window: WindowSpec) -> DataFrame:
@@ -234,7 +230,8 @@ def _measure(
     """
     spark, total = counted.sparkSession, counted.count()
     fair_share = total // (2 * spark.sparkContext.defaultParallelism)
-    size = slice_rows(total) if slice_rows else min(max(fair_share, MIN_SLICE_ROWS), _MAX_SLICE_ROWS)
+    usual_size = min(max(fair_share, MIN_SLICE_ROWS), _MAX_SLICE_ROWS)
+    size = slice_rows(total) if slice_rows else usual_size
     size = int(spark.conf.get(SLICE_ROWS, str(size)))
     if total <= 2 * size:
         return SlicedOrder(tuple(keys), tuple(order), total)
@@ -263,10 +260,13 @@ def _measure(
     return SlicedOrder(tuple(keys), tuple(order), total, cuts, most_cuts)
 
 
-def _place(sliced: SlicedOrder, rows: DataFrame, how: str, also: Sequence[Column] = ()) -> DataFrame:
+def _place(
+    sliced: SlicedOrder, rows: DataFrame, how: str, also: Sequence[Column] = ()
+) -> DataFrame:
     """Each row with its own slice (``_copy`` 0), and a copy for each slice in ``also``.
 
-    The cuts before a row are counted by a binary search, unrolled so that Spark compiles it.
+    The cuts before a row are counted by a binary search, unrolled so that Spark compiles it
+    together with the join and never copies a group's cuts into its rows.
     """
     found = rows.join(F.broadcast(sliced.cuts), list(sliced.keys), how).withColumn(SLICE, F.lit(0))
     here, passed = F.struct(*sliced.order), F.col(SLICE)

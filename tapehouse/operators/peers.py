@@ -43,13 +43,14 @@ def correlated_peers(
     A pair is compared over the days on which both have a return. It needs ``min_days`` of them,
     and neither's returns may be constant there. Ties at six decimals go to the smaller symbol.
     """
-    sizes = daily(bars).groupBy(*INSTRUMENT).count()
+    bars = daily(bars)
+    sizes = bars.groupBy(*INSTRUMENT).count()
     eligible = sizes.where(F.col("count") > min_days).drop("count")
     numbered = SlicedOrder.of(eligible, ["exchange"], ["symbol"]).number(eligible, "member")
     members = Lookup(numbered, INSTRUMENT)
 
     steps = with_previous(
-        daily(bars), BAR.series, ["datetime"], positive_closes, close_before="close_price"
+        positive_closes(bars), BAR.series, ["datetime"], sized_like=bars, close_before="close_price"
     ).where("close_before IS NOT NULL")
     entry = F.struct(
         (F.col("member") % block_size).alias("slot"),
@@ -155,7 +156,12 @@ def _correlation(moments: _Moments, min_days: int) -> np.ndarray:
 
 
 def _best(
-    exchange: str, first: int, first_peer: int, correlation: np.ndarray, days: np.ndarray, count: int
+    exchange: str,
+    first: int,
+    first_peer: int,
+    correlation: np.ndarray,
+    days: np.ndarray,
+    count: int,
 ) -> pa.RecordBatch:
     """The best ``count`` columns of each row. Members are numbered in the order of symbols."""
     closeness = correlation.round(_RANKING_DECIMALS)

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from tapehouse.functions import times
-from tapehouse.functions.measures import any_of, finite, positive, quoted, wide
+from tapehouse.functions.measures import any_of, finite, positive, quoted, quoted_or_null, wide
 from tapehouse.operators.keyed import Lookup, first_per_key
 from tapehouse.operators.ordering import with_neighbours
 from tapehouse.operators.resampling import combined_prices
@@ -48,7 +48,7 @@ def bar_value_faults() -> dict[str, Column]:
 def with_absent_prices_null(ticks: DataFrame) -> DataFrame:
     """Replace the zeros and non-finite values that stand for a missing price or limit by null."""
     prices = (*BID_PRICES, *ASK_PRICES, "last_price", "limit_up", "limit_down")
-    return ticks.withColumns({name: F.when(quoted(name), F.col(name)) for name in prices})
+    return ticks.withColumns({name: quoted_or_null(name) for name in prices})
 
 
 def book_faults() -> dict[str, Column]:

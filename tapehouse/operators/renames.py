@@ -55,10 +55,9 @@ def renamed_series(bars: DataFrame, min_days: int = 3, block_size: int = 128) ->
     members = Lookup(number_all(twins, ("exchange", "kin", "symbol"), "node"), INSTRUMENT)
     links = pin(_links(members.attach(shared), min_days, block_size))
 
-    labelled = (
-        members.table.join(connected_components(links.select("node", "neighbour")), "node")
-        .join(links.groupBy("node").agg((F.sum("linked") - 1).alias("link_count")), "node")
-    )
+    link_counts = links.groupBy("node").agg((F.sum("linked") - 1).alias("link_count"))
+    components = connected_components(links.select("node", "neighbour"))
+    labelled = members.table.join(components, "node").join(link_counts, "node")
     groups = labelled.groupBy("component").agg(
         F.min("symbol").alias("group_symbol"), F.sum("twins").alias("group_size")
     )

@@ -76,4 +76,5 @@ def resample(bars: DataFrame, coarser: Mapping[str, str] = COARSER) -> DataFrame
         *combined_prices(),
         F.count("*").alias("source_bars"),
     )
-    return built.withColumnRenamed("period", "datetime").select("row_id", *BAR.columns, "source_bars")
+    stamped = built.withColumnRenamed("period", "datetime")
+    return stamped.select("row_id", *BAR.columns, "source_bars")

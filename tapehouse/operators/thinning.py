@@ -77,7 +77,8 @@ def _credit_leftovers(thinned: DataFrame) -> DataFrame:
         .agg(F.sum("stands_for").alias("_extra"))
     )
     kept = thinned.where("_role != 'leftover'").join(F.broadcast(leftovers), _PART, "left")
-    return kept.withColumn("stands_for", F.expr("stands_for + if(_role = 'last', nvl(_extra, 0), 0)"))
+    extra = F.expr("if(_role = 'last', nvl(_extra, 0), 0)")
+    return kept.withColumn("stands_for", F.col("stands_for") + extra)
 
 
 @dataclass(frozen=True)
@@ -103,7 +104,8 @@ class _Rule:
         levels = [(1, prices, prices)]
         while 2 * levels[-1][0] <= (expiry - found).max():
             width, low, high = levels[-1]
-            low, high = np.minimum(low[:-width], low[width:]), np.maximum(high[:-width], high[width:])
+            low = np.minimum(low[:-width], low[width:])
+            high = np.maximum(high[:-width], high[width:])
             levels.append((2 * width, low, high))
         for width, low, high in reversed(levels):
             at = np.minimum(found, len(low) - 1)
@@ -133,7 +135,8 @@ def _thin(part: pa.Table, rule: _Rule) -> pa.Table:
         at = successors[at]
         roles.append("kept" if at < len(rows) else "last")
     counts = pa.array(np.diff([*chosen, len(rows)]))
-    return part.take(rows[chosen]).append_column("stands_for", counts).append_column("_role", [roles])
+    kept = part.take(rows[chosen])
+    return kept.append_column("stands_for", counts).append_column("_role", [roles])
 
 
 def _anchor_columns(part: pa.Table) -> list[str]:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tapehouse.functions import times
 from tapehouse.functions.measures import finite, positive, wide
 from tapehouse.operators.keyed import Lookup, first_per_key
-from tapehouse.operators.ordering import distinct, with_next, with_previous
+from tapehouse.operators.ordering import with_next, with_previous
 from tapehouse.operators.resampling import combined_prices
 from tapehouse.schema import BAR_PRICES, INSTRUMENT, TICK
 
@@ -39,7 +39,7 @@ def off_session(ticks: DataFrame, sessions: DataFrame) -> DataFrame:
     before_all = extent.table.selectExpr("exchange", "begins AS until", "first_open AS next_open")
     closed = stretches.where("depth = 0").unionByName(before_all, allowMissingColumns=True)
     # The first and last closed stretch are endless, and are listed under the calendar's end days.
-    days = F.sequence(F.to_date(F.coalesce("since", "until")), F.to_date(F.coalesce("until", "since")))
+    days = F.expr("sequence(to_date(nvl(since, until)), to_date(nvl(until, since)))")
     closed_days = Lookup(closed.withColumn("day", F.explode(days)), _DAY)
 
     placed = extent.attach(ticks.select("row_id", *TICK.key), "left")
@@ -55,7 +55,9 @@ def off_session(ticks: DataFrame, sessions: DataFrame) -> DataFrame:
 def session_coverage(ticks: DataFrame, sessions: DataFrame) -> DataFrame:
     """How well each session within a series' span was recorded, sessions without ticks included."""
     stamps = ticks.select(*TICK.key)
-    steps = with_previous(stamps, INSTRUMENT, ["datetime"], distinct, time_before="datetime")
+    steps = with_previous(
+        stamps.distinct(), INSTRUMENT, ["datetime"], sized_like=ticks, time_before="datetime"
+    )
     session_days = _by_day(_as_stretches(sessions))
 
     earlier = F.when(F.col("time_before") >= F.col("since"), F.col("time_before"))
@@ -101,10 +103,10 @@ def bar_gaps(bars: DataFrame, sessions: DataFrame) -> DataFrame:
     on_grid = _locate(stamps.where(F.col("datetime") == _minute("datetime")), open_days)
     outer = F.array(F.min("datetime") - times.microseconds(1), _just_after(F.max("datetime")))
     ends = stamps.groupBy(*INSTRUMENT).agg(F.explode(outer).alias("datetime"))
-    posts = on_grid.select(*TICK.key).union(ends)
+    posts = on_grid.select(*TICK.key).union(ends).distinct()
 
     spans = with_previous(
-        posts, INSTRUMENT, ["datetime"], distinct, span_start=_just_after("datetime")
+        posts, INSTRUMENT, ["datetime"], sized_like=stamps, span_start=_just_after("datetime")
     ).withColumnRenamed("datetime", "span_end")
     missing = _trading_minutes(spans.where("span_start IS NOT NULL"), open_days, _extent(sessions))
     length = (F.col("last_minute") - F.col("first_minute")).cast("bigint") / times.MINUTE + 1
@@ -118,11 +120,8 @@ def bar_gaps(bars: DataFrame, sessions: DataFrame) -> DataFrame:
 
 def aligned_closes(bars: DataFrame, sessions: DataFrame) -> DataFrame:
     """Every minute series on its exchange's trading minutes, the last close carried forward."""
-
-    def closes(rows: DataFrame) -> DataFrame:
-        return first_per_key(rows, TICK.key).where(finite("close_price"))
-
-    steps = with_next(_minute_bars(bars), INSTRUMENT, ["datetime"], closes, next_time="datetime")
+    closes = first_per_key(_minute_bars(bars), TICK.key).where(finite("close_price"))
+    steps = with_next(closes, INSTRUMENT, ["datetime"], sized_like=bars, next_time="datetime")
     spans = steps.select(
         *INSTRUMENT,
         "close_price",
@@ -136,7 +135,10 @@ def aligned_closes(bars: DataFrame, sessions: DataFrame) -> DataFrame:
         covered.withColumn("offset", offsets)
         .withColumn("datetime", F.col("first_minute") + times.seconds(F.col("offset")))
         .selectExpr(
-            *TICK.key, "close_price", "span_start AS source_time", "span_start < datetime AS carried"
+            *TICK.key,
+            "close_price",
+            "span_start AS source_time",
+            "span_start < datetime AS carried",
         )
     )
 

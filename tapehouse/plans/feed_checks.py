@@ -27,7 +27,8 @@ def validate_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
 def preview_tick_save(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show per series what saving the tick feed would do, without writing."""
     inputs = Inputs(spark, data_dir)
-    return feed_reports.preview_save(inputs.feed(TICK), inputs.ticks(), TICK, inputs.exchange_codes())
+    exchanges = inputs.exchange_codes()
+    return feed_reports.preview_save(inputs.feed(TICK), inputs.ticks(), TICK, exchanges)
 
 
 def bar_save_history(spark: SparkSession, data_dir: str) -> DataFrame:

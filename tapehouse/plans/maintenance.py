@@ -8,7 +8,14 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from tapehouse.operators import overviews, thinning
-from tapehouse.plans.workspace import copied_store, empty_store, for_both_kinds, reopened
+from tapehouse.plans.workspace import (
+    copied_store,
+    counted_store,
+    empty_store,
+    for_both_kinds,
+    reopened,
+    unlisted_store,
+)
 from tapehouse.runtime import run_together, scratch_path
 from tapehouse.schema import BAR, DEFAULT_ZONE, TICK
 from tapehouse.sources.folder import Folder
@@ -29,7 +36,7 @@ def nightly_tick_upkeep(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rebuild_overviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild both overviews from the stored rows, and return them."""
-    store = copied_store(Inputs(spark, data_dir), BAR, TICK, with_overview=False)
+    store = unlisted_store(Inputs(spark, data_dir), BAR, TICK)
     store.rebuild_overviews()
     return overviews.stack_kinds(store.bars.overview(), store.ticks.overview())
 
@@ -50,20 +57,20 @@ def store_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dedupe_stored_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Remove the repeated keys from the stored ticks, and report each one."""
-    store = copied_store(Inputs(spark, data_dir), TICK, with_overview=False)
+    store = unlisted_store(Inputs(spark, data_dir), TICK)
     return upkeep.remove_repeated_keys(store.ticks)
 
 
 def apply_bar_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Overlay the bar feed's newest values on the stored bars; return the rewritten series."""
     inputs = Inputs(spark, data_dir)
-    store = copied_store(inputs, BAR, with_overview=False)
+    store = unlisted_store(inputs, BAR)
     return upkeep.apply_corrections(store.bars, inputs.feed(BAR), inputs.exchange_codes())
 
 
 def merge_symbol_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Join the bar series that were saved under several spellings of one symbol."""
-    store = copied_store(Inputs(spark, data_dir), BAR, with_overview=False)
+    store = unlisted_store(Inputs(spark, data_dir), BAR)
     return upkeep.merge_spellings(store.bars)
 
 
@@ -71,7 +78,7 @@ def purge_idle_series(
     spark: SparkSession, data_dir: str, cutoff: datetime = datetime(2024, 10, 25)
 ) -> DataFrame:
     """Delete the series without data since ``cutoff``, and report on every series."""
-    store = copied_store(Inputs(spark, data_dir), BAR, TICK, with_overview=False)
+    store = unlisted_store(Inputs(spark, data_dir), BAR, TICK)
     purges = (partial(upkeep.purge_idle, part, cutoff) for part in (store.bars, store.ticks))
     bars, ticks = run_together(spark, *purges)
     after = reopened(store)
@@ -84,9 +91,8 @@ def archive_old_ticks(
     spark: SparkSession, data_dir: str, cutoff: datetime = datetime(2024, 11, 1)
 ) -> DataFrame:
     """Move the ticks before ``cutoff`` to an archive store, and list the series of both stores."""
-    live = copied_store(Inputs(spark, data_dir), TICK, with_overview=False)
+    live = counted_store(Inputs(spark, data_dir), TICK)
     archive = empty_store(spark)
-    live.ticks.rebuild_overview()
     transfer.archive_before(live.ticks, archive.ticks, cutoff)
 
     def holdings(name: str, store: MarketStore) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tapehouse.operators import loading, trading_hours
-from tapehouse.runtime import scratch_path
+from tapehouse.runtime import pin, scratch_path
 from tapehouse.schema import BAR, OVERVIEW_VALUES, TICK
 from tapehouse.sources.bar_files import export_bars
 from tapehouse.sources.inputs import Inputs
@@ -56,8 +56,8 @@ def plan_missing_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
 def replay_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all bars and ticks as one numbered sequence for replay, and return it as written."""
     inputs = Inputs(spark, data_dir)
-    sequence = loading.replay_sequence(inputs.bars(), inputs.ticks())
-    return write_sequence(sequence, scratch_path(spark, "replay"))
+    events = pin(loading.replay_events(inputs.bars(), inputs.ticks()))
+    return write_sequence(events, loading.REPLAY_ORDER, scratch_path(spark, "replay"))
 
 
 def aligned_close_panel(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,8 @@ WITH asked AS (
     FROM delete_requests WHERE kind = 'bar'
 ),
 held AS (
-    SELECT symbol, exchange, bar_interval, count(close_price) AS priced, count(*) AS total FROM bars GROUP BY ALL
+    SELECT symbol, exchange, bar_interval, count(close_price) AS priced, count(*) AS total
+    FROM bars GROUP BY ALL
 )
 SELECT request_id, symbol, exchange, bar_interval,
     if(effective, coalesce(priced, 0), 0) AS deleted_count,

@@ -3,7 +3,9 @@ WITH offered AS (
         count(DISTINCT datetime) AS times, min(datetime) AS earliest, max(datetime) AS latest
     FROM accepted_bars GROUP BY ALL
 ),
-counted AS (SELECT symbol, exchange, bar_interval, count(close_price) AS priced FROM saved_bars GROUP BY ALL)
+counted AS (
+    SELECT symbol, exchange, bar_interval, count(close_price) AS priced FROM saved_bars GROUP BY ALL
+)
 SELECT symbol, exchange, bar_interval,
     CASE WHEN batches IS NULL THEN overview_count
          WHEN batches = 1 AND o.symbol IS NULL THEN times

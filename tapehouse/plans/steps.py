@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tapehouse.operators import intake, loading, overviews
 from tapehouse.operators.keyed import Lookup
 from tapehouse.operators.ordering import SlicedOrder, Total
-from tapehouse.plans.workspace import copied_store, for_both_kinds, reopened
+from tapehouse.plans.workspace import copied_store, for_both_kinds, reopened, unlisted_store
 from tapehouse.runtime import pin, run_together
 from tapehouse.schema import BAR, KINDS, OVERVIEW_VALUES, TICK, TIME_ORDER, Kind
 from tapehouse.sources.inputs import Inputs
@@ -21,7 +21,7 @@ from tapehouse.sources.inputs import Inputs
 
 def create_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Create a store, fill in its bars, open it again, and list each table's columns and rows."""
-    store = reopened(copied_store(Inputs(spark, data_dir), BAR, with_overview=False))
+    store = reopened(unlisted_store(Inputs(spark, data_dir), BAR))
     definitions = (
         rows.agg(
             F.lit(name).alias("table_name"),
@@ -62,7 +62,8 @@ def to_storage_time(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def from_storage_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each stored tick's storage time beside the instant that a load reports for it."""
-    return loading.as_loaded(Inputs(spark, data_dir).ticks()).select("row_id", "datetime", "epoch_us")
+    loaded = loading.as_loaded(Inputs(spark, data_dir).ticks())
+    return loaded.select("row_id", "datetime", "epoch_us")
 
 
 def range_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,7 +85,7 @@ def validate_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     exchanges = inputs.exchange_codes()
 
     def offenders(kind: Kind) -> DataFrame:
-        series = overviews.measure_series(inputs.rows(kind), kind).select(*kind.series, "stored_rows")
+        series = inputs.rows(kind).groupBy(*kind.series).agg(F.count("*").alias("stored_rows"))
         return overviews.unknown_codes(series, kind, exchanges).where("unknown_code IS NOT NULL")
 
     return for_both_kinds(spark, offenders)
@@ -102,22 +103,25 @@ def tick_insert_missing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bar_partitioned_write(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the bars with one folder per series, and read them back."""
-    return copied_store(Inputs(spark, data_dir), BAR, with_overview=False).bars.rows()
+    return unlisted_store(Inputs(spark, data_dir), BAR).bars.rows()
 
 
 def tick_partitioned_write(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the ticks with one folder per series, and read them back."""
-    return copied_store(Inputs(spark, data_dir), TICK, with_overview=False).ticks.rows()
+    return unlisted_store(Inputs(spark, data_dir), TICK).ticks.rows()
 
 
 def write_time_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the ticks, and number each series' rows by where they physically lie in its files."""
-    store = copied_store(Inputs(spark, data_dir), TICK, with_overview=False)
+    store = unlisted_store(Inputs(spark, data_dir), TICK)
     rows, file = store.ticks.rows(["file_name", "row_index"]), [*TICK.series, "file_name"]
     files = pin(
-        rows.groupBy(*file).agg(F.min(F.struct(*TIME_ORDER)).alias("first"), F.count("*").alias("rows"))
+        rows.groupBy(*file).agg(
+            F.min(F.struct(*TIME_ORDER)).alias("first"), F.count("*").alias("rows")
+        )
     )
-    offsets = SlicedOrder.of(files, TICK.series, ["first"]).running(files, through=Total.sum("rows"))
+    order = SlicedOrder.of(files, TICK.series, ["first"])
+    offsets = order.running(files, through=Total.sum("rows"))
     placed = Lookup(offsets, file).attach(rows)
     return placed.selectExpr("row_id", *TICK.key, "through - rows + row_index + 1 AS position_no")
 
@@ -125,7 +129,7 @@ def write_time_order(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_time_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """Serve the bar requests from a written store, and show the order in which the bars come."""
     inputs = Inputs(spark, data_dir)
-    store = copied_store(inputs, BAR, with_overview=False)
+    store = unlisted_store(inputs, BAR)
     loaded = store.bars.load_requests(inputs.table("load_requests"))
     return loaded.select("request_id", "seq_no", *BAR.key, BAR.price)
 

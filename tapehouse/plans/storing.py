@@ -9,9 +9,14 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tapehouse.operators import overviews
 from tapehouse.operators.ordering import SlicedOrder
-from tapehouse.plans.workspace import copied_store, empty_store, reopened
+from tapehouse.plans.workspace import (
+    copied_store,
+    counted_store,
+    empty_store,
+    reopened,
+    unlisted_store,
+)
 from tapehouse.runtime import pin, run_together, scratch_path
 from tapehouse.schema import BAR, TICK, TIME_ORDER, Kind
 from tapehouse.sources.inputs import Inputs
@@ -81,7 +86,7 @@ def delete_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def parameterized_sql(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run one statement against a store's bars with several sets of bound values."""
-    store = copied_store(Inputs(spark, data_dir), BAR, with_overview=False)
+    store = unlisted_store(Inputs(spark, data_dir), BAR)
     runs = (
         store.sql(SERIES_SINCE_STATEMENT, values).select(F.lit(number).alias("run_no"), "*")
         for number, values in enumerate(SERIES_SINCE_RUNS, start=1)
@@ -103,7 +108,7 @@ def import_bar_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Import the lines of history files into the stored bars, and say what became of each."""
     inputs = Inputs(spark, data_dir)
     return transfer.import_lines(
-        copied_store(inputs, BAR).bars,
+        counted_store(inputs, BAR).bars,
         inputs.table("bar_file_lines"),
         inputs.table("exchanges"),
         scratch_path(spark, "rejected-lines"),
@@ -117,12 +122,13 @@ def _after_save(inputs: Inputs, kind: Kind) -> SeriesStore:
 
 
 def _overview_after_save(inputs: Inputs, kind: Kind) -> DataFrame:
-    overview = _after_save(inputs, kind).overview()
-    checked = overviews.unknown_codes(overview, kind, inputs.exchange_codes())
-    report = scratch_path(inputs.spark, "unknown-codes")
-    checked.where("unknown_code IS NOT NULL").write.parquet(report)
-    _log.info("listed series with an unknown code are reported in %s", report)
-    return overview
+    store = _after_save(inputs, kind)
+    unknown = store.unknown_series(inputs.exchange_codes())
+    if not unknown.isEmpty():
+        report = scratch_path(inputs.spark, "unknown-codes")
+        unknown.write.parquet(report)
+        _log.warning("some listed %s series have unknown codes; see %s", kind.name, report)
+    return store.overview()
 
 
 def _deletions(inputs: Inputs, kind: Kind) -> DataFrame:

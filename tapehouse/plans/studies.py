@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tapehouse.models import next_move
 from tapehouse.operators import bar_studies, peers, resampling, tick_studies, trading_hours
-from tapehouse.plans.workspace import copied_store, empty_store
+from tapehouse.plans.workspace import counted_store, empty_store
 from tapehouse.runtime import pin, scratch_path
 from tapehouse.schema import BAR
 from tapehouse.sources.inputs import Inputs
@@ -18,7 +18,7 @@ from tapehouse.store import transfer
 def ticks_to_minute_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build minute bars from the ticks, and save those that the stored bars lack."""
     inputs = Inputs(spark, data_dir)
-    store = copied_store(inputs, BAR)
+    store = counted_store(inputs, BAR)
     return transfer.fill_in(store.bars, resampling.minute_bars(inputs.ticks()))
 
 

@@ -7,7 +7,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tapehouse.operators.overviews import stack_kinds
+from tapehouse.operators.overviews import recount, stack_kinds
 from tapehouse.runtime import run_together, scratch_path
 from tapehouse.schema import KINDS, Kind
 from tapehouse.sources.inputs import Inputs
@@ -19,14 +19,19 @@ def empty_store(spark: SparkSession, **settings: str) -> MarketStore:
     return MarketStore(spark, scratch_path(spark, "store"), **settings)
 
 
-def copied_store(inputs: Inputs, *kinds: Kind, with_overview: bool = True) -> MarketStore:
-    """A new store that holds the input rows of these kinds, and their overviews, as they are."""
-    store = empty_store(inputs.spark)
-    steps = [partial(store.of(kind).append, inputs.rows(kind)) for kind in kinds]
-    if with_overview:
-        steps += [partial(store.of(kind).set_overview, inputs.overview(kind)) for kind in kinds]
-    run_together(inputs.spark, *steps)
-    return store
+def copied_store(inputs: Inputs, *kinds: Kind) -> MarketStore:
+    """A new store with the input rows of these kinds, and their overviews however stale."""
+    return _filled_store(inputs, kinds, {kind: inputs.overview(kind) for kind in kinds})
+
+
+def counted_store(inputs: Inputs, *kinds: Kind) -> MarketStore:
+    """A new store with the input rows of these kinds, and overviews that match them."""
+    return _filled_store(inputs, kinds, {kind: recount(inputs.rows(kind), kind) for kind in kinds})
+
+
+def unlisted_store(inputs: Inputs, *kinds: Kind) -> MarketStore:
+    """A new store with the input rows of these kinds, and empty overviews."""
+    return _filled_store(inputs, kinds, {})
 
 
 def reopened(store: MarketStore) -> MarketStore:
@@ -37,3 +42,15 @@ def reopened(store: MarketStore) -> MarketStore:
 def for_both_kinds(spark: SparkSession, build: Callable[[Kind], DataFrame]) -> DataFrame:
     """Build a result for bars and one for ticks at once, and stack them."""
     return stack_kinds(*run_together(spark, *(partial(build, kind) for kind in KINDS)))
+
+
+def _filled_store(
+    inputs: Inputs, kinds: tuple[Kind, ...], overviews: dict[Kind, DataFrame]
+) -> MarketStore:
+    store = empty_store(inputs.spark)
+    run_together(
+        inputs.spark,
+        *(partial(store.of(kind).append, inputs.rows(kind)) for kind in kinds),
+        *(partial(store.of(kind).set_overview, rows) for kind, rows in overviews.items()),
+    )
+    return store

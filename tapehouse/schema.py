@@ -99,13 +99,13 @@ class Kind:
         """Stored rows. ``row_id`` names a row and orders rows that share a key."""
         return schema_of(row_id="bigint", **self._types(measure_type, "timestamp_ntz"))
 
-    def feed_schema(self) -> T.StructType:
+    def feed_schema(self, time_type: str = "timestamp") -> T.StructType:
         """Records handed in for saving: ``datetime`` is an instant and measures are 64-bit."""
         return schema_of(
             record_id="bigint",
             batch_id="bigint",
             gateway_name="string",
-            **self._types("double", "timestamp"),
+            **self._types("double", time_type),
         )
 
     def overview_schema(self, count_type: str = "bigint") -> T.StructType:

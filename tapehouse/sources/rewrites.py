@@ -47,7 +47,11 @@ class Rewrites:
             rows.select(*schema.names).to(schema).write.parquet((folder / name).path)
             return (folder / name).read_parquet(schema)
 
-        yield stage
+        try:
+            yield stage
+        except Exception:
+            folder.remove()
+            raise
         self._settled = False
         folder.mark(_STAGED)
         self._apply(folder, layouts)

@@ -1,20 +1,25 @@
-"""Writing a numbered sequence so that a single reader can go through it in order."""
+"""Writing rows as one numbered sequence that a single reader can go through in order."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tapehouse.operators.ordering import SLICE, as_one_group
 from tapehouse.sources.folder import Folder
 
 
-def write_sequence(rows: DataFrame, folder: str, rows_per_part: int = 500_000) -> DataFrame:
-    """Write rows numbered from 1 by ``seq_no`` to a new folder, and return them as read back.
+def write_sequence(rows: DataFrame, order: Sequence[str], folder: str) -> DataFrame:
+    """Number the rows from 1 in ``seq_no``, write them to a new folder, and read them back.
 
-    Each part is one sorted file in a folder of its own, and the folder names sort in the order of
-    the sequence. A replay can therefore start at any number without reading what comes before.
+    Each slice of the order is written by the task that numbered it, as one sorted file in a folder
+    of its own. The folder names sort in the order of the sequence.
     """
-    part = F.expr(f"lpad((seq_no - 1) DIV {rows_per_part}, 12, '0')")
-    parts = rows.withColumn("part", part).repartition("part")
+    grouped, sliced = as_one_group(rows, order)
+    parts = sliced.assign(sliced.number(grouped, "seq_no")).select(
+        "seq_no", *rows.columns, F.lpad(F.col(SLICE).cast("string"), 8, "0").alias("part")
+    )
     parts.sortWithinPartitions("part", "seq_no").write.partitionBy("part").parquet(folder)
     return Folder(rows.sparkSession, folder).read_parquet(parts.schema).drop("part")

@@ -25,6 +25,9 @@ _BYTES_PER_FLAT_FILE = 128 * 1024 * 1024
 _MAX_NAMED_PARTITIONS = 5_000
 _MAX_NAMED_FOLDERS = 32
 
+# Measures rarely repeat enough for dictionaries. Plain zstd is smaller and faster both ways.
+_ENCODING = {"compression": "zstd", "parquet.enable.dictionary": "false"}
+
 # Spark cannot skip row groups by a timestamp_ntz, so each row also carries its minute's number.
 # Files that other programs wrote lack it, and are read without skipping.
 _MINUTE = "minute_no"
@@ -38,7 +41,7 @@ _SPELLING = "spelling"
 
 
 def rows_per_file(total_rows: int) -> int:
-    """The file size to aim at. A small table gets small files, to be read and written in parallel."""
+    """The file size to aim at. A small table gets small files, so that tasks can share it."""
     return min(max(total_rows // _FILES_PER_SMALL_TABLE, MIN_SLICE_ROWS), _MAX_FILE_ROWS)
 
 
@@ -53,7 +56,7 @@ def spread_for_writing(rows: DataFrame, order: SlicedOrder) -> DataFrame:
 
     A group's slices go to consecutive tasks, so its files never overlap in time.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
+    cores = min(rows.sparkSession.sparkContext.defaultParallelism, order.row_count)
     tasks = max(cores, order.most_cuts + 1, math.ceil(order.row_count / _MAX_FILE_ROWS))
     task = F.pmod(F.hash(*order.keys).cast("bigint") + F.col(SLICE), F.lit(tasks))
     return order.assign(rows).repartitionById(tasks, task.cast("int")).drop(SLICE)
@@ -171,7 +174,7 @@ class PartitionedTable:
             .withColumns(filed)
             .sortWithinPartitions(*self.partition_columns, *self.order)
             .write.partitionBy(*self.partition_columns)
-            .options(**own_attempt())
+            .options(**_ENCODING, **own_attempt())
         )
 
     def _scan(self, only: Mapping[str, Collection]) -> DataFrame:

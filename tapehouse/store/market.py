@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import json
 from collections.abc import Mapping
 from functools import reduce
 from itertools import starmap
@@ -15,9 +14,17 @@ from tapehouse.operators.statements import run_statement
 from tapehouse.runtime import run_together
 from tapehouse.schema import BAR, DEFAULT_ZONE, KINDS, MEASURE_TYPES, TICK, Kind
 from tapehouse.sources.folder import Folder
+from tapehouse.sources.settings import SETTINGS_FILE, fixed_settings
 from tapehouse.store.series import SeriesStore
 
-_SETTINGS_FILE = "store.json"
+_DEFAULTS = {
+    "zone": DEFAULT_ZONE,
+    "measure_type": "float",
+    "partitioning": {
+        **{kind.table: kind.partition_columns for kind in KINDS},
+        **{kind.overview_table: () for kind in KINDS},
+    },
+}
 
 
 class MarketStore:
@@ -40,15 +47,11 @@ class MarketStore:
         read_only: bool = False,
     ) -> None:
         folder = Folder(spark, root)
-        if not (folder / _SETTINGS_FILE).exists():
+        if not (folder / SETTINGS_FILE).exists():
             if read_only:
                 raise FileNotFoundError(f"there is no store at {root}")
-            created = _new_settings(spark, zone or DEFAULT_ZONE, measure_type or "float")
-            folder.write_text(_SETTINGS_FILE, json.dumps(created, indent=2))
-        settings = json.loads(folder.read_text(_SETTINGS_FILE))
-        for name, wanted in (("zone", zone), ("measure_type", measure_type)):
-            if wanted not in (None, settings[name]):
-                raise ValueError(f"the store at {root} has {name} {settings[name]}, not {wanted}")
+            _check_new_settings(spark, zone, measure_type)
+        settings = fixed_settings(folder, _DEFAULTS, zone=zone, measure_type=measure_type)
 
         self.spark = spark
         self.root = folder.path
@@ -97,17 +100,9 @@ class MarketStore:
         run_together(self.spark, self.bars.rebuild_overview, self.ticks.rebuild_overview)
 
 
-def _new_settings(spark: SparkSession, zone: str, measure_type: str) -> dict[str, Any]:
-    if measure_type not in MEASURE_TYPES:
+def _check_new_settings(spark: SparkSession, zone: str | None, measure_type: str | None) -> None:
+    """Fail for a value that cannot work, before it is recorded for good."""
+    if measure_type not in (None, *MEASURE_TYPES):
         raise ValueError(f"measure_type must be one of {', '.join(MEASURE_TYPES)}")
-    if zone != DEFAULT_ZONE:
-        # Fails for a zone that Spark does not know, before the name is recorded for good.
+    if zone is not None:
         spark.sql("SELECT from_utc_timestamp(current_timestamp(), :zone)", {"zone": zone}).first()
-    return {
-        "zone": zone,
-        "measure_type": measure_type,
-        "partitioning": {
-            **{kind.table: kind.partition_columns for kind in KINDS},
-            **{kind.overview_table: () for kind in KINDS},
-        },
-    }

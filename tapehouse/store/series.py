@@ -10,7 +10,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import StringType, StructType
 
 from tapehouse.functions.measures import all_of
 from tapehouse.functions.times import MINUTE, period_number, storage_literal
@@ -97,6 +97,11 @@ class SeriesStore:
         self._before_read()
         return self._overview.read().drop(_COUNTED_BY)
 
+    def unknown_series(self, exchanges: Exchanges = None) -> DataFrame:
+        """The listed series that a save would now refuse, each with its ``unknown_code``."""
+        checked = overviews.unknown_codes(self.overview(), self.kind, exchanges)
+        return checked.where("unknown_code IS NOT NULL")
+
     def overview_of(self, *series: str) -> DataFrame:
         """The overview row of one series; no row means that the series is new."""
         parts = self._named(series).items()
@@ -132,10 +137,8 @@ class SeriesStore:
         )
 
     def quarantined(self) -> DataFrame:
-        """The records that were set aside, in storage time and at full precision."""
-        schema = self.kind.stored_schema("double").add("batch_id", "long").add("reason", "string")
-        records = self._quarantine.read_parquet(schema).distinct()
-        return records.withColumnRenamed("row_id", "record_id")
+        """The feed records that were set aside, each once, with their times in storage time."""
+        return self._quarantine.read_parquet(self._quarantine_schema()).distinct()
 
     # Saving
 
@@ -185,7 +188,7 @@ class SeriesStore:
     def set_aside(self, records: DataFrame) -> None:
         """Add feed records, with their ``reason`` column, to the quarantine."""
         self._require_writable()
-        kept = intake.conform(records, self.kind, self.zone, "double", keep=["reason"])
+        kept = intake.in_storage_time(records, self.zone).to(self._quarantine_schema())
         kept.write.mode("append").options(**own_attempt()).parquet(self._quarantine.path)
 
     def insert(self, rows: DataFrame, stream: bool = False) -> DataFrame:
@@ -209,7 +212,9 @@ class SeriesStore:
             overview = self._overview_after(offer.table, added, scope, stream_id)
             with self._rewrites.change() as stage:
                 run_together(
-                    self.spark, lambda: self._table.append(added), lambda: stage(_OVERVIEW, overview)
+                    self.spark,
+                    lambda: self._table.append(added),
+                    lambda: stage(_OVERVIEW, overview),
                 )
         self._stream_id = stream_id
         return added
@@ -227,7 +232,8 @@ class SeriesStore:
         self._before_write()
         measured = rows if sized_like is None else sized_like
         stored = self._around(measured, ("datetime", "datetime")).alias("stored")
-        same = all_of(F.expr(f"new.{name} <=> stored.{name}") for name in (*self.kind.key, "row_id"))
+        identity = (*self.kind.key, "row_id")
+        same = all_of(F.expr(f"new.{name} <=> stored.{name}") for name in identity)
         self._table.append(rows.alias("new").join(stored, same, "left_anti"), measured)
 
     # Deleting and rewriting
@@ -323,7 +329,9 @@ class SeriesStore:
         kind, keys = self.kind, list(self.kind.series)
         this_stream = F.lit(stream_id).cast("string")
         counted = (F.col(_COUNTED_BY) == this_stream).eqNullSafe(True)
-        to_count = self._table.scope_of(offer.where(~counted)) if stream_id else scope.at_all_times()
+        to_count = scope.at_all_times()
+        if stream_id:
+            to_count = self._table.scope_of(offer.where(~counted))
 
         def priced(rows: DataFrame, name: str) -> DataFrame:
             return rows.groupBy(*keys).agg(F.count(kind.price).alias(name))
@@ -338,6 +346,9 @@ class SeriesStore:
         changes = overviews.extend(totals).withColumn(_COUNTED_BY, F.when(exact, this_stream))
         return overviews.upsert(self._overview.read(), changes, kind)
 
+    def _quarantine_schema(self) -> StructType:
+        return self.kind.feed_schema(time_type="timestamp_ntz").add("reason", StringType())
+
     def _named(self, series: Sequence[str]) -> dict[str, str]:
         if len(series) != len(self.kind.series):
             raise TypeError(f"a {self.kind.name} series is given as {', '.join(self.kind.series)}")

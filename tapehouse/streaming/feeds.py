@@ -42,7 +42,11 @@ def start_sink(
 
 
 def record(
-    stream: DataFrame, store: SeriesStore, progress: str, exchanges: Exchanges = None, **trigger: Any
+    stream: DataFrame,
+    store: SeriesStore,
+    progress: str,
+    exchanges: Exchanges = None,
+    **trigger: Any,
 ) -> StreamingQuery:
     """Save a feed stream into a store, with its overview kept up after every micro-batch.
 

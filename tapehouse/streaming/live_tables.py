@@ -25,18 +25,21 @@ from tapehouse.runtime import pin, run_together
 from tapehouse.schema import ARRIVAL_ORDER, BAR_PRICES, DEFAULT_ZONE, INSTRUMENT, TICK, schema_of
 from tapehouse.sources.folder import Folder
 from tapehouse.sources.rewrites import Rewrites
+from tapehouse.sources.settings import fixed_settings
 from tapehouse.sources.tables import FlatTable, PartitionedTable
 from tapehouse.streaming.feeds import start_sink
 
 _TABLE, _LEDGER, _PERIOD = "table", "ledger", "period"
+_DEFAULTS = {"zone": DEFAULT_ZONE, "partition_seconds": times.DAY}
 _INSTRUMENT_TYPES = dict.fromkeys(INSTRUMENT, "string")
 
 
 class LiveTable(ABC):
     """A table under ``root``, with the state and the stream progress that belong to it.
 
-    ``partition_seconds`` is the time that one partition covers, and must stay the same for a root.
-    A micro-batch rewrites the partitions it touches, so a busy feed wants hours or minutes.
+    The ``zone`` (default UTC+8) and ``partition_seconds``, the time that one partition covers
+    (default a day), are fixed on first use. A micro-batch rewrites the partitions it touches, so a
+    busy feed wants hours or minutes.
     """
 
     columns: dict[str, str]
@@ -45,12 +48,15 @@ class LiveTable(ABC):
         self,
         spark: SparkSession,
         root: str,
-        zone: str = DEFAULT_ZONE,
-        partition_seconds: int = times.DAY,
+        zone: str | None = None,
+        partition_seconds: int | None = None,
     ) -> None:
         self._root = Folder(spark, root)
-        self._zone = zone
-        self._partition_seconds = partition_seconds
+        settings = fixed_settings(
+            self._root, _DEFAULTS, zone=zone, partition_seconds=partition_seconds
+        )
+        self._zone: str = settings["zone"]
+        self._partition_seconds: int = settings["partition_seconds"]
         self._table = self._result_table()
         self._table.folder.create()
         self._rewrites = Rewrites(self._root / "staging", {_TABLE: self._table})
@@ -261,7 +267,8 @@ class RecordingRuns(LiveTable):
         fresh = fresh.withColumn("epoch", F.lit(epoch).cast("bigint"))
 
         earliest_second = scope.minutes[0] * times.MINUTE - self.max_pause_seconds
-        runs = self._table.read().where(F.col(_PERIOD) >= earliest_second // self._partition_seconds)
+        earliest_period = earliest_second // self._partition_seconds
+        runs = self._table.read().where(F.col(_PERIOD) >= earliest_period)
         run_together(
             records.sparkSession,
             lambda: ledger.append(fresh, sized_like=stamps),

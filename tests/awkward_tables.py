@@ -20,8 +20,18 @@ from tapehouse.schema import BAR, BAR_MEASURES, BAR_PRICES, TICK, Kind
 from tapehouse.sources.inputs import SCHEMAS
 
 SYMBOLS = (
-    *("000001", "000001 ", "A/B:c=d%2F", "O'X \"y\",z\\", "", " ", "合约", "x" * 300, "{a,b}*[c]"),
-    *("__HIVE_DEFAULT_PARTITION__", "two\r\nlines\r", "#.."),
+    "000001",
+    "000001 ",
+    "A/B:c=d%2F",
+    "O'X \"y\",z\\",
+    "",
+    " ",
+    "合约",
+    "x" * 300,
+    "{a,b}*[c]",
+    "__HIVE_DEFAULT_PARTITION__",
+    "two\r\nlines\r",
+    "#..",
 )
 FUTURES = ("ab2410", "ab2412", "ab2501", "AB2412", "ab2412\n", "ab24120")
 INSTRUMENTS = (
@@ -74,7 +84,8 @@ class _Maker(random.Random):
         return self.choice(odd_values) if self.random() < share else usual
 
     def measure(self, usual: float, share: float = 0.08) -> float | None:
-        return self.sometimes(share, (None, math.nan, math.inf, -math.inf, 0.0, -0.0, -usual), usual)
+        odd_values = (None, math.nan, math.inf, -math.inf, 0.0, -0.0, -usual)
+        return self.sometimes(share, odd_values, usual)
 
     def time(self, step_seconds: int) -> datetime:
         steps = 600 // step_seconds
@@ -163,7 +174,8 @@ class _Maker(random.Random):
         return [
             dict(zip(kind.series, parts))
             | {"overview_count": self.sometimes(0.2, (None,), self.randint(0, 40))}
-            | {name: self.sometimes(0.3, (None,), self.time(60)) for name in ("start_time", "end_time")}
+            | {"start_time": self.sometimes(0.3, (None,), self.time(60))}
+            | {"end_time": self.sometimes(0.3, (None,), self.time(60))}
             for parts in listed
         ]
 
@@ -198,7 +210,13 @@ class _Maker(random.Random):
         return sessions
 
     def file_lines(self, bars: list[dict]) -> list[dict]:
-        bad_times = ("2024-02-30 00:00:00", "2024-11-04 24:00:00", "2024-11-04 09:00:60", "2024-1-4")
+        """Lines of history files, some of them deliberately corrupted."""
+        bad_times = (
+            "2024-02-30 00:00:00",
+            "2024-11-04 24:00:00",
+            "2024-11-04 09:00:60",
+            "2024-1-4",
+        )
         numbers = ("", "1e3", "-2.5E-2", "+7", "1e39", "1e999")
         bad_numbers = ("N/A", "1.", ".5", " 1", "NaN", "1d", "٣", "1,0", "2\r\r", "3\n")
         lines = ["", "\r", "\r\r", "symbol", ",".join(BAR.columns), "A,EAST"]

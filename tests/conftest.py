@@ -14,7 +14,7 @@ from tests.awkward_tables import write_awkward_tables
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> SparkSession:
-    """A session whose zone has summer time and is not the storage zone, to expose reliance on it."""
+    """A session in a zone with summer time, so that any reliance on the session zone shows."""
     session = build_session(
         "local[*]",
         {
@@ -32,7 +32,7 @@ def spark(tmp_path_factory) -> SparkSession:
 
 @pytest.fixture(scope="session")
 def crowded(spark) -> SparkSession:
-    """A session that treats small data as huge: groups are sliced and no lookup fits a broadcast."""
+    """A session that treats small data as huge: groups are sliced and no lookup is broadcast."""
     session = spark.newSession()
     session.conf.set(SLICE_ROWS, "7")
     session.conf.set(BROADCAST_BYTES, "0")

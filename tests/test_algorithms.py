@@ -75,7 +75,8 @@ def test_range_over_a_million_rows_is_numbered_without_holes(spark):
         time.format("590000 AS range_end"),
     )
     found = rows_in_ranges(rows, requests, ["name"])
-    assert tuple(found.selectExpr("count(*)", "every(seq_no = row_id - 9)").first()) == (1_179_992, True)
+    count, in_step = found.selectExpr("count(*)", "every(seq_no = row_id - 9)").first()
+    assert count == 1_179_992 and in_step
 
 
 def test_peers_do_not_depend_on_blocks_or_batches(spark, awkward_dir):
@@ -97,7 +98,8 @@ def test_returns_that_are_constant_only_on_the_common_days_make_no_peer(spark):
         for day, close in enumerate(history)
     ]
     peers = correlated_peers(stored(spark, BAR, bars)).where("symbol = 'partly constant'")
-    returns = ([math.log(b / a) for a, b in pairwise(closes[s])] for s in ("partly constant", "long"))
+    compared = closes["partly constant"], closes["long"]
+    returns = ([math.log(b / a) for a, b in pairwise(history)] for history in compared)
     expected = pytest.approx(statistics.correlation(*returns))
     assert values(peers, "peer_symbol", "common_days", "correlation") == [("long", 27, expected)]
 
@@ -112,7 +114,7 @@ def test_links_count_days_rather_than_bars_and_cover_near_copies(spark):
         prices = dict.fromkeys(BAR.measures, price)
         return row(day * DAY, symbol=symbol, bar_interval="d", **prices)
 
-    two_days = [bar(symbol, day, price) for symbol in "XY" for day in (0, 1) for price in (5.0, 6.0)]
+    two_days = [bar(name, day, price) for name in "XY" for day in (0, 1) for price in (5.0, 6.0)]
     copies = [bar(f"C{n:02}", day) for n in range(30) for day in range(20) if day != n]
     groups = renamed_series(stored(spark, BAR, two_days + copies), block_size=8)
     assert values(groups.drop("exchange")) == [

@@ -40,7 +40,8 @@ def test_import_of_a_folder_accounts_for_every_line(spark, store, awkward_dir, t
     ]
     assert "imported" not in statuses()
     summer_time = datetime(2024, 11, 3, 13, 30)
-    assert values(store.bars.rows(), "datetime", "turnover", "close_price") == [(summer_time, None, 7)]
+    imported = values(store.bars.rows(), "datetime", "turnover", "close_price")
+    assert imported == [(summer_time, None, 7)]
     assert values(store.bars.overview(), "overview_count", "end_time") == [(1, summer_time)]
 
 

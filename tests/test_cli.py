@@ -43,7 +43,8 @@ def test_commands_carry_a_series_through_its_life(spark, awkward_dir, tmp_path,
     assert "|3             |2024-11-04 01:00:00" in run("overview", "bars")
     loaded = run("load", *name, "--start", "2024-11-04T09:01+08:00", "--end", "2024-11-05")
     assert loaded.count("DB") == 2
-    assert "|3  |" in run("sql", "SELECT count(*) n FROM bars WHERE symbol = :s", "--bind", "s", "A")
+    statement = "SELECT count(*) AS n FROM bars WHERE symbol = :wanted"
+    assert "|3  |" in run("sql", statement, "--bind", "wanted", "A")
     assert "2024-11-04T01:02:00.000000+00:00" in run("export", tmp_path / "export")
     assert run("delete", *name) == "3\n"
     assert MarketStore(spark, str(tmp_path / "store")).bars.rows().isEmpty()

@@ -9,7 +9,8 @@ from tapehouse.plans.feed_checks import estimate_store_growth
 from tests.compare import run_sql
 
 EXACT_DELAYS = """
-    SELECT exchange, datetime::DATE AS day, list(epoch_us(local_time) - epoch_us(datetime)) AS delays
+    SELECT exchange, datetime::DATE AS day,
+        list(epoch_us(local_time) - epoch_us(datetime)) AS delays
     FROM ticks WHERE local_time IS NOT NULL GROUP BY ALL ORDER BY 1, 2
 """
 EXACT_KEYS = """

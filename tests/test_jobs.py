@@ -33,7 +33,8 @@ def outcomes(request, spark, crowded, sample_dir, awkward_dir):
         session, folder = settings[tables]
         return JOBS[job](session, folder).toArrow(), run_sql(expected_sql(job), folder)
 
-    cases = [item.callspec.params for item in request.session.items if "outcomes" in item.fixturenames]
+    selected = [item for item in request.session.items if "outcomes" in item.fixturenames]
+    cases = [item.callspec.params for item in selected]
     pool = ThreadPoolExecutor(6)
     yield {(case["job"], case["tables"]): pool.submit(run, **case) for case in cases}
     pool.shutdown(cancel_futures=True)
@@ -61,7 +62,8 @@ def test_created_tables_are_empty_and_filled_ones_are_kept(spark, awkward_dir):
 
 def test_compacted_tables_have_all_saved_rows_in_one_file_per_series(spark, awkward_dir):
     statement = with_shared_views(
-        """SELECT 'bar', symbol, exchange, bar_interval, count(*), 1 FROM saved_bars GROUP BY 2, 3, 4
+        """
+        SELECT 'bar', symbol, exchange, bar_interval, count(*), 1 FROM saved_bars GROUP BY 2, 3, 4
         UNION ALL SELECT 'tick', symbol, exchange, '', count(*), 1 FROM saved_ticks GROUP BY 2, 3"""
     )
     expected = sorted(tuple(row.values()) for row in run_sql(statement, awkward_dir).to_pylist())

@@ -19,7 +19,8 @@ from tests.builders import at, row, stored, values
 from tests.compare import assert_same_rows, run_sql
 
 LATER_MOVES = """
-    SELECT row_id, symbol, exchange, datetime, lead(bid_price_1) OVER series > bid_price_1 AS moved_up
+    SELECT row_id, symbol, exchange, datetime,
+        lead(bid_price_1) OVER series > bid_price_1 AS moved_up
     FROM ticks
     WHERE isfinite(COLUMNS('_1$')) AND COLUMNS('_1$') > 0 AND bid_price_1 < ask_price_1
     WINDOW series AS (PARTITION BY symbol, exchange ORDER BY datetime, row_id)
@@ -43,7 +44,8 @@ def test_next_move_beats_the_volume_ratio_on_later_ticks(spark, sample_dir):
     ratios = Inputs(spark, sample_dir).ticks().select("row_id", ratio)
     scored = predict_next_move(spark, sample_dir).join(ratios, "row_id").toPandas()
     assert len(scored) > 1_000
-    assert area_under_roc(scored.p_up, scored.moved_up) > area_under_roc(scored.ratio, scored.moved_up)
+    baseline = area_under_roc(scored.ratio, scored.moved_up)
+    assert area_under_roc(scored.p_up, scored.moved_up) > baseline
 
 
 def test_next_move_scores_exactly_the_later_moves(crowded, awkward_dir):

@@ -30,7 +30,7 @@ def order(rows):
 @pytest.mark.parametrize("backwards", [False, True])
 @pytest.mark.parametrize("inclusive", [True, False])
 def test_running_totals_equal_the_plain_window(rows, order, inclusive, backwards):
-    totals = {make.__name__: make("value") for make in (Total.sum, Total.product, Total.min, Total.max)}
+    totals = {name: getattr(Total, name)("value") for name in ("sum", "product", "min", "max")}
     frame = (
         Window.partitionBy("name")
         .orderBy(F.desc("position") if backwards else "position")
@@ -47,27 +47,32 @@ def test_neighbours_are_found_across_slices(rows, before, after):
         frame = window.rowsBetween(-before, after)
         return padded.withColumn("around", F.collect_list("position").over(frame))
 
-    def sparse(all_rows):
-        return all_rows.where("value != 0")
-
-    plain = around(sparse(rows), Window.partitionBy("name").orderBy("position"))
+    sparse = rows.where("value != 0")
+    plain = around(sparse, Window.partitionBy("name").orderBy("position"))
     sliced = with_neighbours(
-        rows, ["name"], ["position"], around, before=before, after=after, prepare=sparse
+        sparse, ["name"], ["position"], around, before=before, after=after, sized_like=rows
     )
     assert values(sliced, *plain.columns) == values(plain)
 
 
 def test_copies_of_one_time_are_spread_over_slices(spark):
-    ticks = spark.range(900_000).selectExpr("if(id % 3 = 0, 0, id % 999) AS name", "7 AS time", "id")
+    ticks = spark.range(900_000).selectExpr(
+        "if(id % 3 = 0, 0, id % 999) AS name", "7 AS time", "id"
+    )
     order = SlicedOrder.of(ticks, ["name"], ["time", "id"], slice_rows=lambda total: 50_000)
     sizes = order.assign(ticks).groupBy("name", SLICE).count()
     assert sizes.agg(F.max("count")).first()[0] < 100_000
     assert sizes.where(f"name != 0 AND {SLICE} != 0").isEmpty()
 
 
-def test_one_sequence_over_thousands_of_slices_is_written_in_order(crowded, tmp_path):
+def test_one_sequence_over_thousands_of_slices(crowded):
     numbered = number_all(crowded.range(30_000).repartition(5), ["id"], "seq_no")
-    write_sequence(numbered, str(tmp_path / "sequence"), rows_per_part=2_500)
+    assert values(numbered) == [(number, number + 1) for number in range(30_000)]
+
+
+def test_files_of_a_sequence_can_be_read_in_the_order_of_their_names(spark, tmp_path):
+    write_sequence(spark.range(300_000).repartition(5), ["id"], str(tmp_path / "sequence"))
     parts = [pq.ParquetFile(file).read() for file in sorted(data_files(tmp_path))]
     read = [found for part in parts for found in part.to_pylist()]
-    assert read == [{"id": number, "seq_no": number + 1} for number in range(30_000)]
+    assert len(parts) > 1
+    assert read == [{"id": number, "seq_no": number + 1} for number in range(300_000)]

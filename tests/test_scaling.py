@@ -42,7 +42,7 @@ def long_history(spark, tmp_path_factory):
 
 def test_load_lists_one_folder_and_skips_most_of_its_rows(long_history):
     loaded = long_history.load("A", "EAST", start=at(5_000), end=at(5_001))
-    assert len(loaded.inputFiles()) == 1
+    assert {file.split("/")[-2] for file in loaded.inputFiles()} == {"symbol=A"}
     assert loaded.count() == 61 and rows_scanned(loaded) < 100_000
 
 

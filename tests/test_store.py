@@ -67,7 +67,7 @@ def test_awkward_symbols_stay_apart_under_an_awkward_root(spark, tmp_path):
     ticks = MarketStore(spark, str(tmp_path / "odd {root} [1]")).ticks
     ticks.append(stored(spark, TICK, [row(symbol=symbol) for symbol in SYMBOLS]))
     for symbol in SYMBOLS:
-        assert [tick.symbol for tick in ticks.load(symbol, "EAST", **ALL_TIME).collect()] == [symbol]
+        assert values(ticks.load(symbol, "EAST", **ALL_TIME), "symbol") == [(symbol,)]
     ticks.delete_series(stored(spark, TICK, [row(symbol=symbol) for symbol in SYMBOLS[::2]]))
     assert values(ticks.rows(), "symbol") == sorted((symbol,) for symbol in SYMBOLS[1::2])
 
@@ -125,7 +125,10 @@ def test_empty_feed_changes_nothing(spark, store):
 
 @pytest.mark.parametrize(
     ("measure_type", "expected"),
-    [("float", (3456.780029296875, 16777216.0, math.inf)), ("double", (3456.78, 16777217.0, 1e300))],
+    [
+        ("float", (3456.780029296875, 16777216.0, math.inf)),
+        ("double", (3456.78, 16777217.0, 1e300)),
+    ],
 )
 def test_measures_take_the_stores_precision(spark, tmp_path, measure_type, expected):
     MarketStore(spark, str(tmp_path), measure_type=measure_type)
@@ -173,7 +176,8 @@ def test_files_are_in_time_order_even_for_a_literal_series(spark, store):
 def test_compaction_rewrites_only_fragmented_series(spark, store):
     store.ticks.append(stored(spark, TICK, [row(2), row(symbol="WHOLE")]))
     store.ticks.append(stored(spark, TICK, [row(2), row(1, price=math.inf)]))
-    rows, whole = values(store.ticks.rows()), data_files(f"{store.root}/ticks/exchange=EAST/symbol=WHOLE")
+    rows = values(store.ticks.rows())
+    whole = data_files(f"{store.root}/ticks/exchange=EAST/symbol=WHOLE")
 
     store.compact()
     compacted = data_files(store.root)

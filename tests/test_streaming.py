@@ -52,9 +52,10 @@ def test_recording_survives_a_failure_a_redelivery_and_a_late_tick(spark, store,
         (live_tables.FeedHealth, "stream_feed_health"),
     ],
 )
-def test_live_table_ignores_arrival_order_and_replays(spark, awkward_dir, tmp_path, table_type, job):
+def test_live_table_ignores_order_and_replays(spark, awkward_dir, tmp_path, table_type, job):
     # Dealing the rows out in turn also sends copies of one record to different micro-batches.
-    dealt = Inputs(spark, awkward_dir).feed(TICK).selectExpr("*", "monotonically_increasing_id() AS n")
+    records = Inputs(spark, awkward_dir).feed(TICK)
+    dealt = records.selectExpr("*", "monotonically_increasing_id() AS n")
     for epoch in (0, 1, 2, 2):
         micro_batch = dealt.where(f"n % 2 * 2 = {epoch}")
         table_type(spark, str(tmp_path)).apply(micro_batch, epoch)
