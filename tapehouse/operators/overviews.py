@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tapehouse.functions.times import HOUR, period_number
 from tapehouse.operators.intake import Exchanges, unknown_code
 from tapehouse.schema import BAR, OVERVIEW_VALUES, TICK, Kind
 
@@ -39,13 +40,24 @@ def recount(rows: DataFrame, kind: Kind, count: str = "priced_rows") -> DataFram
     )
 
 
-def summarize_offer(offered: DataFrame, kind: Kind) -> DataFrame:
-    """Per series in a save: its distinct times, their span, and whether one batch brought all."""
-    return offered.groupBy(*kind.series).agg(
+def offered_hours(offered: DataFrame, kind: Kind) -> DataFrame:
+    """Per series and clock ``hour`` in a save: its distinct times, their span, and its batches."""
+    return offered.groupBy(*kind.series, period_number("datetime", HOUR).alias("hour")).agg(
         F.countDistinct("datetime").alias("offered_times"),
         F.min("datetime").alias("first_offered"),
         F.max("datetime").alias("last_offered"),
-        (F.min("batch_id") == F.max("batch_id")).alias("single_batch"),
+        F.min("batch_id").alias("first_batch"),
+        F.max("batch_id").alias("last_batch"),
+    )
+
+
+def summarize_offer(hours: DataFrame, kind: Kind) -> DataFrame:
+    """Add up ``offered_hours`` per series, and tell whether a single batch brought all of it."""
+    return hours.groupBy(*kind.series).agg(
+        F.sum("offered_times").alias("offered_times"),
+        F.min("first_offered").alias("first_offered"),
+        F.max("last_offered").alias("last_offered"),
+        (F.min("first_batch") == F.max("last_batch")).alias("single_batch"),
     )
 
 

@@ -26,8 +26,8 @@ from tapehouse.schema import (
     TIME_ORDER,
 )
 
-# Quantiles are off by at most one five-thousandth of a group's rows.
-_QUANTILE_ACCURACY = 5_000
+# A KLL sketch of this size misses a quantile's rank by about 0.04 percent at worst.
+_SKETCH_SIZE = 8_192
 
 
 def bar_value_faults() -> dict[str, Column]:
@@ -127,8 +127,8 @@ def reconcile_hours(bars: DataFrame) -> DataFrame:
     agrees = (f"{name} = minutes.{name} AS {name.replace('price', 'ok')}" for name in BAR_PRICES)
     counted = "nvl(minute_bars, 0) AS minute_bars"
     return (
-        usable("1h")
-        .join(minutes, [*INSTRUMENT, "hour"], "left")
+        Lookup(minutes, [*INSTRUMENT, "hour"])
+        .attach(usable("1h"), "left")
         .selectExpr(*INSTRUMENT, "datetime", counted, *agrees, "volume", "minute_volume")
     )
 
@@ -169,14 +169,18 @@ def reconcile_ticks(ticks: DataFrame, bars: DataFrame) -> DataFrame:
 
 
 def latency_quantiles(ticks: DataFrame) -> DataFrame:
-    """Per exchange and day, the median and tail of the delay until a tick was recorded."""
+    """Per exchange and day, the median and tail of the delay until a tick was recorded.
+
+    The quantiles are estimates, but each is a delay that occurred. All else is exact.
+    """
     delays = ticks.where("local_time IS NOT NULL").select(
         "exchange",
         F.to_date("datetime").alias("tick_date"),
         times.micros_between("datetime", "local_time").alias("delay"),
     )
     percents = (50, 90, 99)
-    quantiles = F.percentile_approx("delay", [p / 100 for p in percents], _QUANTILE_ACCURACY)
+    sketch = F.kll_sketch_agg_bigint("delay", _SKETCH_SIZE)
+    quantiles = F.kll_sketch_get_quantile_bigint(sketch, F.lit([p / 100 for p in percents]))
     return delays.groupBy("exchange", "tick_date").agg(
         F.count("*").alias("tick_count"),
         F.expr("count_if(delay < 0) AS negative_count"),

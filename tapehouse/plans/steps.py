@@ -146,12 +146,12 @@ def tick_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bar_batch_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size and span of what the accepted bar batches offer to each series."""
-    return overviews.summarize_offer(_offered(Inputs(spark, data_dir), BAR), BAR)
+    return _summary(_offered(Inputs(spark, data_dir), BAR), BAR)
 
 
 def tick_batch_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size and span of what the accepted tick batches offer to each series."""
-    return overviews.summarize_offer(_offered(Inputs(spark, data_dir), TICK), TICK)
+    return _summary(_offered(Inputs(spark, data_dir), TICK), TICK)
 
 
 def bar_overview_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -211,6 +211,10 @@ def _offered(inputs: Inputs, kind: Kind) -> DataFrame:
     return intake.conform(screened.accepted, kind)
 
 
+def _summary(offered: DataFrame, kind: Kind) -> DataFrame:
+    return overviews.summarize_offer(overviews.offered_hours(offered, kind), kind)
+
+
 def _missing(inputs: Inputs, kind: Kind) -> DataFrame:
     added = intake.missing_rows(_offered(inputs, kind), inputs.rows(kind), kind)
     return added.select("batch_id", "row_id", *kind.columns)
@@ -228,7 +232,7 @@ def _feed_series(inputs: Inputs, kind: Kind) -> DataFrame:
 def _extended(inputs: Inputs, kind: Kind) -> DataFrame:
     offered, stored = _offered(inputs, kind), inputs.rows(kind)
     after = stored.unionByName(intake.missing_rows(offered, stored, kind).drop("batch_id"))
-    offer = overviews.look_up(overviews.summarize_offer(offered, kind), inputs.overview(kind), kind)
+    offer = overviews.look_up(_summary(offered, kind), inputs.overview(kind), kind)
     counted = offer.where("listed").join(overviews.measure_series(after, kind), list(kind.series))
     return overviews.extend(counted).select(*kind.series, *OVERVIEW_VALUES)
 

@@ -19,7 +19,11 @@ def build_session(master: str | None = None, settings: dict | None = None) -> Sp
     defaults = {
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
+        # Pinned results are removed once nothing uses them, which a long-running stream needs.
         "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+        # A save is a dozen short jobs, so the cost of planning and compiling each one matters.
+        "spark.sql.codegen.cache.maxEntries": "2000",
+        "spark.sql.artifact.isolation.enabled": "false",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
     }
     builder = SparkSession.builder.appName("tapehouse").config(map=defaults | (settings or {}))

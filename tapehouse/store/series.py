@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 from tapehouse.functions.measures import all_of
-from tapehouse.functions.times import MINUTE, period_number, storage_literal
+from tapehouse.functions.times import HOUR, MINUTE, period_number, storage_literal
 from tapehouse.operators import intake, loading, overviews
 from tapehouse.operators.intake import Exchanges
 from tapehouse.operators.keyed import Lookup
@@ -118,7 +118,7 @@ class SeriesStore:
         are storage time.
         """
         bounds = storage_literal(start, self.zone), storage_literal(end, self.zone)
-        rows = self._read_series(series, tuple(period_number(bound, MINUTE) for bound in bounds))
+        rows = self._read_series(series, [tuple(period_number(bound, MINUTE) for bound in bounds)])
         rows = rows.where(F.col("datetime").between(*bounds)).orderBy(*TIME_ORDER)
         return loading.as_loaded(rows.drop("row_id"), self.zone)
 
@@ -201,15 +201,12 @@ class SeriesStore:
         stream_id = (last_stream_id or uuid.uuid4().hex) if stream else None
         if "batch_id" not in rows.columns:
             rows = rows.withColumn("batch_id", F.lit(0))
-        summary = overviews.summarize_offer(rows, kind)
-        offer = Lookup(overviews.look_up(summary, self._overview.read(), kind), kind.series)
-
-        scope = self._table.scope_of(offer.table, ("first_offered", "last_offered"))
-        contested = F.expr("datetime BETWEEN first_offered AND last_offered")
-        stored = offer.prefilter(self._table.read(scope), contested)
-        added = pin(intake.missing_rows(rows, stored, kind).select(*self._table.schema.names))
-        if offer.row_count:
-            overview = self._overview_after(offer.table, added, scope, stream_id)
+        hours = Lookup(overviews.offered_hours(rows, kind), [*kind.series, "hour"])
+        scope = self._table.scope_of(hours.table, ("first_offered", "last_offered"))
+        missing = intake.missing_rows(rows, self._contested(hours, scope), kind)
+        added = pin(missing.select(*self._table.schema.names))
+        if hours.row_count:
+            overview = self._overview_after(hours.table, added, scope, stream_id)
             with self._rewrites.change() as stage:
                 run_together(
                     self.spark,
@@ -322,11 +319,21 @@ class SeriesStore:
         """At least the rows of the series in ``wanted`` over ``span``, and few others."""
         return self._table.read(self._table.scope_of(wanted, span))
 
+    def _contested(self, hours: Lookup, scope: Scope) -> DataFrame:
+        """The stored rows that lie among the offered times, so that only these are shuffled."""
+        spans = hours
+        if not hours.is_small:
+            spans = Lookup(overviews.summarize_offer(hours.table, self.kind), self.kind.series)
+        stored = self._table.read(scope).withColumn("hour", period_number("datetime", HOUR))
+        return spans.prefilter(stored, F.expr("datetime BETWEEN first_offered AND last_offered"))
+
     def _overview_after(
-        self, offer: DataFrame, added: DataFrame, scope: Scope, stream_id: str | None
+        self, hours: DataFrame, added: DataFrame, scope: Scope, stream_id: str | None
     ) -> DataFrame:
         """The overview once ``added`` is appended, from the files as they are listed now."""
         kind, keys = self.kind, list(self.kind.series)
+        listed = self._overview.read()
+        offer = overviews.look_up(overviews.summarize_offer(hours, kind), listed, kind)
         this_stream = F.lit(stream_id).cast("string")
         counted = (F.col(_COUNTED_BY) == this_stream).eqNullSafe(True)
         to_count = scope.at_all_times()
@@ -344,7 +351,7 @@ class SeriesStore:
         )
         exact = F.col("overview_count") == F.col("priced_rows")
         changes = overviews.extend(totals).withColumn(_COUNTED_BY, F.when(exact, this_stream))
-        return overviews.upsert(self._overview.read(), changes, kind)
+        return overviews.upsert(listed, changes, kind)
 
     def _quarantine_schema(self) -> StructType:
         return self.kind.feed_schema(time_type="timestamp_ntz").add("reason", StringType())
@@ -354,7 +361,7 @@ class SeriesStore:
             raise TypeError(f"a {self.kind.name} series is given as {', '.join(self.kind.series)}")
         return dict(zip(self.kind.series, series))
 
-    def _read_series(self, series: Sequence[str], minutes: tuple | None = None) -> DataFrame:
+    def _read_series(self, series: Sequence[str], minutes: Sequence[tuple] = ()) -> DataFrame:
         self._before_read()
         partition = {name: [value] for name, value in self._named(series).items()}
         return self._table.read(Scope(partition, minutes))

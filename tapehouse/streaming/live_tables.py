@@ -174,6 +174,7 @@ class MinuteBars(_WindowedTable):
             records.where(quoted("last_price"))
             .withColumns({"tick_time": F.col("datetime"), "datetime": minute})
             .select(*self.ledger_columns)
+            .distinct()
         )
 
     def _summarize(self, entries: DataFrame) -> DataFrame:
@@ -266,7 +267,7 @@ class RecordingRuns(LiveTable):
         fresh = stamps.join(seen, list(TICK.key), "left_anti")
         fresh = fresh.withColumn("epoch", F.lit(epoch).cast("bigint"))
 
-        earliest_second = scope.minutes[0] * times.MINUTE - self.max_pause_seconds
+        earliest_second = scope.minutes[0][0] * times.MINUTE - self.max_pause_seconds
         earliest_period = earliest_second // self._partition_seconds
         runs = self._table.read().where(F.col(_PERIOD) >= earliest_period)
         run_together(

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from tapehouse.operators import quality
 from tapehouse.plans.data_checks import latency_quantiles
 from tapehouse.plans.feed_checks import estimate_store_growth
 from tests.compare import run_sql
@@ -50,6 +51,18 @@ def test_latency_quantiles_are_delays_of_the_right_rank(spark, data_dir):
             assert sum(delay <= estimate for delay in delays) >= (share - 0.002) * len(delays)
 
 
+def test_latency_quantiles_of_a_large_group_with_an_absurd_clock(spark):
+    ticks = spark.range(1_000_000).selectExpr(
+        "'EAST' AS exchange",
+        "TIMESTAMP_NTZ '2024-11-04 09:00:00' AS datetime",
+        "TIMESTAMP_NTZ '9999-01-01 00:00:00' + INTERVAL '0.001001' SECOND * id AS local_time",
+    )
+    (found,) = quality.latency_quantiles(ticks).collect()
+    for share, estimate in ((0.5, found.p50_us), (0.9, found.p90_us), (0.99, found.p99_us)):
+        larger, remainder = divmod(found.max_us - estimate, 1_001)
+        assert remainder == 0 and larger / 1_000_000 == pytest.approx(1 - share, abs=0.002)
+
+
 def test_key_estimates_are_within_five_percent(spark, data_dir):
     groups = estimate_store_growth(spark, data_dir).orderBy("kind", "exchange").collect()
     for found, exact in zip(groups, run_sql(EXACT_KEYS, data_dir).to_pylist(), strict=True):

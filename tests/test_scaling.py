@@ -53,6 +53,13 @@ def test_save_compares_only_with_its_own_series_and_span(long_history):
     assert added.isEmpty() and rows_scanned(compared_with) < 50_000
 
 
+def test_late_tick_does_not_make_a_save_read_all_that_came_since(long_history):
+    with mock.patch.object(intake, "missing_rows", wraps=intake.missing_rows) as compare:
+        long_history.save(feed(long_history.spark, TICK, [row(1), row(8_000)]))
+    _, compared_with, _ = compare.call_args.args
+    assert compared_with.count() == 2 and rows_scanned(compared_with) < 50_000
+
+
 def test_copies_of_a_key_are_dropped_before_the_shuffle(spark, sample_dir):
     firsts = first_per_key(Inputs(spark, sample_dir).ticks(), TICK.key)
     plan = firsts._jdf.queryExecution().executedPlan().toString()
