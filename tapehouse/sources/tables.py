@@ -147,6 +147,16 @@ class PartitionedTable:
         )
         return Scope(partitions, minutes)
 
+    def has_misfiled_rows(self) -> bool:
+        """Whether another program filed rows under a name for which this table uses a digest.
+
+        An overwrite would miss such a folder.
+        """
+        if not self.folder.children():
+            return False
+        usable = (rf"{name} RLIKE r'\A{_FOLDER_SAFE}\z|{_DIGEST}'" for name in self._texts)
+        return not self._scan({}).where(f"({' AND '.join(usable)}) IS NOT TRUE").isEmpty()
+
     def append(self, rows: DataFrame, sized_like: DataFrame | None = None) -> None:
         """Add rows. If they are costly to compute twice, ``sized_like`` is a cheaper superset."""
         measured = rows if sized_like is None else sized_like
@@ -184,7 +194,7 @@ class PartitionedTable:
 
     def _scan(self, only: Mapping[str, Collection]) -> DataFrame:
         """The rows as filed, listing and reading only the folders that ``only`` allows."""
-        labels = {name: {*values, *map(_label, values)} - {None} for name, values in only.items()}
+        labels = {name: set(map(_label, values)) - {None} for name, values in only.items()}
         extra = [StructField(_MINUTE, LongType())]
         if self._texts:
             extra.append(StructField(_SPELLING, StructType([self.schema[n] for n in self._texts])))

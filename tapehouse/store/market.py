@@ -15,7 +15,7 @@ from tapehouse.runtime import run_together
 from tapehouse.schema import BAR, DEFAULT_ZONE, KINDS, MEASURE_TYPES, TICK, Kind
 from tapehouse.sources.folder import Folder
 from tapehouse.sources.settings import SETTINGS_FILE, fixed_settings
-from tapehouse.store.series import SeriesStore
+from tapehouse.store.series import SeriesStore, rows_table
 
 _DEFAULTS = {
     "zone": DEFAULT_ZONE,
@@ -30,10 +30,10 @@ _DEFAULTS = {
 class MarketStore:
     """The store at ``root``, which may be any path or URI that Spark can reach.
 
-    Opening attaches the tables that exist, creates the others empty, and finishes a rewrite that
-    was interrupted. The storage ``zone`` (default UTC+8) and the ``measure_type`` (float or double,
-    default float) are fixed when the store is created, so reopening needs only the root. A zone
-    with summer time gives two instants of the repeated hour the same key.
+    Opening attaches the tables that exist, creates the others empty, and changes no row. The
+    storage ``zone`` (default UTC+8) and the ``measure_type`` (float or double, default float) are
+    fixed when the store is created, so reopening needs only the root. A zone with summer time gives
+    two instants of the repeated hour the same key.
 
     Open with ``read_only`` while another application may be writing.
     """
@@ -50,7 +50,7 @@ class MarketStore:
         if not (folder / SETTINGS_FILE).exists():
             if read_only:
                 raise FileNotFoundError(f"there is no store at {root}")
-            _check_new_settings(spark, zone, measure_type)
+            _check_new_store(folder, zone, measure_type)
         settings = fixed_settings(folder, _DEFAULTS, zone=zone, measure_type=measure_type)
 
         self.spark = spark
@@ -100,9 +100,15 @@ class MarketStore:
         run_together(self.spark, self.bars.rebuild_overview, self.ticks.rebuild_overview)
 
 
-def _check_new_settings(spark: SparkSession, zone: str | None, measure_type: str | None) -> None:
-    """Fail for a value that cannot work, before it is recorded for good."""
+def _check_new_store(root: Folder, zone: str | None, measure_type: str | None) -> None:
+    """Fail for settings or existing tables that cannot work, before the root becomes a store."""
     if measure_type not in (None, *MEASURE_TYPES):
         raise ValueError(f"measure_type must be one of {', '.join(MEASURE_TYPES)}")
     if zone is not None:
-        spark.sql("SELECT from_utc_timestamp(current_timestamp(), :zone)", {"zone": zone}).first()
+        root.spark.sql("SELECT from_utc_timestamp(now(), :zone)", {"zone": zone}).first()
+    for kind in KINDS:
+        if rows_table(root, kind).has_misfiled_rows():
+            raise ValueError(
+                f"{root.path}/{kind.table} has folder names that are empty, very long or not "
+                "ASCII; append its rows to a new store instead"
+            )

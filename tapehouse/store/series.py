@@ -59,9 +59,7 @@ class SeriesStore:
         self.zone = zone
         self.measure_type = measure_type
         self._read_only = read_only
-        self._table = PartitionedTable(
-            root / kind.table, kind.stored_schema(measure_type), kind.partition_columns, TIME_ORDER
-        )
+        self._table = rows_table(root, kind, measure_type)
         self._overview = FlatTable(
             root / kind.overview_table, kind.overview_schema().add(_COUNTED_BY, StringType())
         )
@@ -73,7 +71,6 @@ class SeriesStore:
         if not read_only:
             for folder in (self._table.folder, self._overview.folder, self._quarantine):
                 folder.create()
-            self._rewrites.settle()
 
     @property
     def location(self) -> str:
@@ -238,10 +235,10 @@ class SeriesStore:
     def delete(self, *series: str) -> int:
         """Remove one series and its overview row; return how many priced rows it had."""
         parts = (F.lit(v).cast("string").alias(name) for name, v in self._named(series).items())
-        removed = self.delete_series(self.spark.range(1).select(*parts)).table.first()
+        removed = self.delete_series(self.spark.range(1).select(*parts)).first()
         return removed.deleted_count if removed else 0
 
-    def delete_series(self, series: DataFrame) -> Lookup:
+    def delete_series(self, series: DataFrame) -> DataFrame:
         """Remove the given series and their overview rows.
 
         Returns, for each that had rows or an overview row, what it held: ``deleted_count`` priced
@@ -263,17 +260,18 @@ class SeriesStore:
             with self._rewrites.change() as stage:
                 stage(_ROWS, self._table.blanks(removed.table.where("removed_rows > 0")))
                 stage(_OVERVIEW, removed.others(self._overview.read()))
-        return removed
+        return removed.table
 
     def delete_requests(self, requests: DataFrame) -> DataFrame:
-        """Apply a table of delete requests, and report on each as if they ran in ``request_id``
-        order: only the first request for a series finds anything to remove.
+        """Apply a table of delete requests, and report on each like ``delete_series``.
+
+        They count as run in ``request_id`` order, so only the first for a series finds anything.
         """
         keys = list(self.kind.series)
         own = requests.where(F.col("kind") == self.kind.name).select("request_id", *keys)
         removed = self.delete_series(own)
         earliest = own.groupBy(*keys).agg(F.min("request_id").alias("request_id"))
-        outcomes = removed.attach(earliest).drop(*keys)
+        outcomes = earliest.join(removed, keys).drop(*keys)
         nothing = {"deleted_count": 0, "removed_rows": 0, "overview_removed": False}
         return own.join(outcomes, "request_id", "left").fillna(nothing)
 
@@ -385,5 +383,11 @@ class SeriesStore:
             raise PermissionError("the store was opened read-only")
 
 
+def rows_table(root: Folder, kind: Kind, measure_type: str = "float") -> PartitionedTable:
+    """The table of bars or ticks under a store's root."""
+    schema = kind.stored_schema(measure_type)
+    return PartitionedTable(root / kind.table, schema, kind.partition_columns, TIME_ORDER)
+
+
 def _uncounted(overview: DataFrame) -> DataFrame:
     return overview.withColumn(_COUNTED_BY, F.lit(None).cast("string"))

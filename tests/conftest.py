@@ -11,8 +11,6 @@ from tapehouse.operators.keyed import BROADCAST_BYTES
 from tapehouse.operators.ordering import SLICE_ROWS
 from tests.awkward_tables import write_awkward_tables
 
-_QUICK_COMPILER = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
-
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> SparkSession:
@@ -22,8 +20,6 @@ def spark(tmp_path_factory) -> SparkSession:
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "6g",
-            # Tests run many short jobs, for which the JVM's quick compiler is the cheaper one.
-            "spark.driver.extraJavaOptions": _QUICK_COMPILER,
             "spark.sql.session.timeZone": "America/New_York",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),

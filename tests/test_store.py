@@ -158,14 +158,21 @@ def test_settings_are_checked_and_cannot_change(spark, store, tmp_path):
 
 
 def test_opening_attaches_a_table_that_plain_spark_wrote(spark, tmp_path):
-    bars = stored(spark, BAR, [row(symbol="000001"), row(symbol="合约")]).drop("row_id")
+    bars = stored(spark, BAR, [row(symbol="000001"), row(symbol="A/B")]).drop("row_id")
     bars.write.partitionBy(*BAR.partition_columns).parquet(str(tmp_path / "bars"))
     attached = MarketStore(spark, str(tmp_path))
     assert attached.bars.save(bars).isEmpty() and attached.ticks.rows().isEmpty()
-    for symbol in ("000001", "合约"):
+    for symbol in ("000001", "A/B"):
         assert attached.bars.load(*series(BAR, symbol=symbol), **ALL_TIME).count() == 1
 
 
+def test_table_whose_folders_a_delete_would_miss_is_not_attached(spark, tmp_path):
+    bars = stored(spark, BAR, [row(symbol="合约")])
+    bars.write.partitionBy(*BAR.partition_columns).parquet(str(tmp_path / "bars"))
+    with pytest.raises(ValueError, match="append its rows to a new store"):
+        MarketStore(spark, str(tmp_path))
+
+
 def test_files_are_in_time_order_even_for_a_literal_series(spark, store):
     shuffled = feed(spark, BAR, [row(minute * 37 % 101) for minute in range(101)])
     store.bars.save(shuffled.withColumns(dict(zip(BAR.series, map(F.lit, series(BAR))))))
