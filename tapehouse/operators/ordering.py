@@ -95,11 +95,11 @@ class SlicedOrder:
         """Add the ``SLICE`` column, which counts from 0 within each group."""
         if not self.is_cut:
             return rows.withColumn(SLICE, F.lit(0))
-        return _place(self, rows, "left").drop("_copy")
+        return _place(self, rows, "left")
 
     def cut_groups(self, rows: DataFrame) -> DataFrame:
         """Like ``assign``, but only the rows of groups that are cut."""
-        return _place(self, rows, "inner").drop("_copy")
+        return _place(self, rows, "inner")
 
     def hold(self, rows: DataFrame) -> DataFrame:
         """Pin costly rows if a running total would otherwise compute them twice."""
@@ -210,6 +210,24 @@ def with_next(
     return with_neighbours(rows, keys, order, led, after=1, sized_like=sized_like)
 
 
+def count_leading(
+    rows: DataFrame, array: str, longest: int, passes: Callable[[Column], Column], name: str
+) -> DataFrame:
+    """Add the number of elements that pass a test, for an array in which these come first.
+
+    This is a binary search, unrolled so that Spark compiles it together with the broadcast join
+    that supplies the array, and never copies the array into the rows.
+    """
+    found, passed = rows.withColumn(name, F.lit(0)), F.col(name)
+    for power in reversed(range(longest.bit_length())):
+        step = 2**power
+        beyond = passes(F.get(array, passed + (step - 1)))
+        found = found.withColumn(name, passed + F.when(beyond, step).otherwise(0))
+    # The one-element explode keeps the optimizer from inlining the steps into later filters, which
+    # would double the expression with every step.
+    return found.withColumn(name, F.explode(F.array(name)))
+
+
 def _shifted(shift: Callable, values: dict, rows: DataFrame, window: WindowSpec) -> DataFrame:
     return rows.withColumns({name: shift(value).over(window) for name, value in values.items()})
 
@@ -263,18 +281,11 @@ def _measure(
 def _place(
     sliced: SlicedOrder, rows: DataFrame, how: str, also: Sequence[Column] = ()
 ) -> DataFrame:
-    """Each row with its own slice (``_copy`` 0), and a copy for each slice in ``also``.
-
-    The cuts before a row are counted by a binary search, unrolled so that Spark compiles it
-    together with the join and never copies a group's cuts into its rows.
-    """
-    found = rows.join(F.broadcast(sliced.cuts), list(sliced.keys), how).withColumn(SLICE, F.lit(0))
-    here, passed = F.struct(*sliced.order), F.col(SLICE)
-    for power in reversed(range(sliced.most_cuts.bit_length())):
-        step = 2**power
-        beyond = F.get("_cuts", passed + (step - 1))["at"] < here
-        found = found.withColumn(SLICE, passed + F.when(beyond, step).otherwise(0))
-    # Even with one element, the explode is needed: it keeps the optimizer from inlining the steps
-    # into later filters, which would double the expression with every step.
+    """Each row with its own slice (``_copy`` 0), and a copy for each slice in ``also``."""
+    here = F.struct(*sliced.order)
+    with_cuts = rows.join(F.broadcast(sliced.cuts), list(sliced.keys), how)
+    found = count_leading(with_cuts, "_cuts", sliced.most_cuts, lambda cut: cut["at"] < here, SLICE)
+    if not also:
+        return found.select(*rows.columns, SLICE)
     slices = F.posexplode(F.array(SLICE, *also)).alias("_copy", SLICE)
     return found.select(*rows.columns, slices).where(F.isnotnull(SLICE))

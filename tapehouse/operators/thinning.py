@@ -7,6 +7,8 @@ series too large for one task is still thinned exactly, slice by slice:
    is a short table, because runs of kept ticks that start differently soon coincide.
 2. These tables are followed from slice to slice, which gives every slice its true anchor.
 3. All slices are thinned in parallel.
+
+Only times and prices go to Python. The other columns are joined to the kept ticks afterwards.
 """
 
 from __future__ import annotations
@@ -19,10 +21,10 @@ import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from tapehouse.functions.measures import quoted
 from tapehouse.functions.times import MICROS_PER_SECOND
+from tapehouse.operators.keyed import Lookup
 from tapehouse.operators.ordering import SLICE, SlicedOrder
 from tapehouse.runtime import pin
 from tapehouse.schema import INSTRUMENT, TIME_ORDER, schema_of
@@ -31,10 +33,15 @@ from tapehouse.schema import INSTRUMENT, TIME_ORDER, schema_of
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _PART = [*INSTRUMENT, SLICE]
-_PART_TYPES = {"symbol": "string", "exchange": "string", SLICE: "int"}
-_ANCHOR_TYPES = {"_anchor_time": "bigint", "_anchor_price": "double", "_anchor_slice": "int"}
+_TICK = [*INSTRUMENT, *TIME_ORDER]
+_NAME_TYPES = dict.fromkeys(INSTRUMENT, "string")
+_ANCHOR_TYPES = {"_anchor_time": "bigint", "_anchor_row": "bigint", "_anchor_price": "double"}
 _REACH_TYPES = {"_until": "bigint", "_low": "double", "_high": "double"}
 
+_HANDOVERS = schema_of(**_NAME_TYPES, **{SLICE: "int"}, **_REACH_TYPES, **_ANCHOR_TYPES)
+_ANCHORS = schema_of(**_NAME_TYPES, **{SLICE: "int"}, **_ANCHOR_TYPES)
+_COVERAGE = schema_of(**_NAME_TYPES, datetime="timestamp_ntz", row_id="bigint", covered="bigint")
+
 
 def thin_ticks(ticks: DataFrame, max_age_seconds: int = 60, one_part_in: int = 1_000) -> DataFrame:
     """The ticks worth keeping, with all their columns, and how many ticks each ``stands_for``.
@@ -44,41 +51,26 @@ def thin_ticks(ticks: DataFrame, max_age_seconds: int = 60, one_part_in: int = 1
     """
     rule = _Rule(max_age_seconds * MICROS_PER_SECOND, one_part_in)
     priced = ticks.where(quoted("last_price"))
-    order = SlicedOrder.of(priced, INSTRUMENT, TIME_ORDER)
-    sliced = order.assign(priced)
+    prices = priced.select(*_TICK, "last_price")
+    order = SlicedOrder.of(prices, INSTRUMENT, TIME_ORDER)
+    sliced = order.assign(prices)
     if order.is_cut:
         anchors = (
-            order.cut_groups(priced.select(*INSTRUMENT, *TIME_ORDER, "last_price"))
+            order.cut_groups(prices)
             .groupBy(*_PART)
-            .applyInArrow(
-                lambda part: _handovers(part, rule),
-                schema_of(**_PART_TYPES, **_REACH_TYPES, **_ANCHOR_TYPES),
-            )
+            .applyInArrow(lambda part: _handovers(part, rule), _HANDOVERS)
             .groupBy(*INSTRUMENT)
-            .applyInArrow(
-                lambda table: _received_anchors(table, rule),
-                schema_of(**_PART_TYPES, **_ANCHOR_TYPES),
-            )
+            .applyInArrow(lambda handovers: _received_anchors(handovers, rule), _ANCHORS)
         )
         sliced = sliced.join(F.broadcast(pin(anchors)), _PART, "left")
 
-    schema = StructType([*sliced.schema]).add("stands_for", "long").add("_role", "string")
-    thinned = sliced.groupBy(*_PART).applyInArrow(lambda part: _thin(part, rule), schema)
-    if order.is_cut:
-        thinned = _credit_leftovers(pin(thinned))
-    return thinned.select(*ticks.columns, "stands_for")
-
-
-def _credit_leftovers(thinned: DataFrame) -> DataFrame:
-    """Count the ticks dropped at the start of a slice for the anchor in an earlier slice."""
-    leftovers = (
-        thinned.where("_role = 'leftover'")
-        .groupBy(*INSTRUMENT, F.col("_anchor_slice").alias(SLICE))
-        .agg(F.sum("stands_for").alias("_extra"))
+    kept = (
+        sliced.groupBy(*_PART)
+        .applyInArrow(lambda part: _coverage(part, rule), _COVERAGE)
+        .groupBy(*_TICK)
+        .agg(F.sum("covered").alias("stands_for"))
     )
-    kept = thinned.where("_role != 'leftover'").join(F.broadcast(leftovers), _PART, "left")
-    extra = F.expr("if(_role = 'last', nvl(_extra, 0), 0)")
-    return kept.withColumn("stands_for", F.col("stands_for") + extra)
+    return priced.join(Lookup(kept, _TICK).hinted, _TICK).select(*ticks.columns, "stands_for")
 
 
 @dataclass(frozen=True)
@@ -115,32 +107,33 @@ class _Rule:
 
 
 def _in_order(part: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The row numbers of a slice in time order, with their times and prices."""
-    times = part["datetime"].cast(pa.int64()).to_numpy()
-    rows = np.lexsort((part["row_id"].to_numpy(), times))
-    return rows, times[rows], part["last_price"].to_numpy().astype(np.float64)[rows]
+    """The times, row ids and prices of a slice, in time order."""
+    times, row_ids = part["datetime"].cast(pa.int64()).to_numpy(), part["row_id"].to_numpy()
+    order = np.lexsort((row_ids, times))
+    return times[order], row_ids[order], part["last_price"].to_numpy().astype(np.float64)[order]
 
 
-def _thin(part: pa.Table, rule: _Rule) -> pa.Table:
-    """The kept ticks of a slice, after a 'leftover' row for any that its anchor still covers."""
-    rows, times, prices = _in_order(part)
-    anchor, at = part.slice(0, 1).select(_anchor_columns(part)).to_pylist()[0], 0
+def _coverage(part: pa.Table, rule: _Rule) -> pa.Table:
+    """How many ticks of a slice each kept tick covers, the received anchor included."""
+    times, row_ids, prices = _in_order(part)
+    anchor, start = part.slice(0, 1).drop(["datetime"]).to_pylist()[0], 0
     if anchor.get("_anchor_time") is not None:
-        at = int(np.append(rule.displaces(anchor, times, prices), True).argmax())
-
-    chosen, roles = ([0], ["leftover"]) if at else ([], [])
-    successors = rule.successors(times, prices).tolist()
-    while at < len(rows):
-        chosen.append(at)
-        at = successors[at]
-        roles.append("kept" if at < len(rows) else "last")
-    counts = pa.array(np.diff([*chosen, len(rows)]))
-    kept = part.take(rows[chosen])
-    return kept.append_column("stands_for", counts).append_column("_role", [roles])
-
-
-def _anchor_columns(part: pa.Table) -> list[str]:
-    return [name for name in (SLICE, *_ANCHOR_TYPES) if name in part.column_names]
+        start = int(np.append(rule.displaces(anchor, times, prices), True).argmax())
+
+    successors, bounds = rule.successors(times, prices).tolist(), [start]
+    while bounds[-1] < len(times):
+        bounds.append(successors[bounds[-1]])
+    kept = np.stack([times[bounds[:-1]], row_ids[bounds[:-1]], np.diff(bounds)], axis=1)
+    if start:
+        kept = np.vstack([kept, [anchor["_anchor_time"], anchor["_anchor_row"], start]])
+    return pa.table(
+        {
+            **{name: part[name][: len(kept)] for name in INSTRUMENT},
+            "datetime": kept[:, 0].astype("datetime64[us]"),
+            "row_id": kept[:, 1],
+            "covered": kept[:, 2],
+        }
+    )
 
 
 def _handovers(part: pa.Table, rule: _Rule) -> pa.Table:
@@ -149,7 +142,7 @@ def _handovers(part: pa.Table, rule: _Rule) -> pa.Table:
     Each row describes a leading stretch of the slice by its last time and its price range. The
     first row whose stretch displaces the received anchor names the anchor to hand on.
     """
-    _, times, prices = _in_order(part)
+    times, row_ids, prices = _in_order(part)
     successors = rule.successors(times, prices)
     last_kept = np.where(successors < len(times), successors, np.arange(len(times)))
     while not np.array_equal(further := last_kept[last_kept], last_kept):
@@ -160,16 +153,15 @@ def _handovers(part: pa.Table, rule: _Rule) -> pa.Table:
     surely_displaced = np.searchsorted(times, times[0] + rule.max_age_us)
     entries = np.flatnonzero(brings_news[: surely_displaced + 1])
     ends = entries[np.append(np.diff(last_kept[entries]) != 0, True)]
-    names = part.select(_PART).take(ends)
     return pa.table(
         {
-            **dict(zip(_PART, names.columns)),
+            **{name: part[name][: len(ends)] for name in _PART},
             "_until": times[ends],
             "_low": low[ends],
             "_high": high[ends],
             "_anchor_time": times[last_kept[ends]],
+            "_anchor_row": row_ids[last_kept[ends]],
             "_anchor_price": prices[last_kept[ends]],
-            "_anchor_slice": names[SLICE],
         }
     )
 

@@ -10,12 +10,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tapehouse.functions.times import MINUTE, microseconds, period_number
 from tapehouse.operators.keyed import Lookup, first_per_key
-from tapehouse.operators.ordering import SlicedOrder, Total
+from tapehouse.operators.ordering import SlicedOrder, Total, count_leading
 from tapehouse.runtime import pin
 
 # Where an entry sorts among the rows that have exactly its time.
@@ -33,10 +33,7 @@ def rows_in_ranges(rows: DataFrame, requests: DataFrame, series: Sequence[str])
     rows from 1 by ``datetime`` and ``row_id``.
     """
     requests = requests.dropna(subset=list(series)).where("range_start <= range_end")
-    wanted = requests.groupBy(*series).agg(
-        F.min("range_start").alias("_from"), F.max("range_end").alias("_to")
-    )
-    rows = Lookup(wanted, series).prefilter(rows, F.expr("datetime BETWEEN _from AND _to"))
+    rows = _requested_rows(rows, requests, series)
     starts = _markers(requests, series, "range_start", _BEFORE)
     ends = _markers(requests, series, "range_end", _AFTER)
     order, counted = _count_rows(rows, starts.union(ends), series)
@@ -110,6 +107,32 @@ def latest_row(
     return answered.unionByName(unanswered, allowMissingColumns=True)
 
 
+def _requested_rows(rows: DataFrame, requests: DataFrame, series: Sequence[str]) -> DataFrame:
+    """Shed, during the scan, rows that no request asks for, so that only the rest is sorted.
+
+    If the requests fit a broadcast this is exact. Otherwise it goes by each series' outer bounds.
+    """
+    ranges = Lookup(requests.select(*series, "range_start", "range_end"), series)
+    if not ranges.is_small:
+        outer = ranges.table.groupBy(*series).agg(
+            F.min("range_start").alias("_from"), F.max("range_end").alias("_to")
+        )
+        return Lookup(outer, series).prefilter(rows, F.expr("datetime BETWEEN _from AND _to"))
+
+    reach = F.max("range_end").over(Window.partitionBy(*series).orderBy("range_start"))
+    by_start = (
+        ranges.table.withColumn("reach", reach)
+        .groupBy(*series)
+        .agg(F.sort_array(F.collect_set(F.struct("range_start", "reach"))).alias("sorted"))
+        .selectExpr(*series, "sorted.range_start AS _starts", "sorted.reach AS _reaches")
+    )
+    located = rows.join(F.broadcast(by_start), list(series))
+    located = count_leading(
+        located, "_starts", ranges.row_count, lambda start: start <= F.col("datetime"), "_begun"
+    )
+    return pin(located.where("datetime <= get(_reaches, _begun - 1)").select(*rows.columns))
+
+
 def _possible_answers(rows: DataFrame, markers: DataFrame, series: Sequence[str]) -> DataFrame:
     """Reduce rows, ahead of any shuffle, to the last of each minute that no marker divides."""
     minute = period_number("datetime", MINUTE)
