@@ -13,6 +13,8 @@ BROADCAST_BYTES = "spark.tapehouse.broadcastBytes"
 _DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
 _BYTES_PER_FIELD = 16
 _BUSIEST_KEYS = 10_000
+# The share of rows looked at to find the busiest keys. It decides only which join a row takes.
+_KEY_SAMPLE = 0.01
 
 
 def top_per_key(
@@ -38,8 +40,8 @@ class Lookup:
     """A table with one or a few rows per key, computed once and measured, to join onto many rows.
 
     It is broadcast if its measured size allows. Otherwise only its entries for the busiest keys
-    of the other side are broadcast, and the remaining rows, among which no key can hold more than
-    a ten-thousandth of the total, take a shuffle join.
+    of the other side are broadcast, and the remaining rows, among which no key holds much more
+    than a ten-thousandth of the total, take a shuffle join.
     """
 
     def __init__(self, table: DataFrame, keys: Sequence[str]) -> None:
@@ -60,7 +62,8 @@ class Lookup:
         """Join the table onto ``rows``; ``how`` is inner, left, left_semi or left_anti."""
         if self.is_small:
             return rows.join(self.hinted, self.keys, how)
-        sizes = rows.groupBy(*self.keys).agg(F.count("*").alias("_rows"))
+        sample = rows.select(*self.keys).sample(_KEY_SAMPLE, seed=0)
+        sizes = sample.groupBy(*self.keys).agg(F.count("*").alias("_rows"))
         busiest = F.broadcast(pin(sizes.orderBy(F.desc("_rows")).limit(_BUSIEST_KEYS)))
         their_entries = F.broadcast(self.table.join(busiest, self.keys, "left_semi"))
         busy = rows.join(busiest, self.keys, "left_semi").join(their_entries, self.keys, how)

@@ -7,28 +7,23 @@ import math
 import re
 import secrets
 from collections.abc import Collection, Mapping, Sequence
-from dataclasses import dataclass, field
-from itertools import accumulate, pairwise, starmap
+from itertools import starmap
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from tapehouse.functions.measures import any_of
-from tapehouse.functions.times import HOUR, MINUTE, period_number
+from tapehouse.functions.times import MINUTE, period_number
 from tapehouse.operators.ordering import MIN_SLICE_ROWS, SLICE, SlicedOrder
-from tapehouse.runtime import run_together
 from tapehouse.sources.folder import Folder
+from tapehouse.sources.scopes import Scope
 
 _MAX_FILE_ROWS = 4_000_000
 _FILES_PER_SMALL_TABLE = 16
 _BYTES_PER_FLAT_FILE = 128 * 1024 * 1024
-# A scan names at most so many partitions, folders of one level, and ranges of time. Beyond these
-# limits it lists or reads more than it needs, and the caller's join picks the right rows.
-_MAX_NAMED_PARTITIONS = 20_000
+# A folder level with more wanted names than this is listed whole, and pruned afterwards.
 _MAX_NAMED_FOLDERS = 32
-_MAX_TIME_RANGES = 16
-_MAX_HOURS = 20_000
 
 # Measures rarely repeat enough for dictionaries. Plain zstd is smaller and faster both ways.
 _ENCODING = {"compression": "zstd", "parquet.enable.dictionary": "false"}
@@ -67,25 +62,6 @@ def spread_for_writing(rows: DataFrame, order: SlicedOrder) -> DataFrame:
     return order.assign(rows).repartitionById(tasks, task.cast("int")).drop(SLICE)
 
 
-@dataclass(frozen=True)
-class Scope:
-    """The part of a partitioned table to read: values per partition column, and ranges of minutes.
-
-    Minutes are numbered by ``period_number``, and ranges ascend and include both ends. What is left
-    out sets no limit.
-    """
-
-    partitions: Mapping[str, Collection] = field(default_factory=dict)
-    minutes: Sequence[tuple[Column | int, Column | int]] = ()
-
-    @property
-    def is_empty(self) -> bool:
-        return not all(self.partitions.values())
-
-    def at_all_times(self) -> Scope:
-        return Scope(self.partitions)
-
-
 class FlatTable:
     """An unpartitioned table that is replaced as a whole."""
 
@@ -133,19 +109,8 @@ class PartitionedTable:
         return self._as_declared(rows, file_columns)
 
     def scope_of(self, wanted: DataFrame, span: tuple[str, str] | None = None) -> Scope:
-        """A scope that covers the partitions in ``wanted``, and the times in its ``span`` columns.
-
-        A join does not prune the table that it reads, so the other side is turned into literal
-        filters first. ``wanted`` is evaluated here, and should be cheap or pinned.
-        """
-        if span is None:
-            return Scope(_named_partitions(wanted, self.partition_columns))
-        partitions, minutes = run_together(
-            wanted.sparkSession,
-            lambda: _named_partitions(wanted, self.partition_columns),
-            lambda: _minute_ranges(wanted, *span),
-        )
-        return Scope(partitions, minutes)
+        """A scope for the partitions in ``wanted``, which is evaluated and should be cheap."""
+        return Scope.covering(wanted, self.partition_columns, span)
 
     def has_misfiled_rows(self) -> bool:
         """Whether another program filed rows under a name for which this table uses a digest.
@@ -242,32 +207,6 @@ def own_attempt() -> dict[str, int]:
     return {"mapreduce.job.application.attempt.id": secrets.randbelow(2**31)}
 
 
-def _named_partitions(wanted: DataFrame, columns: Sequence[str]) -> dict[str, set]:
-    found = wanted.select(*columns).distinct().take(_MAX_NAMED_PARTITIONS + 1)
-    if len(found) > _MAX_NAMED_PARTITIONS:
-        return _named_partitions(wanted, columns[:-1]) if len(columns) > 1 else {}
-    return {name: {row[name] for row in found} for name in columns}
-
-
-def _minute_ranges(wanted: DataFrame, start: str, end: str) -> list[tuple[int, int]]:
-    """A few ranges that cover all spans and leave out the longest gaps between them.
-
-    With a single range, one late record would make a save read everything stored since.
-    """
-    spans = wanted.where(f"{start} <= {end}")
-    bounds = F.min(period_number(start, MINUTE)), F.max(period_number(end, MINUTE))
-    hourly = spans.groupBy(period_number(start, HOUR)).agg(*bounds).take(_MAX_HOURS + 1)
-    if len(hourly) > _MAX_HOURS:
-        return [tuple(spans.agg(*bounds).first())]
-    if not hourly:
-        return []
-    _, starts, ends = zip(*sorted(hourly))
-    reached = list(accumulate(ends, max))
-    after_gaps = sorted(range(1, len(starts)), key=lambda n: reached[n - 1] - starts[n])
-    breaks = [0, *sorted(after_gaps[: _MAX_TIME_RANGES - 1]), len(starts)]
-    return [(starts[first], reached[beyond - 1]) for first, beyond in pairwise(breaks)]
-
-
 def _one_of(name: str, values: Collection) -> str:
     """SQL for ``isin``, which is slow to build for long lists. Text is given as bytes, unquoted."""
     literals = (f"string(X'{v.encode().hex()}')" if isinstance(v, str) else str(v) for v in values)

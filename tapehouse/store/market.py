@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from functools import reduce
 from itertools import starmap
 from typing import Any
@@ -67,10 +67,7 @@ class MarketStore:
 
     def tables(self) -> dict[str, DataFrame]:
         """The four tables by name."""
-        return {
-            **{kind.table: self.of(kind).rows() for kind in KINDS},
-            **{kind.overview_table: self.of(kind).overview() for kind in KINDS},
-        }
+        return {name: read() for name, read in self._readers().items()}
 
     def describe(self) -> DataFrame:
         """One row per table: its rows, its series, its smallest symbol and its partitioning."""
@@ -89,7 +86,10 @@ class MarketStore:
 
     def sql(self, statement: str, parameters: Mapping[str, Any] | None = None) -> DataFrame:
         """Run a statement that names the store's tables and marks parameters as ``:name``."""
-        return run_statement(self.spark, statement, self.tables(), parameters or {}, self.zone)
+        # Reading a table lists its files, so tables that cannot be meant are left alone.
+        text = f"{statement} {parameters}".lower()
+        tables = {name: read() for name, read in self._readers().items() if name in text}
+        return run_statement(self.spark, statement, tables, parameters or {}, self.zone)
 
     def compact(self) -> dict[Kind, DataFrame]:
         """Merge the small files of both kinds; return the file counts from before."""
@@ -99,6 +99,12 @@ class MarketStore:
         """Replace both overviews by a recount of the stored rows."""
         run_together(self.spark, self.bars.rebuild_overview, self.ticks.rebuild_overview)
 
+    def _readers(self) -> dict[str, Callable[[], DataFrame]]:
+        return {
+            **{kind.table: self.of(kind).rows for kind in KINDS},
+            **{kind.overview_table: self.of(kind).overview for kind in KINDS},
+        }
+
 
 def _check_new_store(root: Folder, zone: str | None, measure_type: str | None) -> None:
     """Fail for settings or existing tables that cannot work, before the root becomes a store."""

@@ -21,7 +21,8 @@ from tapehouse.runtime import pin, run_together
 from tapehouse.schema import TIME_ORDER, Kind
 from tapehouse.sources.folder import Folder
 from tapehouse.sources.rewrites import Rewrites
-from tapehouse.sources.tables import FlatTable, PartitionedTable, Scope, own_attempt, rows_per_file
+from tapehouse.sources.scopes import Scope
+from tapehouse.sources.tables import FlatTable, PartitionedTable, own_attempt, rows_per_file
 
 _log = logging.getLogger(__name__)
 

@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -9,7 +10,18 @@ from pyspark.sql import SparkSession
 from tapehouse import MarketStore, build_session
 from tapehouse.operators.keyed import BROADCAST_BYTES
 from tapehouse.operators.ordering import SLICE_ROWS
+from tapehouse.plans.catalog import JOBS
+from tapehouse.plans.expected import expected_sql
 from tests.awkward_tables import write_awkward_tables
+from tests.compare import run_sql
+
+
+def pytest_collection_modifyitems(items: list[pytest.Item]) -> None:
+    items.sort(key=_is_job_comparison)
+
+
+def _is_job_comparison(item: pytest.Item) -> bool:
+    return item.get_closest_marker("job_comparison") is not None
 
 
 @pytest.fixture(scope="session")
@@ -59,3 +71,21 @@ def awkward_dir(tmp_path_factory) -> str:
 @pytest.fixture
 def store(spark, tmp_path) -> MarketStore:
     return MarketStore(spark, str(tmp_path / "store"))
+
+
+@pytest.fixture(scope="session", autouse=True)
+def job_outcomes(request, spark, crowded, sample_dir, awkward_dir):
+    """Start the selected job comparisons early, since one small Spark job leaves most cores idle.
+
+    Other tests run meanwhile, so they must patch only objects of their own.
+    """
+    settings = {"sample": (spark.newSession(), sample_dir), "awkward": (crowded, awkward_dir)}
+
+    def run(job: str, tables: str):
+        session, folder = settings[tables]
+        return JOBS[job](session, folder).toArrow(), run_sql(expected_sql(job), folder)
+
+    cases = [item.callspec.params for item in filter(_is_job_comparison, request.session.items)]
+    pool = ThreadPoolExecutor(5)
+    yield {(case["job"], case["tables"]): pool.submit(run, **case) for case in cases}
+    pool.shutdown(cancel_futures=True)

@@ -5,12 +5,10 @@ The awkward tables run in the crowded session, so they also cover the paths take
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
-
 import pytest
 
 from tapehouse.plans.catalog import JOBS
-from tapehouse.plans.expected import expected_sql, job_names, with_shared_views
+from tapehouse.plans.expected import job_names, with_shared_views
 from tests.builders import values
 from tests.compare import assert_same_rows, run_sql
 
@@ -24,26 +22,11 @@ TESTED_BY_THEIR_PURPOSE = {
 }
 
 
-@pytest.fixture(scope="module")
-def outcomes(request, spark, crowded, sample_dir, awkward_dir):
-    """Start all selected cases at once, since a single small job leaves most cores idle."""
-    settings = {"sample": (spark, sample_dir), "awkward": (crowded, awkward_dir)}
-
-    def run(job: str, tables: str):
-        session, folder = settings[tables]
-        return JOBS[job](session, folder).toArrow(), run_sql(expected_sql(job), folder)
-
-    selected = [item for item in request.session.items if "outcomes" in item.fixturenames]
-    cases = [item.callspec.params for item in selected]
-    pool = ThreadPoolExecutor(6)
-    yield {(case["job"], case["tables"]): pool.submit(run, **case) for case in cases}
-    pool.shutdown(cancel_futures=True)
-
-
+@pytest.mark.job_comparison
 @pytest.mark.parametrize("tables", ["sample", "awkward"])
 @pytest.mark.parametrize("job", job_names())
-def test_job_returns_what_its_sql_states(outcomes, job, tables):
-    actual, expected = outcomes[job, tables].result()
+def test_job_returns_what_its_sql_states(job_outcomes, job, tables):
+    actual, expected = job_outcomes[job, tables].result()
     assert expected.num_rows > 0
     assert_same_rows(actual, expected)
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import shutil
+from collections.abc import Callable
 from contextlib import contextmanager
 from pathlib import Path
 from unittest import mock
@@ -10,9 +11,7 @@ from unittest import mock
 import pytest
 
 from tapehouse import TICK, MarketStore
-from tapehouse.sources.folder import OwnFolder
 from tapehouse.sources.inputs import SCHEMAS
-from tapehouse.sources.rewrites import Rewrites
 from tapehouse.sources.tables import FlatTable, PartitionedTable
 from tapehouse.store import transfer, upkeep
 from tapehouse.store.series import SeriesStore
@@ -24,27 +23,34 @@ class Stopped(Exception):
 
 
 @contextmanager
-def stopped_before(owner: type, method: str):
-    with mock.patch.object(owner, method, side_effect=Stopped), pytest.raises(Stopped):
+def stopped_in(owner: object, method: str, last_act: Callable = lambda *_: None):
+    """Make a method do only ``last_act`` and then stop the operation."""
+
+    def stop(*arguments, **_) -> None:
+        last_act(*arguments)
+        raise Stopped
+
+    with mock.patch.object(owner, method, stop), pytest.raises(Stopped):
         yield
 
 
-@contextmanager
-def stopped_while_overwriting(table_type: type):
-    """Stop when the old files of this test's table are gone and the new ones are not there yet."""
+def stopped_after_appending(series: SeriesStore):
+    return stopped_in(series._table, "append", series._table.append)
 
-    def half_done(self, *_, **__) -> None:
-        for file in data_files(self.folder.path):
+
+def stopped_while_overwriting(target: FlatTable | PartitionedTable):
+    """Stop when the table's old files are gone and the new ones are not there yet."""
+
+    def lose_files(*_) -> None:
+        for file in data_files(target.folder.path):
             file.unlink()
-        raise Stopped
 
-    with mock.patch.object(table_type, "overwrite_from", half_done), pytest.raises(Stopped):
-        yield
+    return stopped_in(target, "overwrite_from", lose_files)
 
 
 def test_save_stopped_before_the_overview(spark, store):
     records = feed(spark, TICK, [row(1), row(2)])
-    with stopped_before(Rewrites, "_apply"):
+    with stopped_after_appending(store.ticks):
         store.ticks.save(records)
     ticks = MarketStore(spark, store.root).ticks
     ticks.save(records)
@@ -54,7 +60,7 @@ def test_save_stopped_before_the_overview(spark, store):
 
 def test_stream_recounts_after_a_failed_save(spark, store):
     store.ticks.save(feed(spark, TICK, [row(1)]), stream=True)
-    with stopped_before(OwnFolder, "mark"):
+    with stopped_after_appending(store.ticks):
         store.ticks.save(feed(spark, TICK, [row(2)]), stream=True)
     assert store.ticks.save(feed(spark, TICK, [row(2)]), stream=True).isEmpty()
     assert values(store.ticks.overview()) == [("A", "EAST", 2, at(1), at(2))]
@@ -73,7 +79,7 @@ def test_files_left_by_a_killed_append_are_not_committed_by_the_next(spark, stor
 def test_compaction_stopped_halfway(spark, store, reopen):
     for minute in (1, 2):
         store.ticks.append(stored(spark, TICK, [row(minute)]))
-    with stopped_while_overwriting(PartitionedTable):
+    with stopped_while_overwriting(store.ticks._table):
         store.ticks.compact()
     ticks = MarketStore(spark, store.root).ticks if reopen else store.ticks
     assert values(ticks.file_counts(), "stored_rows", "files") == [(2, 1)]
@@ -84,7 +90,7 @@ def test_compaction_stopped_halfway(spark, store, reopen):
 
 def test_correction_stopped_between_removing_and_writing(spark, store):
     store.ticks.append(stored(spark, TICK, [row(1), row(2)]))
-    with stopped_while_overwriting(PartitionedTable):
+    with stopped_while_overwriting(store.ticks._table):
         upkeep.apply_corrections(store.ticks, feed(spark, TICK, [row(2, price=None)]))
     ticks = MarketStore(spark, store.root).ticks
     assert values(ticks.rows(), "datetime", "last_price") == [(at(1), 1.0), (at(2), None)]
@@ -93,7 +99,7 @@ def test_correction_stopped_between_removing_and_writing(spark, store):
 
 def test_delete_stopped_while_replacing_the_overview(spark, store):
     store.ticks.save(feed(spark, TICK, [row(), row(symbol="B")]))
-    with stopped_while_overwriting(FlatTable):
+    with stopped_while_overwriting(store.ticks._overview):
         store.ticks.delete("A", "EAST")
     ticks = MarketStore(spark, store.root).ticks
     assert values(ticks.rows(), "symbol") == values(ticks.overview(), "symbol") == [("B",)]
@@ -103,7 +109,7 @@ def test_archiving_stopped_before_the_live_rows_are_removed(spark, store, tmp_pa
     archive = MarketStore(spark, str(tmp_path / "archive")).ticks
     store.ticks.append(stored(spark, TICK, [row(1), row(1), row(2), row(1, symbol="OLD")]))
     store.ticks.rebuild_overview()
-    with stopped_before(SeriesStore, "replace_series"):
+    with stopped_in(store.ticks, "replace_series"):
         transfer.archive_before(store.ticks, archive, at(2))
     assert (store.ticks.rows().count(), archive.rows().count()) == (4, 3)
 
@@ -119,7 +125,7 @@ def test_nightly_cycle_restarted_after_any_step(spark, store, step):
     store.ticks.append(stored(spark, TICK, [row(0), row(0, symbol="B")]))
     records = feed(spark, TICK, [row(1), row(1, symbol="B")])
     deletes = table(spark, [row(symbol="B", request_id=1, kind="tick")], SCHEMAS["delete_requests"])
-    with stopped_before(SeriesStore, step):
+    with stopped_in(store.ticks, step):
         upkeep.nightly_cycle(store.ticks, records, deletes)
     ticks = MarketStore(spark, store.root).ticks
     upkeep.nightly_cycle(ticks, records, deletes)

@@ -8,11 +8,12 @@ from unittest import mock
 import pytest
 from pyspark.sql import DataFrame
 
-from tapehouse import TICK, MarketStore
-from tapehouse.operators import intake
+from tapehouse import TICK, MarketStore, SeriesStore
+from tapehouse.functions.times import MINUTE, period_number
 from tapehouse.operators.keyed import first_per_key
 from tapehouse.runtime import CHECKPOINT_DIR, scratch_path, shared_folder
 from tapehouse.sources.inputs import Inputs
+from tapehouse.sources.scopes import Scope
 from tests.builders import START, at, feed, row
 
 
@@ -46,18 +47,37 @@ def test_load_lists_one_folder_and_skips_most_of_its_rows(long_history):
     assert loaded.count() == 61 and rows_scanned(loaded) < 100_000
 
 
+def compared_in_save(ticks: SeriesStore, records: list[dict]) -> DataFrame:
+    """Save records whose keys are stored, and return the stored rows they were compared with."""
+    with mock.patch.object(ticks, "_contested", wraps=ticks._contested) as contested:
+        assert ticks.save(feed(ticks.spark, TICK, records)).isEmpty()
+    return ticks._contested(*contested.call_args.args)
+
+
 def test_save_compares_only_with_its_own_series_and_span(long_history):
-    with mock.patch.object(intake, "missing_rows", wraps=intake.missing_rows) as compare:
-        added = long_history.save(feed(long_history.spark, TICK, [row(3_000, symbol="B")]))
-    _, compared_with, _ = compare.call_args.args
-    assert added.isEmpty() and rows_scanned(compared_with) < 50_000
+    assert rows_scanned(compared_in_save(long_history, [row(3_000, symbol="B")])) < 50_000
 
 
 def test_late_tick_does_not_make_a_save_read_all_that_came_since(long_history):
-    with mock.patch.object(intake, "missing_rows", wraps=intake.missing_rows) as compare:
-        long_history.save(feed(long_history.spark, TICK, [row(1), row(8_000)]))
-    _, compared_with, _ = compare.call_args.args
-    assert compared_with.count() == 2 and rows_scanned(compared_with) < 50_000
+    compared = compared_in_save(long_history, [row(1), row(8_000)])
+    assert compared.count() == 2 and rows_scanned(compared) < 50_000
+
+
+@pytest.mark.parametrize("count", [300, 25_000])
+def test_scope_stays_small_and_covers_all_that_is_wanted(spark, count):
+    wanted = spark.range(count).selectExpr(
+        "string(id % 3) AS exchange",
+        "string(id) AS symbol",
+        f"TIMESTAMP_NTZ '{START}' + INTERVAL '1' MINUTE * (id * 500 + hash(id) % 200) AS since",
+        "since + INTERVAL '1' MINUTE * pmod(hash(-id), 900) AS until",
+    )
+    scope = Scope.covering(wanted, TICK.partition_columns, ("since", "until"))
+    assert scope.partitions["exchange"] == {"0", "1", "2"}
+    assert len(scope.partitions.get("symbol", ())) == (count if count < 20_000 else 0)
+    assert 1 <= len(scope.minutes) <= 16
+    spans = wanted.select(period_number("since", MINUTE), period_number("until", MINUTE))
+    for since, until in spans.collect():
+        assert any(first <= since and until <= last for first, last in scope.minutes)
 
 
 def test_copies_of_a_key_are_dropped_before_the_shuffle(spark, sample_dir):

@@ -11,7 +11,6 @@ from pyspark.errors import StreamingQueryException
 from tapehouse import TICK, MarketStore
 from tapehouse.plans.expected import expected_sql
 from tapehouse.sources.inputs import Inputs
-from tapehouse.sources.tables import FlatTable
 from tapehouse.streaming import feeds, live_tables
 from tests.builders import at, data_files, feed, row, values
 from tests.compare import assert_same_rows, run_sql
@@ -28,15 +27,14 @@ def test_recording_survives_a_failure_a_redelivery_and_a_late_tick(spark, store,
         (file,) = data_files(inbox) - known
         os.utime(file, (number, number))
 
-    def run() -> None:
+    def run(opened: MarketStore) -> None:
         stream = feeds.read_feed(spark, TICK, inbox, max_files=1)
-        ticks = MarketStore(spark, store.root).ticks
-        feeds.record(stream, ticks, progress, availableNow=True).awaitTermination()
+        feeds.record(stream, opened.ticks, progress, availableNow=True).awaitTermination()
 
-    failing = mock.patch.object(FlatTable, "overwrite_from", side_effect=OSError)
+    failing = mock.patch.object(store.ticks._overview, "overwrite_from", side_effect=OSError)
     with failing, pytest.raises(StreamingQueryException):
-        run()
-    run()
+        run(store)
+    run(MarketStore(spark, store.root))
     expected = [(at(-90_000), 1.0), (at(1), 1.0), (at(2), None)]
     assert values(store.ticks.rows(), "datetime", "last_price") == expected
     assert values(store.ticks.overview()) == [("A", "EAST", 2, at(-90_000), at(2))]
