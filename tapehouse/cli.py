@@ -12,15 +12,21 @@ from pyspark.sql import DataFrame, SparkSession
 from tapehouse.operators.overviews import unknown_codes
 from tapehouse.plans.catalog import JOBS
 from tapehouse.runtime import build_session
-from tapehouse.schema import KINDS, MEASURE_TYPES
+from tapehouse.schema import KINDS, MEASURE_TYPES, TICK
 from tapehouse.sources.bar_files import export_bars
 from tapehouse.sources.inputs import exchange_codes, read_table
 from tapehouse.store import transfer, upkeep
 from tapehouse.store.market import MarketStore
 from tapehouse.store.series import SeriesStore
-from tapehouse.streaming import feeds
+from tapehouse.streaming import feeds, live_tables
 
 _KINDS = {kind.table: kind for kind in KINDS}
+_LIVE_TABLES = {
+    "latest-quotes": live_tables.LatestQuotes,
+    "minute-bars": live_tables.MinuteBars,
+    "recording-runs": live_tables.RecordingRuns,
+    "feed-health": live_tables.FeedHealth,
+}
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -51,11 +57,17 @@ def _record(spark: SparkSession, args: Namespace) -> None:
     """Save the feed files that arrive in a folder, continuously."""
     store = _series_store(spark, args)
     stream = feeds.read_feed(spark, store.kind, args.inbox)
-    trigger = {"availableNow": True} if args.once else {"processingTime": args.every}
-    query = feeds.record(stream, store, args.progress, _exchanges(spark, args), **trigger)
+    query = feeds.record(stream, store, args.progress, _exchanges(spark, args), **_trigger(args))
     query.awaitTermination()
 
 
+def _live(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Keep a live table up to date from the tick feed files that arrive in a folder."""
+    table = _LIVE_TABLES[args.live_table](spark, args.table_root)
+    table.start(feeds.read_feed(spark, TICK, args.inbox), **_trigger(args)).awaitTermination()
+    return table.read()
+
+
 def _load(spark: SparkSession, args: Namespace) -> DataFrame:
     """Load one series over a time range."""
     store = _series_store(spark, args, read_only=True)
@@ -96,6 +108,35 @@ def _nightly(spark: SparkSession, args: Namespace) -> DataFrame:
     return upkeep.with_holdings(balance, _series_store(spark, args, read_only=True))
 
 
+def _correct(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Overlay a feed's values on the stored rows, and list the rewritten series."""
+    store = _series_store(spark, args)
+    return upkeep.apply_corrections(store, _feed(store, args), _exchanges(spark, args))
+
+
+def _dedupe(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Remove repeated keys, keeping the earliest row of each."""
+    return upkeep.remove_repeated_keys(_series_store(spark, args))
+
+
+def _merge_spellings(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Join series whose symbols differ only in case or outer spaces."""
+    return upkeep.merge_spellings(_series_store(spark, args))
+
+
+def _purge(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Delete the series that have had no data since a cutoff."""
+    return upkeep.purge_idle(_series_store(spark, args), args.cutoff)
+
+
+def _archive(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Move the rows before a cutoff to an archive store, and list what that holds."""
+    live = _series_store(spark, args)
+    archive = MarketStore(spark, args.archive, live.zone, live.measure_type).of(live.kind)
+    transfer.archive_before(live, archive, args.cutoff)
+    return archive.overview()
+
+
 def _import(spark: SparkSession, args: Namespace) -> DataFrame:
     """Import a folder of comma-separated history files into the bars."""
     exchanges = read_table(spark, "exchanges", args.exchanges)
@@ -122,6 +163,10 @@ def _feed(store: SeriesStore, args: Namespace) -> DataFrame:
     return read_table(store.spark, store.kind.feed_table, args.feed)
 
 
+def _trigger(args: Namespace) -> dict:
+    return {"availableNow": True} if args.once else {"processingTime": args.every}
+
+
 def _exchanges(spark: SparkSession, args: Namespace) -> list[str] | None:
     return args.exchanges and exchange_codes(read_table(spark, "exchanges", args.exchanges))
 
@@ -130,6 +175,9 @@ _TIME = {"type": datetime.fromisoformat, "help": "ISO time; storage time if it h
 _ARGUMENTS = {
     "root": {"help": "the store's folder or URI"},
     "table": {"choices": list(_KINDS)},
+    "archive": {"help": "the archive store's folder or URI"},
+    "live_table": {"choices": list(_LIVE_TABLES)},
+    "table_root": {"help": "folder for the live table, its state and its progress"},
     "series": {"nargs": "+", "help": "symbol, exchange and, for bars, interval"},
     "feed": {"help": "Parquet table of records with record_id and batch_id"},
     "deletes": {"help": "Parquet table of delete requests"},
@@ -143,6 +191,7 @@ _ARGUMENTS = {
     "data_dir": {"help": "folder that holds the tables as NAME.parquet"},
     "--start": {**_TIME, "required": True},
     "--end": {**_TIME, "required": True},
+    "--cutoff": {**_TIME, "required": True},
     "--exchanges": {"help": "Parquet table of the known exchanges; by default all are accepted"},
     "--zone": {"help": "storage zone of a new store"},
     "--measure-type": {"choices": list(MEASURE_TYPES), "help": "precision of a new store"},
@@ -157,6 +206,7 @@ _COMMANDS: dict[str, tuple[Callable[[SparkSession, Namespace], DataFrame | None]
     "open": (_open, "root --zone --measure-type"),
     "save": (_save, "root table feed --exchanges"),
     "record": (_record, "root table inbox progress --exchanges --every --once"),
+    "live": (_live, "live_table table_root inbox --every --once"),
     "load": (_load, "root table series --start --end"),
     "overview": (_overview, "root table --exchanges"),
     "delete": (_delete, "root table series"),
@@ -164,6 +214,11 @@ _COMMANDS: dict[str, tuple[Callable[[SparkSession, Namespace], DataFrame | None]
     "compact": (_compact, "root"),
     "rebuild": (_rebuild, "root"),
     "nightly": (_nightly, "root table feed deletes --exchanges"),
+    "correct": (_correct, "root table feed --exchanges"),
+    "dedupe": (_dedupe, "root table"),
+    "merge-spellings": (_merge_spellings, "root table"),
+    "purge": (_purge, "root table --cutoff"),
+    "archive": (_archive, "root table archive --cutoff"),
     "import": (_import, "root folder exchanges quarantine"),
     "export": (_export, "root folder"),
     "job": (_job, "name data_dir"),

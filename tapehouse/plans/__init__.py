@@ -1,6 +1,6 @@
 """Ready-made jobs. Each takes ``(spark, data_dir)`` and returns a DataFrame.
 
 ``data_dir`` holds the input tables as ``<name>.parquet`` and is never changed. A job that changes
-a store works on its own copy, in a new folder under ``spark.checkpoint.dir``. The folder ``sql``
-states what the jobs return in DuckDB's dialect, and the tests compare the two.
+a store works on its own copy, in a new folder under ``spark.checkpoint.dir``. Jobs that produce
+files put them there too, unless they are given a new ``folder`` to write to.
 """

@@ -1,22 +1,24 @@
-"""What the jobs should return, stated independently as plain DuckDB SQL over the input tables."""
+"""What the jobs should return, stated independently as plain DuckDB SQL over the input tables.
+
+``sql`` has one file for each job whose result is fixed. ``sql/supporting`` has the views that these
+share, and the exact figures that estimates and open results are held against.
+"""
 
 from __future__ import annotations
 
 from importlib.resources import files
 
 _FOLDER = files(__package__) / "sql"
-_SHARED = "shared_views"
 
 
 def job_names() -> list[str]:
     """The jobs whose result can be stated exactly."""
-    names = (entry.name.removesuffix(".sql") for entry in _FOLDER.iterdir())
-    return sorted(name for name in names if name != _SHARED)
+    return sorted(entry.name.removesuffix(".sql") for entry in _FOLDER.iterdir() if entry.is_file())
 
 
 def with_shared_views(query: str) -> str:
     """One statement that runs ``query`` with the shared views in scope."""
-    return f"{_read(_SHARED)}SELECT * FROM (\n{query})"
+    return f"{_read('supporting/shared_views')}SELECT * FROM (\n{query})"
 
 
 def expected_sql(job: str) -> str:
@@ -24,5 +26,10 @@ def expected_sql(job: str) -> str:
     return with_shared_views(_read(job))
 
 
+def supporting_sql(name: str) -> str:
+    """One of the supporting statements."""
+    return with_shared_views(_read(f"supporting/{name}"))
+
+
 def _read(name: str) -> str:
     return (_FOLDER / f"{name}.sql").read_text(encoding="utf-8")

@@ -11,10 +11,10 @@ from tapehouse.schema import BAR, TICK, Kind
 from tapehouse.sources.inputs import Inputs
 
 
-def validate_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
+def validate_feeds(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """List the invalid records of both feeds, and write their batches to a quarantine folder."""
     inputs = Inputs(spark, data_dir)
-    exchanges, quarantine = inputs.exchange_codes(), scratch_path(spark, "quarantine")
+    exchanges, quarantine = inputs.exchange_codes(), folder or scratch_path(spark, "quarantine")
 
     def validate(kind: Kind) -> DataFrame:
         screened = intake.screen(inputs.feed(kind), kind, exchanges)

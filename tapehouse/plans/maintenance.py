@@ -115,9 +115,9 @@ def rezone_bars(spark: SparkSession, data_dir: str, zone: str = "America/New_Yor
     return transfer.rezone_bars(Inputs(spark, data_dir).bars(), DEFAULT_ZONE, target.bars)
 
 
-def thin_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
+def thin_ticks(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Write the ticks worth keeping for the long term to a new table, and list them."""
     kept = thinning.thin_ticks(Inputs(spark, data_dir).ticks())
-    table = Folder(spark, scratch_path(spark, "thinned-ticks"))
+    table = Folder(spark, folder or scratch_path(spark, "thinned-ticks"))
     kept.write.parquet(table.path)
     return table.read_parquet(kept.schema).select("row_id", *TICK.key, "last_price", "stands_for")

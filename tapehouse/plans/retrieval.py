@@ -53,11 +53,11 @@ def plan_missing_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def replay_order(spark: SparkSession, data_dir: str) -> DataFrame:
+def replay_order(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Write all bars and ticks as one numbered sequence for replay, and return it as written."""
     inputs = Inputs(spark, data_dir)
     events = pin(loading.replay_events(inputs.bars(), inputs.ticks()))
-    return write_sequence(events, loading.REPLAY_ORDER, scratch_path(spark, "replay"))
+    return write_sequence(events, loading.REPLAY_ORDER, folder or scratch_path(spark, "replay"))
 
 
 def aligned_close_panel(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,6 +72,6 @@ def bars_with_closing_quote(spark: SparkSession, data_dir: str) -> DataFrame:
     return loading.closing_quotes(inputs.bars(), inputs.ticks())
 
 
-def export_bar_files(spark: SparkSession, data_dir: str) -> DataFrame:
+def export_bar_files(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Export every bar series as comma-separated text, and return the manifest."""
-    return export_bars(Inputs(spark, data_dir).bars(), scratch_path(spark, "export"))
+    return export_bars(Inputs(spark, data_dir).bars(), folder or scratch_path(spark, "export"))

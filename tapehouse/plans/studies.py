@@ -71,8 +71,11 @@ def limit_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def predict_next_move(
-    spark: SparkSession, data_dir: str, split: datetime = datetime(2024, 11, 4)
+    spark: SparkSession,
+    data_dir: str,
+    folder: str | None = None,
+    split: datetime = datetime(2024, 11, 4),
 ) -> DataFrame:
     """Learn the direction of the next bid from ticks before ``split``, and score those after."""
     ticks = Inputs(spark, data_dir).ticks()
-    return next_move.train_and_score(ticks, split, scratch_path(spark, "next-move-model"))
+    return next_move.train_and_score(ticks, split, folder or scratch_path(spark, "next-move-model"))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tapehouse import BAR
 from tapehouse.operators.intake import in_storage_time
-from tapehouse.plans.expected import with_shared_views
+from tapehouse.plans.expected import supporting_sql
 from tapehouse.sources.bar_files import export_bars, read_export, read_lines
 from tapehouse.sources.inputs import Inputs
 from tapehouse.store import transfer
@@ -56,7 +56,7 @@ def test_lines_keep_their_order_when_a_file_is_split(spark, tmp_path):
 def test_export_reads_back_unchanged(spark, awkward_dir, tmp_path):
     export_bars(Inputs(spark, awkward_dir).bars(), str(tmp_path))
     read = read_export(spark, str(tmp_path)).withColumn("datetime", F.to_timestamp("datetime"))
-    expected = run_sql(with_shared_views("SELECT * EXCLUDE (row_id) FROM first_bars"), awkward_dir)
+    expected = run_sql(supporting_sql("exported_bars"), awkward_dir)
     assert_same_rows(in_storage_time(read).toArrow(), expected)
 
     for file in (tmp_path / "bars").rglob("*.csv"):

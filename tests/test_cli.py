@@ -6,7 +6,7 @@ from tapehouse import BAR, TICK, MarketStore
 from tapehouse.cli import main
 from tapehouse.plans.expected import expected_sql
 from tapehouse.sources.inputs import Inputs
-from tests.builders import feed, row
+from tests.builders import at, feed, row, stored, values
 from tests.compare import assert_same_rows, run_sql
 
 
@@ -50,6 +50,28 @@ def test_commands_carry_a_series_through_its_life(spark, awkward_dir, tmp_path,
     assert MarketStore(spark, str(tmp_path / "store")).bars.rows().isEmpty()
 
 
+def test_upkeep_commands_change_a_store_in_place(spark, store, tmp_path):
+    rows = [row(1), row(1), row(2), row(3, symbol="a"), row(0, symbol="IDLE")]
+    store.bars.append(stored(spark, BAR, rows))
+    corrections, archive = str(tmp_path / "corrections"), str(tmp_path / "archive")
+    feed(spark, BAR, [row(3, price=9.0)]).write.parquet(corrections)
+
+    main(["dedupe", store.root, "bars"])
+    main(["merge-spellings", store.root, "bars"])
+    main(["correct", store.root, "bars", corrections])
+    main(["purge", store.root, "bars", "--cutoff", at(1).isoformat()])
+    main(["archive", store.root, "bars", archive, "--cutoff", at(2).isoformat()])
+    columns = ("symbol", "datetime", "close_price")
+    assert values(store.bars.rows(), *columns) == [("A", at(2), 1.0), ("A", at(3), 9.0)]
+    assert values(MarketStore(spark, archive).bars.rows(), *columns) == [("A", at(1), 1.0)]
+
+
+def test_live_command_follows_an_inbox(spark, tmp_path, capsys):
+    feed(spark, TICK, [row(2, price=7.25), row(1)]).write.parquet(str(tmp_path / "inbox"))
+    main(["live", "latest-quotes", str(tmp_path / "quotes"), str(tmp_path / "inbox"), "--once"])
+    assert "7.25" in capsys.readouterr().out
+
+
 def test_job_command_runs_a_ready_made_job(spark, sample_dir, capsys):
     main(["job", "store_inventory", sample_dir])
     assert "largest_series" in capsys.readouterr().out

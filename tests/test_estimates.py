@@ -6,31 +6,12 @@ import pytest
 
 from tapehouse.operators import quality
 from tapehouse.plans.data_checks import latency_quantiles
+from tapehouse.plans.expected import supporting_sql
 from tapehouse.plans.feed_checks import estimate_store_growth
 from tests.compare import run_sql
 
-EXACT_DELAYS = """
-    SELECT exchange, datetime::DATE AS day,
-        list(epoch_us(local_time) - epoch_us(datetime)) AS delays
-    FROM ticks WHERE local_time IS NOT NULL GROUP BY ALL ORDER BY 1, 2
-"""
-EXACT_KEYS = """
-    WITH keys AS (
-        SELECT 'bar' AS kind, true AS stored, exchange, symbol, bar_interval,
-            epoch_us(datetime - INTERVAL 8 HOUR) AS instant FROM bars
-        UNION ALL SELECT 'tick', true, exchange, symbol, '',
-            epoch_us(datetime - INTERVAL 8 HOUR) FROM ticks
-        UNION ALL SELECT 'bar', false, exchange, symbol, bar_interval, epoch_us(datetime)
-            FROM bar_feed
-        UNION ALL SELECT 'tick', false, exchange, symbol, '', epoch_us(datetime) FROM tick_feed
-    )
-    SELECT kind, exchange, count(*) FILTER (stored) AS stored_rows,
-        count(*) FILTER (NOT stored) AS feed_rows,
-        count(DISTINCT (symbol, bar_interval, instant)) FILTER (stored) AS stored_keys,
-        count(DISTINCT (symbol, bar_interval, instant)) FILTER (NOT stored) AS feed_keys,
-        count(DISTINCT (symbol, bar_interval, instant)) AS combined_keys
-    FROM keys WHERE COLUMNS(*) IS NOT NULL GROUP BY ALL ORDER BY 1, 2
-"""
+EXACT_DELAYS = supporting_sql("recording_delays")
+EXACT_KEYS = supporting_sql("exact_key_counts")
 
 
 @pytest.fixture(params=["sample_dir", "awkward_dir"])

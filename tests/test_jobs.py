@@ -8,7 +8,7 @@ from __future__ import annotations
 import pytest
 
 from tapehouse.plans.catalog import JOBS
-from tapehouse.plans.expected import job_names, with_shared_views
+from tapehouse.plans.expected import job_names, supporting_sql
 from tests.builders import values
 from tests.compare import assert_same_rows, run_sql
 
@@ -44,10 +44,6 @@ def test_created_tables_are_empty_and_filled_ones_are_kept(spark, awkward_dir):
 
 
 def test_compacted_tables_have_all_saved_rows_in_one_file_per_series(spark, awkward_dir):
-    statement = with_shared_views(
-        """
-        SELECT 'bar', symbol, exchange, bar_interval, count(*), 1 FROM saved_bars GROUP BY 2, 3, 4
-        UNION ALL SELECT 'tick', symbol, exchange, '', count(*), 1 FROM saved_ticks GROUP BY 2, 3"""
-    )
-    expected = sorted(tuple(row.values()) for row in run_sql(statement, awkward_dir).to_pylist())
+    counts = run_sql(supporting_sql("saved_row_counts"), awkward_dir).to_pylist()
+    expected = sorted((*series.values(), 1) for series in counts)
     assert values(JOBS["compact_tables"](spark, awkward_dir)) == expected

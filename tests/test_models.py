@@ -13,20 +13,13 @@ from pyspark.sql import functions as F
 from tapehouse import TICK
 from tapehouse.models import bad_ticks, next_move
 from tapehouse.plans.data_checks import score_bad_ticks
+from tapehouse.plans.expected import supporting_sql
 from tapehouse.plans.studies import predict_next_move
 from tapehouse.sources.inputs import Inputs
 from tests.builders import at, row, stored, values
 from tests.compare import assert_same_rows, run_sql
 
-LATER_MOVES = """
-    SELECT row_id, symbol, exchange, datetime,
-        lead(bid_price_1) OVER series > bid_price_1 AS moved_up
-    FROM ticks
-    WHERE isfinite(COLUMNS('_1$')) AND COLUMNS('_1$') > 0 AND bid_price_1 < ask_price_1
-    WINDOW series AS (PARTITION BY symbol, exchange ORDER BY datetime, row_id)
-    QUALIFY datetime >= '2024-11-04' AND lead(bid_price_1) OVER series <> bid_price_1
-        AND lead(datetime) OVER series <= datetime + INTERVAL 60 SECOND
-"""
+LATER_MOVES = supporting_sql("later_bid_moves")
 
 
 def area_under_roc(scores: pd.Series, outcomes: pd.Series) -> float:
