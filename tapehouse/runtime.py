@@ -61,7 +61,7 @@ def pin(rows: DataFrame) -> DataFrame:
 
 def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list:
     """Submit independent Spark actions at once and return their results in the order given."""
-    inherit = inheritable_thread_target(spark)
     with ThreadPoolExecutor(len(steps)) as pool:
-        running = [pool.submit(inherit(step)) for step in steps]
+        # Each step needs its own copy of the job properties, which hold the running query's id.
+        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
         return [step.result() for step in running]

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from threading import Barrier
 from types import SimpleNamespace
 from unittest import mock
 
@@ -11,7 +12,7 @@ from pyspark.sql import DataFrame
 from tapehouse import TICK, MarketStore, SeriesStore
 from tapehouse.functions.times import MINUTE, period_number
 from tapehouse.operators.keyed import first_per_key
-from tapehouse.runtime import CHECKPOINT_DIR, scratch_path, shared_folder
+from tapehouse.runtime import CHECKPOINT_DIR, run_together, scratch_path, shared_folder
 from tapehouse.sources.inputs import Inputs
 from tapehouse.sources.scopes import Scope
 from tests.builders import START, at, feed, row
@@ -86,6 +87,17 @@ def test_copies_of_a_key_are_dropped_before_the_shuffle(spark, sample_dir):
     assert "WindowGroupLimit" in plan[plan.index("Exchange") :]
 
 
+def test_steps_that_run_together_keep_their_job_properties_apart(spark):
+    both_set = Barrier(2, timeout=60)
+
+    def step(name: str) -> str:
+        spark.sparkContext.setLocalProperty("step", name)
+        both_set.wait()
+        return spark.sparkContext.getLocalProperty("step")
+
+    assert run_together(spark, lambda: step("first"), lambda: step("second")) == ["first", "second"]
+
+
 def test_scratch_space_is_the_folder_that_the_session_names(spark):
     assert scratch_path(spark, "work").startswith(spark.conf.get(CHECKPOINT_DIR))
 
