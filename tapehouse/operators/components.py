@@ -2,26 +2,39 @@
 
 from __future__ import annotations
 
-from itertools import count
+import sys
+from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tapehouse.operators.keyed import Lookup
+from tapehouse.operators.ordering import SLICE_ROWS
 from tapehouse.runtime import pin
 
+# The task code travels with the job, so executors need not have the library installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+_TASK_EDGES = 250_000
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """Label each end of the edges (``node``, ``neighbour``) with one node of its ``component``.
+    """Label each end of the edges (bigint ``node``, ``neighbour``) with a node of its ``component``.
 
     Every pass merges each node into its neighbour of lowest priority and drops the edges that
     vanish. Priorities are drawn anew for each pass, so even a long chain shrinks by a constant
-    factor (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020).
+    factor (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020). Once the
+    counted edges are few enough for one task, that task does the remaining passes in memory.
     """
+    few = int(edges.sparkSession.conf.get(SLICE_ROWS, str(_TASK_EDGES)))
     merges: list[Lookup] = []
-    for step in count():
+    edges = pin(edges.select("node", "neighbour"))
+    while edges.count() > few:
         # Going by the plain number first collapses stars around their lowest node at once.
-        priority = F.xxhash64(F.lit(step), "choice") if step else F.col("choice")
+        priority = F.xxhash64(F.lit(len(merges)), "choice") if merges else F.col("choice")
         ends = F.explode(F.array("node", "neighbour"))
         choices = edges.select("*", ends.alias("end")).select("end", ends.alias("choice"))
         chosen = choices.groupBy(F.col("end").alias("node")).agg(
@@ -32,14 +45,30 @@ def connected_components(edges: DataFrame) -> DataFrame:
             relabelled = merges[-1].attach(edges)
             edges = relabelled.selectExpr("neighbour AS node", "component AS neighbour")
         edges = pin(edges.where("node != neighbour").distinct())
-        if edges.isEmpty():
-            break
 
-    labels = merges.pop()
+    labels = edges.coalesce(1).mapInArrow(_label_in_memory, "node long, component long")
     for merge in reversed(merges):
         merged = merge.table.selectExpr("node AS original", "component AS node")
-        resolved = labels.attach(merged, "left").selectExpr(
-            "original AS node", "nvl(component, node) AS component"
-        )
-        labels = Lookup(resolved, ["node"])
-    return labels.table
+        resolved = Lookup(labels, ["node"]).attach(merged, "left")
+        labels = resolved.selectExpr("original AS node", "nvl(component, node) AS component")
+    return pin(labels)
+
+
+def lowest_connected(one: np.ndarray, other: np.ndarray, size: int) -> np.ndarray:
+    """For the nodes 0 to ``size - 1``, the lowest that these edges connect each one to."""
+    lowest = np.arange(size)
+    while (apart := lowest[one] != lowest[other]).any():
+        one, other = one[apart], other[apart]
+        roots = np.sort([lowest[one], lowest[other]], axis=0)
+        np.minimum.at(lowest, roots[1], roots[0])
+        while (lowest != (above := lowest[lowest])).any():
+            lowest = above
+    return lowest
+
+
+def _label_in_memory(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    ends = [np.stack([batch["node"], batch["neighbour"]]) for batch in batches]
+    if ends:
+        nodes, numbered = np.unique(np.hstack(ends), return_inverse=True)
+        lowest = lowest_connected(*numbered.reshape(2, -1), len(nodes))
+        yield pa.record_batch({"node": nodes, "component": nodes[lowest]})
