@@ -15,6 +15,8 @@ from tapehouse.plans.expected import expected_sql
 from tests.awkward_tables import write_awkward_tables
 from tests.compare import run_sql
 
+SAMPLE_TABLES = "TEST_DATA_DIR"
+
 
 def pytest_collection_modifyitems(items: list[pytest.Item]) -> None:
     items.sort(key=_is_job_comparison)
@@ -58,7 +60,9 @@ def any_session(request) -> SparkSession:
 
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    if SAMPLE_TABLES not in os.environ:
+        pytest.skip(f"{SAMPLE_TABLES} is not set")
+    return str(Path(os.environ[SAMPLE_TABLES]) / "sf0.01")
 
 
 @pytest.fixture(scope="session")
@@ -74,18 +78,26 @@ def store(spark, tmp_path) -> MarketStore:
 
 
 @pytest.fixture(scope="session", autouse=True)
-def job_outcomes(request, spark, crowded, sample_dir, awkward_dir):
+def job_outcomes(request):
     """Start the selected job comparisons early, since one small Spark job leaves most cores idle.
 
     Other tests run meanwhile, so they must patch only objects of their own.
     """
-    settings = {"sample": (spark.newSession(), sample_dir), "awkward": (crowded, awkward_dir)}
+    cases = [item.callspec.params for item in filter(_is_job_comparison, request.session.items)]
+    fixture, settings = request.getfixturevalue, {}
+    if cases:
+        settings["awkward"] = fixture("crowded"), fixture("awkward_dir")
+        if SAMPLE_TABLES in os.environ:
+            settings["sample"] = fixture("spark").newSession(), fixture("sample_dir")
 
     def run(job: str, tables: str):
         session, folder = settings[tables]
         return JOBS[job](session, folder).toArrow(), run_sql(expected_sql(job), folder)
 
-    cases = [item.callspec.params for item in filter(_is_job_comparison, request.session.items)]
     pool = ThreadPoolExecutor(5)
-    yield {(case["job"], case["tables"]): pool.submit(run, **case) for case in cases}
+    yield {
+        (case["job"], case["tables"]): pool.submit(run, **case)
+        for case in cases
+        if case["tables"] in settings
+    }
     pool.shutdown(cancel_futures=True)
