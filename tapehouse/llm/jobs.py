@@ -6,9 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tapehouse.llm.corpus import read_corpus, tokenizer_file
+from tapehouse.llm.decontamination import find_overlaps, flag_contaminated
 from tapehouse.llm.licences import scan_licences
+from tapehouse.llm.line_dedup import dedup_lines
+from tapehouse.llm.near_duplicates import near_duplicate_classes
 from tapehouse.llm.packing import cut_documents, pack
 from tapehouse.llm.quality import judge_quality, learn_quality_rules
+from tapehouse.llm.repeats import remove_repeats
 from tapehouse.llm.token_counts import count_tokens
 from tapehouse.llm.toxicity import score_toxicity, train_toxicity_model
 
@@ -18,6 +22,34 @@ PACKING_TOKENIZER = "byte_bpe_50k.json"
 COUNTING_TOKENIZER = "word_bpe_49k.json"
 
 
+def repeat_removals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Remove repeated stretches of 100 bytes, and report per document what went and what is left."""
+    return remove_repeats(read_corpus(spark, data_dir)).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Return every document without the lines that nearly repeat earlier ones."""
+    return dedup_lines(read_corpus(spark, data_dir).select("doc_id", "text")).drop("removed_lines")
+
+
+def duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every document its class of near duplicates, of which the first is kept."""
+    return near_duplicate_classes(read_corpus(spark, data_dir))
+
+
+def contamination_flags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell for every document which benchmark items it holds, separated by commas."""
+    docs = read_corpus(spark, data_dir)
+    flags = flag_contaminated(docs, find_overlaps(docs, read_corpus(spark, data_dir, "benchmark")))
+    return flags.withColumn("item_ids", F.array_join("item_ids", ","))
+
+
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document, having learned from the labels of three quarters of them."""
     docs = read_corpus(spark, data_dir)
