@@ -35,7 +35,7 @@ def edited(text: str, seed: int, edits: int) -> str:
 
 
 def words_of(text: str | None) -> list[str]:
-    return regex.findall(r"\p{Han}|[\p{L}\p{M}\p{N}]+", (text or "").lower())
+    return regex.findall(r"\p{Han}|(?:(?!\p{Han})[\p{L}\p{M}\p{N}])+", (text or "").lower())
 
 
 def table(spark: SparkSession, rows: Iterable[Sequence], **types: pa.DataType) -> DataFrame:
@@ -58,3 +58,19 @@ def chains(items: Sequence, linked) -> list[int]:
                 low, high = sorted((classes[earlier], classes[later]))
                 classes = [low if label == high else label for label in classes]
     return classes
+
+
+def tricky_texts(count: int) -> list[str]:
+    """Jumbles of what tokenizers treat specially: contractions, spaces, marks and special strings."""
+    parts = [
+        *"''''strevmld aeI\n\t\r!?.-01²½İßΣé中😀<|>",
+        *"\x00\x1c\x85\xa0\u0301\u0338\u1100\u1161\u2003\u200b\u2028\u212b\u3000\ufb01",
+        *("  ", " the", "ing", "tion", "'RE", "'ll", "aaa", "<|endoftext|>", "<|startoftext|>"),
+        "<|ENDOFTEXT|>",
+    ]
+    draw = random.Random(0)
+    anything = [chr(draw.randrange(0xD800)) for _ in range(300)]
+    return [
+        "".join(draw.choices(parts + anything[: number % 4 * 100], k=draw.randrange(120)))
+        for number in range(count)
+    ]
