@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tapehouse.llm.arrays import offsets_of, slices
-from tapehouse.llm.frames import clean_text, materialise, texts_of
+from tapehouse.llm.frames import clean_text, identified_texts, materialise
 from tapehouse.llm.tiling import greedy_tiles
 from tapehouse.llm.words import WordReader
 
@@ -53,9 +53,7 @@ def find_overlaps(
 
     bloom = docs.sparkSession.sparkContext.broadcast(_bloom_filter(seeds))
     hits = materialise(
-        texts_of(docs)
-        .dropna()
-        .mapInArrow(
+        identified_texts(docs).mapInArrow(
             lambda batches: _find_seeds(batches, bloom.value, min_tile),
             "doc_id long, doc_place long, seed long",
         )

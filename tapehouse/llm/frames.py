@@ -23,6 +23,11 @@ def texts_of(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), clean_text().alias("text"))
 
 
+def identified_texts(docs: DataFrame) -> DataFrame:
+    """``texts_of`` the rows that have an id."""
+    return texts_of(docs.where(F.isnotnull("doc_id")))
+
+
 def bind(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)``, with ``value`` computed once per row however often ``body`` uses it."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]

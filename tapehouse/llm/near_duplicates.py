@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tapehouse.llm.arrays import binary_rows, mix, owners, slices
 from tapehouse.llm.darts import dart_signatures
-from tapehouse.llm.frames import materialise, texts_of
+from tapehouse.llm.frames import identified_texts, materialise
 from tapehouse.llm.linking import Similarity, similarity_classes
 from tapehouse.llm.words import WordReader
 from tapehouse.operators.keyed import first_per_key
@@ -42,7 +42,7 @@ def near_duplicate_classes(
     empty ones, are grouped only with equal texts. Rows without an id are left out, and of rows that
     share an id, the text with the lowest MD5 digest stands for it.
     """
-    texts = texts_of(docs).dropna().withColumn("digest", F.unhex(F.md5("text")))
+    texts = identified_texts(docs).withColumn("digest", F.unhex(F.md5("text")))
     shingler = _Shingler(shingle_words)
     sign = partial(_sign, shingler=shingler, bands=bands, band_size=band_size)
     schema = "id long, digest binary, size double, sketch binary, bands array<long>"
