@@ -127,8 +127,8 @@ def reconcile_hours(bars: DataFrame) -> DataFrame:
     agrees = (f"{name} = minutes.{name} AS {name.replace('price', 'ok')}" for name in BAR_PRICES)
     counted = "nvl(minute_bars, 0) AS minute_bars"
     return (
-        Lookup(minutes, [*INSTRUMENT, "hour"])
-        .attach(usable("1h"), "left")
+        usable("1h")
+        .join(minutes, [*INSTRUMENT, "hour"], "left")
         .selectExpr(*INSTRUMENT, "datetime", counted, *agrees, "volume", "minute_volume")
     )
 
@@ -157,8 +157,7 @@ def reconcile_ticks(ticks: DataFrame, bars: DataFrame) -> DataFrame:
     }
     verdict = F.coalesce(*(F.when(applies, name) for name, applies in classes.items()))
     return (
-        Lookup(ranges, TICK.key)
-        .attach(levels, "left")
+        levels.join(ranges, list(TICK.key), "left")
         .withColumn("verdict", verdict)
         .groupBy(*INSTRUMENT, F.to_date("datetime").alias("tick_date"))
         .agg(

@@ -12,9 +12,6 @@ are never listed pair by pair:
 from __future__ import annotations
 
 import sys
-from collections.abc import Iterable, Iterator
-from itertools import batched, groupby
-from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +21,7 @@ from pyspark.sql import functions as F
 
 from tapehouse.functions.measures import finite, positive
 from tapehouse.operators.bar_studies import daily
-from tapehouse.operators.components import connected_components
+from tapehouse.operators.components import connected_components, lowest_connected
 from tapehouse.operators.keyed import Lookup
 from tapehouse.operators.ordering import number_all
 from tapehouse.runtime import pin
@@ -100,53 +97,42 @@ def _links(shared: DataFrame, min_days: int, block_size: int) -> DataFrame:
         F.collect_list(F.array(F.col("node") % block_size, "twins")).alias("holders")
     )
     others = holdings.withColumnsRenamed({"block": "other_block", "holders": "other_holders"})
-
-    def count_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for batch in batches for row in batch.to_pylist())
-        found = (
-            link
-            for blocks, meetings in groupby(rows, itemgetter("block", "other_block"))
-            for link in _links_between(blocks, meetings, min_days, block_size)
-        )
-        for chunk in batched(found, 10_000):
-            yield pa.RecordBatch.from_pylist(list(chunk))
-
     return (
         holdings.join(others, _BAR)
         .where("block <= other_block")
         .select("block", "other_block", "datetime", "holders", "other_holders")
-        .repartition("block", "other_block")
-        .sortWithinPartitions("block", "other_block", "datetime")
-        .mapInArrow(count_links, schema_of(node="bigint", linked="bigint", neighbour="bigint"))
+        .groupBy("block", "other_block")
+        .applyInArrow(
+            lambda meetings: _links_between(meetings, min_days, block_size),
+            schema_of(node="bigint", linked="bigint", neighbour="bigint"),
+        )
     )
 
 
-def _links_between(
-    blocks: tuple[int, int], meetings: Iterable[dict], min_days: int, size: int
-) -> Iterator[dict]:
-    """Summarise the links between two blocks, from the bars they share, given in time order."""
-    days, twins = np.zeros((size, size), np.int32), np.zeros((2, size), np.int64)
-    for _, same_day in groupby(meetings, itemgetter("datetime")):
-        met = np.zeros((size, size), bool)
-        for meeting in same_day:
-            left, right = np.array(meeting["holders"]).T, np.array(meeting["other_holders"]).T
-            met[np.ix_(left[0], right[0])] = True
-            twins[0, left[0]], twins[1, right[0]] = left[1], right[1]
-        days += met
-
-    left, right = np.nonzero(days >= min_days)
-    nodes = np.add.outer(np.array(blocks) * size, np.arange(size))
-    lowest = nodes.copy()
-    while (lowest[0, left] != lowest[1, right]).any():
-        np.minimum.at(lowest[1], right, lowest[0, left])
-        np.minimum.at(lowest[0], left, lowest[1, right])
-
-    sides = [(0, left, right)] if blocks[0] == blocks[1] else [(0, left, right), (1, right, left)]
-    for side, own, partners in sides:
-        linked = np.bincount(own, twins[1 - side, partners], size)
-        for slot in np.flatnonzero(linked):
-            yield {
-                "node": int(nodes[side, slot]),
-                "linked": int(linked[slot]),
-                "neighbour": int(lowest[side, slot]),
-            }
+def _links_between(meetings: pa.Table, min_days: int, size: int) -> pa.Table:
+    """Summarise the links between two blocks, from the bars they share.
+
+    A pair's shared bars are a product of two incidence matrices. They are its shared days too,
+    except on the rare days for which a member has several bars.
+    """
+    day = np.unique(meetings["datetime"].to_numpy(), return_inverse=True)[1]
+    holds, twins = np.zeros((2, len(day), size), np.float32), np.zeros((2, size), np.int64)
+    for side, name in enumerate(("holders", "other_holders")):
+        holders = meetings[name].combine_chunks()
+        slots, copies = holders.flatten().flatten().to_numpy().reshape(-1, 2).T
+        bar = np.repeat(np.arange(len(day)), holders.value_lengths())
+        holds[side, bar, slots], twins[side, slots] = 1, copies
+
+    days = holds[0].T @ holds[1]
+    for doubled in np.unique(np.flatnonzero(np.bincount(day[bar] * size + slots) > 1) // size):
+        own, other = holds[:, day == doubled]
+        days -= np.maximum(own.T @ other - 1, 0)
+
+    links = days >= min_days
+    blocks = np.array([meetings[name][0].as_py() for name in ("block", "other_block")])
+    nodes = np.add.outer(blocks * size, np.arange(size)).ravel()
+    left, right = np.nonzero(links)
+    neighbours = nodes[lowest_connected(left, size + right, 2 * size)]
+    # A block that meets itself shows each link from both ends already on one side.
+    linked = np.append(links @ twins[1], twins[0] @ links * (blocks[0] != blocks[1]))
+    return pa.table({"node": nodes, "linked": linked, "neighbour": neighbours}).filter(linked > 0)

@@ -5,7 +5,8 @@ series too large for one task is still thinned exactly, slice by slice:
 
 1. Every slice works out which anchor it would hand on, for any anchor that it might receive. This
    is a short table, because runs of kept ticks that start differently soon coincide.
-2. These tables are followed from slice to slice, which gives every slice its true anchor.
+2. The tables of neighbouring slices are composed, level by level, in a tree. True anchors are then
+   passed down that tree to every slice. No task sees more than a few tables.
 3. All slices are thinned in parallel.
 
 Only times and prices go to Python. The other columns are joined to the kept ticks afterwards.
@@ -32,6 +33,7 @@ from tapehouse.schema import INSTRUMENT, TIME_ORDER, schema_of
 # The task code travels with the job, so executors need not have the library installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+_FAN_IN = 8
 _PART = [*INSTRUMENT, SLICE]
 _TICK = [*INSTRUMENT, *TIME_ORDER]
 _NAME_TYPES = dict.fromkeys(INSTRUMENT, "string")
@@ -55,13 +57,9 @@ def thin_ticks(ticks: DataFrame, max_age_seconds: int = 60, one_part_in: int = 1
     order = SlicedOrder.of(prices, INSTRUMENT, TIME_ORDER)
     sliced = order.assign(prices)
     if order.is_cut:
-        anchors = (
-            order.cut_groups(prices)
-            .groupBy(*_PART)
-            .applyInArrow(lambda part: _handovers(part, rule), _HANDOVERS)
-            .groupBy(*INSTRUMENT)
-            .applyInArrow(lambda handovers: _received_anchors(handovers, rule), _ANCHORS)
-        )
+        slices = order.cut_groups(prices).groupBy(*_PART)
+        handovers = slices.applyInArrow(lambda part: _handovers(part, rule), _HANDOVERS)
+        anchors = _anchors(handovers, order.most_cuts + 1, rule)
         sliced = sliced.join(F.broadcast(pin(anchors)), _PART, "left")
 
     kept = (
@@ -73,6 +71,21 @@ def thin_ticks(ticks: DataFrame, max_age_seconds: int = 60, one_part_in: int = 1
     return priced.join(Lookup(kept, _TICK).hinted, _TICK).select(*ticks.columns, "stands_for")
 
 
+def _anchors(handovers: DataFrame, most_parts: int, rule: _Rule) -> DataFrame:
+    """The anchor that each part of a series receives, except its first part."""
+    from_above = handovers.sparkSession.range(0).to(_ANCHORS)
+    if most_parts > _FAN_IN:
+        handovers = pin(handovers)
+    groups = handovers.withColumn("_group", F.expr(f"int({SLICE} DIV {_FAN_IN})"))
+    groups = groups.groupBy(*INSTRUMENT, "_group")
+    if most_parts > _FAN_IN:
+        composed = groups.applyInArrow(lambda tables: _composed(tables, rule), _HANDOVERS)
+        from_above = pin(_anchors(composed, -(-most_parts // _FAN_IN), rule))
+    return groups.cogroup(from_above.groupBy(*_PART)).applyInArrow(
+        lambda tables, received: _received_anchors(tables, received, rule), _ANCHORS
+    )
+
+
 @dataclass(frozen=True)
 class _Rule:
     max_age_us: int
@@ -85,6 +98,24 @@ class _Rule:
         aged = time - anchor["_anchor_time"] >= self.max_age_us
         return aged | self.moved(anchor["_anchor_price"], price)
 
+    def handed_on(self, anchors: dict, table: dict) -> dict:
+        """For each of many received anchors, the one that a part with this table hands on.
+
+        A stretch that displaces an anchor is followed only by such, so a binary search finds the
+        first. An anchor that none displaces is handed on itself.
+        """
+        rows = len(table["_until"])
+        first = np.zeros(len(anchors["_anchor_time"]), np.int64)
+        for power in reversed(range(rows.bit_length())):
+            last = np.minimum(first + (1 << power), rows) - 1
+            extremes = np.stack([table["_low"][last], table["_high"][last]])
+            displaced = self.displaces(anchors, table["_until"][last], extremes).any(axis=0)
+            first = np.where(displaced, first, last + 1)
+        return {
+            name: np.where(first < rows, table[name].take(first, mode="clip"), anchors[name])
+            for name in _ANCHOR_TYPES
+        }
+
     def successors(self, times: np.ndarray, prices: np.ndarray) -> np.ndarray:
         """For each tick as the anchor, the index of the next tick kept, or the tick count.
 
@@ -166,17 +197,42 @@ def _handovers(part: pa.Table, rule: _Rule) -> pa.Table:
     )
 
 
-def _received_anchors(handovers: pa.Table, rule: _Rule) -> pa.Table:
-    """Follow a series' handovers, and name the anchor that each slice but the first receives."""
-    widening = [(SLICE, "ascending"), ("_until", "ascending"), ("_high", "ascending")]
-    anchor, received = None, {}
-    for batch in handovers.sort_by([*widening, ("_low", "descending")]).to_batches(10_000):
-        for row in batch.to_pylist():
-            if anchor and anchor[SLICE] == row[SLICE]:
-                continue
-            if anchor:
-                received[row[SLICE]] = anchor | {SLICE: row[SLICE]}
-            extremes = np.array([row["_low"], row["_high"]])
-            if not anchor or rule.displaces(anchor, row["_until"], extremes).any():
-                anchor = row
-    return pa.Table.from_pylist(list(received.values()), handovers.drop(list(_REACH_TYPES)).schema)
+def _tables_by_part(handovers: pa.Table) -> list[dict]:
+    """The handover table of each part in turn, as arrays in the order in which stretches widen."""
+    columns = {name: handovers[name].to_numpy() for name in (SLICE, *_REACH_TYPES, *_ANCHOR_TYPES)}
+    order = np.lexsort((-columns["_low"], columns["_high"], columns["_until"], columns[SLICE]))
+    parts = np.split(order, np.flatnonzero(np.diff(columns[SLICE][order])) + 1)
+    return [{name: values[rows] for name, values in columns.items()} for rows in parts]
+
+
+def _composed(handovers: pa.Table, rule: _Rule) -> pa.Table:
+    """One handover table for a group of neighbouring parts."""
+    whole, *later_parts = _tables_by_part(handovers)
+    for table in later_parts:
+        whole |= rule.handed_on(whole, table)
+        if whole["_until"][-1] - whole["_until"][0] < rule.max_age_us:
+            table["_low"] = np.minimum(table["_low"], whole["_low"][-1])
+            table["_high"] = np.maximum(table["_high"], whole["_high"][-1])
+            whole = {name: np.append(whole[name], table[name]) for name in whole}
+    # A stretch that reaches no further than the one before it is never the first to displace.
+    widens = np.append(True, np.any([np.diff(whole[name]) for name in _REACH_TYPES], axis=0))
+    whole = {name: values[widens] for name, values in whole.items()}
+    ends = np.append(np.any([np.diff(whole[name]) for name in _ANCHOR_TYPES], axis=0), True)
+    whole[SLICE] //= _FAN_IN
+    return _named(handovers, {name: values[ends] for name, values in whole.items()})
+
+
+def _received_anchors(handovers: pa.Table, received: pa.Table, rule: _Rule) -> pa.Table:
+    """Pass the anchor that a group receives, if any, along its parts."""
+    anchor, found = {name: received[name].to_numpy() for name in _ANCHOR_TYPES}, []
+    for table in _tables_by_part(handovers):
+        has_anchor = len(anchor["_anchor_time"])
+        found.append({SLICE: table[SLICE][:has_anchor], **anchor})
+        anchor = rule.handed_on(anchor, table) if has_anchor else {n: table[n][:1] for n in anchor}
+    return _named(handovers, {n: np.concatenate([part[n] for part in found]) for n in found[0]})
+
+
+def _named(group: pa.Table, columns: dict) -> pa.Table:
+    """The columns, with the instrument of a group."""
+    names = {name: pa.repeat(group[name][0], len(columns[SLICE])) for name in INSTRUMENT}
+    return pa.table(names | columns)

@@ -33,6 +33,7 @@ def test_thinning_equals_a_walk_through_each_series(any_session):
         *(row(n / 3, symbol="slow", price=-1000.0) for n in range(100)),
         *(row(0, symbol="one instant", price=1000 + step) for step in walk),
         *(row(n // 3 / 12, symbol="wandering", price=1000 + step) for n, step in enumerate(walk)),
+        *(row(n / 200, symbol="dense and calm", price=1000.0) for n in range(900)),
         row(symbol="lone"),
     ]
     expected, anchor = [], None
