@@ -6,8 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tapehouse.functions import times
-from tapehouse.functions.measures import positive, quoted, total_size, wide
+from tapehouse.functions.measures import finite, positive, quoted, total_size, wide
 from tapehouse.operators.ordering import SlicedOrder, Total, with_next, with_previous
+from tapehouse.operators.time_joins import latest_row
 from tapehouse.runtime import pin
 from tapehouse.schema import ASK_VOLUMES, BID_VOLUMES, INSTRUMENT, TIME_ORDER
 
@@ -66,3 +67,54 @@ def limit_episodes(ticks: DataFrame, max_pause_seconds: int = 300) -> DataFrame:
         F.max("last_price").alias("limit_price"),
         F.count("*").alias("tick_count"),
     )
+
+
+def trading_costs(ticks: DataFrame, horizon_seconds: int = 60) -> DataFrame:
+    """Per instrument and day, the volume bought and sold, what it cost, and how it moved the price.
+
+    A tick is a trade if its volume is above that of a tick at most ``horizon_seconds`` before it.
+    It is a buy above that tick's mid price and a sell below; at the mid price, the latest change
+    of the last price decides (Lee and Ready, 1991). ``spread_cost`` is what was paid beyond that
+    mid price, and ``price_impact`` how far the mid price has followed a horizon later.
+    """
+    horizon = times.seconds(horizon_seconds)
+    two_sided = quoted("last_price", "bid_price_1", "ask_price_1") & F.expr("bid_price_1 < ask_price_1")
+    usable = ticks.where(finite("volume") & two_sided).select(
+        *INSTRUMENT,
+        *TIME_ORDER,
+        wide("volume").alias("volume"),
+        wide("last_price").alias("price"),
+        ((wide("bid_price_1") + wide("ask_price_1")) / 2).alias("mid"),
+    )
+    order = SlicedOrder.of(usable, INSTRUMENT, TIME_ORDER)
+    before = F.struct("datetime", "volume", "price", "mid")
+    stepped = order.hold(with_previous(usable, INSTRUMENT, TIME_ORDER, before=before))
+    move = F.expr("sign(price - before.price)")
+    moved = Total.max(F.when(move != 0, F.struct(*TIME_ORDER, move.alias("way"))))
+    trades = pin(
+        order.running(stepped, moved=moved)
+        .where(F.col("datetime") <= F.col("before.datetime") + horizon)
+        .where("volume > before.volume")
+        .selectExpr(
+            *INSTRUMENT,
+            *TIME_ORDER,
+            "price",
+            "before.mid AS base",
+            "volume - before.volume AS size",
+            "coalesce(nullif(sign(price - before.mid), 0), moved.way, 0) AS side",
+        )
+    )
+
+    # Of ticks with one time, the last is wanted here, so their ids are turned around.
+    mids = usable.selectExpr(*INSTRUMENT, "datetime", "~row_id AS row_id", "mid")
+    sides = {"buy_volume": 1, "sell_volume": -1, "unsigned_volume": 0}
+    return (
+        latest_row(trades, mids, INSTRUMENT, F.col("datetime") + horizon, "row_id")
+        .groupBy(*INSTRUMENT, F.to_date("datetime").alias("tick_date"))
+        .agg(
+            F.count("*").alias("trade_count"),
+            *(F.expr(f"sum(if(side = {side}, size, 0)) AS {name}") for name, side in sides.items()),
+            F.expr("sum(side * size * (price - base)) AS spread_cost"),
+            F.expr("sum(side * size * (latest.mid - base)) AS price_impact"),
+        )
+    )

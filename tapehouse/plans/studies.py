@@ -2,17 +2,27 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tapehouse.models import next_move
-from tapehouse.operators import bar_studies, peers, resampling, tick_studies, trading_hours
-from tapehouse.plans.workspace import counted_store, empty_store
+from tapehouse.operators import (
+    backtests,
+    bar_studies,
+    peers,
+    resampling,
+    tick_studies,
+    trading_hours,
+)
+from tapehouse.plans.workspace import counted_store
 from tapehouse.runtime import pin, scratch_path
 from tapehouse.schema import BAR
+from tapehouse.sources.folder import Folder
 from tapehouse.sources.inputs import Inputs
 from tapehouse.store import transfer
+from tapehouse.store.market import MarketStore
 
 
 def ticks_to_minute_bars(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -22,10 +32,10 @@ def ticks_to_minute_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     return transfer.fill_in(store.bars, resampling.minute_bars(inputs.ticks()))
 
 
-def resample_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+def resample_bars(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Build hourly bars from minute bars and weekly from daily ones, and save them in a store."""
     built = pin(resampling.resample(Inputs(spark, data_dir).bars()))
-    empty_store(spark).bars.insert(built)
+    MarketStore(spark, root or scratch_path(spark, "store")).bars.insert(built)
     return built.drop("row_id")
 
 
@@ -79,3 +89,24 @@ def predict_next_move(
     """Learn the direction of the next bid from ticks before ``split``, and score those after."""
     ticks = Inputs(spark, data_dir).ticks()
     return next_move.train_and_score(ticks, split, folder or scratch_path(spark, "next-move-model"))
+
+
+def sweep_backtests(
+    spark: SparkSession,
+    data_dir: str,
+    lookbacks: Sequence[int] = (10, 20, 40, 80),
+    fee_rate: float = 0.0002,
+    folder: str | None = None,
+) -> DataFrame:
+    """Backtest a breakout rule on every bar series; write equity and fills, and sum up each run."""
+    target = Folder(spark, folder or scratch_path(spark, "backtests"))
+    curves = backtests.equity_curves(Inputs(spark, data_dir).bars(), lookbacks, fee_rate)
+    curves.write.parquet((target / "equity").path)
+    curves = (target / "equity").read_parquet(curves.schema)
+    backtests.fills(curves).write.parquet((target / "fills").path)
+    return backtests.run_results(curves)
+
+
+def measure_trading_costs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell buys from sells, and measure each day's spread cost and price impact per instrument."""
+    return tick_studies.trading_costs(Inputs(spark, data_dir).ticks())
