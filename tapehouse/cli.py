@@ -15,7 +15,7 @@ from tapehouse.runtime import build_session
 from tapehouse.schema import KINDS, MEASURE_TYPES, TICK
 from tapehouse.sources.bar_files import export_bars
 from tapehouse.sources.inputs import exchange_codes, read_table
-from tapehouse.store import transfer, upkeep
+from tapehouse.store import replicas, transfer, upkeep
 from tapehouse.store.market import MarketStore
 from tapehouse.store.series import SeriesStore
 from tapehouse.streaming import feeds, live_tables
@@ -47,6 +47,11 @@ def _open(spark: SparkSession, args: Namespace) -> DataFrame:
     return MarketStore(spark, args.root, args.zone, args.measure_type).describe()
 
 
+def _adopt(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Take over the bar and tick folders that another program wrote, and describe them."""
+    return MarketStore.adopt(spark, args.root, zone=args.zone, measure_type=args.measure_type).describe()
+
+
 def _save(spark: SparkSession, args: Namespace) -> DataFrame:
     """Save a feed, and list the refused batches."""
     store = _series_store(spark, args)
@@ -85,6 +90,11 @@ def _delete(spark: SparkSession, args: Namespace) -> None:
     print(_series_store(spark, args).delete(*args.series))
 
 
+def _erase(spark: SparkSession, args: Namespace) -> None:
+    """Erase a time range from one series, and print how many rows it had."""
+    print(_series_store(spark, args).erase(*args.series, start=args.start, end=args.end))
+
+
 def _sql(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run a statement against the store's tables."""
     return MarketStore(spark, args.root, read_only=True).sql(args.statement, dict(args.bind))
@@ -95,6 +105,16 @@ def _compact(spark: SparkSession, args: Namespace) -> DataFrame:
     return upkeep.compact_and_report(MarketStore(spark, args.root))
 
 
+def _merge_files(spark: SparkSession, args: Namespace) -> None:
+    """Merge only the runs of neighbouring files that are below a size."""
+    MarketStore(spark, args.root).merge_small_files(args.small_rows)
+
+
+def _sync(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Make a replica equal to the store, and list the keys that differed."""
+    return replicas.sync_roots(spark, args.root, args.replica, _KINDS[args.table], args.report)
+
+
 def _rebuild(spark: SparkSession, args: Namespace) -> None:
     """Rebuild both overviews from the stored rows."""
     MarketStore(spark, args.root).rebuild_overviews()
@@ -176,6 +196,9 @@ _ARGUMENTS = {
     "root": {"help": "the store's folder or URI"},
     "table": {"choices": list(_KINDS)},
     "archive": {"help": "the archive store's folder or URI"},
+    "replica": {"help": "the replica's folder or URI"},
+    "report": {"help": "new folder that receives the keys that differed"},
+    "small_rows": {"type": int, "help": "a file with fewer rows is small"},
     "live_table": {"choices": list(_LIVE_TABLES)},
     "table_root": {"help": "folder for the live table, its state and its progress"},
     "series": {"nargs": "+", "help": "symbol, exchange and, for bars, interval"},
@@ -204,14 +227,18 @@ _ARGUMENTS = {
 }
 _COMMANDS: dict[str, tuple[Callable[[SparkSession, Namespace], DataFrame | None], str]] = {
     "open": (_open, "root --zone --measure-type"),
+    "adopt": (_adopt, "root --zone --measure-type"),
     "save": (_save, "root table feed --exchanges"),
     "record": (_record, "root table inbox progress --exchanges --every --once"),
     "live": (_live, "live_table table_root inbox --every --once"),
     "load": (_load, "root table series --start --end"),
     "overview": (_overview, "root table --exchanges"),
     "delete": (_delete, "root table series"),
+    "erase": (_erase, "root table series --start --end"),
     "sql": (_sql, "root statement --bind"),
     "compact": (_compact, "root"),
+    "merge-files": (_merge_files, "root small_rows"),
+    "sync": (_sync, "root table replica report"),
     "rebuild": (_rebuild, "root"),
     "nightly": (_nightly, "root table feed deletes --exchanges"),
     "correct": (_correct, "root table feed --exchanges"),

@@ -6,7 +6,7 @@ zone, which moves times that fall in its summer-time gap. These functions use in
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -56,7 +56,17 @@ def period_number(time: Column | str, length: Column | int) -> Column:
 
 def period_start(time: Column | str, length: Column | int) -> Column:
     """The start of the clock period of ``length`` seconds that holds ``time``."""
-    return F.expr(_FIRST_MONDAY) + seconds(period_number(time, length) * length)
+    return start_of_period(period_number(time, length), length)
+
+
+def start_of_period(number: Column | int, length: Column | int) -> Column:
+    """The start of the clock period of ``length`` seconds that has this number."""
+    return F.expr(_FIRST_MONDAY) + seconds(number * length)
+
+
+def minute_number(time: datetime) -> int:
+    """The ``period_number`` of the minute that holds a wall-clock time."""
+    return (time - datetime.min) // timedelta(minutes=1)
 
 
 def bar_length(interval: Column | str) -> Column:

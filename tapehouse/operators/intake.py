@@ -16,7 +16,8 @@ from tapehouse.functions.times import to_storage_time
 from tapehouse.operators.keyed import Lookup, first_per_key
 from tapehouse.schema import BAR_SECONDS, DEFAULT_ZONE, Kind
 
-Exchanges = Collection[str] | None
+# The known exchange codes, as such or as the column ``exchange`` of a table; ``None`` allows all.
+Exchanges = Collection[str] | DataFrame | None
 
 
 def unknown_code(kind: Kind, exchanges: Exchanges) -> Column:
@@ -26,6 +27,8 @@ def unknown_code(kind: Kind, exchanges: Exchanges) -> Column:
     """
 
     def outside(name: str, codes: Exchanges) -> Column:
+        if isinstance(codes, DataFrame):
+            return F.when(F.col(name).isin(codes.select(name)), False).otherwise(True)
         return F.isnull(name) if codes is None else F.isnull(name) | ~F.col(name).isin(*codes)
 
     reason = F.when(F.isnull("symbol") | (F.col("symbol") == ""), "symbol")
@@ -71,8 +74,9 @@ def conform(
 ) -> DataFrame:
     """Turn feed records into rows of the stored schema, which keep their ``batch_id``.
 
-    The ``record_id`` becomes the ``row_id``. ``local_time`` is the recorder's own clock and is not
-    converted. Columns that the store does not hold are dropped, except those in ``keep``.
+    The ``record_id`` stands in as ``row_id`` until a save numbers the rows. ``local_time`` is the
+    recorder's own clock and is not converted. Columns that the store does not hold are dropped,
+    except those in ``keep``.
     """
     columns = (
         f"CAST({name} AS {measure_type}) AS {name}" if name in kind.measures else name

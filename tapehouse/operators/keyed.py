@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tapehouse.runtime import pin
+from tapehouse.runtime import pin, pin_measured
 
 BROADCAST_BYTES = "spark.tapehouse.broadcastBytes"
 _DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
@@ -40,16 +40,16 @@ class Lookup:
     """A table with one or a few rows per key, computed once and measured, to join onto many rows.
 
     It is broadcast if its measured size allows. Otherwise only its entries for the busiest keys
-    of the other side are broadcast, and the remaining rows, among which no key holds much more
-    than a ten-thousandth of the total, take a shuffle join.
+    of the other side are broadcast, if they in turn fit, and the remaining rows, among which no
+    key holds much more than a ten-thousandth of the total, take a shuffle join.
     """
 
     def __init__(self, table: DataFrame, keys: Sequence[str]) -> None:
         self.keys = list(keys)
-        self.table = pin(table)
         texts = [f"nvl(octet_length(`{n}`), 0)" for n, type_ in table.dtypes if type_ == "string"]
         row_bytes = " + ".join([str(_BYTES_PER_FIELD * len(table.columns)), *texts])
-        self.row_count, size = self.table.selectExpr("count(*)", f"sum({row_bytes})").first()
+        measures = F.count("*"), F.expr(f"sum({row_bytes})")
+        self.table, (self.row_count, size) = pin_measured(table, *measures)
         limit = table.sparkSession.conf.get(BROADCAST_BYTES, str(_DEFAULT_BROADCAST_BYTES))
         self.is_small = (size or 0) <= int(limit)
 
@@ -58,6 +58,11 @@ class Lookup:
         """The table, marked for broadcast if it fits, for a plain join onto evenly spread rows."""
         return F.broadcast(self.table) if self.is_small else self.table
 
+    @property
+    def gathered(self) -> DataFrame:
+        """The table, in one partition if it is small, so that aggregating it takes no shuffle."""
+        return self.table.coalesce(1) if self.is_small else self.table
+
     def attach(self, rows: DataFrame, how: str = "inner") -> DataFrame:
         """Join the table onto ``rows``; ``how`` is inner, left, left_semi or left_anti."""
         if self.is_small:
@@ -65,7 +70,7 @@ class Lookup:
         sample = rows.select(*self.keys).sample(_KEY_SAMPLE, seed=0)
         sizes = sample.groupBy(*self.keys).agg(F.count("*").alias("_rows"))
         busiest = F.broadcast(pin(sizes.orderBy(F.desc("_rows")).limit(_BUSIEST_KEYS)))
-        their_entries = F.broadcast(self.table.join(busiest, self.keys, "left_semi"))
+        their_entries = Lookup(self.table.join(busiest, self.keys, "left_semi"), self.keys).hinted
         busy = rows.join(busiest, self.keys, "left_semi").join(their_entries, self.keys, how)
         calm = rows.join(busiest, self.keys, "left_anti").join(self.table, self.keys, how)
         return busy.unionByName(calm)

@@ -6,6 +6,8 @@ caller's wall-clock times at ``utc_offset_minutes``. A null offset means storage
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,7 +18,6 @@ from tapehouse.operators.overviews import stack_kinds
 from tapehouse.operators.time_joins import latest_row, rows_before, rows_in_ranges
 from tapehouse.schema import (
     BAR,
-    BAR_MEASURES,
     BAR_SECONDS,
     DEFAULT_ZONE,
     INSTRUMENT,
@@ -29,6 +30,10 @@ from tapehouse.schema import (
 # The source that loaded rows are labelled with, in place of the gateway that delivered them.
 STORE_GATEWAY = "DB"
 REPLAY_ORDER = ("known_at", "kind", "row_id")
+SPAN = ("range_start", "range_end")
+
+# Reads at least the rows of some series between two of their columns, and as few others as it can.
+RowSource = Callable[[DataFrame, tuple[str, str]], DataFrame]
 
 
 def with_storage_bounds(requests: DataFrame, zone: str = DEFAULT_ZONE) -> DataFrame:
@@ -52,36 +57,48 @@ def as_loaded(rows: DataFrame, zone: str = DEFAULT_ZONE) -> DataFrame:
 
 
 def load_ranges(
-    rows: DataFrame, requests: DataFrame, kind: Kind, zone: str = DEFAULT_ZONE
+    source: RowSource, requests: DataFrame, kind: Kind, zone: str = DEFAULT_ZONE
 ) -> DataFrame:
     """Serve every request of ``kind``: its rows within both bounds, numbered oldest first."""
-    found = rows_in_ranges(rows, requests_for(requests, kind, zone), kind.series)
+    own = requests_for(requests, kind, zone)
+    found = rows_in_ranges(source(own, SPAN), own, kind.series)
     return as_loaded(found.selectExpr("request_id", "seq_no", *kind.columns), zone)
 
 
-def warmup_bars(
-    bars: DataFrame, requests: DataFrame, count: int = 20, zone: str = DEFAULT_ZONE
+def warmup_rows(
+    source: RowSource, requests: DataFrame, kind: Kind, count: int = 20, zone: str = DEFAULT_ZONE
 ) -> DataFrame:
-    """The last ``count`` bars before each requested range, to prime a strategy's indicators."""
-    return rows_before(bars, requests_for(requests, BAR, zone), BAR.series, count).selectExpr(
-        "request_id", "rows_back AS bars_back", "row_id", "datetime", *BAR_MEASURES
-    )
+    """The last ``count`` rows before each requested range, to prime a strategy's indicators."""
+    own = requests_for(requests, kind, zone)
+    found = rows_before(_history(source, own, "range_start"), own, kind.series, count)
+    return found.select("request_id", "rows_back", "row_id", "datetime", *kind.measures)
 
 
-def quotes_as_of(ticks: DataFrame, requests: DataFrame, zone: str = DEFAULT_ZONE) -> DataFrame:
-    """For each tick request, the last traded quote at or before ``range_end``, and its age."""
-    probes = requests_for(requests, TICK, zone).selectExpr(
-        "request_id", *INSTRUMENT, "range_end AS as_of"
+def rows_as_of(
+    source: RowSource, requests: DataFrame, kind: Kind, zone: str = DEFAULT_ZONE
+) -> DataFrame:
+    """For each request, the last price (with a tick's best quotes) by ``range_end``, and its age."""
+    probes = requests_for(requests, kind, zone).selectExpr(
+        "request_id", *kind.series, "range_end AS as_of"
     )
-    quotes = ticks.where(quoted("last_price")).select(
-        *INSTRUMENT, "row_id", "datetime", "last_price", "bid_price_1", "ask_price_1"
+    best = [name for name in ("bid_price_1", "ask_price_1") if name in kind.columns]
+    priced = (
+        _history(source, probes, "as_of")
+        .where(quoted(kind.price))
+        .select(*kind.series, "row_id", "datetime", kind.price, *best)
     )
     age = times.micros_between("latest.datetime", "as_of")
-    return latest_row(probes, quotes, INSTRUMENT, F.col("as_of"), "request_id").select(
+    return latest_row(probes, priced, kind.series, F.col("as_of"), "request_id").select(
         "request_id", "as_of", "latest.*", age.alias("age_us")
     )
 
 
+def _history(source: RowSource, requests: DataFrame, until: str) -> DataFrame:
+    """The requested series from their beginnings, since an answer may be of any age."""
+    beginning = times.start_of_period(0, times.MINUTE)
+    return source(requests.withColumn("_beginning", beginning), ("_beginning", until))
+
+
 def closing_quotes(bars: DataFrame, ticks: DataFrame, max_age_seconds: int = 300) -> DataFrame:
     """Every minute bar with the last two-sided quote before its end, unless that is too old."""
     columns = ("row_id", *INSTRUMENT, "datetime", "close_price")

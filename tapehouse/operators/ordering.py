@@ -79,13 +79,15 @@ class SlicedOrder:
         keys: Sequence[str],
         order: Sequence[str],
         slice_rows: Callable[[int], int] | None = None,
+        row_count: int | None = None,
     ) -> SlicedOrder:
         """Cut the groups of ``rows`` that are too large for one task.
 
         ``slice_rows`` turns the total row count into a slice size. The default is a share that
-        keeps all cores busy and still fits a task's memory.
+        keeps all cores busy and still fits a task's memory. A known ``row_count`` saves a job.
         """
-        return _measure(rows, rows, keys, order, slice_rows)
+        total = rows.count() if row_count is None else row_count
+        return _measure(total, rows, keys, order, slice_rows)
 
     @property
     def is_cut(self) -> bool:
@@ -144,17 +146,21 @@ class SlicedOrder:
         return self.running(rows, **{name: Total.sum(F.lit(1))})
 
 
-def as_one_group(rows: DataFrame, order: Sequence[str]) -> tuple[DataFrame, SlicedOrder]:
+def as_one_group(
+    rows: DataFrame, order: Sequence[str], row_count: int | None = None
+) -> tuple[DataFrame, SlicedOrder]:
     """The rows with a key column that puts them all in one group, and that group's order."""
     # The key is computed rather than literal, because Spark would fold a literal away and be left
     # without an equality to join the cuts on.
     grouped = rows.withColumn("_all", F.pmod(F.hash(order[-1]), F.lit(1)))
-    return grouped, SlicedOrder.of(grouped, ["_all"], order)
+    return grouped, SlicedOrder.of(grouped, ["_all"], order, row_count=row_count)
 
 
-def number_all(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
+def number_all(
+    rows: DataFrame, order: Sequence[str], name: str, row_count: int | None = None
+) -> DataFrame:
     """Number all rows from 1 in one sequence, slice by slice."""
-    grouped, sliced = as_one_group(rows, order)
+    grouped, sliced = as_one_group(rows, order, row_count)
     return sliced.number(grouped, name).drop(*sliced.keys)
 
 
@@ -173,7 +179,7 @@ def with_neighbours(
     If ``rows`` are costly to count, ``sized_like`` is a cheaper superset of them.
     """
     counted = rows if sized_like is None else sized_like
-    sliced = _measure(counted, rows, keys, order, before=before, after=after)
+    sliced = _measure(counted.count(), rows, keys, order, before=before, after=after)
     if not sliced.is_cut:
         return compute(rows, sliced.window())
 
@@ -233,7 +239,7 @@ def _shifted(shift: Callable, values: dict, rows: DataFrame, window: WindowSpec)
 
 
 def _measure(
-    counted: DataFrame,
+    total: int,
     sampled: DataFrame,
     keys: Sequence[str],
     order: Sequence[str],
@@ -246,7 +252,7 @@ def _measure(
     A cut is the last position of its slice. Its overlap reaches ``before`` samples back and
     ``after`` samples ahead, and so holds at least that many rows on either side.
     """
-    spark, total = counted.sparkSession, counted.count()
+    spark = sampled.sparkSession
     fair_share = total // (2 * spark.sparkContext.defaultParallelism)
     usual_size = min(max(fair_share, MIN_SLICE_ROWS), _MAX_SLICE_ROWS)
     size = slice_rows(total) if slice_rows else usual_size

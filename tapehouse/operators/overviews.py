@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tapehouse.functions.times import HOUR, period_number
@@ -51,13 +51,14 @@ def offered_hours(offered: DataFrame, kind: Kind) -> DataFrame:
     )
 
 
-def summarize_offer(hours: DataFrame, kind: Kind) -> DataFrame:
+def summarize_offer(hours: DataFrame, kind: Kind, *more: Column) -> DataFrame:
     """Add up ``offered_hours`` per series, and tell whether a single batch brought all of it."""
     return hours.groupBy(*kind.series).agg(
         F.sum("offered_times").alias("offered_times"),
         F.min("first_offered").alias("first_offered"),
         F.max("last_offered").alias("last_offered"),
         (F.min("first_batch") == F.max("last_batch")).alias("single_batch"),
+        *more,
     )
 
 
@@ -72,10 +73,15 @@ def extend(offer: DataFrame) -> DataFrame:
 
     ``offer`` is the offer's summary with its old overview rows looked up, and with each
     series' ``priced_rows`` after the save. The span only ever widens. The first batch of a new
-    series is counted by its size; from the second batch on, the count is of priced rows.
+    series is counted by its size; from the second batch on, the count is of priced rows. A series
+    that is offered nothing stays as it is.
     """
     first_batch = F.col("single_batch") & ~F.col("listed")
-    count = F.when(first_batch, F.col("offered_times")).otherwise(F.col("priced_rows"))
+    count = (
+        F.when(F.isnull("offered_times"), F.col("overview_count"))
+        .when(first_batch, F.col("offered_times"))
+        .otherwise(F.col("priced_rows"))
+    )
     return offer.withColumns(
         {
             "overview_count": count,

@@ -7,6 +7,7 @@ from collections.abc import Mapping
 from datetime import datetime
 from typing import Any
 
+from pyspark.errors import ParseException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,7 +28,9 @@ def run_statement(
 
     Values are bound as data and never read as SQL. A ``datetime`` is bound as storage time. The
     names exist only while the statement is analysed, and the session's own views are put back.
+    Anything but a query raises ``ValueError``.
     """
+    _require_query(spark, statement)
     bound = {
         name: _time_literal(spark, value, zone) if isinstance(value, datetime) else value
         for name, value in parameters.items()
@@ -50,6 +53,18 @@ def run_statement(
                 rows.createTempView(name)
 
 
+def _require_query(spark: SparkSession, statement: str) -> None:
+    parser = spark._jsparkSession.sessionState().sqlParser()
+    try:
+        parser.parseQuery(statement)
+    except ParseException:
+        # A statement that is no valid SQL at all fails here, with Spark's own message.
+        plan = parser.parsePlan(statement)
+        raise ValueError(
+            f"only queries can be run, not {plan.nodeName()}; use save, delete or erase instead"
+        ) from None
+
+
 def _time_literal(spark: SparkSession, time: datetime, zone: str) -> Column:
     """Spark binds only literals, and would take a Python time for an instant in the local zone."""
     if time.utcoffset() is not None:

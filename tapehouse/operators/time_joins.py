@@ -47,6 +47,23 @@ def rows_in_ranges(rows: DataFrame, requests: DataFrame, series: Sequence[str])
     )
 
 
+def flag_in_ranges(rows: DataFrame, ranges: DataFrame, series: Sequence[str]) -> DataFrame:
+    """Add ``in_range``: whether any range of its series holds the row, both bounds included."""
+    openings = (
+        ranges.dropna(subset=list(series))
+        .where("range_start <= range_end")
+        .groupBy(*series, F.col("range_start").alias("datetime"))
+        .agg(F.max("range_end").alias("_end"), F.lit(_BEFORE).alias("_side"))
+    )
+    merged = rows.withColumn("_side", F.lit(_ROW)).unionByName(openings, allowMissingColumns=True)
+    return (
+        SlicedOrder.of(merged, series, _ORDER)
+        .running(merged, _reach=Total.max("_end"))
+        .where(F.col("_side") == _ROW)
+        .selectExpr(*rows.columns, "(datetime <= _reach) IS TRUE AS in_range")
+    )
+
+
 def rows_before(
     rows: DataFrame, requests: DataFrame, series: Sequence[str], count: int
 ) -> DataFrame:
@@ -134,7 +151,12 @@ def _requested_rows(rows: DataFrame, requests: DataFrame, series: Sequence[str])
 
 
 def _possible_answers(rows: DataFrame, markers: DataFrame, series: Sequence[str]) -> DataFrame:
-    """Reduce rows, ahead of any shuffle, to the last of each minute that no marker divides."""
+    """Reduce rows, ahead of any shuffle, to the last of each minute that no marker divides.
+
+    Series without markers, and rows after a series' last marker, are shed during the scan.
+    """
+    wanted = Lookup(markers.groupBy(*series).agg(F.max("datetime").alias("_until")), series)
+    rows = wanted.prefilter(rows, F.expr("datetime <= _until"))
     minute = period_number("datetime", MINUTE)
     ends_minute = period_number(F.col("datetime") + microseconds(1), MINUTE) != minute
     divided = markers.where(~ends_minute).select(
@@ -161,7 +183,8 @@ def _count_rows(
     """Merge rows and markers; ``_position`` is the number of the series' rows up to each."""
     merged = rows.withColumn("_side", F.lit(_ROW)).unionByName(markers, allowMissingColumns=True)
     order = SlicedOrder.of(merged, series, _ORDER)
-    return order, order.running(merged, _position=Total.sum((F.col("_side") == _ROW).cast("int")))
+    is_row = (F.col("_side") == _ROW).cast("int")
+    return order, pin(order.running(merged, _position=Total.sum(is_row)))
 
 
 def _rows_at(counted: DataFrame, spans: DataFrame, order: SlicedOrder) -> DataFrame:

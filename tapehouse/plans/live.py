@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tapehouse.functions.times import DAY
 from tapehouse.runtime import scratch_path
 from tapehouse.schema import TICK
 from tapehouse.sources.inputs import Inputs
@@ -35,7 +36,8 @@ def stream_feed_health(spark: SparkSession, data_dir: str) -> DataFrame:
 def _replayed_into(
     table_type: type[live_tables.LiveTable], spark: SparkSession, data_dir: str
 ) -> DataFrame:
-    table = table_type(spark, scratch_path(spark, "live-table"))
+    # Each delivery brings days of ticks for most instruments, so finer partitions would save nothing.
+    table = table_type(spark, scratch_path(spark, "live-table"), partition_seconds=DAY, buckets=2)
     deliveries = feeds.split_deliveries(Inputs(spark, data_dir).feed(TICK), DELIVERIES)
     feeds.replay(deliveries, TICK, scratch_path(spark, "inbox"), table.start)
     return table.read()

@@ -7,7 +7,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tapehouse.operators import overviews, thinning
+from tapehouse.operators import loading, overviews, thinning
 from tapehouse.plans.workspace import (
     copied_store,
     counted_store,
@@ -17,7 +17,7 @@ from tapehouse.plans.workspace import (
     unlisted_store,
 )
 from tapehouse.runtime import run_together, scratch_path
-from tapehouse.schema import BAR, DEFAULT_ZONE, TICK
+from tapehouse.schema import BAR, DEFAULT_ZONE, TICK, Kind
 from tapehouse.sources.folder import Folder
 from tapehouse.sources.inputs import Inputs
 from tapehouse.store import transfer, upkeep
@@ -103,6 +103,23 @@ def archive_old_ticks(
     return holdings("live", live).union(holdings("archive", archive))
 
 
+def erase_time_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Erase the range of every load request from the store, and report on every series."""
+    inputs = Inputs(spark, data_dir)
+    store = copied_store(inputs, BAR, TICK)
+
+    def erase(kind: Kind) -> DataFrame:
+        ranges = loading.requests_for(inputs.table("load_requests"), kind, store.zone)
+        removed, left = store.of(kind).erase_ranges(ranges), reopened(store).of(kind)
+        return (
+            removed.join(upkeep.row_counts(left.rows(), left, "rows_after"), list(kind.series), "full")
+            .fillna(0)
+            .join(left.overview(), list(kind.series), "left")
+        )
+
+    return for_both_kinds(spark, erase)
+
+
 def migrate_bar_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Copy the listed spans of the stored bars to a new store, and show what stays behind."""
     inputs = Inputs(spark, data_dir)

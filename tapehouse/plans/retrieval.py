@@ -15,25 +15,26 @@ from tapehouse.sources.sequences import write_sequence
 def load_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the bars of every bar request's series and range, oldest first."""
     inputs = Inputs(spark, data_dir)
-    return loading.load_ranges(inputs.bars(), inputs.table("load_requests"), BAR)
+    return loading.load_ranges(inputs.source(BAR), inputs.table("load_requests"), BAR)
 
 
 def load_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the ticks of every tick request's series and range, oldest first."""
     inputs = Inputs(spark, data_dir)
-    return loading.load_ranges(inputs.ticks(), inputs.table("load_requests"), TICK)
+    return loading.load_ranges(inputs.source(TICK), inputs.table("load_requests"), TICK)
 
 
 def load_warmup_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the last 20 bars before every requested range."""
     inputs = Inputs(spark, data_dir)
-    return loading.warmup_bars(inputs.bars(), inputs.table("load_requests"))
+    bars = loading.warmup_rows(inputs.source(BAR), inputs.table("load_requests"), BAR)
+    return bars.withColumnRenamed("rows_back", "bars_back")
 
 
 def load_quotes_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the quote in force at the end of every tick request's range."""
     inputs = Inputs(spark, data_dir)
-    return loading.quotes_as_of(inputs.ticks(), inputs.table("load_requests"))
+    return loading.rows_as_of(inputs.source(TICK), inputs.table("load_requests"), TICK)
 
 
 def lookup_overviews(spark: SparkSession, data_dir: str) -> DataFrame:

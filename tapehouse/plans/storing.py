@@ -19,9 +19,12 @@ from tapehouse.plans.workspace import (
 )
 from tapehouse.runtime import pin, run_together, scratch_path
 from tapehouse.schema import BAR, TICK, TIME_ORDER, Kind
+from tapehouse.sources.folder import Folder
 from tapehouse.sources.inputs import Inputs
+from tapehouse.sources.layouts import Layout
 from tapehouse.store import transfer
-from tapehouse.store.series import SeriesStore
+from tapehouse.store.market import MarketStore
+from tapehouse.store.series import SeriesStore, rows_table
 
 _log = logging.getLogger(__name__)
 
@@ -43,7 +46,14 @@ SERIES_SINCE_RUNS = (
 def open_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Open a store that holds only bars, add the ticks, open it again, and describe both states."""
     inputs = Inputs(spark, data_dir)
-    store = reopened(copied_store(inputs, BAR))
+    root = Folder(spark, scratch_path(spark, "store"))
+    bars = rows_table(root, BAR, Layout(BAR.partition_columns, segmented=True))
+    run_together(
+        spark,
+        partial(bars.append, inputs.bars()),
+        partial(inputs.overview(BAR).write.parquet, (root / BAR.overview_table).path),
+    )
+    store = MarketStore(spark, root.path)
     first = pin(store.describe())
     run_together(
         spark,

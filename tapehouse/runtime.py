@@ -9,7 +9,7 @@ from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
@@ -21,7 +21,7 @@ def build_session(master: str | None = None, settings: dict | None = None) -> Sp
         "spark.ui.showConsoleProgress": "false",
         # Pinned results are removed once nothing uses them, which a long-running stream needs.
         "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-        # A save is a dozen short jobs, so the cost of planning and compiling each one matters.
+        # A save is some fifteen short jobs, so the cost of planning and compiling each one matters.
         "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.sql.artifact.isolation.enabled": "false",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -59,6 +59,16 @@ def pin(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def pin_measured(rows: DataFrame, *aggregates: Column) -> tuple[DataFrame, list]:
+    """``pin``, and the values of some numeric aggregates, which are observed in the same job."""
+    name = uuid.uuid4().hex
+    observed = rows.observe(name, *aggregates)
+    pinned = pin(observed)
+    # Asking the execution itself, unlike an Observation, does not wait on Spark's event queue.
+    found = observed._jdf.queryExecution().observedMetrics().apply(name)
+    return pinned, [found.get(index) for index in range(len(aggregates))]
+
+
 def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list:
     """Submit independent Spark actions at once and return their results in the order given."""
     with ThreadPoolExecutor(len(steps)) as pool:

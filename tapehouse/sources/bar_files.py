@@ -12,7 +12,8 @@ from tapehouse.operators.ordering import SlicedOrder, number_all
 from tapehouse.runtime import pin
 from tapehouse.schema import BAR, BAR_MEASURES, BAR_SECONDS, DEFAULT_ZONE, schema_of
 from tapehouse.sources.folder import Folder
-from tapehouse.sources.tables import folder_label, rows_per_file, spread_for_writing
+from tapehouse.sources.layouts import portable_label
+from tapehouse.sources.tables import rows_per_file, spread_for_writing
 
 # What the fields of a history file must look like. A measure may also be empty.
 _TIME_FIELD = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
@@ -85,7 +86,7 @@ def export_bars(bars: DataFrame, folder: str, zone: str = DEFAULT_ZONE) -> DataF
     """
     target = Folder(bars.sparkSession, folder)
     order = SlicedOrder.of(bars, BAR.series, ["datetime"], rows_per_file)
-    labels = {f"by_{name}": folder_label(name) for name in BAR.partition_columns}
+    labels = {f"by_{name}": portable_label(name) for name in BAR.partition_columns}
     (
         spread_for_writing(first_per_key(bars, BAR.key), order)
         .select(*BAR.columns)

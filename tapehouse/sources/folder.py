@@ -18,7 +18,9 @@ class Folder:
         self.path = str(path).rstrip("/")
 
     def __truediv__(self, name: str) -> Folder:
-        return Folder(self.spark, f"{self.path}/{name}")
+        child = Folder(self.spark, f"{self.path}/{name}")
+        child._files = self._files
+        return child
 
     @property
     def pattern(self) -> str:
@@ -35,16 +37,24 @@ class Folder:
     def create(self) -> None:
         self._files.mkdirs(self._hadoop_path)
 
-    def children(self) -> list[Folder]:
+    def child_names(self) -> list[str]:
+        """The sorted names in the folder, fetched from the JVM in one piece."""
         if not self.exists():
             return []
-        entries = self._files.listStatus(self._hadoop_path)
-        return [self / entry.getPath().getName() for entry in entries]
+        paths = self._java("fs.FileUtil").stat2Paths(self._files.listStatus(self._hadoop_path))
+        joined = getattr(self.spark._jvm, "scala.Predef").genericWrapArray(paths).mkString("\0")
+        return sorted(path.rpartition("/")[2] for path in joined.split("\0") if path)
+
+    def children(self) -> list[Folder]:
+        return [self / name for name in self.child_names()]
 
-    def has_match(self, pattern: str) -> bool:
-        """Whether anything below the folder matches a relative glob pattern."""
-        matches = Folder(self.spark, f"{self.pattern}/{pattern}")
-        return bool(self._files.globStatus(matches._hadoop_path))
+    def rename(self, target: Folder) -> None:
+        """Give the folder a name that is not in use."""
+        if target.exists() or not self._files.rename(self._hadoop_path, target._hadoop_path):
+            raise OSError(f"could not rename {self.path} to {target.path}")
+
+    def set_modified(self, epoch_millis: int) -> None:
+        self._files.setTimes(self._hadoop_path, epoch_millis, -1)
 
     def size_in_bytes(self) -> int:
         return self._files.getContentSummary(self._hadoop_path).getLength()
@@ -61,30 +71,54 @@ class Folder:
 
     def write_text(self, name: str, text: str) -> None:
         """Create a small file that appears whole or not at all."""
-        draft = (self / f".{name}.{uuid.uuid4().hex}")._hadoop_path
-        stream = self._files.create(draft, False)
+        draft = f".{name}.{uuid.uuid4().hex}"
+        self.overwrite_text(draft, text)
+        (self / draft).rename(self / name)
+
+    def overwrite_text(self, name: str, text: str) -> None:
+        """Write a small file in place, which a stop may leave incomplete."""
+        stream = self._files.create((self / name)._hadoop_path, True)
         try:
             stream.write(bytearray(text.encode()))
         finally:
             stream.close()
-        if not self._files.rename(draft, (self / name)._hadoop_path):
-            raise OSError(f"could not create {self.path}/{name}")
 
     def mark(self, name: str) -> None:
         """Create an empty marker file."""
         self._files.createNewFile((self / name)._hadoop_path)
 
+    def _java(self, hadoop_class: str):
+        return getattr(self.spark._jvm, f"org.apache.hadoop.{hadoop_class}")
+
     @cached_property
     def _hadoop_path(self):
-        return self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
+        return self._java("fs.Path")(self.path)
 
     @cached_property
     def _files(self):
         return self._hadoop_path.getFileSystem(self.spark._jsc.hadoopConfiguration())
 
 
+class OwnFiles:
+    """The files of one Spark write, under a fresh name, so that just these can be removed again."""
+
+    def __init__(self) -> None:
+        self._name = uuid.uuid4().hex
+        self.naming = {"mapreduce.output.basename": self._name}
+
+    def remove_from(self, folder: Folder, with_folder: bool) -> None:
+        """Remove the write's files, and ``with_folder`` the then empty folder that it made."""
+        own = folder._files.globStatus(folder._java("fs.Path")(f"{folder.pattern}/{self._name}-*"))
+        if not own:
+            raise FileNotFoundError(f"nothing was written to {folder.path}")
+        for status in own:
+            folder._files.delete(status.getPath(), False)
+        if with_folder:
+            folder._files.delete(folder._hadoop_path, False)
+
+
 class OwnFolder(Folder):
-    """A folder under a fresh name that this object creates. Only such a folder can be removed."""
+    """A folder under a fresh name that this object creates, and so may remove again."""
 
     def __init__(self, parent: Folder) -> None:
         super().__init__(parent.spark, f"{parent.path}/{uuid.uuid4().hex}")

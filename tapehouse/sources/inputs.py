@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tapehouse.schema import BAR, KINDS, TICK, Kind, schema_of
+from tapehouse.sources.scopes import Scope
 
-_MAX_EXCHANGES = 10_000
+_FEW_EXCHANGES = 200
 _REQUEST = {
     "request_id": "bigint",
     "kind": "string",
@@ -42,12 +44,11 @@ def read_table(spark: SparkSession, name: str, path: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(path)
 
 
-def exchange_codes(exchanges: DataFrame) -> list[str]:
-    """The known exchange codes as a list, which is checked to be short."""
-    found = exchanges.select("exchange").take(_MAX_EXCHANGES + 1)
-    if len(found) > _MAX_EXCHANGES:
-        raise ValueError(f"more than {_MAX_EXCHANGES} exchange codes")
-    return [row.exchange for row in found]
+def exchange_codes(exchanges: DataFrame) -> list[str] | DataFrame:
+    """The known exchange codes: a list if they are few, and else a table to be joined."""
+    codes = exchanges.select("exchange").dropna()
+    found = codes.take(_FEW_EXCHANGES + 1)
+    return [row.exchange for row in found] if len(found) <= _FEW_EXCHANGES else codes
 
 
 @dataclass(frozen=True)
@@ -63,6 +64,15 @@ class Inputs:
     def rows(self, kind: Kind) -> DataFrame:
         return self.table(kind.table)
 
+    def source(self, kind: Kind) -> Callable[[DataFrame, tuple[str, str]], DataFrame]:
+        """Reads the rows of wanted series over a span, with both pushed into the scan."""
+
+        def read(wanted: DataFrame, span: tuple[str, str]) -> DataFrame:
+            scope = Scope.covering(wanted, kind.partition_columns, span)
+            return scope.narrow(self.rows(kind), kind.partition_columns, "datetime")
+
+        return read
+
     def bars(self) -> DataFrame:
         return self.rows(BAR)
 
@@ -75,5 +85,5 @@ class Inputs:
     def overview(self, kind: Kind) -> DataFrame:
         return self.table(kind.overview_table).to(kind.overview_schema())
 
-    def exchange_codes(self) -> list[str]:
+    def exchange_codes(self) -> list[str] | DataFrame:
         return exchange_codes(self.table("exchanges"))

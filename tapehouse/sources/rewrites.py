@@ -8,13 +8,14 @@ repeated before the tables are next used.
 from __future__ import annotations
 
 import logging
+import threading
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 
 from tapehouse.sources.folder import Folder, OwnFolder
-from tapehouse.sources.tables import FlatTable, PartitionedTable
+from tapehouse.sources.tables import EmptiedSegments, FlatTable, PartitionedTable
 
 _log = logging.getLogger(__name__)
 
@@ -22,13 +23,19 @@ _STAGED = "_STAGED"
 _APPLIED = "_APPLIED"
 
 
+class UnfinishedChange(RuntimeError):
+    """A table is in the middle of being replaced, so a read could miss or double rows."""
+
+
 class Rewrites:
     """Staged overwrites of a few named tables, applied in the order in which they are given."""
 
-    def __init__(self, staging: Folder, tables: Mapping[str, FlatTable | PartitionedTable]) -> None:
+    def __init__(
+        self, staging: Folder, tables: Mapping[str, FlatTable | PartitionedTable | EmptiedSegments]
+    ) -> None:
         self._staging = staging
         self._tables = dict(tables)
-        self._settled = False
+        self._applying = threading.Lock()
 
     @contextmanager
     def change(self) -> Iterator[Callable[..., DataFrame]]:
@@ -36,14 +43,14 @@ class Rewrites:
 
         ``stage`` returns the staged rows, from which the next table's content can be derived.
         Further keywords go to the table's ``overwrite_from``, and may affect only the file layout.
+        Call ``settle`` before reading what the change is made from.
         """
-        self.settle()
         folder = OwnFolder(self._staging)
         layouts: dict[str, dict] = {}
 
-        def stage(name: str, rows: DataFrame, **layout: int) -> DataFrame:
+        def stage(name: str, rows: DataFrame, **layout: int | None) -> DataFrame:
             layouts[name] = layout
-            schema = self._tables[name].schema
+            schema = self._tables[name].staged_schema
             rows.select(*schema.names).to(schema).write.parquet((folder / name).path)
             return (folder / name).read_parquet(schema)
 
@@ -52,11 +59,10 @@ class Rewrites:
         except Exception:
             folder.remove()
             raise
-        self._settled = False
-        folder.mark(_STAGED)
-        self._apply(folder, layouts)
-        folder.remove()
-        self._settled = True
+        with self._applying:
+            folder.mark(_STAGED)
+            self._apply(folder, layouts)
+            folder.remove()
 
     def replace(self, name: str, rows: DataFrame) -> None:
         """A change to a single table."""
@@ -64,15 +70,28 @@ class Rewrites:
             stage(name, rows)
 
     def settle(self) -> None:
-        """Finish a change that was staged in full but not applied in full."""
-        if self._settled:
-            return
-        for folder in self._staging.children():
-            if (folder / _STAGED).exists() and not (folder / _APPLIED).exists():
+        """Finish a change that was staged in full but not applied in full, by any application.
+
+        Every write must do this first, or a later replay would undo it.
+        """
+        with self._applying:
+            for folder in self._unfinished():
                 self._apply(folder, {})
                 folder.mark(_APPLIED)
                 _log.warning("finished an interrupted rewrite; %s is no longer needed", folder.path)
-        self._settled = True
+
+    def require_settled(self) -> None:
+        """Raise ``UnfinishedChange`` where ``settle`` would have work to do."""
+        with self._applying:
+            for folder in self._unfinished():
+                raise UnfinishedChange(
+                    f"the change in {folder.path} is not applied in full; try again, or if its "
+                    "writer has stopped, open the tables for writing to finish it"
+                )
+
+    def _unfinished(self) -> list[Folder]:
+        staged = [folder for folder in self._staging.children() if (folder / _STAGED).exists()]
+        return [folder for folder in staged if not (folder / _APPLIED).exists()]
 
     def _apply(self, folder: Folder, layouts: Mapping[str, dict]) -> None:
         for name, table in self._tables.items():

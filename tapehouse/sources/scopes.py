@@ -7,29 +7,33 @@ join still picks the right rows.
 
 from __future__ import annotations
 
-from collections.abc import Collection, Mapping, Sequence
-from dataclasses import dataclass, field
+from collections.abc import Collection, Sequence
+from dataclasses import dataclass
 from itertools import accumulate, pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tapehouse.functions.times import HOUR, MINUTE, period_number
+from tapehouse.functions.measures import any_of
+from tapehouse.functions.times import HOUR, MINUTE, period_number, start_of_period
 from tapehouse.runtime import run_together
 
-_MAX_PARTITIONS = 20_000
+# The listing that these partitions stand in for would take more of the application's memory.
+_MAX_PARTITIONS = 500_000
+_MAX_FILTER_VALUES = 20_000
 _MAX_HOURS = 20_000
 _MAX_RANGES = 16
 
 
 @dataclass(frozen=True)
 class Scope:
-    """Values per partition column, and ranges of minutes. What is left out sets no limit.
+    """Partitions, as values of the leading partition columns, and ranges of minutes.
 
-    Minutes are numbered by ``period_number``. The ranges ascend and include both ends.
+    The empty tuple stands for all partitions, and no ranges for all times. Minutes are numbered by
+    ``period_number``. The ranges ascend and include both ends.
     """
 
-    partitions: Mapping[str, Collection] = field(default_factory=dict)
+    partitions: Collection[tuple] = ((),)
     minutes: Sequence[tuple[Column | int, Column | int]] = ()
 
     @classmethod
@@ -46,20 +50,45 @@ class Scope:
         )
         return cls(partitions, minutes)
 
-    @property
-    def is_empty(self) -> bool:
-        return not all(self.partitions.values())
-
     def at_all_times(self) -> Scope:
         return Scope(self.partitions)
 
+    def narrow(self, rows: DataFrame, columns: Sequence[str], time: str) -> DataFrame:
+        """Apply the scope to any table, as filters that its source can use to skip data."""
+        rows = rows.where(leading_values_filter(columns, self.partitions))
+        spans = [
+            (F.col(time) >= start_of_period(first, MINUTE))
+            & (F.col(time) < start_of_period(last + 1, MINUTE))
+            for first, last in self.minutes
+        ]
+        return rows.where(any_of(spans)) if spans else rows
+
+
+def leading_values_filter(columns: Sequence[str], partitions: Collection[tuple]) -> str:
+    """SQL that holds for at least these partitions. Text is given as bytes, to need no quoting."""
+
+    def one_of(name: str, values: set) -> str:
+        literals = (f"string(X'{v.encode().hex()}')" if isinstance(v, str) else v for v in values)
+        return f"{name} IN ({', '.join(map(str, literals))})"
+
+    tests = [
+        one_of(name, values)
+        for name, values in zip(columns, map(set, zip(*partitions)))
+        if len(values) <= _MAX_FILTER_VALUES
+    ]
+    return " AND ".join(tests) or str(bool(partitions))
+
+
+def _named_partitions(wanted: DataFrame, columns: Sequence[str]) -> list[tuple]:
+    """The combinations of as many leading columns as have few enough."""
+    if not columns:
+        return [()]
+    found = _first_rows(wanted.select(*columns).dropna().distinct(), _MAX_PARTITIONS + 1)
+    return found if len(found) <= _MAX_PARTITIONS else _named_partitions(wanted, columns[:-1])
+
 
-def _named_partitions(wanted: DataFrame, columns: Sequence[str]) -> dict[str, set]:
-    """The values of as many leading columns as have few enough combinations."""
-    found = wanted.select(*columns).distinct().take(_MAX_PARTITIONS + 1)
-    if len(found) > _MAX_PARTITIONS:
-        return _named_partitions(wanted, columns[:-1]) if len(columns) > 1 else {}
-    return {name: {row[name] for row in found} for name in columns}
+def _first_rows(rows: DataFrame, count: int) -> list[tuple]:
+    return list(zip(*(column.to_pylist() for column in rows.limit(count).toArrow().columns)))
 
 
 def _minute_ranges(wanted: DataFrame, start: str, end: str) -> list[tuple[int, int]]:
@@ -69,7 +98,7 @@ def _minute_ranges(wanted: DataFrame, start: str, end: str) -> list[tuple[int, i
     """
     spans = wanted.where(f"{start} <= {end}")
     bounds = F.min(period_number(start, MINUTE)), F.max(period_number(end, MINUTE))
-    hourly = spans.groupBy(period_number(start, HOUR)).agg(*bounds).take(_MAX_HOURS + 1)
+    hourly = _first_rows(spans.groupBy(period_number(start, HOUR)).agg(*bounds), _MAX_HOURS + 1)
     if len(hourly) > _MAX_HOURS:
         return [tuple(spans.agg(*bounds).first())]
     if not hourly:

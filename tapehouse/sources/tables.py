@@ -2,41 +2,39 @@
 
 from __future__ import annotations
 
-import hashlib
 import math
-import re
 import secrets
-from collections.abc import Collection, Mapping, Sequence
+import time
+from collections import defaultdict
+from collections.abc import Collection, Iterator, Sequence
+from dataclasses import dataclass
 from itertools import starmap
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter
+from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from tapehouse.functions.measures import any_of
 from tapehouse.functions.times import MINUTE, period_number
 from tapehouse.operators.ordering import MIN_SLICE_ROWS, SLICE, SlicedOrder
-from tapehouse.sources.folder import Folder
-from tapehouse.sources.scopes import Scope
+from tapehouse.sources.folder import Folder, OwnFiles
+from tapehouse.sources.layouts import DIGEST, SEGMENT, Layout, folder_name
+from tapehouse.sources.scopes import Scope, leading_values_filter
+
+# Spark cannot skip row groups by a timestamp_ntz, so each row also carries its minute's number.
+# Files that other programs wrote lack it, and are read without skipping.
+MINUTE_NO = "minute_no"
 
 _MAX_FILE_ROWS = 4_000_000
 _FILES_PER_SMALL_TABLE = 16
-_BYTES_PER_FLAT_FILE = 128 * 1024 * 1024
-# A folder level with more wanted names than this is listed whole, and pruned afterwards.
-_MAX_NAMED_FOLDERS = 32
+_BYTES_PER_WRITING_TASK = 128 * 1024 * 1024
+# Up to so many folders are looked for one by one, rather than in a listing of their parent.
+_FEW_FOLDERS = 4
+# A segment's number is the millisecond of its write, followed by this many bits for its slice.
+_SLICE_BITS = 20
 
 # Measures rarely repeat enough for dictionaries. Plain zstd is smaller and faster both ways.
 _ENCODING = {"compression": "zstd", "parquet.enable.dictionary": "false"}
-
-# Spark cannot skip row groups by a timestamp_ntz, so each row also carries its minute's number.
-# Files that other programs wrote lack it, and are read without skipping.
-_MINUTE = "minute_no"
-
-# Text that can name a folder on any file system and is read back unchanged. Other text (empty,
-# very long, not ASCII) is filed under a digest, and its rows carry the true spelling.
-_FOLDER_SAFE = "(?!__)[ -~]{1,80}"
-_DIGEST_PREFIX = "__"
-_DIGEST = f"^{_DIGEST_PREFIX}[0-9a-f]{{64}}$"
 _SPELLING = "spelling"
 
 
@@ -45,21 +43,17 @@ def rows_per_file(total_rows: int) -> int:
     return min(max(total_rows // _FILES_PER_SMALL_TABLE, MIN_SLICE_ROWS), _MAX_FILE_ROWS)
 
 
-def folder_label(name: str) -> Column:
-    """The text under which a value of column ``name`` is filed."""
-    digest = f"concat('{_DIGEST_PREFIX}', sha2({name}, 256))"
-    return F.expr(rf"if({name} RLIKE r'\A{_FOLDER_SAFE}\z', {name}, {digest})")
-
-
 def spread_for_writing(rows: DataFrame, order: SlicedOrder) -> DataFrame:
-    """Shuffle so that each group, or each slice of a large one, becomes a single file.
+    """Shuffle so that each group, or each ``SLICE`` of a large one, becomes a single file.
 
     A group's slices go to consecutive tasks, so its files never overlap in time.
     """
     cores = min(rows.sparkSession.sparkContext.defaultParallelism, order.row_count)
     tasks = max(cores, order.most_cuts + 1, math.ceil(order.row_count / _MAX_FILE_ROWS))
+    if tasks == 1:
+        return order.assign(rows).coalesce(1)
     task = F.pmod(F.hash(*order.keys).cast("bigint") + F.col(SLICE), F.lit(tasks))
-    return order.assign(rows).repartitionById(tasks, task.cast("int")).drop(SLICE)
+    return order.assign(rows).repartitionById(tasks, task.cast("int"))
 
 
 class FlatTable:
@@ -67,135 +61,194 @@ class FlatTable:
 
     def __init__(self, folder: Folder, schema: StructType) -> None:
         self.folder = folder
-        self.schema = schema
+        self.schema = self.staged_schema = schema
 
     def read(self) -> DataFrame:
         return self.folder.read_parquet(self.schema)
 
     def overwrite_from(self, staged: Folder) -> None:
-        files = max(1, math.ceil(staged.size_in_bytes() / _BYTES_PER_FLAT_FILE))
-        rows = staged.read_parquet(self.schema).coalesce(files)
+        rows = staged.read_parquet(self.schema).coalesce(_writing_tasks(staged))
         rows.write.mode("overwrite").parquet(self.folder.path)
 
 
 class PartitionedTable:
     """A table with one folder per partition, whose files are sorted by ``order``.
 
-    The first column of ``order`` is a wall-clock time that is never null. Spark replaces only the
-    partitions that it writes to, so a partition is emptied by overwriting it with one blank row,
-    which has no time and which reads skip.
+    The first column of ``order`` is a wall-clock time that is never null. Content is replaced only
+    by Spark's partition overwrite, and so a folder at a time. Such a lowest folder is a *segment*:
+    one file in a segmented layout, and else a whole partition, with the number 0.
     """
 
     def __init__(
-        self,
-        folder: Folder,
-        schema: StructType,
-        partition_columns: Sequence[str],
-        order: Sequence[str],
+        self, folder: Folder, schema: StructType, layout: Layout, order: Sequence[str]
     ) -> None:
         self.folder = folder
         self.schema = schema
-        self.partition_columns = tuple(partition_columns)
+        self.layout = layout
         self.order = tuple(order)
         self._time = order[0]
-        self._texts = [n for n in partition_columns if schema[n].dataType.typeName() == "string"]
-
-    def read(self, scope: Scope = Scope(), file_columns: Sequence[str] = ()) -> DataFrame:
-        """The rows in ``scope``, optionally with fields of Spark's ``_metadata`` column."""
+        self._texts = [n for n in layout.columns if schema[n].dataType.typeName() == "string"]
+        segment = [StructField(SEGMENT, LongType())] if layout.segmented else []
+        self.staged_schema = StructType([*schema.fields, *segment])
+
+    def read(
+        self, scope: Scope = Scope(), file_columns: Sequence[str] = (), helpers: Sequence[str] = ()
+    ) -> DataFrame:
+        """The rows in ``scope``, with any fields of ``_metadata``, ``SEGMENT`` and ``MINUTE_NO``."""
         rows = self._scan(scope.partitions)
         if scope.minutes:
-            minute = F.col(_MINUTE)
+            minute = F.col(MINUTE_NO)
             rows = rows.where(minute.isNull() | any_of(starmap(minute.between, scope.minutes)))
-        return self._as_declared(rows, file_columns)
+        if not self.layout.segmented and helpers:
+            minute = period_number(self._time, MINUTE) if self.layout.adopted else F.col(MINUTE_NO)
+            rows = rows.withColumns({SEGMENT: F.lit(0).cast("bigint"), MINUTE_NO: minute})
+        return self._as_declared(rows, [*(f"_metadata.{name}" for name in file_columns), *helpers])
 
     def scope_of(self, wanted: DataFrame, span: tuple[str, str] | None = None) -> Scope:
-        """A scope for the partitions in ``wanted``, which is evaluated and should be cheap."""
-        return Scope.covering(wanted, self.partition_columns, span)
-
-    def has_misfiled_rows(self) -> bool:
-        """Whether another program filed rows under a name for which this table uses a digest.
-
-        An overwrite would miss such a folder.
-        """
-        if not self.folder.children():
-            return False
-        usable = (rf"{name} RLIKE r'\A{_FOLDER_SAFE}\z|{_DIGEST}'" for name in self._texts)
-        return not self._scan({}).where(f"({' AND '.join(usable)}) IS NOT TRUE").isEmpty()
+        """A scope for the partitions or segments in ``wanted``, which should be cheap to compute."""
+        return Scope.covering(wanted, [n for n in self.layout.levels if n in wanted.columns], span)
+
+    def segments(self) -> DataFrame:
+        """Each segment's ``stored_rows`` and ``files``, for which only file footers are read."""
+        segment = (*self.layout.columns, SEGMENT)
+        files = self.read(Scope(), ["file_name"], [SEGMENT]).groupBy(*segment, "file_name").count()
+        return files.groupBy(*segment).agg(
+            F.sum("count").alias("stored_rows"), F.count("*").alias("files")
+        )
 
-    def append(self, rows: DataFrame, sized_like: DataFrame | None = None) -> None:
+    def append(
+        self, rows: DataFrame, sized_like: DataFrame | None = None, row_count: int | None = None
+    ) -> None:
         """Add rows. If they are costly to compute twice, ``sized_like`` is a cheaper superset."""
-        measured = rows if sized_like is None else sized_like
-        self._writer(rows, measured).mode("append").parquet(self.folder.path)
+        order = self._file_order(rows if sized_like is None else sized_like, row_count)
+        spread = spread_for_writing(rows.select(*self.schema.names).to(self.schema), order)
+        self._writer(self._with_new_segments(spread)).mode("append").parquet(self.folder.path)
 
-    def blanks(self, partitions: DataFrame) -> DataFrame:
-        """The rows that make an overwrite empty the given partitions."""
-        return partitions.select(*self.partition_columns).to(self.schema)
+    def in_new_segments(self, rows: DataFrame) -> DataFrame:
+        """Rows to stage as the new content of their partitions."""
+        if not self.layout.segmented:
+            return rows
+        return self._with_new_segments(self._file_order(rows).assign(rows))
 
     def overwrite_from(self, staged: Folder, file_rows: int | None = None) -> None:
-        """Replace the partitions that occur in the staged rows, and no others."""
-        rows = staged.read_parquet(self.schema)
-        writer = self._writer(rows, rows, file_rows).mode("overwrite")
-        writer.option("partitionOverwriteMode", "dynamic").parquet(self.folder.path)
-
-    def _writer(
-        self, rows: DataFrame, measured: DataFrame, file_rows: int | None = None
-    ) -> DataFrameWriter:
-        order = SlicedOrder.of(
-            measured, self.partition_columns, self.order, lambda n: file_rows or rows_per_file(n)
+        """Replace the segments that occur in the staged rows, and no others."""
+        rows = staged.read_parquet(self.staged_schema)
+        if self.layout.segmented:
+            cores = self.folder.spark.sparkContext.defaultParallelism
+            rows = rows.repartition(max(cores, _writing_tasks(staged)), *self.layout.levels)
+        else:
+            rows = spread_for_writing(rows, self._file_order(rows, file_rows=file_rows))
+        self._overwrite(self._writer(rows))
+
+    def empty(self, segments: DataFrame) -> None:
+        """Leave no row in the given segments.
+
+        Spark replaces only the folders that it writes to. So each is overwritten with a blank file
+        under a fresh name, which is then taken away again.
+        """
+        levels = self.layout.levels
+        blanks = self._labelled(segments).select(*levels, F.lit(None).cast("int").alias("blank"))
+        if blanks.isEmpty():
+            return
+        own, cores = OwnFiles(), self.folder.spark.sparkContext.defaultParallelism
+        self._overwrite(blanks.repartition(cores).write.partitionBy(*levels).options(**own.naming))
+        for labels in blanks.toLocalIterator():
+            folder = self.folder / "/".join(map(folder_name, levels, labels))
+            own.remove_from(folder, with_folder=self.layout.segmented)
+
+    def _overwrite(self, writer: DataFrameWriter) -> None:
+        writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.folder.path)
+
+    def _file_order(
+        self, rows: DataFrame, row_count: int | None = None, file_rows: int | None = None
+    ) -> SlicedOrder:
+        return SlicedOrder.of(
+            rows, self.layout.columns, self.order, lambda n: file_rows or rows_per_file(n), row_count
         )
-        filed = {_MINUTE: period_number(self._time, MINUTE)}
-        if self._texts:
-            labels = {name: folder_label(name) for name in self._texts}
-            spelling = F.struct(*self._texts)
-            relabelled = F.struct(*(label.alias(n) for n, label in labels.items())) != spelling
-            filed |= labels | {_SPELLING: F.when(relabelled, spelling)}
+
+    def _with_new_segments(self, sliced: DataFrame) -> DataFrame:
+        first = time.time_ns() // 1_000_000 << _SLICE_BITS
+        return sliced.withColumn(SEGMENT, F.col(SLICE) + first)
+
+    def _labelled(self, rows: DataFrame) -> DataFrame:
+        """Put folder labels in the partition columns, and keep any other text as ``_SPELLING``."""
+        if not self._texts:
+            return rows
+        labels = {name: self.layout.label_column(name) for name in self._texts}
+        spelling = F.struct(*self._texts)
+        relabelled = F.struct(*(label.alias(name) for name, label in labels.items())) != spelling
+        return rows.withColumns(labels | {_SPELLING: F.when(relabelled, spelling)})
+
+    def _writer(self, spread: DataFrame) -> DataFrameWriter:
+        minute = period_number(self._time, MINUTE).alias(MINUTE_NO)
         return (
-            spread_for_writing(rows.select(*self.schema.names).to(self.schema), order)
-            .withColumns(filed)
-            .sortWithinPartitions(*self.partition_columns, *self.order)
-            .write.partitionBy(*self.partition_columns)
+            self._labelled(spread.select(*self.staged_schema.names, minute))
+            .sortWithinPartitions(*self.layout.levels, *self.order)
+            .write.partitionBy(*self.layout.levels)
             .options(**_ENCODING, **own_attempt())
         )
 
-    def _scan(self, only: Mapping[str, Collection]) -> DataFrame:
-        """The rows as filed, listing and reading only the folders that ``only`` allows."""
-        labels = {name: set(map(_label, values)) - {None} for name, values in only.items()}
-        extra = [StructField(_MINUTE, LongType())]
+    def _scan(self, partitions: Collection[tuple]) -> DataFrame:
+        """The rows as filed, listing and reading few folders but those of ``partitions``."""
+        extra = [StructField(MINUTE_NO, LongType())]
         if self._texts:
             extra.append(StructField(_SPELLING, StructType([self.schema[n] for n in self._texts])))
-        schema = StructType([*self.schema.fields, *extra])
-
-        below = self._folders_pattern(labels)
-        if not below:
-            rows = self.folder.read_parquet(schema)
+        labels = {tuple(map(self.layout.label, values)) for values in partitions if None not in values}
+        rows = (
+            self.folder.spark.read.schema(StructType([*self.staged_schema.fields, *extra]))
+            .option("basePath", self.folder.path)
+            .parquet(*(folder.pattern for folder in self._folders(self.folder, labels)))
+            .where(leading_values_filter(self.layout.levels, labels))
+        )
+        # A table without segments may hold a row without a time, in place of a deleted partition.
+        return rows if self.layout.segmented else rows.where(f"{self._time} IS NOT NULL")
+
+    def _folders(self, parent: Folder, wanted: Collection[tuple], depth: int = 0) -> Iterator[Folder]:
+        """The existing folders of the wanted labels; a parent stands for most of its children."""
+        below = defaultdict(list)
+        for labels in wanted:
+            if len(labels) == depth:
+                yield parent
+                return
+            below[folder_name(self.layout.levels[depth], labels[depth])].append(labels)
+        if len(below) <= _FEW_FOLDERS:
+            found = [name for name in below if (parent / name).exists()]
         else:
-            paths = [f"{self.folder.pattern}/{below}"] if self.folder.has_match(below) else []
-            reader = self.folder.spark.read.schema(schema).option("basePath", self.folder.path)
-            rows = reader.parquet(*paths)
-        for name, values in labels.items():
-            rows = rows.where(_one_of(name, values))
-        return rows.where(f"{self._time} IS NOT NULL")
-
-    def _folders_pattern(self, labels: Mapping[str, Collection]) -> str:
-        """A glob pattern for the leading folder levels that have few wanted values."""
-        levels = []
-        for name in self.partition_columns:
-            if name not in labels or len(labels[name]) > _MAX_NAMED_FOLDERS:
-                break
-            # Spark escapes punctuation in folder names, so a name is matched up to the first such.
-            starts = {re.sub(r"[^\w.-].*", "*", str(label)) for label in labels[name]}
-            levels.append(f"{name}={{{','.join(sorted(starts))}}}")
-        return "/".join(levels)
-
-    def _as_declared(self, filed: DataFrame, file_columns: Sequence[str] = ()) -> DataFrame:
+            names = parent.child_names()
+            found = [name for name in names if name in below]
+            if len(labels) == depth + 1 and 2 * len(found) > len(names):
+                yield parent
+                return
+        for name in found:
+            yield from self._folders(parent / name, below[name], depth + 1)
+
+    def _as_declared(self, filed: DataFrame, extra: Sequence[str]) -> DataFrame:
         """Restore true spellings, in a branch of their own so that filters still prune folders."""
-        from_files = [f"_metadata.{name}" for name in file_columns]
         if not self._texts:
-            return filed.selectExpr(*self.schema.names, *from_files)
-        digested = " OR ".join(f"{name} RLIKE '{_DIGEST}'" for name in self._texts)
-        spelt = (f"{_SPELLING}.{n}" if n in self._texts else n for n in self.schema.names)
-        plain = filed.where(f"NOT ({digested})").selectExpr(*self.schema.names, *from_files)
-        return plain.union(filed.where(digested).selectExpr(*spelt, *from_files))
+            return filed.selectExpr(*self.schema.names, *extra)
+        digested = " OR ".join(f"{name} RLIKE '^{DIGEST}$'" for name in self._texts)
+        spelt = (f"nvl({_SPELLING}.{n}, {n})" if n in self._texts else n for n in self.schema.names)
+        plain = filed.where(f"NOT ({digested})").selectExpr(*self.schema.names, *extra)
+        return plain.union(filed.where(digested).selectExpr(*spelt, *extra))
+
+
+@dataclass(frozen=True)
+class EmptiedSegments:
+    """The part of a staged change that names the segments of ``table`` to leave without rows."""
+
+    table: PartitionedTable
+
+    @property
+    def staged_schema(self) -> StructType:
+        return StructType([self.table.staged_schema[name] for name in self.table.layout.levels])
+
+    def between(self, before: DataFrame, after: DataFrame) -> DataFrame:
+        """The segments that occur in ``before`` but not in ``after``."""
+        levels = self.table.layout.levels
+        return before.select(*levels).subtract(after.select(*levels))
+
+    def overwrite_from(self, staged: Folder) -> None:
+        self.table.empty(staged.read_parquet(self.staged_schema).coalesce(_writing_tasks(staged)))
 
 
 def own_attempt() -> dict[str, int]:
@@ -207,14 +260,14 @@ def own_attempt() -> dict[str, int]:
     return {"mapreduce.job.application.attempt.id": secrets.randbelow(2**31)}
 
 
-def _one_of(name: str, values: Collection) -> str:
-    """SQL for ``isin``, which is slow to build for long lists. Text is given as bytes, unquoted."""
-    literals = (f"string(X'{v.encode().hex()}')" if isinstance(v, str) else str(v) for v in values)
-    return f"{name} IN ({', '.join(literals)})" if values else "false"
+def append_unseen(rows: DataFrame, folder: Folder) -> None:
+    """Add to an unpartitioned Parquet folder, once each, the rows that it does not hold yet."""
+    if folder.child_names():
+        rows = rows.subtract(folder.read_parquet(rows.schema))
+        if rows.isEmpty():
+            return
+    rows.distinct().write.mode("append").options(**own_attempt()).parquet(folder.path)
 
 
-def _label(value: object) -> object:
-    """``folder_label`` for a single value."""
-    if not isinstance(value, str) or re.fullmatch(_FOLDER_SAFE, value):
-        return value
-    return _DIGEST_PREFIX + hashlib.sha256(value.encode()).hexdigest()
+def _writing_tasks(staged: Folder) -> int:
+    return max(1, math.ceil(staged.size_in_bytes() / _BYTES_PER_WRITING_TASK))

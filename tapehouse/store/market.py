@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
-from functools import reduce
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import asdict
+from functools import partial, reduce
 from itertools import starmap
 from typing import Any
 
@@ -14,17 +15,10 @@ from tapehouse.operators.statements import run_statement
 from tapehouse.runtime import run_together
 from tapehouse.schema import BAR, DEFAULT_ZONE, KINDS, MEASURE_TYPES, TICK, Kind
 from tapehouse.sources.folder import Folder
+from tapehouse.sources.layouts import Layout, respell_folders
 from tapehouse.sources.settings import SETTINGS_FILE, fixed_settings
-from tapehouse.store.series import SeriesStore, rows_table
-
-_DEFAULTS = {
-    "zone": DEFAULT_ZONE,
-    "measure_type": "float",
-    "partitioning": {
-        **{kind.table: kind.partition_columns for kind in KINDS},
-        **{kind.overview_table: () for kind in KINDS},
-    },
-}
+from tapehouse.sources.tables import MINUTE_NO
+from tapehouse.store.series import SeriesStore
 
 
 class MarketStore:
@@ -35,7 +29,10 @@ class MarketStore:
     fixed when the store is created, so reopening needs only the root. A zone with summer time gives
     two instants of the repeated hour the same key.
 
-    Open with ``read_only`` while another application may be writing.
+    Tables that another program wrote, in folders per series, are taken over where they are.
+
+    Open with ``read_only`` while another application may be writing. A read then raises
+    ``UnfinishedChange`` rather than show a table that is half replaced.
     """
 
     def __init__(
@@ -46,20 +43,32 @@ class MarketStore:
         measure_type: str | None = None,
         read_only: bool = False,
     ) -> None:
-        folder = Folder(spark, root)
+        folder, defaults = Folder(spark, root), {}
         if not (folder / SETTINGS_FILE).exists():
             if read_only:
                 raise FileNotFoundError(f"there is no store at {root}")
-            _check_new_store(folder, zone, measure_type)
-        settings = fixed_settings(folder, _DEFAULTS, zone=zone, measure_type=measure_type)
+            defaults = _new_settings(folder, zone, measure_type)
+        settings = fixed_settings(folder, defaults, zone=zone, measure_type=measure_type)
 
         self.spark = spark
         self.root = folder.path
         self.zone: str = settings["zone"]
         self.measure_type: str = settings["measure_type"]
-        self.partitioning: dict[str, list[str]] = settings["partitioning"]
-        self.bars = SeriesStore(folder, BAR, self.zone, self.measure_type, read_only)
-        self.ticks = SeriesStore(folder, TICK, self.zone, self.measure_type, read_only)
+        # Settings that name no layouts are those of a store without segments.
+        self.layouts = {kind.table: Layout(kind.partition_columns) for kind in KINDS} | {
+            table: Layout(**layout) for table, layout in settings.get("layouts", {}).items()
+        }
+        self.bars, self.ticks = (
+            SeriesStore(folder, kind, self.zone, self.measure_type, layout, read_only)
+            for kind, layout in zip(KINDS, self.layouts.values())
+        )
+
+    @classmethod
+    def adopt(cls, spark: SparkSession, root: str, **settings: str | None) -> MarketStore:
+        """Open a root whose bars and ticks another program wrote, and list their series."""
+        store = cls(spark, root, **settings)
+        store.rebuild_overviews()
+        return store
 
     def of(self, kind: Kind) -> SeriesStore:
         """The bars or the ticks."""
@@ -74,47 +83,62 @@ class MarketStore:
 
         def summary(name: str, rows: DataFrame) -> DataFrame:
             sizes = rows.groupBy(*(part for part in BAR.series if part in rows.columns)).count()
+            layout = self.layouts.get(name, Layout(()))
             return sizes.agg(
                 F.lit(name).alias("table_name"),
                 F.expr("nvl(sum(count), 0) AS row_count"),
                 F.count("*").alias("series_count"),
                 F.min("symbol").alias("least_symbol"),
-                F.lit(",".join(self.partitioning[name])).alias("partitioned_by"),
+                F.lit(",".join(layout.columns)).alias("partitioned_by"),
             )
 
         return reduce(DataFrame.union, starmap(summary, self.tables().items()))
 
     def sql(self, statement: str, parameters: Mapping[str, Any] | None = None) -> DataFrame:
-        """Run a statement that names the store's tables and marks parameters as ``:name``."""
+        """Run a query that names the store's tables and marks parameters as ``:name``.
+
+        Spark cannot skip data by ``datetime``. To make it, also filter bars or ticks on
+        ``minute_no``, with values from ``minute_number``; a query that names this column has it.
+        A statement that would write raises ``ValueError``.
+        """
         # Reading a table lists its files, so tables that cannot be meant are left alone.
         text = f"{statement} {parameters}".lower()
-        tables = {name: read() for name, read in self._readers().items() if name in text}
+        readers = self._readers([MINUTE_NO] if MINUTE_NO in text else [])
+        tables = {name: read() for name, read in readers.items() if name in text}
         return run_statement(self.spark, statement, tables, parameters or {}, self.zone)
 
     def compact(self) -> dict[Kind, DataFrame]:
         """Merge the small files of both kinds; return the file counts from before."""
         return dict(zip(KINDS, run_together(self.spark, self.bars.compact, self.ticks.compact)))
 
+    def merge_small_files(self, small_rows: int) -> None:
+        """Merge the neighbouring files below ``small_rows`` of both kinds."""
+        merges = (partial(self.of(kind).merge_small_files, small_rows) for kind in KINDS)
+        run_together(self.spark, *merges)
+
     def rebuild_overviews(self) -> None:
         """Replace both overviews by a recount of the stored rows."""
         run_together(self.spark, self.bars.rebuild_overview, self.ticks.rebuild_overview)
 
-    def _readers(self) -> dict[str, Callable[[], DataFrame]]:
+    def _readers(self, helpers: Sequence[str] = ()) -> dict[str, Callable[[], DataFrame]]:
         return {
-            **{kind.table: self.of(kind).rows for kind in KINDS},
+            **{kind.table: partial(self.of(kind).rows, helpers=helpers) for kind in KINDS},
             **{kind.overview_table: self.of(kind).overview for kind in KINDS},
         }
 
 
-def _check_new_store(root: Folder, zone: str | None, measure_type: str | None) -> None:
-    """Fail for settings or existing tables that cannot work, before the root becomes a store."""
+def _new_settings(root: Folder, zone: str | None, measure_type: str | None) -> dict[str, Any]:
+    """Check the wanted settings and take over existing tables, before the root becomes a store."""
     if measure_type not in (None, *MEASURE_TYPES):
         raise ValueError(f"measure_type must be one of {', '.join(MEASURE_TYPES)}")
     if zone is not None:
         root.spark.sql("SELECT from_utc_timestamp(now(), :zone)", {"zone": zone}).first()
-    for kind in KINDS:
-        if rows_table(root, kind).has_misfiled_rows():
-            raise ValueError(
-                f"{root.path}/{kind.table} has folder names that are empty, very long or not "
-                "ASCII; append its rows to a new store instead"
-            )
+    layouts = {k.table: Layout.found_in(root / k.table, k.partition_columns) for k in KINDS}
+    for table, layout in layouts.items():
+        if layout.adopted:
+            respell_folders(root / table, len(layout.columns))
+    return {
+        "zone": DEFAULT_ZONE,
+        "measure_type": "float",
+        "layouts": {table: asdict(layout) for table, layout in layouts.items()},
+    }

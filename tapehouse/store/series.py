@@ -7,6 +7,7 @@ import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,19 +15,29 @@ from pyspark.sql.types import StringType, StructType
 
 from tapehouse.functions.measures import all_of
 from tapehouse.functions.times import HOUR, MINUTE, period_number, storage_literal
-from tapehouse.operators import intake, loading, overviews
+from tapehouse.operators import intake, loading, merge_plans, overviews
 from tapehouse.operators.intake import Exchanges
 from tapehouse.operators.keyed import Lookup
-from tapehouse.runtime import pin, run_together
-from tapehouse.schema import TIME_ORDER, Kind
+from tapehouse.operators.ordering import MIN_SLICE_ROWS, number_all
+from tapehouse.operators.time_joins import flag_in_ranges
+from tapehouse.runtime import pin, pin_measured, run_together
+from tapehouse.schema import OVERVIEW_VALUES, TIME_ORDER, Kind
 from tapehouse.sources.folder import Folder
+from tapehouse.sources.layouts import SEGMENT, Layout
 from tapehouse.sources.rewrites import Rewrites
+from tapehouse.sources.row_ids import RowIds
 from tapehouse.sources.scopes import Scope
-from tapehouse.sources.tables import FlatTable, PartitionedTable, own_attempt, rows_per_file
+from tapehouse.sources.tables import (
+    EmptiedSegments,
+    FlatTable,
+    PartitionedTable,
+    append_unseen,
+    rows_per_file,
+)
 
 _log = logging.getLogger(__name__)
 
-_ROWS, _OVERVIEW = "rows", "overview"
+_ROWS, _EMPTIED, _OVERVIEW = "rows", "emptied", "overview"
 # In the overview's files: which streaming writer last counted the series, if any.
 _COUNTED_BY = "counted_by"
 
@@ -53,19 +64,28 @@ class SeriesStore:
     """
 
     def __init__(
-        self, root: Folder, kind: Kind, zone: str, measure_type: str, read_only: bool = False
+        self,
+        root: Folder,
+        kind: Kind,
+        zone: str,
+        measure_type: str,
+        layout: Layout,
+        read_only: bool = False,
     ) -> None:
         self.spark = root.spark
         self.kind = kind
         self.zone = zone
         self.measure_type = measure_type
         self._read_only = read_only
-        self._table = rows_table(root, kind, measure_type)
+        self._table = rows_table(root, kind, layout, measure_type)
+        self._emptied = EmptiedSegments(self._table)
+        self._row_ids = RowIds(root / "next_row_id", kind.table, self._table)
         self._overview = FlatTable(
             root / kind.overview_table, kind.overview_schema().add(_COUNTED_BY, StringType())
         )
         self._rewrites = Rewrites(
-            root / "staging" / kind.table, {_ROWS: self._table, _OVERVIEW: self._overview}
+            root / "staging" / kind.table,
+            {_ROWS: self._table, _EMPTIED: self._emptied, _OVERVIEW: self._overview},
         )
         self._quarantine = root / "quarantine" / kind.table
         self._stream_id: str | None = None
@@ -80,15 +100,35 @@ class SeriesStore:
 
     # Reading
 
-    def rows(self, file_columns: Sequence[str] = ()) -> DataFrame:
-        """All stored rows, optionally with fields of Spark's ``_metadata`` such as file_path."""
+    def rows(self, file_columns: Sequence[str] = (), helpers: Sequence[str] = ()) -> DataFrame:
+        """All stored rows.
+
+        They can come with fields of Spark's ``_metadata``, such as file_path, and with the
+        ``helpers`` segment and minute_no.
+        """
         self._before_read()
-        return self._table.read(file_columns=file_columns)
+        return self._table.read(Scope(), file_columns, helpers)
+
+    def rows_around(
+        self, wanted: DataFrame, span: tuple[str, str] | None = None, helpers: Sequence[str] = ()
+    ) -> DataFrame:
+        """At least the rows of the series in ``wanted`` between two of its columns, and few others."""
+        self._before_read()
+        return self._table.read(self._table.scope_of(wanted, span), (), helpers)
+
+    def rows_of(
+        self, wanted: Lookup, span: tuple[str, str] | None = None, helpers: Sequence[str] = ()
+    ) -> DataFrame:
+        """Exactly the rows of the given series, segments or keys, reading only their folders."""
+        helpers = [SEGMENT] if SEGMENT in wanted.keys else helpers
+        return wanted.matching(self.rows_around(wanted.gathered, span, helpers))
 
-    def rows_of(self, series: Lookup) -> DataFrame:
-        """The rows of the given series, reading only their partitions."""
+    def rows_before(self, time: datetime) -> DataFrame:
+        """The rows older than ``time`` with their segments, skipping newer row groups."""
         self._before_read()
-        return series.matching(self._around(series.table))
+        limit = storage_literal(time, self.zone)
+        rows = self._table.read(Scope(minutes=[(0, period_number(limit, MINUTE))]), (), [SEGMENT])
+        return rows.where(F.col("datetime") < limit)
 
     def overview(self) -> DataFrame:
         """Every listed series with its count and span. No bars or ticks are read."""
@@ -122,21 +162,28 @@ class SeriesStore:
 
     def load_requests(self, requests: DataFrame) -> DataFrame:
         """Serve a table of load requests in one job."""
+        return loading.load_ranges(self.rows_around, requests, self.kind, self.zone)
+
+    def load_warmup(self, requests: DataFrame, count: int = 20) -> DataFrame:
+        """The last ``count`` rows before each requested range."""
+        return loading.warmup_rows(self.rows_around, requests, self.kind, count, self.zone)
+
+    def load_as_of(self, requests: DataFrame) -> DataFrame:
+        """For each request, the last row with a price at or before ``range_end``, and its age."""
+        return loading.rows_as_of(self.rows_around, requests, self.kind, self.zone)
+
+    def segments(self) -> DataFrame:
+        """Per series and segment, its ``stored_rows`` and its number of ``files``."""
         self._before_read()
-        own = loading.requests_for(requests, self.kind, self.zone)
-        rows = self._around(own, ("range_start", "range_end"))
-        return loading.load_ranges(rows, requests, self.kind, self.zone)
+        return self._table.segments()
 
     def file_counts(self) -> DataFrame:
         """Per series, its ``stored_rows`` and the number of ``files`` that hold them."""
-        files = self.rows(["file_name"]).groupBy(*self.kind.series, "file_name").count()
-        return files.groupBy(*self.kind.series).agg(
-            F.sum("count").alias("stored_rows"), F.count("*").alias("files")
-        )
+        return self._per_series(self.segments())
 
     def quarantined(self) -> DataFrame:
         """The feed records that were set aside, each once, with their times in storage time."""
-        return self._quarantine.read_parquet(self._quarantine_schema()).distinct()
+        return self._quarantine.read_parquet(self._quarantine_schema())
 
     # Saving
 
@@ -147,11 +194,11 @@ class SeriesStore:
 
         Stored rows never change. If any record is invalid, nothing is written.
         """
-        screened = intake.screen(intake.as_feed(records, self.kind), self.kind, exchanges)
-        if screened.refusals.row_count:
-            reason = screened.refusals.table.first().first_reason
+        feed = intake.as_feed(records, self.kind)
+        invalid = feed.select(intake.invalid_reason(self.kind, exchanges).alias("reason")).dropna()
+        for (reason,) in invalid.orderBy("reason").take(1):
             raise InvalidRecords(f"a {self.kind.name} has a missing or unknown {reason}")
-        return self.insert(self.conform(screened.accepted), stream)
+        return self.insert(self.conform(feed), stream)
 
     def save_feed(
         self, feed: DataFrame, exchanges: Exchanges = None, stream: bool = False
@@ -187,56 +234,81 @@ class SeriesStore:
         """Add feed records, with their ``reason`` column, to the quarantine."""
         self._require_writable()
         kept = intake.in_storage_time(records, self.zone).to(self._quarantine_schema())
-        kept.write.mode("append").options(**own_attempt()).parquet(self._quarantine.path)
+        append_unseen(kept, self._quarantine)
 
-    def insert(self, rows: DataFrame, stream: bool = False) -> DataFrame:
+    def insert(self, rows: DataFrame, stream: bool = False, keep_ids: bool = False) -> DataFrame:
         """Save rows that have the stored columns, without checking codes; return those added.
 
+        Added rows get new ids in their order of arrival, and are returned with the one they came
+        with as ``record_id``. With ``keep_ids``, as for a copy of another store, they keep theirs.
+
         A save recounts each series it touches. With ``stream``, the caller promises that nothing
-        else writes between its saves, so a series is counted once and then kept up by addition.
+        is appended between its saves, so a series is counted once and then kept up by addition.
         """
         kind, last_stream_id = self.kind, self._before_write()
         stream_id = (last_stream_id or uuid.uuid4().hex) if stream else None
         if "batch_id" not in rows.columns:
             rows = rows.withColumn("batch_id", F.lit(0))
         hours = Lookup(overviews.offered_hours(rows, kind), [*kind.series, "hour"])
-        scope = self._table.scope_of(hours.table, ("first_offered", "last_offered"))
+        scope = self._table.scope_of(hours.gathered, ("first_offered", "last_offered"))
         missing = intake.missing_rows(rows, self._contested(hours, scope), kind)
-        added = pin(missing.select(*self._table.schema.names))
+        new, (count, highest) = pin_measured(
+            missing.selectExpr(*self._table.schema.names, "batch_id", "row_id AS record_id"),
+            F.count("*"),
+            F.max("row_id"),
+        )
+        if keep_ids:
+            self._row_ids.skip_past(highest)
+        added = new if keep_ids or not count else self.with_new_ids(new, count)
         if hours.row_count:
-            overview = self._overview_after(hours.table, added, scope, stream_id)
-            with self._rewrites.change() as stage:
-                run_together(
-                    self.spark,
-                    lambda: self._table.append(added),
-                    lambda: stage(_OVERVIEW, overview),
-                )
+            overview = self._overview_after(hours.table, new, scope, stream_id)
+            if count:
+                with self._rewrites.change() as stage:
+                    run_together(
+                        self.spark,
+                        lambda: self._table.append(added, new, count),
+                        lambda: stage(_OVERVIEW, overview),
+                    )
+            elif not overview.where("changed").isEmpty():
+                self._rewrites.replace(_OVERVIEW, overview)
         self._stream_id = stream_id
-        return added
+        return added.select(*self._table.schema.names, "record_id")
 
-    def append(self, rows: DataFrame) -> None:
-        """Add rows as they are, repeated keys too, and leave the overview alone."""
-        self._before_write()
-        self._table.append(rows)
+    def with_new_ids(self, rows: DataFrame, count: int) -> DataFrame:
+        """Number ``count`` rows above all stored ones, by their ``batch_id`` and present id."""
+        self._require_writable()
+        if count <= MIN_SLICE_ROWS:
+            rows = rows.coalesce(1)
+        numbered = number_all(rows, ("batch_id", "row_id", *self.kind.key), "_number", count)
+        before = F.lit(self._row_ids.take(count) - 1)
+        return numbered.withColumn("row_id", before + F.col("_number")).drop("_number")
 
-    def append_once(self, rows: DataFrame, sized_like: DataFrame | None = None) -> None:
-        """Like ``append``, but skip rows that are there already with the same key and row_id.
+    def append(self, rows: DataFrame, sized_like: DataFrame | None = None) -> None:
+        """Add rows as they are, with their ids and repeated keys, and leave the overview alone.
 
         If ``rows`` are costly to compute more than once, ``sized_like`` is a cheaper superset.
         """
         self._before_write()
         measured = rows if sized_like is None else sized_like
-        stored = self._around(measured, ("datetime", "datetime")).alias("stored")
-        identity = (*self.kind.key, "row_id")
-        same = all_of(F.expr(f"new.{name} <=> stored.{name}") for name in identity)
-        self._table.append(rows.alias("new").join(stored, same, "left_anti"), measured)
+        count, highest = measured.agg(F.count("*"), F.max("row_id")).first()
+        self._row_ids.skip_past(highest)
+        self._table.append(rows, measured, count)
+
+    def append_once(self, rows: DataFrame, sized_like: DataFrame | None = None) -> None:
+        """Like ``append``, but skip rows that are there already with the same key and row_id."""
+        measured = rows if sized_like is None else sized_like
+        self._before_read()
+        if self._table.folder.child_names():
+            stored = self.rows_around(measured, ("datetime", "datetime")).alias("stored")
+            same = all_of(F.expr(f"new.{n} <=> stored.{n}") for n in (*self.kind.key, "row_id"))
+            rows = rows.alias("new").join(stored, same, "left_anti")
+        self.append(rows, measured)
 
     # Deleting and rewriting
 
     def delete(self, *series: str) -> int:
         """Remove one series and its overview row; return how many priced rows it had."""
-        parts = (F.lit(v).cast("string").alias(name) for name, v in self._named(series).items())
-        removed = self.delete_series(self.spark.range(1).select(*parts)).first()
+        removed = self.delete_series(self._as_table(series)).first()
         return removed.deleted_count if removed else 0
 
     def delete_series(self, series: DataFrame) -> DataFrame:
@@ -248,20 +320,25 @@ class SeriesStore:
         self._before_write()
         kind, keys = self.kind, list(self.kind.series)
         wanted = Lookup(series.select(*keys).dropna().distinct(), keys)
-        held = overviews.measure_series(self._around(wanted.table), kind)
-        listed = self.overview().select(*keys, F.lit(True).alias("listed"))
-        found = wanted.matching(held.join(listed, keys, "full")).selectExpr(
-            *keys,
-            "nvl(priced_rows, 0) AS deleted_count",
-            "nvl(stored_rows, 0) AS removed_rows",
-            "listed IS TRUE AS overview_removed",
+        held = self.rows_around(wanted.gathered, helpers=[SEGMENT]).select(*keys, SEGMENT, kind.price)
+        # An overview row takes part as a row without a segment.
+        parts = wanted.matching(held.unionByName(self.overview().select(*keys), True))
+        parts = parts.groupBy(*keys, SEGMENT).agg(
+            F.count(kind.price).alias("priced"), F.count(SEGMENT).alias("rows")
         )
-        removed = Lookup(found, keys)
-        if removed.row_count:
+        parts = Lookup(parts, keys)
+        if parts.row_count:
             with self._rewrites.change() as stage:
-                stage(_ROWS, self._table.blanks(removed.table.where("removed_rows > 0")))
-                stage(_OVERVIEW, removed.others(self._overview.read()))
-        return removed.table
+                run_together(
+                    self.spark,
+                    lambda: stage(_EMPTIED, parts.gathered.where("rows > 0")),
+                    lambda: stage(_OVERVIEW, wanted.others(self._overview.read())),
+                )
+        return parts.gathered.groupBy(*keys).agg(
+            F.sum("priced").alias("deleted_count"),
+            F.sum("rows").alias("removed_rows"),
+            F.bool_or(F.isnull(SEGMENT)).alias("overview_removed"),
+        )
 
     def delete_requests(self, requests: DataFrame) -> DataFrame:
         """Apply a table of delete requests, and report on each like ``delete_series``.
@@ -276,34 +353,78 @@ class SeriesStore:
         nothing = {"deleted_count": 0, "removed_rows": 0, "overview_removed": False}
         return own.join(outcomes, "request_id", "left").fillna(nothing)
 
+    def erase(self, *series: str, start: datetime, end: datetime) -> int:
+        """Remove one series' rows from ``start`` to ``end``, both included; return how many."""
+        bounds = {"range_start": start, "range_end": end}
+        bounds = {name: storage_literal(time, self.zone) for name, time in bounds.items()}
+        removed = self.erase_ranges(self._as_table(series).withColumns(bounds)).first()
+        return removed.removed_rows if removed else 0
+
+    def erase_ranges(self, ranges: DataFrame) -> DataFrame:
+        """Remove the rows of each series from ``range_start`` to ``range_end`` in storage time.
+
+        Only segments that lose a row are rewritten, and their series are recounted. Returns these
+        series with their ``removed_rows``. Erased keys can be saved again.
+        """
+        self._before_write()
+        series, segment = self.kind.series, [*self.kind.series, SEGMENT]
+        ranges = pin(ranges.select(*series, *loading.SPAN))
+        nearby = self.rows_around(ranges, loading.SPAN, [SEGMENT]).select(*segment, *TIME_ORDER)
+        hit = flag_in_ranges(nearby, ranges, series).where("in_range").groupBy(*segment).count()
+        hit = Lookup(hit, segment)
+        if hit.row_count:
+            flagged = flag_in_ranges(self.rows_of(hit), ranges, series)
+            self.replace_segments(hit, flagged.where("NOT in_range"))
+        return hit.table.groupBy(*series).agg(F.sum("count").alias("removed_rows"))
+
+    def replace_segments(self, segments: Lookup, rows: DataFrame) -> None:
+        """Make ``rows``, which name their segments, all that ``segments`` hold, and recount."""
+        self._before_write()
+        keys, columns = self.kind.series, self._table.schema.names
+        series = Lookup(segments.gathered.select(*keys).distinct(), keys)
+        others = segments.others(series.matching(self.rows_around(series.table, helpers=[SEGMENT])))
+        with self._rewrites.change() as stage:
+            staged = stage(_ROWS, rows)
+            remaining = others.select(*columns).union(staged.select(*columns))
+            run_together(
+                self.spark,
+                lambda: stage(_EMPTIED, self._emptied.between(segments.table, staged)),
+                lambda: stage(_OVERVIEW, self._recounted(series, remaining)),
+            )
+
     def replace_series(self, rows: DataFrame, emptied: DataFrame | None = None) -> None:
         """Make ``rows`` the whole content of their series, and remove the ``emptied`` series.
 
         The overview rows of both are brought in line as part of the same change.
         """
         self._before_write()
-        if emptied is not None:
-            rows = rows.select(*self._table.schema.names).union(self._table.blanks(emptied))
+        keys = self.kind.series
         with self._rewrites.change() as stage:
-            counted = _uncounted(overviews.recount(stage(_ROWS, rows), self.kind))
-            others = overviews.without(self._overview.read(), counted, self.kind)
-            stage(_OVERVIEW, others.unionByName(counted.where("start_time IS NOT NULL")))
+            staged = stage(_ROWS, self._table.in_new_segments(rows))
+            named = (part.select(*keys) for part in (staged, emptied) if part is not None)
+            series = Lookup(reduce(DataFrame.union, named).distinct(), keys)
+            old = series.matching(self.rows_around(series.gathered, helpers=[SEGMENT]))
+            run_together(
+                self.spark,
+                lambda: stage(_EMPTIED, self._emptied.between(old, staged)),
+                lambda: stage(_OVERVIEW, self._recounted(series, staged)),
+            )
 
     def compact(self) -> DataFrame:
-        """Rewrite the series whose files are mostly small; return ``file_counts`` from before.
+        """Merge undersized files into full ones, and leave the others alone.
 
-        A series is rewritten once it has more than twice the files it needs, so a long history is
-        not copied for the sake of a few small files at its end.
+        Returns ``file_counts`` from before.
         """
-        self._before_write()
-        before = pin(self.file_counts())
-        file_rows = rows_per_file(before.selectExpr("nvl(sum(stored_rows), 0)").first()[0])
-        scattered = F.col("files") > 1 + 2 * F.col("stored_rows") / file_rows
-        fragmented = Lookup(before.where(scattered), self.kind.series)
-        if fragmented.row_count:
-            with self._rewrites.change() as stage:
-                stage(_ROWS, self.rows_of(fragmented), file_rows=file_rows)
-        return before
+        self._require_writable()
+        segments, (total,) = pin_measured(self.segments(), F.sum("stored_rows"))
+        file_rows = rows_per_file(total or 0)
+        self._merge(merge_plans.fill_files(segments, self.kind.series, file_rows), file_rows)
+        return self._per_series(segments)
+
+    def merge_small_files(self, small_rows: int) -> None:
+        """Make one file of each run of files below ``small_rows`` that a series got in a row."""
+        self._require_writable()
+        self._merge(merge_plans.join_neighbours(self.segments(), self.kind.series, small_rows))
 
     def set_overview(self, overview: DataFrame) -> None:
         """Replace the whole overview."""
@@ -314,9 +435,27 @@ class SeriesStore:
         """Replace the overview by a recount of the stored rows."""
         self.set_overview(overviews.recount(self.rows(), self.kind))
 
-    def _around(self, wanted: DataFrame, span: tuple[str, str] | None = None) -> DataFrame:
-        """At least the rows of the series in ``wanted`` over ``span``, and few others."""
-        return self._table.read(self._table.scope_of(wanted, span))
+    def _merge(self, plan: DataFrame, file_rows: int | None = None) -> None:
+        """Move rows to their ``target`` segments. Counts stay, so a running stream can go on."""
+        merged = Lookup(plan, [*self.kind.series, SEGMENT])
+        if not merged.row_count:
+            return
+        rows = merged.attach(self.rows_around(merged.gathered, helpers=[SEGMENT]))
+        with self._rewrites.change() as stage:
+            run_together(
+                self.spark,
+                lambda: stage(_ROWS, rows.withColumn(SEGMENT, F.col("target")), file_rows=file_rows),
+                lambda: stage(_EMPTIED, merged.gathered.where(f"{SEGMENT} != target")),
+            )
+
+    def _per_series(self, segments: DataFrame) -> DataFrame:
+        totals = (F.sum(name).alias(name) for name in ("stored_rows", "files"))
+        return segments.groupBy(*self.kind.series).agg(*totals)
+
+    def _recounted(self, series: Lookup, rows: DataFrame) -> DataFrame:
+        """The overview once the given series hold just ``rows``."""
+        counted = _uncounted(overviews.recount(rows, self.kind))
+        return series.others(self._overview.read()).unionByName(counted)
 
     def _contested(self, hours: Lookup, scope: Scope) -> DataFrame:
         """The stored rows that lie among the offered times, so that only these are shuffled."""
@@ -329,28 +468,37 @@ class SeriesStore:
     def _overview_after(
         self, hours: DataFrame, added: DataFrame, scope: Scope, stream_id: str | None
     ) -> DataFrame:
-        """The overview once ``added`` is appended, from the files as they are listed now."""
+        """The overview once ``added`` is appended, and which of its rows have ``changed``."""
         kind, keys = self.kind, list(self.kind.series)
-        listed = self._overview.read()
-        offer = overviews.look_up(overviews.summarize_offer(hours, kind), listed, kind)
         this_stream = F.lit(stream_id).cast("string")
-        counted = (F.col(_COUNTED_BY) == this_stream).eqNullSafe(True)
+        flags = {"listed": F.lit(True), "counted": F.col(_COUNTED_BY) == this_stream}
+        listed = self._overview.read().withColumns(flags).drop(_COUNTED_BY)
         to_count = scope.at_all_times()
         if stream_id:
-            to_count = self._table.scope_of(offer.where(~counted))
-
-        def priced(rows: DataFrame, name: str) -> DataFrame:
-            return rows.groupBy(*keys).agg(F.count(kind.price).alias(name))
-
-        before = F.when(counted, F.col("overview_count")).otherwise(F.zeroifnull("recounted"))
-        totals = (
-            offer.join(priced(self._table.read(to_count), "recounted"), keys, "left")
-            .join(priced(added, "gained"), keys, "left")
-            .withColumn("priced_rows", before + F.zeroifnull("gained"))
+            to_count = self._table.scope_of(hours.join(listed.where("counted"), keys, "left_anti"))
+
+        # One aggregation over all that is known of each series takes the place of several joins.
+        facts = (
+            listed,
+            hours,
+            self._table.read(to_count).selectExpr(*keys, f"{kind.price} AS stored_price"),
+            added.selectExpr(*keys, f"{kind.price} AS added_price"),
+        )
+        priced = "if(bool_or(counted), max(overview_count), count(stored_price)) + count(added_price)"
+        totals = overviews.summarize_offer(
+            reduce(partial(DataFrame.unionByName, allowMissingColumns=True), facts),
+            kind,
+            *(F.max(name).alias(name) for name in OVERVIEW_VALUES),
+            *((F.count_if(name) > 0).alias(name) for name in flags),
+            F.expr(priced).alias("priced_rows"),
+        )
+        offered, values = F.isnotnull("offered_times"), F.struct("listed", *OVERVIEW_VALUES)
+        exact = F.when(offered, F.expr("overview_count = priced_rows")).otherwise(F.col("counted"))
+        return (
+            overviews.extend(totals.where(offered | F.col("listed")).withColumn("before", values))
+            .withColumns({"listed": F.lit(True), _COUNTED_BY: F.when(exact, this_stream)})
+            .withColumn("changed", values != F.col("before"))
         )
-        exact = F.col("overview_count") == F.col("priced_rows")
-        changes = overviews.extend(totals).withColumn(_COUNTED_BY, F.when(exact, this_stream))
-        return overviews.upsert(listed, changes, kind)
 
     def _quarantine_schema(self) -> StructType:
         return self.kind.feed_schema(time_type="timestamp_ntz").add("reason", StringType())
@@ -360,13 +508,19 @@ class SeriesStore:
             raise TypeError(f"a {self.kind.name} series is given as {', '.join(self.kind.series)}")
         return dict(zip(self.kind.series, series))
 
+    def _as_table(self, series: Sequence[str]) -> DataFrame:
+        parts = (F.lit(v).cast("string").alias(name) for name, v in self._named(series).items())
+        return self.spark.range(1, numPartitions=1).select(*parts)
+
     def _read_series(self, series: Sequence[str], minutes: Sequence[tuple] = ()) -> DataFrame:
         self._before_read()
-        partition = {name: [value] for name, value in self._named(series).items()}
-        return self._table.read(Scope(partition, minutes))
+        partition = tuple(map(self._named(series).get, self._table.layout.columns))
+        return self._table.read(Scope([partition], minutes))
 
     def _before_read(self) -> None:
-        if not self._read_only:
+        if self._read_only:
+            self._rewrites.require_settled()
+        else:
             self._rewrites.settle()
 
     def _before_write(self) -> str | None:
@@ -384,10 +538,11 @@ class SeriesStore:
             raise PermissionError("the store was opened read-only")
 
 
-def rows_table(root: Folder, kind: Kind, measure_type: str = "float") -> PartitionedTable:
+def rows_table(
+    root: Folder, kind: Kind, layout: Layout, measure_type: str = "float"
+) -> PartitionedTable:
     """The table of bars or ticks under a store's root."""
-    schema = kind.stored_schema(measure_type)
-    return PartitionedTable(root / kind.table, schema, kind.partition_columns, TIME_ORDER)
+    return PartitionedTable(root / kind.table, kind.stored_schema(measure_type), layout, TIME_ORDER)
 
 
 def _uncounted(overview: DataFrame) -> DataFrame:

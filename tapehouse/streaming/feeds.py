@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import time
 from collections.abc import Callable, Iterable
 from typing import Any
 
@@ -21,7 +22,7 @@ def read_feed(
     """The Parquet files that arrive in ``inbox``, as a stream of feed records.
 
     A save refuses a batch as a whole, so a batch must reach it in one micro-batch: put each batch
-    in a single file, or deliver its files while the stream is not running.
+    in a single file, as ``deliver`` does. Then ``max_files`` changes no result.
     """
     reader = spark.readStream.schema(kind.feed_schema())
     if max_files:
@@ -46,20 +47,24 @@ def record(
     store: SeriesStore,
     progress: str,
     exchanges: Exchanges = None,
+    compact_every: int = 32,
     **trigger: Any,
 ) -> StreamingQuery:
     """Save a feed stream into a store, with its overview kept up after every micro-batch.
 
     The stored keys are the only state, so a redelivered or replayed record adds nothing. There is
-    no watermark, because a record of any age must still be stored.
+    no watermark, because a record of any age must still be stored. Every micro-batch adds a file
+    per series, so the small files are merged after each ``compact_every`` of them.
     """
 
-    def save(micro_batch: DataFrame, _epoch: int) -> None:
+    def save(micro_batch: DataFrame, epoch: int) -> None:
         micro_batch.persist()
         try:
             store.save_feed(micro_batch, exchanges, stream=True)
         finally:
             micro_batch.unpersist()
+        if (epoch + 1) % compact_every == 0:
+            store.compact()
 
     return start_sink(stream, save, progress, **trigger)
 
@@ -72,14 +77,29 @@ def split_deliveries(feed: DataFrame, count: int) -> list[DataFrame]:
     return [feed.where(delivery == part) for part in range(count)]
 
 
+def deliver(batches: DataFrame, inbox: str) -> None:
+    """Add feed records to an inbox, each batch whole in one file, to be read in batch order."""
+    folder = Folder(batches.sparkSession, inbox)
+    earlier = set(folder.child_names())
+    batches.repartitionByRange("batch_id").write.mode("append").parquet(inbox)
+    # A stream takes files by age. These are named in batch order, but were written all at once.
+    for name in sorted(set(folder.child_names()) - earlier, key=lambda name: (len(name), name)):
+        time.sleep(0.002)
+        (folder / name).set_modified(time.time_ns() // 1_000_000)
+
+
 def replay(
-    deliveries: Iterable[DataFrame], kind: Kind, inbox: str, start: Callable[..., StreamingQuery]
+    deliveries: Iterable[DataFrame],
+    kind: Kind,
+    inbox: str,
+    start: Callable[..., StreamingQuery],
+    max_files: int | None = None,
 ) -> None:
     """Put each delivery into ``inbox`` and let a streaming job catch up with it.
 
     ``start(stream, **trigger)`` is called once per delivery, and resumes from its saved progress.
     """
     for delivery in deliveries:
-        delivery.write.mode("append").parquet(inbox)
-        stream = read_feed(delivery.sparkSession, kind, inbox)
+        deliver(delivery, inbox)
+        stream = read_feed(delivery.sparkSession, kind, inbox, max_files)
         start(stream, availableNow=True).awaitTermination()

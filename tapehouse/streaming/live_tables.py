@@ -1,8 +1,9 @@
 """Tables that are kept up to date from the live tick feed.
 
 No record is too late for these tables, so a watermark cannot bound their state. The state is kept
-in Parquet beside each table instead, partitioned by time, and a micro-batch reads and rewrites only
-the partitions that its records touch. Applying a micro-batch twice changes nothing.
+in Parquet beside each table instead, partitioned by time and by a hash bucket of the instrument. A
+micro-batch reads and rewrites only the partitions that its records touch, and applying it twice
+changes nothing.
 
 Records without a symbol, exchange or time are skipped. Codes are not checked.
 """
@@ -10,6 +11,7 @@ Records without a symbol, exchange or time are skipped. Codes are not checked.
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from collections.abc import Mapping
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -20,26 +22,31 @@ from tapehouse.functions import times
 from tapehouse.functions.measures import quoted
 from tapehouse.operators.intake import keyed_records
 from tapehouse.operators.keyed import Lookup, first_per_key
+from tapehouse.operators.merge_plans import fill_files
 from tapehouse.operators.ordering import SlicedOrder, Total
-from tapehouse.runtime import pin, run_together
+from tapehouse.runtime import pin, pin_measured, run_together
 from tapehouse.schema import ARRIVAL_ORDER, BAR_PRICES, DEFAULT_ZONE, INSTRUMENT, TICK, schema_of
 from tapehouse.sources.folder import Folder
+from tapehouse.sources.layouts import Layout
 from tapehouse.sources.rewrites import Rewrites
+from tapehouse.sources.scopes import Scope
 from tapehouse.sources.settings import fixed_settings
-from tapehouse.sources.tables import FlatTable, PartitionedTable
+from tapehouse.sources.tables import EmptiedSegments, FlatTable, PartitionedTable, rows_per_file
 from tapehouse.streaming.feeds import start_sink
 
-_TABLE, _LEDGER, _PERIOD = "table", "ledger", "period"
-_DEFAULTS = {"zone": DEFAULT_ZONE, "partition_seconds": times.DAY}
+_TABLE, _EMPTIED, _LEDGER = "table", "emptied", "ledger"
+_PERIOD, _BUCKET = _PARTITION = ("period", "bucket")
+_DEFAULTS = {"zone": DEFAULT_ZONE, "partition_seconds": times.HOUR, "buckets": 16}
+_COMPACT_EVERY = 32
 _INSTRUMENT_TYPES = dict.fromkeys(INSTRUMENT, "string")
 
 
 class LiveTable(ABC):
     """A table under ``root``, with the state and the stream progress that belong to it.
 
-    The ``zone`` (default UTC+8) and ``partition_seconds``, the time that one partition covers
-    (default a day), are fixed on first use. A micro-batch rewrites the partitions it touches, so a
-    busy feed wants hours or minutes.
+    Three settings are fixed on first use: the ``zone`` (default UTC+8), the time that one
+    partition covers (``partition_seconds``, default an hour), and the number of ``buckets`` that
+    the instruments are spread over (default 16). The last two bound what a micro-batch rewrites.
     """
 
     columns: dict[str, str]
@@ -50,19 +57,23 @@ class LiveTable(ABC):
         root: str,
         zone: str | None = None,
         partition_seconds: int | None = None,
+        buckets: int | None = None,
     ) -> None:
         self._root = Folder(spark, root)
         settings = fixed_settings(
-            self._root, _DEFAULTS, zone=zone, partition_seconds=partition_seconds
+            self._root, _DEFAULTS, zone=zone, partition_seconds=partition_seconds, buckets=buckets
         )
         self._zone: str = settings["zone"]
         self._partition_seconds: int = settings["partition_seconds"]
-        self._table = self._result_table()
+        self._buckets: int = settings.get("buckets", 1)
+        self._tables = self._open_tables()
+        self._table = self._tables[_TABLE]
         self._table.folder.create()
-        self._rewrites = Rewrites(self._root / "staging", {_TABLE: self._table})
+        self._rewrites = Rewrites(self._root / "staging", self._tables)
 
     def start(self, stream: DataFrame, **trigger: Any) -> StreamingQuery:
         """Follow a stream of tick records, from where the last run stopped."""
+        self._rewrites.settle()
         return start_sink(stream, self.apply, (self._root / "progress").path, **trigger)
 
     def apply(self, micro_batch: DataFrame, epoch: int) -> None:
@@ -71,23 +82,16 @@ class LiveTable(ABC):
         self._revise(keyed_records(micro_batch, TICK, self._zone), epoch)
 
     def read(self) -> DataFrame:
-        """The table as it now stands."""
+        """The table as it now stands; raises ``UnfinishedChange`` while it is half replaced."""
+        self._rewrites.require_settled()
         return self._table.read().select(*self.columns)
 
     @abstractmethod
-    def _result_table(self) -> FlatTable | PartitionedTable: ...
+    def _open_tables(self) -> Mapping[str, FlatTable | PartitionedTable | EmptiedSegments]: ...
 
     @abstractmethod
     def _revise(self, records: DataFrame, epoch: int) -> None: ...
 
-    def _by_period(self, name: str, columns: dict[str, str], *order: str) -> PartitionedTable:
-        folder = self._root / name
-        folder.create()
-        return PartitionedTable(folder, schema_of(**columns, period="bigint"), [_PERIOD], order)
-
-    def _period(self, time: Column | str) -> Column:
-        return times.period_number(time, self._partition_seconds)
-
 
 class LatestQuotes(LiveTable):
     """Each instrument's newest record. Of records with one time, the first to arrive is kept."""
@@ -100,8 +104,8 @@ class LatestQuotes(LiveTable):
         **dict.fromkeys(("bid_price_1", "ask_price_1", "bid_volume_1", "ask_volume_1"), "double"),
     }
 
-    def _result_table(self) -> FlatTable:
-        return FlatTable(self._root / _TABLE, schema_of(**self.columns, batch_id="bigint"))
+    def _open_tables(self) -> dict[str, FlatTable]:
+        return {_TABLE: FlatTable(self._root / _TABLE, schema_of(**self.columns, batch_id="bigint"))}
 
     def _revise(self, records: DataFrame, epoch: int) -> None:
         contenders = records.select(*self._table.schema.names).union(self._table.read())
@@ -109,13 +113,49 @@ class LatestQuotes(LiveTable):
         self._rewrites.replace(_TABLE, newest)
 
 
-class _WindowedTable(LiveTable):
-    """One row per cell, a key and a clock window, recomputed whenever a record falls in it.
-
-    A narrow ledger of the records makes distinct counts exact however late a copy arrives.
-    """
+class _LedgerTable(LiveTable):
+    """A partitioned table, with a narrow ledger that tells new records from late copies."""
 
     ledger_columns: dict[str, str]
+    spread_by: tuple[str, ...] = INSTRUMENT
+
+    def apply(self, micro_batch: DataFrame, epoch: int) -> None:
+        super().apply(micro_batch, epoch)
+        if (epoch + 1) % _COMPACT_EVERY == 0:
+            self.compact()
+
+    def compact(self) -> None:
+        """Merge the small files that micro-batches have left in the ledger."""
+        self._rewrites.settle()
+        ledger = self._tables[_LEDGER]
+        partition = ledger.layout.columns
+        sizes, (total,) = pin_measured(ledger.segments(), F.sum("stored_rows"))
+        file_rows = rows_per_file(total or 0)
+        scattered = Lookup(fill_files(sizes, partition, file_rows), partition)
+        if scattered.row_count:
+            rows = scattered.matching(ledger.read(ledger.scope_of(scattered.gathered)))
+            with self._rewrites.change() as stage:
+                stage(_LEDGER, rows, file_rows=file_rows)
+
+    def _partitioned(self, name: str, columns: dict[str, str], *order: str) -> PartitionedTable:
+        folder = self._root / name
+        folder.create()
+        layout = Layout(_PARTITION if self._buckets > 1 else [_PERIOD])
+        schema = schema_of(**columns, **dict.fromkeys(layout.columns, "bigint"))
+        return PartitionedTable(folder, schema, layout, order)
+
+    def _filed(self, rows: DataFrame, time: str) -> DataFrame:
+        """Add the partition columns."""
+        places = {
+            _PERIOD: times.period_number(time, self._partition_seconds),
+            _BUCKET: F.pmod(F.xxhash64(*self.spread_by), F.lit(self._buckets)),
+        }
+        return rows.withColumns({name: places[name] for name in self._table.layout.columns})
+
+
+class _WindowedTable(_LedgerTable):
+    """One row per cell, a key and a clock window, recomputed whenever a record falls in it."""
+
     # The last column of a cell is the start of its window.
     cell: tuple[str, ...]
 
@@ -127,23 +167,28 @@ class _WindowedTable(LiveTable):
     def _summarize(self, entries: DataFrame) -> DataFrame:
         """The table rows for whole cells. Exact copies of an entry must not change them."""
 
-    def _result_table(self) -> PartitionedTable:
-        return self._by_period(_TABLE, self.columns, *reversed(self.cell))
+    def _open_tables(self) -> dict[str, PartitionedTable]:
+        return {
+            _TABLE: self._partitioned(_TABLE, self.columns, *reversed(self.cell)),
+            _LEDGER: self._partitioned(_LEDGER, self.ledger_columns, self.cell[-1], "record_id"),
+        }
 
     def _revise(self, records: DataFrame, epoch: int) -> None:
-        window = self.cell[-1]
-        ledger = self._by_period(_LEDGER, self.ledger_columns, window, "record_id")
-        entries = pin(self._entries(records, epoch).withColumn(_PERIOD, self._period(window)))
-        touched = Lookup(entries.select(*self.cell, _PERIOD).distinct(), self.cell)
-        if not touched.row_count:
+        window, ledger, partition = self.cell[-1], self._tables[_LEDGER], self._table.layout.columns
+        entries, (count,) = pin_measured(
+            self._filed(self._entries(records, epoch), window), F.count("*")
+        )
+        if not count:
             return
-        scope = ledger.scope_of(touched.table, (window, window))
+        touched = Lookup(entries.select(*self.cell, *partition).distinct(), self.cell)
+        partitions = Lookup(touched.gathered.select(*partition).distinct(), partition)
+        scope = ledger.scope_of(touched.gathered, (window, window))
         revised = self._summarize(touched.matching(ledger.read(scope)).unionByName(entries))
-        untouched = touched.others(self._table.read(scope.at_all_times()))
-        rows = revised.withColumn(_PERIOD, self._period(window)).unionByName(untouched)
+        untouched = touched.others(partitions.matching(self._table.read(scope.at_all_times())))
+        rows = self._filed(revised, window).unionByName(untouched)
         run_together(
             records.sparkSession,
-            lambda: ledger.append(entries),
+            lambda: ledger.append(entries, row_count=count),
             lambda: self._rewrites.replace(_TABLE, rows),
         )
 
@@ -194,7 +239,8 @@ class FeedHealth(_WindowedTable):
     """Traffic, redelivery, missing prices and delay per gateway, exchange and five minutes."""
 
     window_seconds = 5 * times.MINUTE
-    cell = ("gateway_name", "exchange", "window_start")
+    spread_by = ("gateway_name", "exchange")
+    cell = (*spread_by, "window_start")
     _cell_types = {"gateway_name": "string", "exchange": "string", "window_start": "timestamp_ntz"}
     columns = {
         **_cell_types,
@@ -239,11 +285,12 @@ class FeedHealth(_WindowedTable):
         )
 
 
-class RecordingRuns(LiveTable):
+class RecordingRuns(_LedgerTable):
     """The stretches in which an instrument's ticks follow at most five minutes apart.
 
     New tick times are merged into the existing runs, so a late tick can join two of them. Runs are
-    partitioned by their end: ticks that arrive on time touch only the newest partitions.
+    partitioned by their end: ticks that arrive on time touch only the newest partitions, and a
+    late one only those of its own bucket.
     """
 
     max_pause_seconds = 5 * times.MINUTE
@@ -254,26 +301,58 @@ class RecordingRuns(LiveTable):
     }
     ledger_columns = {**_INSTRUMENT_TYPES, "datetime": "timestamp_ntz", "epoch": "bigint"}
 
-    def _result_table(self) -> PartitionedTable:
-        return self._by_period(_TABLE, self.columns | {"epoch": "bigint"}, "run_end", *INSTRUMENT)
+    def _open_tables(self) -> dict[str, PartitionedTable | EmptiedSegments]:
+        runs = self._partitioned(_TABLE, self.columns | {"epoch": "bigint"}, "run_end", *INSTRUMENT)
+        ledger = self._partitioned(_LEDGER, self.ledger_columns, "datetime", *INSTRUMENT)
+        return {_TABLE: runs, _EMPTIED: EmptiedSegments(runs), _LEDGER: ledger}
 
     def _revise(self, records: DataFrame, epoch: int) -> None:
-        ledger = self._by_period(_LEDGER, self.ledger_columns, "datetime", *INSTRUMENT)
-        stamps = pin(records.select(*TICK.key, self._period("datetime").alias(_PERIOD)).distinct())
-        scope = ledger.scope_of(stamps, ("datetime", "datetime"))
-        if scope.is_empty:
+        ledger = self._tables[_LEDGER]
+        stamps = self._filed(records.select(*TICK.key).distinct(), "datetime")
+        stamps, (count,) = pin_measured(stamps, F.count("*"))
+        if not count:
             return
+        scope = ledger.scope_of(stamps, ("datetime", "datetime"))
         seen = ledger.read(scope).where(F.col("epoch") < epoch).select(*TICK.key)
         fresh = stamps.join(seen, list(TICK.key), "left_anti")
         fresh = fresh.withColumn("epoch", F.lit(epoch).cast("bigint"))
-
-        earliest_second = scope.minutes[0][0] * times.MINUTE - self.max_pause_seconds
-        earliest_period = earliest_second // self._partition_seconds
-        runs = self._table.read().where(F.col(_PERIOD) >= earliest_period)
         run_together(
             records.sparkSession,
-            lambda: ledger.append(fresh, sized_like=stamps),
-            lambda: self._write(pin(self._merge(runs, fresh, epoch)), epoch),
+            lambda: ledger.append(fresh, stamps, count),
+            lambda: self._extend_runs(stamps, fresh, scope, epoch),
+        )
+
+    def _extend_runs(self, stamps: DataFrame, fresh: DataFrame, scope: Scope, epoch: int) -> None:
+        """Merge the new times with the runs they can reach, and replace the partitions affected."""
+        table, partition = self._table, self._table.layout.columns
+        earliest = F.min("datetime") - times.seconds(self.max_pause_seconds)
+        reach = Lookup(stamps.groupBy(*INSTRUMENT).agg(earliest.alias("earliest")), INSTRUMENT)
+        reachable = F.expr("(run_end >= earliest) IS TRUE")
+        runs = reach.attach(table.read(self._from_then_on(scope))).where(reachable)
+        merged = pin(self._filed(self._merge(runs.drop("earliest"), fresh, epoch), "run_end"))
+
+        periods = F.explode(F.array_append("absorbed", F.col(_PERIOD)))
+        changed = merged.where(F.col("epoch") == epoch).withColumn(_PERIOD, periods)
+        touched = Lookup(changed.select(*partition).distinct(), partition)
+        beside = reach.attach(table.read(table.scope_of(touched.gathered)), "left").where(~reachable)
+        rows = merged.select(*table.schema.names).union(beside.select(*table.schema.names))
+        with self._rewrites.change() as stage:
+            staged = stage(_TABLE, touched.matching(rows))
+            stage(_EMPTIED, self._tables[_EMPTIED].between(touched.table, staged))
+
+    def _from_then_on(self, scope: Scope) -> Scope:
+        """For each bucket in the scope, its partitions from a pause before its earliest one."""
+        earliest = {tuple(bucket): period for period, *bucket in sorted(scope.partitions)[::-1]}
+        margin = -(-self.max_pause_seconds // self._partition_seconds)
+        names = (name.partition("=") for name in self._table.folder.child_names())
+        periods = [int(period) for level, _, period in names if level == _PERIOD]
+        return Scope(
+            [
+                (period, *bucket)
+                for bucket, first in earliest.items()
+                for period in periods
+                if period >= first - margin
+            ]
         )
 
     def _merge(self, runs: DataFrame, fresh: DataFrame, epoch: int) -> DataFrame:
@@ -302,14 +381,5 @@ class RecordingRuns(LiveTable):
                 F.expr(f"max(if(new, {epoch}, epoch)) AS epoch"),
                 F.collect_set(_PERIOD).alias("absorbed"),
             )
-            .withColumns({"run_start": F.col("opened"), _PERIOD: self._period("run_end")})
+            .withColumnRenamed("opened", "run_start")
         )
-
-    def _write(self, merged: DataFrame, epoch: int) -> None:
-        """Replace the partitions that gained or lost a run."""
-        changed = merged.where(F.col("epoch") == epoch)
-        periods = F.explode(F.array_append("absorbed", F.col(_PERIOD))).alias(_PERIOD)
-        touched = Lookup(changed.select(periods).distinct(), [_PERIOD])
-        emptied = touched.table.subtract(merged.select(_PERIOD).distinct())
-        rows = touched.matching(merged).select(*self._table.schema.names)
-        self._rewrites.replace(_TABLE, rows.union(self._table.blanks(emptied)))

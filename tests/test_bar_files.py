@@ -13,7 +13,7 @@ from tapehouse.plans.expected import supporting_sql
 from tapehouse.sources.bar_files import export_bars, read_export, read_lines
 from tapehouse.sources.inputs import Inputs
 from tapehouse.store import transfer
-from tests.builders import values
+from tests.builders import data_files, values
 from tests.compare import assert_same_rows, run_sql
 
 
@@ -38,7 +38,8 @@ def test_import_of_a_folder_accounts_for_every_line(spark, store, awkward_dir, t
         ("invalid", "second.csv"),
         ("malformed", "second.csv"),
     ]
-    assert "imported" not in statuses()
+    files = data_files(quarantine)
+    assert "imported" not in statuses() and data_files(quarantine) == files
     summer_time = datetime(2024, 11, 3, 13, 30)
     imported = values(store.bars.rows(), "datetime", "turnover", "close_price")
     assert imported == [(summer_time, None, 7)]

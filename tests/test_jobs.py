@@ -25,7 +25,8 @@ TESTED_BY_THEIR_PURPOSE = {
 @pytest.mark.job_comparison
 @pytest.mark.parametrize("tables", ["sample", "awkward"])
 @pytest.mark.parametrize("job", job_names())
-def test_job_returns_what_its_sql_states(job_outcomes, job, tables):
+def test_job_returns_what_its_sql_states(request, job_outcomes, job, tables):
+    request.getfixturevalue(f"{tables}_dir")
     actual, expected = job_outcomes[job, tables].result()
     assert expected.num_rows > 0
     assert_same_rows(actual, expected)

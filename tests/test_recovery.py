@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import shutil
 from collections.abc import Callable
 from contextlib import contextmanager
@@ -10,10 +11,10 @@ from unittest import mock
 
 import pytest
 
-from tapehouse import TICK, MarketStore
+from tapehouse import TICK, MarketStore, UnfinishedChange
 from tapehouse.sources.inputs import SCHEMAS
 from tapehouse.sources.tables import FlatTable, PartitionedTable
-from tapehouse.store import transfer, upkeep
+from tapehouse.store import replicas, transfer, upkeep
 from tapehouse.store.series import SeriesStore
 from tests.builders import at, data_files, feed, row, stored, table, values
 
@@ -88,6 +89,55 @@ def test_compaction_stopped_halfway(spark, store, reopen):
     assert MarketStore(spark, store.root).ticks.rows().count() == 3
 
 
+@pytest.mark.parametrize(
+    ("job", "left_of_a"), [("compact", 3), ("delete", 0), ("dedupe", 2), ("correct", 2), ("archive", 1)]
+)
+def test_save_by_an_older_handle_survives_anothers_stopped_job(spark, store, tmp_path, job, left_of_a):
+    store.ticks.append(stored(spark, TICK, [row(1, row_id=7)]))
+    store.ticks.append(stored(spark, TICK, [row(1), row(2)]))
+    other, archive = (MarketStore(spark, root).ticks for root in (store.root, str(tmp_path / "old")))
+    jobs = {
+        "compact": other.compact,
+        "delete": lambda: other.delete("A", "EAST"),
+        "dedupe": lambda: upkeep.remove_repeated_keys(other),
+        "correct": lambda: upkeep.apply_corrections(other, feed(spark, TICK, [row(2, price=5.0)])),
+        "archive": lambda: transfer.archive_before(other, archive, at(2)),
+    }
+    with stopped_in(other._table, "empty"):
+        jobs[job]()
+    with pytest.raises(UnfinishedChange):
+        MarketStore(spark, store.root, read_only=True).ticks.overview()
+
+    store.ticks.save(feed(spark, TICK, [row(3), row(3, symbol="C")]))
+    ticks = MarketStore(spark, store.root).ticks
+    expected = [("A", left_of_a + 1), ("C", 1)]
+    assert values(ticks.file_counts(), "symbol", "stored_rows") == expected
+    assert values(ticks.overview(), "symbol", "end_time") == [("A", at(3)), ("C", at(3))]
+
+
+def test_sync_stopped_between_removing_and_adding(spark, store, tmp_path):
+    replica = MarketStore(spark, str(tmp_path / "replica")).ticks
+    same = [row(1, symbol="SAME", price=math.nan), row(2, symbol="SAME", price=None)]
+    store.ticks.append(stored(spark, TICK, [*same, row(0, price=0.0), row(1), row(1), row(3)]))
+    store.ticks.rebuild_overview()
+    replica.append(stored(spark, TICK, [row(0, price=-0.0), row(1), row(2), *same]))
+    untouched = data_files(tmp_path / "replica/ticks/exchange=EAST/symbol=SAME")
+    assert values(replicas.differences(store.ticks, replica), "datetime", "change_type") == [
+        (at(1), "replaced"),
+        (at(2), "removed"),
+        (at(3), "added"),
+    ]
+    with stopped_in(replica, "append"):
+        replicas.sync(store.ticks, replica, str(tmp_path / "first"))
+    replicas.sync(store.ticks, replica, str(tmp_path / "second"))
+    assert values(replica.rows(), *TICK.key) == values(store.ticks.rows(), *TICK.key)
+    assert values(replica.overview()) == values(store.ticks.overview())
+
+    files = data_files(tmp_path / "replica")
+    assert replicas.sync(store.ticks, replica, str(tmp_path / "third")).isEmpty()
+    assert untouched < files == data_files(tmp_path / "replica")
+
+
 def test_correction_stopped_between_removing_and_writing(spark, store):
     store.ticks.append(stored(spark, TICK, [row(1), row(2)]))
     with stopped_while_overwriting(store.ticks._table):
@@ -109,7 +159,7 @@ def test_archiving_stopped_before_the_live_rows_are_removed(spark, store, tmp_pa
     archive = MarketStore(spark, str(tmp_path / "archive")).ticks
     store.ticks.append(stored(spark, TICK, [row(1), row(1), row(2), row(1, symbol="OLD")]))
     store.ticks.rebuild_overview()
-    with stopped_in(store.ticks, "replace_series"):
+    with stopped_in(store.ticks, "replace_segments"):
         transfer.archive_before(store.ticks, archive, at(2))
     assert (store.ticks.rows().count(), archive.rows().count()) == (4, 3)
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pathlib import Path
 from threading import Barrier
 from types import SimpleNamespace
 from unittest import mock
@@ -9,13 +10,14 @@ from unittest import mock
 import pytest
 from pyspark.sql import DataFrame
 
-from tapehouse import TICK, MarketStore, SeriesStore
+from tapehouse import TICK, MarketStore, SeriesStore, minute_number
 from tapehouse.functions.times import MINUTE, period_number
 from tapehouse.operators.keyed import first_per_key
 from tapehouse.runtime import CHECKPOINT_DIR, run_together, scratch_path, shared_folder
-from tapehouse.sources.inputs import Inputs
+from tapehouse.sources.inputs import SCHEMAS, Inputs
 from tapehouse.sources.scopes import Scope
-from tests.builders import START, at, feed, row
+from tapehouse.store import transfer
+from tests.builders import START, at, data_files, feed, row, stored, table, values
 
 
 def rows_scanned(result: DataFrame) -> int:
@@ -35,6 +37,7 @@ def long_history(spark, tmp_path_factory):
         "id AS row_id",
         "if(id % 2 = 0, 'A', 'B') AS symbol",
         "'EAST' AS exchange",
+        "float(1) AS last_price",
         f"TIMESTAMP_NTZ '{START}' + INTERVAL '1' SECOND * (id DIV 2) AS datetime",
     )
     store = MarketStore(session, str(tmp_path_factory.mktemp("history"))).ticks
@@ -44,10 +47,79 @@ def long_history(spark, tmp_path_factory):
 
 def test_load_lists_one_folder_and_skips_most_of_its_rows(long_history):
     loaded = long_history.load("A", "EAST", start=at(5_000), end=at(5_001))
-    assert {file.split("/")[-2] for file in loaded.inputFiles()} == {"symbol=A"}
+    assert {file.split("/")[-3] for file in loaded.inputFiles()} == {"symbol=A"}
     assert loaded.count() == 61 and rows_scanned(loaded) < 100_000
 
 
+def test_sql_skips_by_the_minute_number(long_history):
+    store = MarketStore(long_history.spark, long_history.location.removesuffix("/ticks"))
+    found = store.sql(
+        "SELECT datetime FROM ticks WHERE symbol = 'A' AND minute_no = :minute",
+        {"minute": minute_number(at(5_000))},
+    )
+    assert found.count() == 60 and rows_scanned(found) < 100_000
+
+
+@pytest.mark.parametrize(
+    ("load", "rows"), [("load_requests", 61), ("load_warmup", 20), ("load_as_of", 1)]
+)
+def test_requests_read_only_their_series_and_nothing_later(long_history, load, rows):
+    request = row(request_id=1, kind="tick", range_start=at(500), range_end=at(501))
+    requests = table(long_history.spark, [request], SCHEMAS["load_requests"])
+    with mock.patch.object(long_history, "rows_around", wraps=long_history.rows_around) as source:
+        assert getattr(long_history, load)(requests).dropna(subset="datetime").count() == rows
+    read = long_history.rows_around(*source.call_args.args)
+    assert {file.split("/")[-3] for file in read.inputFiles()} == {"symbol=A"}
+    assert rows_scanned(read) < 100_000
+
+
+def test_loads_from_a_plain_table_push_series_and_times_into_the_scan(spark, awkward_dir):
+    wanted = stored(spark, TICK, [row(1)])
+    read = Inputs(spark, awkward_dir).source(TICK)(wanted, ("datetime", "datetime"))
+    scan = read._jdf.queryExecution().sparkPlan().collectLeaves().head()
+    pushed = scan.metadata().apply("PushedFilters")
+    assert all(part in pushed for part in ("(symbol,A)", "(exchange,EAST)", "LessThan(datetime"))
+
+
+def test_a_batch_of_many_symbols_lists_only_their_folders(spark, store):
+    for number in range(2_500):
+        folder = Path(store.root, f"ticks/exchange=EAST/symbol=S{number}/segment=0")
+        folder.mkdir(parents=True)
+        (folder / "only-listed.parquet").write_text("-")
+    wanted = stored(spark, TICK, [row(symbol=f"S{number}") for number in range(1_000)])
+    listed = {file.split("/")[-3] for file in store.ticks.rows_around(wanted).inputFiles()}
+    assert listed == {f"symbol=S{number}" for number in range(1_000)}
+
+
+def test_saving_one_row_takes_few_jobs(spark, store):
+    store.ticks.save(feed(spark, TICK, [row(1)]))
+    context = spark.sparkContext
+    context.setJobGroup(store.root, "one save")
+    try:
+        store.ticks.save(feed(spark, TICK, [row(2)]))
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty(60_000)
+    assert 0 < len(context.statusTracker().getJobIdsForGroup(store.root)) <= 15
+
+
+def test_upkeep_leaves_the_full_files_of_a_long_series_alone(long_history, tmp_path):
+    spark = long_history.spark
+    live, archive = (MarketStore(spark, str(tmp_path / name)).ticks for name in ("live", "archive"))
+    live.append(long_history.rows().where("symbol = 'A' AND row_id < 500000"))
+    full = data_files(tmp_path / "live")
+    for minute in (9_000, 9_001, 9_002):
+        live.append(stored(spark, TICK, [row(minute)]))
+    live.compact()
+    compacted = data_files(tmp_path / "live")
+    assert len(full) > 2 and full < compacted and len(compacted) == len(full) + 1
+
+    transfer.archive_before(live, archive, at(1))
+    assert len(compacted - data_files(tmp_path / "live")) == 1
+    assert values(archive.overview(), "overview_count") == [(60,)]
+    assert values(live.overview()) == [("A", "EAST", 249_943, at(1), at(9_002))]
+
+
 def compared_in_save(ticks: SeriesStore, records: list[dict]) -> DataFrame:
     """Save records whose keys are stored, and return the stored rows they were compared with."""
     with mock.patch.object(ticks, "_contested", wraps=ticks._contested) as contested:
@@ -73,8 +145,7 @@ def test_scope_stays_small_and_covers_all_that_is_wanted(spark, count):
         "since + INTERVAL '1' MINUTE * pmod(hash(-id), 900) AS until",
     )
     scope = Scope.covering(wanted, TICK.partition_columns, ("since", "until"))
-    assert scope.partitions["exchange"] == {"0", "1", "2"}
-    assert len(scope.partitions.get("symbol", ())) == (count if count < 20_000 else 0)
+    assert set(scope.partitions) == {(str(number % 3), str(number)) for number in range(count)}
     assert 1 <= len(scope.minutes) <= 16
     spans = wanted.select(period_number("since", MINUTE), period_number("until", MINUTE))
     for since, until in spans.collect():

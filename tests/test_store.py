@@ -4,12 +4,15 @@ from __future__ import annotations
 
 import math
 from datetime import UTC, datetime, timedelta, timezone
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from tapehouse import BAR, TICK, InvalidRecords, MarketStore
+from tapehouse.sources.inputs import exchange_codes
+from tapehouse.store import upkeep
 from tests.awkward_tables import MICROSECOND, SYMBOLS
 from tests.builders import ALL_TIME, at, data_files, feed, row, series, stored, values
 
@@ -80,7 +83,7 @@ def test_delete_spares_series_that_differ_in_one_part(spark, store):
 
     after = data_files(f"{store.root}/bars")
     assert len(before & after) == store.bars.rows().count() == store.bars.overview().count() == 3
-    assert all(7.0 not in pq.ParquetFile(file).read()["close_price"].to_pylist() for file in after)
+    assert pq.read_table(f"{store.root}/bars")["close_price"].to_pylist() == [1.0] * 3
 
 
 def test_one_of_a_repeated_key_is_kept_whatever_the_input_order(spark, tmp_path):
@@ -166,13 +169,83 @@ def test_opening_attaches_a_table_that_plain_spark_wrote(spark, tmp_path):
         assert attached.bars.load(*series(BAR, symbol=symbol), **ALL_TIME).count() == 1
 
 
-def test_table_whose_folders_a_delete_would_miss_is_not_attached(spark, tmp_path):
-    bars = stored(spark, BAR, [row(symbol="合约")])
-    bars.write.partitionBy(*BAR.partition_columns).parquet(str(tmp_path / "bars"))
-    with pytest.raises(ValueError, match="append its rows to a new store"):
+FOREIGN_SYMBOLS = ["合约", "x" * 81, "__a", "A B&C/D"]
+
+
+@pytest.mark.parametrize("writer", ["spark", "arrow"])
+def test_adopted_folders_can_be_loaded_saved_to_compacted_and_deleted(spark, tmp_path, writer):
+    folder = str(tmp_path / "bars")
+    for minute in (1, 2):
+        bars = stored(spark, BAR, [row(minute, symbol=s) for s in FOREIGN_SYMBOLS]).drop("row_id")
+        if writer == "spark":
+            bars.write.mode("append").partitionBy(*BAR.partition_columns).parquet(folder)
+        else:
+            pq.write_to_dataset(bars.toArrow(), folder, list(BAR.series))
+    contents = sorted(map(Path.read_bytes, data_files(folder)))
+
+    adopted = MarketStore.adopt(spark, str(tmp_path)).bars
+    assert sorted(map(Path.read_bytes, data_files(folder))) == contents
+    assert values(adopted.overview(), "symbol") == sorted(zip(FOREIGN_SYMBOLS))
+    adopted.save(feed(spark, BAR, [row(3, symbol=s) for s in (*FOREIGN_SYMBOLS, "y" * 300)]))
+    adopted.compact()
+    assert len(data_files(folder)) == len(FOREIGN_SYMBOLS) + 1
+    for symbol in FOREIGN_SYMBOLS[1:]:
+        assert adopted.load(*series(BAR, symbol=symbol), **ALL_TIME).count() == 3
+    adopted.delete_series(adopted.overview().where("symbol != '合约'"))
+    assert values(spark.read.parquet(folder), "symbol") == [("合约",)] * 3
+
+
+def test_table_in_another_partitioning_is_not_attached(spark, tmp_path):
+    stored(spark, BAR, [row()]).write.partitionBy("exchange").parquet(str(tmp_path / "bars"))
+    with pytest.raises(ValueError, match="not partitioned by"):
         MarketStore(spark, str(tmp_path))
 
 
+def test_row_ids_rise_across_saves_even_without_the_note(spark, store):
+    store.ticks.append(stored(spark, TICK, [row(1), row(2)]))
+    store.ticks.save_feed(feed(spark, TICK, [row(4, batch_id=2), row(3)]))
+    Path(store.root, "next_row_id/ticks").write_text("")
+    MarketStore(spark, store.root).ticks.save(feed(spark, TICK, [row(5)]).drop("record_id"))
+    assert values(store.ticks.rows(), "row_id", "datetime") == [(n, at(n + 1)) for n in range(5)]
+
+
+def test_any_number_of_exchange_codes_can_be_checked(spark, store):
+    codes = exchange_codes(spark.range(10_001).selectExpr("concat('X', id) AS exchange"))
+    offered = [row(batch_id=n, exchange=code) for n, code in enumerate(("X10000", "X10001", None))]
+    report = store.ticks.save_feed(feed(spark, TICK, offered), codes)
+    assert values(report.refusals) == [(1, "exchange"), (2, "exchange")]
+    assert values(report.added, "exchange") == [("X10000",)]
+    assert store.ticks.unknown_series(codes).isEmpty()
+
+
+def test_erased_range_can_be_saved_again_and_other_files_stay(spark, store):
+    store.ticks.save(feed(spark, TICK, [row(1), row(2), row(2, symbol="B")]))
+    store.ticks.save(feed(spark, TICK, [row(3)]))
+    store.ticks.save(feed(spark, TICK, [row(4, price=None)]))
+    files = data_files(f"{store.root}/ticks")
+    assert [store.ticks.erase("A", "EAST", start=at(2), end=at(3)) for _ in range(2)] == [2, 0]
+    assert len(files & data_files(f"{store.root}/ticks")) == 2
+    assert values(store.ticks.overview_of("A", "EAST")) == [("A", "EAST", 1, at(1), at(4))]
+    assert store.ticks.save(feed(spark, TICK, [row(1), row(2)])).count() == 1
+
+
+def test_only_neighbouring_small_files_are_merged(spark, store):
+    for minutes in ([1], [2, 3, 4], [6], [5, 5]):
+        store.ticks.append(stored(spark, TICK, map(row, minutes)))
+    files, rows = data_files(store.root), values(store.ticks.rows())
+    assert values(upkeep.merge_and_report(store.ticks, 3)) == [("A", "EAST", 3, 1, 3, 4, 7)]
+    (merged,) = data_files(store.root) - files
+    assert pq.ParquetFile(merged).read()["datetime"].to_pylist() == [at(5), at(5), at(6)]
+    store.merge_small_files(3)
+    assert data_files(store.root) - files == {merged} and values(store.ticks.rows()) == rows
+
+
+@pytest.mark.parametrize("statement", ["DELETE FROM bars", "INSERT INTO bars SELECT * FROM bars"])
+def test_statement_that_would_write_is_refused_with_advice(store, statement):
+    with pytest.raises(ValueError, match="save, delete or erase"):
+        store.sql(statement)
+
+
 def test_files_are_in_time_order_even_for_a_literal_series(spark, store):
     shuffled = feed(spark, BAR, [row(minute * 37 % 101) for minute in range(101)])
     store.bars.save(shuffled.withColumns(dict(zip(BAR.series, map(F.lit, series(BAR))))))

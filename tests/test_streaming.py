@@ -3,42 +3,59 @@
 from __future__ import annotations
 
 import os
+from functools import partial
 from unittest import mock
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tapehouse import TICK, MarketStore
+from tapehouse import BAR, TICK, MarketStore
+from tapehouse.functions.times import DAY
 from tapehouse.plans.expected import expected_sql
 from tapehouse.sources.inputs import Inputs
 from tapehouse.streaming import feeds, live_tables
-from tests.builders import at, data_files, feed, row, values
+from tests.builders import at, data_files, feed, row, series, values
 from tests.compare import assert_same_rows, run_sql
 
 
-def test_recording_survives_a_failure_a_redelivery_and_a_late_tick(spark, store, tmp_path):
+@pytest.mark.parametrize("kind", [BAR, TICK], ids=lambda kind: kind.table)
+def test_recording_survives_a_failure_a_redelivery_and_a_late_record(spark, store, tmp_path, kind):
     inbox, progress = str(tmp_path / "inbox"), str(tmp_path / "progress")
     first = [row(1, price=1.0), row(2, price=None)]
     late = [row(-90_000, batch_id=2), row(1, batch_id=2, price=9.0)]
     refused = [row(3, batch_id=3), row(4, batch_id=3, symbol=None)]
     for number, batch in enumerate((first, [], late, refused, first)):
         known = data_files(inbox)
-        feed(spark, TICK, batch).coalesce(1).write.mode("append").parquet(inbox)
+        feed(spark, kind, batch).coalesce(1).write.mode("append").parquet(inbox)
         (file,) = data_files(inbox) - known
         os.utime(file, (number, number))
 
     def run(opened: MarketStore) -> None:
-        stream = feeds.read_feed(spark, TICK, inbox, max_files=1)
-        feeds.record(stream, opened.ticks, progress, availableNow=True).awaitTermination()
+        stream = feeds.read_feed(spark, kind, inbox, max_files=1)
+        feeds.record(stream, opened.of(kind), progress, availableNow=True).awaitTermination()
 
-    failing = mock.patch.object(store.ticks._overview, "overwrite_from", side_effect=OSError)
+    failing = mock.patch.object(store.of(kind)._overview, "overwrite_from", side_effect=OSError)
     with failing, pytest.raises(StreamingQueryException):
         run(store)
     run(MarketStore(spark, store.root))
     expected = [(at(-90_000), 1.0), (at(1), 1.0), (at(2), None)]
+    assert values(store.of(kind).rows(), "datetime", kind.price) == expected
+    assert values(store.of(kind).overview()) == [(*series(kind), 2, at(-90_000), at(2))]
+    assert values(store.of(kind).quarantined(), "batch_id") == [(3,), (3,)]
+
+
+def test_recorder_keeps_batches_whole_and_merges_its_files(spark, store, tmp_path):
+    records = [row(minute, batch_id=n, price=float(n)) for n in range(4) for minute in (9, n)]
+    scattered = feed(spark, TICK, [*records, row(batch_id=0, symbol="")]).repartition(5)
+    start = partial(feeds.record, store=store.ticks, progress=str(tmp_path / "p"), compact_every=2)
+    feeds.replay([scattered], TICK, str(tmp_path / "inbox"), start, max_files=1)
+    expected = [(at(1), 1.0), (at(2), 2.0), (at(3), 3.0), (at(9), 1.0)]
     assert values(store.ticks.rows(), "datetime", "last_price") == expected
-    assert values(store.ticks.overview()) == [("A", "EAST", 2, at(-90_000), at(2))]
-    assert values(store.ticks.quarantined(), "batch_id") == [(3,), (3,)]
+    assert len(data_files(f"{store.root}/ticks")) <= 2
+
+    files = data_files(store.root)
+    store.ticks.save_feed(scattered, stream=True)
+    assert data_files(store.root) == files
 
 
 @pytest.mark.parametrize(
@@ -56,7 +73,7 @@ def test_live_table_ignores_order_and_replays(spark, awkward_dir, tmp_path, tabl
     dealt = records.selectExpr("*", "monotonically_increasing_id() AS n")
     for epoch in (0, 1, 2, 2):
         micro_batch = dealt.where(f"n % 2 * 2 = {epoch}")
-        table_type(spark, str(tmp_path)).apply(micro_batch, epoch)
+        table_type(spark, str(tmp_path), partition_seconds=DAY, buckets=2).apply(micro_batch, epoch)
     table = table_type(spark, str(tmp_path)).read()
     assert_same_rows(table.toArrow(), run_sql(expected_sql(job), awkward_dir))
 
@@ -72,3 +89,19 @@ def test_late_tick_joins_runs_across_partitions(spark, tmp_path):
         (at(30), at(30), 1),
     ]
     assert len(before & data_files(tmp_path / "table")) == 2
+
+
+@pytest.mark.parametrize("table_type", [live_tables.MinuteBars, live_tables.RecordingRuns])
+def test_very_late_tick_rewrites_one_bucket_and_the_ledger_compacts(spark, tmp_path, table_type):
+    live = table_type(spark, str(tmp_path), buckets=4)
+    live.apply(feed(spark, TICK, [row(m, symbol=s) for s in "ABCDEFGH" for m in (-30_000, 0)]), 0)
+    before = data_files(tmp_path / "table")
+    late = feed(spark, TICK, [row(-29_999, record_id=99)])
+    live.apply(late, 1)
+    assert len(before) > 4 and len(before - data_files(tmp_path / "table")) == 1
+
+    content = values(live.read())
+    live.compact()
+    assert len(data_files(tmp_path / "ledger")) == len(before)
+    live.apply(late, 2)
+    assert values(live.read()) == content
