@@ -61,8 +61,8 @@ def fit_trees(
         """Grow a tree over ``rows`` and add its leaves to their log-odds."""
         predicted = 1 / (1 + np.exp(-log_odds[rows]))
         slopes, curvatures = targets[rows] - predicted, predicted * (1 - predicted)
-        offers = [(*_best_cut(bins[name][rows], slopes, curvatures), name) for name in bins if levels]
-        gain, cut, name = max(offers, default=(0, 0, ""))
+        offers = ((*_best_cut(bins[name][rows], slopes, curvatures), name) for name in bins)
+        gain, cut, name = max(offers) if levels else (0, 0, "")
         if gain < 1e-6:
             leaf = float(learning_rate * slopes.sum() / (curvatures.sum() + _RIDGE))
             log_odds[rows] += leaf

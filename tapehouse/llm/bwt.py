@@ -27,7 +27,7 @@ _UNSEEN = -1
 
 
 class SuffixArray(NamedTuple):
-    """All suffixes in order: their ``string``, their ``offset`` in it, and the ``common`` prefix."""
+    """All suffixes in order: their ``string``, ``offset`` in it, and ``common`` prefix length."""
 
     string: np.ndarray
     offset: np.ndarray
@@ -71,7 +71,8 @@ def build_suffix_array(
     """
     lengths, record = np.diff(borders), np.min_scalar_type(longest << 8 | _BEGINNING)
     strings = np.arange(len(lengths))
-    changes, size, old = _Changes(strings, strings, np.zeros_like(strings)), 0, f"{folder.path}/none"
+    changes = _Changes(strings, strings, np.zeros_like(strings))
+    size, old = 0, f"{folder.path}/empty"
     folder.files.open_output_stream(old).close()
 
     for column in range(lengths.max(initial=0) + 1):

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tapehouse.llm.arrays import offsets_of, slices
-from tapehouse.llm.frames import clean_text, identified_texts, materialise
+from tapehouse.llm.frames import clean_text, identified_texts, lookup, materialise
 from tapehouse.llm.tiling import greedy_tiles
 from tapehouse.llm.words import WordReader
 
@@ -59,14 +59,14 @@ def find_overlaps(
         )
     )
 
-    suspects = hits.select("doc_id", "seed").distinct().join(_telling(seeds, min_tile), "seed")
+    # One item may have leaked into a large share of all documents, hence the lookups.
+    suspects = lookup(_telling(seeds, min_tile), "seed").attach(hits).select("doc_id", "item")
     distinct_seeds = seeds.groupBy("item", "needed", "seed").agg(
         F.min("item_place").alias("item_place")
     )
     shared = (
-        suspects.select("doc_id", "item")
-        .distinct()
-        .join(distinct_seeds, "item")
+        lookup(distinct_seeds, "item")
+        .attach(suspects.distinct())
         .join(hits, ["doc_id", "seed"])
         .groupBy("doc_id", "item", "needed")
         .agg(F.sort_array(F.collect_set(F.array("doc_place", "item_place"))).alias("matches"))
@@ -82,9 +82,10 @@ def find_overlaps(
 
 
 def flag_contaminated(docs: DataFrame, overlaps: DataFrame) -> DataFrame:
-    """Per row: ``doc_id``, ``contaminated``, its highest ``coverage`` and its sorted ``item_ids``."""
+    """Per row: ``doc_id``, ``contaminated``, the highest ``coverage`` and sorted ``item_ids``."""
     found = overlaps.groupBy("doc_id").agg(
-        F.max("coverage").alias("coverage"), F.sort_array(F.collect_set("item_id")).alias("item_ids")
+        F.max("coverage").alias("coverage"),
+        F.sort_array(F.collect_set("item_id")).alias("item_ids"),
     )
     return (
         docs.select("doc_id")
@@ -104,7 +105,7 @@ def _telling(seeds: DataFrame, size: int) -> DataFrame:
     An item's commonest seeds are left out as long as they cannot cover enough by themselves. So an
     instruction that opens every item does not pair each document that holds it with all items.
     """
-    counted = seeds.join(seeds.groupBy("seed").count(), "seed")
+    counted = lookup(seeds.groupBy("seed").count(), "seed").attach(seeds)
     word = F.explode(F.sequence("item_place", F.col("item_place") + size - 1))
     commonest_first = Window.partitionBy("item").orderBy(F.desc("most"))
     limits = (
@@ -180,7 +181,7 @@ def _tile(batches: Iterable[pa.RecordBatch], min_tile: int) -> Iterator[pa.Recor
 
 
 def _tile_pair(pattern: list[int], matches: list[list[int]], size: int) -> list[tuple]:
-    """Tile an item against the words of a document that lie in shared seeds; no others can match."""
+    """Tile an item against a document's words in shared seeds; no others can be in a tile."""
     known: dict[int, int | None] = {}
     for doc_place, item_place in matches:
         known.update(enumerate([*pattern[item_place : item_place + size], None], doc_place))

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tapehouse.operators.keyed import Lookup
 from tapehouse.runtime import pin
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -35,12 +37,24 @@ def bind(value: Column, body: Callable[[Column], Column]) -> Column:
 
 def materialise(rows: DataFrame) -> DataFrame:
     """Checkpoint ``rows`` in the shared folder, and have Spark drop the shuffles behind them."""
+    with _dropping_shuffles(rows) as once:
+        return pin(once)
+
+
+def lookup(table: DataFrame, *keys: str) -> Lookup:
+    """``materialise`` a table with a row per key, to join it onto rows among which keys are hot."""
+    with _dropping_shuffles(table) as once:
+        return Lookup(once, keys)
+
+
+@contextmanager
+def _dropping_shuffles(rows: DataFrame) -> Iterator[DataFrame]:
     conf = rows.sparkSession.conf
     before = conf.get(_SHUFFLE_CLEANUP)
     conf.set(_SHUFFLE_CLEANUP, "true")
     try:
         # Spark reads the setting when a DataFrame is made, hence the new one.
-        return pin(rows.select("*"))
+        yield rows.select("*")
     finally:
         conf.set(_SHUFFLE_CLEANUP, before)
 

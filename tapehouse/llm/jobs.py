@@ -23,7 +23,7 @@ COUNTING_TOKENIZER = "word_bpe_49k.json"
 
 
 def repeat_removals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Remove repeated stretches of 100 bytes, and report per document what went and what is left."""
+    """Remove repeated stretches of 100 bytes, and report what each document loses and keeps."""
     return remove_repeats(read_corpus(spark, data_dir)).select(
         "doc_id",
         "n_bytes",

@@ -106,5 +106,5 @@ def _wordings() -> Iterator[tuple[str, str]]:
             yield licence, f"{article} {name}\n{text}"
     for licence, names in _NAMES.items():
         yield licence, f"SPDX-License-Identifier: {licence}"
-        for subject, verb, article, name in product(_SUBJECTS, _VERBS, _ARTICLES, (licence, *names)):
-            yield licence, f"{subject} {verb} under {article} {name}."
+        for notice in product(_SUBJECTS, _VERBS, ["under"], _ARTICLES, [licence, *names]):
+            yield licence, " ".join(notice)

@@ -4,9 +4,9 @@ Only connectivity is wanted, so a pair matters only while its ends are not yet c
 lets an item propose its closest few partners by sketch, verifies those, and merges components.
 First every item proposes two, from its own slice of a bucket, which connects a crowd of near copies
 with a number of checks linear in its size. Then only items outside a bucket's largest component
-propose, against the whole bucket and with a larger quota. The last pass has no quota, so the classes
-are exactly those that verifying every pair would give. Large buckets are cut into tiles of bounded
-size, which are spread over tasks.
+propose, against the whole bucket and with a larger quota. The last pass has no quota, so the
+classes are exactly those that verifying every pair would give. Large buckets are cut into tiles of
+bounded size, which are spread over tasks.
 """
 
 from __future__ import annotations
@@ -43,7 +43,7 @@ class Similarity:
 
     Their sketches must differ in at most ``max_bits`` bits, the smaller size must be at least
     ``min_size_ratio`` of the larger, and ``verify`` must accept their texts. It takes two lists of
-    texts and returns a boolean for each pair.
+    up to 256 texts and returns a boolean for each pair.
     """
 
     max_bits: int
@@ -74,9 +74,9 @@ def similarity_classes(
     )
 
     def propose(tiles: DataFrame, quota: float) -> DataFrame:
-        member = F.struct("id", "size", "sketch", "component", "asks", "answers")
+        tile = F.collect_list(F.struct("id", "size", "sketch", "component", "asks", "answers"))
         closest = partial(_closest, similarity=similarity, quota=quota)
-        gathered = tiles.groupBy("bucket", "row", "column").agg(F.collect_list(member).alias("tile"))
+        gathered = tiles.groupBy("bucket", "row", "column").agg(tile.alias("tile"))
         schema = "bucket long, low long, high long, has_more boolean"
         return materialise(gathered.mapInArrow(closest, schema))
 
@@ -200,8 +200,9 @@ def _closest(
 
 def _verified(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     def verify(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, ["low_text", "high_text"], max_rows=256):
-            linked = similarity.verify(batch["low_text"].to_pylist(), batch["high_text"].to_pylist())
+        sides = "low_text", "high_text"
+        for batch in slices(batches, sides, max_rows=256):
+            linked = similarity.verify(*(batch[side].to_pylist() for side in sides))
             yield batch.select(["low", "high"]).append_column("linked", pa.array(linked))
 
     for end in ("low", "high"):

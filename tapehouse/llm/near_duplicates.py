@@ -91,7 +91,8 @@ class _Shingler:
         at = np.searchsorted(other_keys, keys).clip(max=len(other_keys) - 1)
         common = np.minimum(weights, other_weights[at]) * (other_keys[at] == keys)
         shared = np.bincount(pair, common)
-        return shared / (np.bincount(pair, weights) + np.bincount(other_pair, other_weights) - shared)
+        both = np.bincount(pair, weights) + np.bincount(other_pair, other_weights)
+        return shared / (both - shared)
 
 
 def _sign(

@@ -93,10 +93,10 @@ def pack(pieces: DataFrame, capacity: int = 2048, lanes: int = 1024) -> DataFram
         pa.schema([(name, pa.int64()) for name in Slots._fields]),
     )
 
-    earlier_lanes = F.sum("count").over(Window.partitionBy("length").orderBy("lane")) - sizes["count"]
+    up_to_lane = F.sum("count").over(Window.partitionBy("length").orderBy("lane"))
     in_lane = F.row_number().over(Window.partitionBy("length", "lane").orderBy("draw")) - 1
     return (
-        rows.join(sizes.withColumn("before", earlier_lanes), ["length", "lane"])
+        rows.join(sizes.withColumn("before", up_to_lane - F.col("count")), ["length", "lane"])
         .withColumn("rank", F.col("before") + in_lane)
         .join(F.broadcast(pieces.sparkSession.createDataFrame(slots)), "length")
         .where("rank >= first_rank AND rank < end_rank")
@@ -111,12 +111,13 @@ def pack(pieces: DataFrame, capacity: int = 2048, lanes: int = 1024) -> DataFram
 def assemble_sequences(placed: DataFrame) -> DataFrame:
     """Join packed pieces into one row per sequence: its ``ids``, ``doc_ids`` and ``lengths``."""
     in_order = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "length", "ids")))
+    joined = F.aggregate("pieces.ids", F.lit(b""), lambda ids, more: F.concat(ids, more))
     return (
         placed.groupBy("sequence_id")
         .agg(in_order.alias("pieces"))
         .select(
             "sequence_id",
-            F.aggregate("pieces.ids", F.lit(b""), lambda ids, more: F.concat(ids, more)).alias("ids"),
+            joined.alias("ids"),
             F.col("pieces.doc_id").alias("doc_ids"),
             F.col("pieces.length").alias("lengths"),
         )

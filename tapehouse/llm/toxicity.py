@@ -60,20 +60,11 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     gets the lowest score. Rows are scored one by one, so null ids and repeated rows come out as
     they went in.
     """
-    finder = per_worker(docs.sparkSession, _HitFinder, dict(model.terms), model.harmless)
-
-    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, max_bytes=1 << 20):
-            found = finder().measure(batch["text"].to_pylist())
-            yield pa.record_batch({"doc_id": batch["doc_id"], **found})
-
     bias, per_density, per_cluster = model.coefficients
     log_odds = bias + per_density * F.col("density") + per_cluster * F.col("cluster")
     score = 1 / (1 + F.exp(-log_odds))
-    return (
-        texts_of(docs)
-        .mapInArrow(measure, "doc_id long, terms array<string>, density double, cluster double")
-        .select("doc_id", score.alias("score"), "terms", "density", "cluster")
+    return _measured(texts_of(docs), model).select(
+        "doc_id", score.alias("score"), "terms", "density", "cluster"
     )
 
 
@@ -101,16 +92,27 @@ def train_toxicity_model(
         )
     )
 
-    trial = _learn_lexicon(counts.where("NOT set_aside"), mentions.where("NOT set_aside"), max_terms)
-    # The label rides through scoring in the place of the id.
-    unseen = examples.where(set_aside).select(F.col("label").alias("doc_id"), "text")
-    measured = score_toxicity(unseen, trial).select("doc_id", F.lit(1.0), "density", "cluster")
-    bounded = measured.orderBy(F.xxhash64("density", "cluster")).limit(max_examples)
+    trial = _learn_lexicon(*(rows.where("NOT set_aside") for rows in (counts, mentions)), max_terms)
+    unseen = _measured(examples.where(set_aside), trial).select("label", "density", "cluster")
+    bounded = unseen.orderBy(F.xxhash64(*unseen.columns)).limit(max_examples)
     targets, *features = (column.to_numpy() for column in bounded.toArrow().columns)
-    coefficients = _fit_logistic(np.column_stack(features), targets)
+    coefficients = _fit_logistic(np.column_stack([np.ones(len(targets)), *features]), targets)
     return replace(_learn_lexicon(counts, mentions, max_terms), coefficients=coefficients)
 
 
+def _measured(rows: DataFrame, model: ToxicityModel) -> DataFrame:
+    """The rows with ``terms``, ``density`` and ``cluster`` in the place of their ``text``."""
+    finder = per_worker(rows.sparkSession, _HitFinder, dict(model.terms), model.harmless)
+
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, max_bytes=1 << 20):
+            others = {name: batch[name] for name in batch.column_names if name != "text"}
+            yield pa.record_batch(others | finder().measure(batch["text"].to_pylist()))
+
+    added = "terms array<string>, density double, cluster double"
+    return rows.mapInArrow(measure, f"{rows.drop('text').schema.toDDL()}, {added}")
+
+
 def _learn_lexicon(counts: DataFrame, mentions: DataFrame, max_terms: int) -> ToxicityModel:
     """Weigh each word by the posterior that it is a term rather than blind to the label.
 

@@ -61,7 +61,7 @@ def chains(items: Sequence, linked) -> list[int]:
 
 
 def tricky_texts(count: int) -> list[str]:
-    """Jumbles of what tokenizers treat specially: contractions, spaces, marks and special strings."""
+    """Jumbles of what tokenizers treat specially, such as contractions, spaces and marks."""
     parts = [
         *"''''strevmld aeI\n\t\r!?.-01²½İßΣé中😀<|>",
         *"\x00\x1c\x85\xa0\u0301\u0338\u1100\u1161\u2003\u200b\u2028\u212b\u3000\ufb01",

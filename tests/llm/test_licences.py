@@ -40,7 +40,8 @@ def test_reservation_after_the_copyright_line_does_not_hide_the_licence(spark):
 
 
 def test_own_catalogue_and_odd_ids(spark, tmp_path):
-    for name, text in {"Tea-1.0": "Use it, and buy me tea.", "Tea": "use it and buy me tea", "No": "-"}.items():
+    wordings = {"Tea-1.0": "Use it, and buy me tea.", "Tea": "use it and buy me tea", "No": "-"}
+    for name, text in wordings.items():
         (tmp_path / f"{name}.txt").write_text(text)
     rows = [(1, "USE IT - and buy me\ntea!")] * 2 + [(None, "")]
     found = scan_licences(documents(spark, rows), read_licences(spark, str(tmp_path)))

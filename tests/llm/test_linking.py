@@ -8,7 +8,8 @@ from tapehouse.llm.linking import Similarity, similarity_classes
 
 def classes(spark, count: int, verify, tile_size: int) -> list[list[int]]:
     """The classes of the numbers below ``count``, which share a bucket and have equal sketches."""
-    items = spark.range(count, numPartitions=2).selectExpr("id", "1 AS size", "X'0000000000000000' AS sketch")
+    items = spark.range(count, numPartitions=2)
+    items = items.withColumns({"size": F.lit(1), "sketch": F.lit(bytes(8))})
     found = similarity_classes(
         items,
         F.array(F.lit(7).cast("long")),

@@ -28,7 +28,8 @@ def are_near(one: Counter, other: Counter) -> bool:
 def test_signatures_agree_as_often_as_the_weighted_jaccard_index(elements, scale):
     weights = np.random.default_rng(elements).uniform(0.1, 3, (2, elements)) * scale
     hashes = mix(np.arange(1, elements + 1, dtype=np.uint64))
-    both = dart_signatures(np.repeat([0, 2], elements), np.tile(hashes, 2), weights.ravel(), 3, 4000)
+    sets = np.repeat([0, 2], elements)
+    both = dart_signatures(sets, np.tile(hashes, 2), weights.ravel(), 3, 4000)
     alone = dart_signatures(np.zeros(elements, int), hashes, weights[1], 1, 4000)
     jaccard = weights.min(axis=0).sum() / weights.max(axis=0).sum()
     assert (both[0] == both[2]).mean() == pytest.approx(jaccard, abs=0.03)

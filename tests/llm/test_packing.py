@@ -71,7 +71,8 @@ def test_documents_can_be_read_back_from_the_sequences(any_session, byte_tokeniz
     }
     rows, read_back = placed.orderBy("piece").collect(), defaultdict(list)
     for piece in rows:
-        assert piece.start == len(read_back[piece.doc_id]) and (piece.length == 64 or not piece.piece)
+        assert piece.start == len(read_back[piece.doc_id])
+        assert piece.length == 64 or piece.piece == 0
         read_back[piece.doc_id] += sequences[piece.sequence_id][piece.offset :][: piece.length]
     encode = Tokenizer.from_file(byte_tokenizer).encode
     assert read_back == {doc_id: [*encode(text or "").ids, 0] for doc_id, text in enumerate(texts)}

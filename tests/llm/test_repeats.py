@@ -86,7 +86,8 @@ def test_a_repeated_row_is_not_a_repeat_of_itself(spark):
     text = prose(4, 12_000)
     rows = [(1, text), (1, text), (None, text), (2, text[:500]), (1, text), (2, text[:150])]
     found = remove_repeats(documents(spark, rows)).collect()
-    assert sorted((row.doc_id, len(row.kept)) for row in found) == [(1, len(text))] * 3 + [(2, 0)] * 2
+    left = sorted((row.doc_id, len(row.kept)) for row in found)
+    assert left == [(1, len(text))] * 3 + [(2, 0)] * 2
 
 
 def test_empty_table(spark):

@@ -46,4 +46,5 @@ def test_job_equals_the_library_on_the_sample(spark, sample_dir, word_tokenizer)
     docs = pq.read_table(f"{sample_dir}/documents.parquet").to_pydict()
     counts = by_library(word_tokenizer, docs["text"])
     found = token_totals(spark, sample_dir).select("doc_id", "n_tokens", "over_limit").collect()
-    assert sorted(map(tuple, found)) == [(*pair, pair[1] > 2048) for pair in zip(docs["doc_id"], counts)]
+    expected = [(doc_id, count, count > 2048) for doc_id, count in zip(docs["doc_id"], counts)]
+    assert sorted(map(tuple, found)) == expected

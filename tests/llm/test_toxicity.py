@@ -21,7 +21,8 @@ spellings = st.lists(st.text("abé", min_size=1, max_size=11), max_size=25)
 
 
 def scores(spark, texts, model=MODEL) -> list[float]:
-    return [row.score for row in score_toxicity(documents(spark, enumerate(texts)), model).collect()]
+    scored = score_toxicity(documents(spark, enumerate(texts)), model)
+    return [row.score for row in scored.collect()]
 
 
 def labels(spark, rows):
