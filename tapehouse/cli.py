@@ -49,7 +49,8 @@ def _open(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def _adopt(spark: SparkSession, args: Namespace) -> DataFrame:
     """Take over the bar and tick folders that another program wrote, and describe them."""
-    return MarketStore.adopt(spark, args.root, zone=args.zone, measure_type=args.measure_type).describe()
+    store = MarketStore.adopt(spark, args.root, zone=args.zone, measure_type=args.measure_type)
+    return store.describe()
 
 
 def _save(spark: SparkSession, args: Namespace) -> DataFrame:

@@ -17,7 +17,7 @@ RUN = (*BAR.series, "lookback")
 
 
 def equity_curves(bars: DataFrame, lookbacks: Sequence[int], fee_rate: float) -> DataFrame:
-    """For each series, lookback and bar: the units ``traded``, ``fee``, ``position`` and ``equity``.
+    """Per series, lookback and bar: the units ``traded``, ``fee``, ``position`` and ``equity``.
 
     A close above the previous ``lookback`` closes makes the target position 1, and one below them
     all -1. A changed target is filled at the next bar's open, for a fee per unit of ``fee_rate``
@@ -83,5 +83,6 @@ def run_results(curves: DataFrame) -> DataFrame:
 
 def _signal(lookback: int, window: WindowSpec) -> Column:
     close, previous = F.col("close_price"), window.rowsBetween(-lookback, -1)
-    side = F.when(close > F.max(close).over(previous), 1).when(close < F.min(close).over(previous), -1)
+    highest, lowest = F.max(close).over(previous), F.min(close).over(previous)
+    side = F.when(close > highest, 1).when(close < lowest, -1)
     return F.when(F.lag(close, lookback).over(window).isNotNull(), side)

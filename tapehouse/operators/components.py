@@ -22,7 +22,7 @@ _TASK_EDGES = 250_000
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """Label each end of the edges (bigint ``node``, ``neighbour``) with a node of its ``component``.
+    """Label each end of the edges (bigints ``node`` and ``neighbour``) with its ``component``.
 
     Every pass merges each node into its neighbour of lowest priority and drops the edges that
     vanish. Priorities are drawn anew for each pass, so even a long chain shrinks by a constant

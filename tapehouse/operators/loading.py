@@ -77,7 +77,7 @@ def warmup_rows(
 def rows_as_of(
     source: RowSource, requests: DataFrame, kind: Kind, zone: str = DEFAULT_ZONE
 ) -> DataFrame:
-    """For each request, the last price (with a tick's best quotes) by ``range_end``, and its age."""
+    """Per request, the last price (with a tick's best quotes) by ``range_end``, and its age."""
     probes = requests_for(requests, kind, zone).selectExpr(
         "request_id", *kind.series, "range_end AS as_of"
     )

@@ -78,8 +78,8 @@ def trading_costs(ticks: DataFrame, horizon_seconds: int = 60) -> DataFrame:
     mid price, and ``price_impact`` how far the mid price has followed a horizon later.
     """
     horizon = times.seconds(horizon_seconds)
-    two_sided = quoted("last_price", "bid_price_1", "ask_price_1") & F.expr("bid_price_1 < ask_price_1")
-    usable = ticks.where(finite("volume") & two_sided).select(
+    two_sided = quoted("bid_price_1", "ask_price_1") & F.expr("bid_price_1 < ask_price_1")
+    usable = ticks.where(finite("volume") & quoted("last_price") & two_sided).select(
         *INSTRUMENT,
         *TIME_ORDER,
         wide("volume").alias("volume"),

@@ -36,7 +36,7 @@ def stream_feed_health(spark: SparkSession, data_dir: str) -> DataFrame:
 def _replayed_into(
     table_type: type[live_tables.LiveTable], spark: SparkSession, data_dir: str
 ) -> DataFrame:
-    # Each delivery brings days of ticks for most instruments, so finer partitions would save nothing.
+    # A delivery brings days of ticks for most instruments, so finer partitions would not help.
     table = table_type(spark, scratch_path(spark, "live-table"), partition_seconds=DAY, buckets=2)
     deliveries = feeds.split_deliveries(Inputs(spark, data_dir).feed(TICK), DELIVERIES)
     feeds.replay(deliveries, TICK, scratch_path(spark, "inbox"), table.start)

@@ -111,11 +111,8 @@ def erase_time_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     def erase(kind: Kind) -> DataFrame:
         ranges = loading.requests_for(inputs.table("load_requests"), kind, store.zone)
         removed, left = store.of(kind).erase_ranges(ranges), reopened(store).of(kind)
-        return (
-            removed.join(upkeep.row_counts(left.rows(), left, "rows_after"), list(kind.series), "full")
-            .fillna(0)
-            .join(left.overview(), list(kind.series), "left")
-        )
+        after, series = upkeep.row_counts(left.rows(), left, "rows_after"), list(kind.series)
+        return removed.join(after, series, "full").fillna(0).join(left.overview(), series, "left")
 
     return for_both_kinds(spark, erase)
 

@@ -13,7 +13,7 @@ from tapehouse.sources.tables import PartitionedTable
 class RowIds:
     """The lowest id that a table has never used, noted in a small file before rows are written.
 
-    A stop can therefore waste ids but not repeat one. Without a readable note, the table is scanned.
+    So a stop can waste ids but not repeat one. Without a readable note, the table is scanned.
     """
 
     def __init__(self, notes: Folder, name: str, table: PartitionedTable) -> None:

@@ -21,6 +21,6 @@ def fixed_settings(folder: Folder, defaults: Mapping[str, Any], **wanted: Any) -
         folder.write_text(SETTINGS_FILE, json.dumps({**defaults, **chosen}, indent=2))
     recorded = json.loads(folder.read_text(SETTINGS_FILE))
     for name, value in chosen.items():
-        if value != recorded.get(name):
-            raise ValueError(f"{folder.path} was created with {name} {recorded.get(name)}, not {value}")
+        if value != (fixed := recorded.get(name)):
+            raise ValueError(f"{folder.path} was created with {name} {fixed}, not {value}")
     return recorded

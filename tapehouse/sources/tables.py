@@ -94,7 +94,7 @@ class PartitionedTable:
     def read(
         self, scope: Scope = Scope(), file_columns: Sequence[str] = (), helpers: Sequence[str] = ()
     ) -> DataFrame:
-        """The rows in ``scope``, with any fields of ``_metadata``, ``SEGMENT`` and ``MINUTE_NO``."""
+        """The rows in ``scope``; ``_metadata`` fields, ``SEGMENT`` or ``MINUTE_NO`` on request."""
         rows = self._scan(scope.partitions)
         if scope.minutes:
             minute = F.col(MINUTE_NO)
@@ -105,7 +105,7 @@ class PartitionedTable:
         return self._as_declared(rows, [*(f"_metadata.{name}" for name in file_columns), *helpers])
 
     def scope_of(self, wanted: DataFrame, span: tuple[str, str] | None = None) -> Scope:
-        """A scope for the partitions or segments in ``wanted``, which should be cheap to compute."""
+        """A scope for the partitions or segments in ``wanted``, which is evaluated."""
         return Scope.covering(wanted, [n for n in self.layout.levels if n in wanted.columns], span)
 
     def segments(self) -> DataFrame:
@@ -157,14 +157,13 @@ class PartitionedTable:
             own.remove_from(folder, with_folder=self.layout.segmented)
 
     def _overwrite(self, writer: DataFrameWriter) -> None:
-        writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.folder.path)
+        writer.option("partitionOverwriteMode", "dynamic").parquet(self.folder.path, "overwrite")
 
     def _file_order(
         self, rows: DataFrame, row_count: int | None = None, file_rows: int | None = None
     ) -> SlicedOrder:
-        return SlicedOrder.of(
-            rows, self.layout.columns, self.order, lambda n: file_rows or rows_per_file(n), row_count
-        )
+        keys, order = self.layout.columns, self.order
+        return SlicedOrder.of(rows, keys, order, lambda n: file_rows or rows_per_file(n), row_count)
 
     def _with_new_segments(self, sliced: DataFrame) -> DataFrame:
         first = time.time_ns() // 1_000_000 << _SLICE_BITS
@@ -193,7 +192,7 @@ class PartitionedTable:
         extra = [StructField(MINUTE_NO, LongType())]
         if self._texts:
             extra.append(StructField(_SPELLING, StructType([self.schema[n] for n in self._texts])))
-        labels = {tuple(map(self.layout.label, values)) for values in partitions if None not in values}
+        labels = {tuple(map(self.layout.label, key)) for key in partitions if None not in key}
         rows = (
             self.folder.spark.read.schema(StructType([*self.staged_schema.fields, *extra]))
             .option("basePath", self.folder.path)
@@ -203,7 +202,9 @@ class PartitionedTable:
         # A table without segments may hold a row without a time, in place of a deleted partition.
         return rows if self.layout.segmented else rows.where(f"{self._time} IS NOT NULL")
 
-    def _folders(self, parent: Folder, wanted: Collection[tuple], depth: int = 0) -> Iterator[Folder]:
+    def _folders(
+        self, parent: Folder, wanted: Collection[tuple], depth: int = 0
+    ) -> Iterator[Folder]:
         """The existing folders of the wanted labels; a parent stands for most of its children."""
         below = defaultdict(list)
         for labels in wanted:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tapehouse.operators.statements import run_statement
 from tapehouse.runtime import run_together
-from tapehouse.schema import BAR, DEFAULT_ZONE, KINDS, MEASURE_TYPES, TICK, Kind
+from tapehouse.schema import BAR, DEFAULT_ZONE, KINDS, MEASURE_TYPES, Kind
 from tapehouse.sources.folder import Folder
 from tapehouse.sources.layouts import Layout, respell_folders
 from tapehouse.sources.settings import SETTINGS_FILE, fixed_settings

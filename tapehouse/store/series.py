@@ -112,7 +112,7 @@ class SeriesStore:
     def rows_around(
         self, wanted: DataFrame, span: tuple[str, str] | None = None, helpers: Sequence[str] = ()
     ) -> DataFrame:
-        """At least the rows of the series in ``wanted`` between two of its columns, and few others."""
+        """The rows of the series in ``wanted`` between two of its columns, and few others."""
         self._before_read()
         return self._table.read(self._table.scope_of(wanted, span), (), helpers)
 
@@ -320,9 +320,9 @@ class SeriesStore:
         self._before_write()
         kind, keys = self.kind, list(self.kind.series)
         wanted = Lookup(series.select(*keys).dropna().distinct(), keys)
-        held = self.rows_around(wanted.gathered, helpers=[SEGMENT]).select(*keys, SEGMENT, kind.price)
+        held = self.rows_around(wanted.gathered, helpers=[SEGMENT])
         # An overview row takes part as a row without a segment.
-        parts = wanted.matching(held.unionByName(self.overview().select(*keys), True))
+        parts = wanted.matching(held.unionByName(self.overview(), allowMissingColumns=True))
         parts = parts.groupBy(*keys, SEGMENT).agg(
             F.count(kind.price).alias("priced"), F.count(SEGMENT).alias("rows")
         )
@@ -441,10 +441,11 @@ class SeriesStore:
         if not merged.row_count:
             return
         rows = merged.attach(self.rows_around(merged.gathered, helpers=[SEGMENT]))
+        moved = rows.withColumn(SEGMENT, F.col("target"))
         with self._rewrites.change() as stage:
             run_together(
                 self.spark,
-                lambda: stage(_ROWS, rows.withColumn(SEGMENT, F.col("target")), file_rows=file_rows),
+                lambda: stage(_ROWS, moved, file_rows=file_rows),
                 lambda: stage(_EMPTIED, merged.gathered.where(f"{SEGMENT} != target")),
             )
 
@@ -484,13 +485,13 @@ class SeriesStore:
             self._table.read(to_count).selectExpr(*keys, f"{kind.price} AS stored_price"),
             added.selectExpr(*keys, f"{kind.price} AS added_price"),
         )
-        priced = "if(bool_or(counted), max(overview_count), count(stored_price)) + count(added_price)"
+        priced_before = F.expr("if(bool_or(counted), max(overview_count), count(stored_price))")
         totals = overviews.summarize_offer(
             reduce(partial(DataFrame.unionByName, allowMissingColumns=True), facts),
             kind,
             *(F.max(name).alias(name) for name in OVERVIEW_VALUES),
             *((F.count_if(name) > 0).alias(name) for name in flags),
-            F.expr(priced).alias("priced_rows"),
+            (priced_before + F.count("added_price")).alias("priced_rows"),
         )
         offered, values = F.isnotnull("offered_times"), F.struct("listed", *OVERVIEW_VALUES)
         exact = F.when(offered, F.expr("overview_count = priced_rows")).otherwise(F.col("counted"))

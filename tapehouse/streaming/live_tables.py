@@ -14,7 +14,7 @@ from abc import ABC, abstractmethod
 from collections.abc import Mapping
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -105,7 +105,8 @@ class LatestQuotes(LiveTable):
     }
 
     def _open_tables(self) -> dict[str, FlatTable]:
-        return {_TABLE: FlatTable(self._root / _TABLE, schema_of(**self.columns, batch_id="bigint"))}
+        schema = schema_of(**self.columns, batch_id="bigint")
+        return {_TABLE: FlatTable(self._root / _TABLE, schema)}
 
     def _revise(self, records: DataFrame, epoch: int) -> None:
         contenders = records.select(*self._table.schema.names).union(self._table.read())
@@ -334,7 +335,8 @@ class RecordingRuns(_LedgerTable):
         periods = F.explode(F.array_append("absorbed", F.col(_PERIOD)))
         changed = merged.where(F.col("epoch") == epoch).withColumn(_PERIOD, periods)
         touched = Lookup(changed.select(*partition).distinct(), partition)
-        beside = reach.attach(table.read(table.scope_of(touched.gathered)), "left").where(~reachable)
+        stored = table.read(table.scope_of(touched.gathered))
+        beside = reach.attach(stored, "left").where(~reachable)
         rows = merged.select(*table.schema.names).union(beside.select(*table.schema.names))
         with self._rewrites.change() as stage:
             staged = stage(_TABLE, touched.matching(rows))

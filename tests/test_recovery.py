@@ -90,12 +90,14 @@ def test_compaction_stopped_halfway(spark, store, reopen):
 
 
 @pytest.mark.parametrize(
-    ("job", "left_of_a"), [("compact", 3), ("delete", 0), ("dedupe", 2), ("correct", 2), ("archive", 1)]
+    ("job", "left_of_a"),
+    [("compact", 3), ("delete", 0), ("dedupe", 2), ("correct", 2), ("archive", 1)],
 )
-def test_save_by_an_older_handle_survives_anothers_stopped_job(spark, store, tmp_path, job, left_of_a):
+def test_save_by_an_older_handle_survives_a_stopped_job(spark, store, tmp_path, job, left_of_a):
     store.ticks.append(stored(spark, TICK, [row(1, row_id=7)]))
     store.ticks.append(stored(spark, TICK, [row(1), row(2)]))
-    other, archive = (MarketStore(spark, root).ticks for root in (store.root, str(tmp_path / "old")))
+    other = MarketStore(spark, store.root).ticks
+    archive = MarketStore(spark, str(tmp_path / "archive")).ticks
     jobs = {
         "compact": other.compact,
         "delete": lambda: other.delete("A", "EAST"),
