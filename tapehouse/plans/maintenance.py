@@ -123,9 +123,11 @@ def migrate_bar_store(spark: SparkSession, data_dir: str) -> DataFrame:
     return transfer.migrate_listed(inputs.bars(), inputs.overview(BAR), empty_store(spark).bars)
 
 
-def rezone_bars(spark: SparkSession, data_dir: str, zone: str = "America/New_York") -> DataFrame:
+def rezone_bars(
+    spark: SparkSession, data_dir: str, zone: str = "America/New_York", root: str | None = None
+) -> DataFrame:
     """Copy the stored bars to a new store that keeps its times in ``zone``."""
-    target = empty_store(spark, zone=zone)
+    target = MarketStore(spark, root or scratch_path(spark, "store"), zone)
     return transfer.rezone_bars(Inputs(spark, data_dir).bars(), DEFAULT_ZONE, target.bars)
 
 

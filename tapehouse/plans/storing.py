@@ -74,14 +74,14 @@ def save_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
     return _after_save(Inputs(spark, data_dir), TICK).rows().drop("row_id")
 
 
-def list_bar_overview(spark: SparkSession, data_dir: str) -> DataFrame:
+def list_bar_overview(spark: SparkSession, data_dir: str, report: str | None = None) -> DataFrame:
     """List the bar series with the counts and spans that saving the bar feed leaves."""
-    return _overview_after_save(Inputs(spark, data_dir), BAR)
+    return _overview_after_save(Inputs(spark, data_dir), BAR, report)
 
 
-def list_tick_overview(spark: SparkSession, data_dir: str) -> DataFrame:
+def list_tick_overview(spark: SparkSession, data_dir: str, report: str | None = None) -> DataFrame:
     """List the tick series with the counts and spans that saving the tick feed leaves."""
-    return _overview_after_save(Inputs(spark, data_dir), TICK)
+    return _overview_after_save(Inputs(spark, data_dir), TICK, report)
 
 
 def delete_bars(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -131,11 +131,11 @@ def _after_save(inputs: Inputs, kind: Kind) -> SeriesStore:
     return store
 
 
-def _overview_after_save(inputs: Inputs, kind: Kind) -> DataFrame:
+def _overview_after_save(inputs: Inputs, kind: Kind, report: str | None) -> DataFrame:
     store = _after_save(inputs, kind)
     unknown = store.unknown_series(inputs.exchange_codes())
     if not unknown.isEmpty():
-        report = scratch_path(inputs.spark, "unknown-codes")
+        report = report or scratch_path(inputs.spark, "unknown-codes")
         unknown.write.parquet(report)
         _log.warning("some listed %s series have unknown codes; see %s", kind.name, report)
     return store.overview()
