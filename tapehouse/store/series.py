@@ -299,7 +299,8 @@ class SeriesStore:
         measured = rows if sized_like is None else sized_like
         self._before_read()
         if self._table.folder.child_names():
-            stored = self.rows_around(measured, ("datetime", "datetime")).alias("stored")
+            keys = measured.select(*self.kind.key)
+            stored = self.rows_around(keys, ("datetime", "datetime")).alias("stored")
             same = all_of(F.expr(f"new.{n} <=> stored.{n}") for n in (*self.kind.key, "row_id"))
             rows = rows.alias("new").join(stored, same, "left_anti")
         self.append(rows, measured)
