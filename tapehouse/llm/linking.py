@@ -30,10 +30,11 @@ from tapehouse.llm.arrays import (
     ranges,
     slices,
 )
-from tapehouse.llm.frames import materialise
+from tapehouse.llm.frames import lookup, materialise
 from tapehouse.operators.components import connected_components
 
 _QUOTAS = (2, 16, np.inf)
+_TILE = ("bucket", "row", "column")
 _PAIRS_AT_ONCE = 1 << 17
 
 
@@ -68,7 +69,8 @@ def similarity_classes(
     shared = postings.groupBy("bucket").agg(F.count("*").alias("members")).where("members > 1")
     columns = F.ceil(F.col("members") / tile_size)
     members = materialise(
-        postings.join(shared, "bucket")
+        lookup(shared, "bucket")
+        .attach(postings)
         .join(items.select("id", "size", "sketch"), "id")
         .select("bucket", "id", "size", "sketch", columns.alias("columns"))
     )
@@ -76,7 +78,7 @@ def similarity_classes(
     def propose(tiles: DataFrame, quota: float) -> DataFrame:
         tile = F.collect_list(F.struct("id", "size", "sketch", "component", "asks", "answers"))
         closest = partial(_closest, similarity=similarity, quota=quota)
-        gathered = tiles.groupBy("bucket", "row", "column").agg(tile.alias("tile"))
+        gathered = tiles.repartition(*_TILE).groupBy(*_TILE).agg(tile.alias("tile"))
         schema = "bucket long, low long, high long, has_more boolean"
         return materialise(gathered.mapInArrow(closest, schema))
 
@@ -90,10 +92,11 @@ def similarity_classes(
     components = _components(verdicts)
     unsettled = proposals.where("has_more").select("bucket").union(sliced.select("bucket"))
     for quota in _QUOTAS[1:]:
-        if unsettled.isEmpty():
+        open_buckets = lookup(unsettled.distinct(), "bucket")
+        if not open_buckets.row_count:
             break
         labelled = (
-            members.join(unsettled.distinct(), "bucket", "left_semi")
+            open_buckets.matching(members)
             .join(components, "id", "left")
             .withColumn("component", F.coalesce("component", "id"))
         )
@@ -150,7 +153,7 @@ def _outsiders_against_all(members: DataFrame, tile_size: int) -> DataFrame:
     answering = along("rows", lambda row: (row, own_column), asks=False)
     asking = along("columns", lambda column: (own_row, column), asks=True)
     seats = F.when(F.expr("component = largest"), answering).otherwise(F.concat(answering, asking))
-    seated = members.join(divided, "bucket").select(*members.columns, F.inline(seats))
+    seated = lookup(divided, "bucket").attach(members).select(*members.columns, F.inline(seats))
     return seated.withColumn("answers", ~F.col("asks"))
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tapehouse.llm.arrays import binary_rows, mix, owners, slices
 from tapehouse.llm.darts import dart_signatures
-from tapehouse.llm.frames import identified_texts, materialise
+from tapehouse.llm.frames import identified_texts, lookup, materialise
 from tapehouse.llm.linking import Similarity, similarity_classes
 from tapehouse.llm.words import WordReader
 from tapehouse.operators.keyed import first_per_key
@@ -62,12 +62,18 @@ def near_duplicate_classes(
     linked = similarity_classes(
         distinct.where("size > 0"), F.col("bands"), similarity, fetch, tile_size
     )
-    lowest = linked.groupBy("component").agg(F.min("id").alias("lowest"))
-    classes = distinct.join(linked.join(lowest, "component"), "id", "left").select(
-        "digest", F.coalesce("lowest", "id").alias("class_id")
+    lowest = lookup(linked.groupBy("component").agg(F.min("id").alias("lowest")), "component")
+    classes = (
+        signed.groupBy("digest")
+        .agg(F.min("id").alias("id"), F.count("*").alias("copies"))
+        .join(lowest.attach(linked), "id", "left")
+        .where("copies > 1 OR lowest < id")
+        .select("digest", F.coalesce("lowest", "id").alias("lowest"))
     )
-    return signed.join(classes, "digest").selectExpr(
-        "id AS doc_id", "class_id", "id = class_id AS kept"
+    return (
+        lookup(classes, "digest")
+        .attach(signed, "left")
+        .selectExpr("id AS doc_id", "nvl(lowest, id) AS class_id", "id = nvl(lowest, id) AS kept")
     )
 
 
