@@ -22,6 +22,7 @@ from tapehouse.llm.words import WordReader
 
 # The filter has a 64-bit word per seed, between 1 and 32 MiB. When full, it only lets more through.
 _FILTER_WORD_BITS = (17, 22)
+_ITEMS_PER_PARTITION = 5_000
 _TILE = pa.struct([(name, pa.int32()) for name in ("item_start", "doc_start", "length")])
 _OVERLAPS = (
     "doc_id long, item_id long, coverage double,"
@@ -41,7 +42,10 @@ def find_overlaps(
     Repeated items count once, and different texts under one item id, null included, are separate
     items. Documents without an id are left out; rows that share an id are one document.
     """
-    rows = benchmark.select(F.col("item_id").cast("long"), clean_text().alias("text")).distinct()
+    # Shuffles are sized for the corpus, and would scatter the benchmark over as many tiny files.
+    parts = benchmark.count() // _ITEMS_PER_PARTITION + 1
+    rows = benchmark.select(F.col("item_id").cast("long"), clean_text().alias("text"))
+    rows = rows.distinct().coalesce(parts)
     items = materialise(
         rows.withColumn("item", F.xxhash64("item_id", "text")).mapInArrow(
             partial(_read_items, size=min_tile),
@@ -60,12 +64,14 @@ def find_overlaps(
     )
 
     # One item may have leaked into a large share of all documents, hence the lookups.
-    suspects = lookup(_telling(seeds, min_tile), "seed").attach(hits).select("doc_id", "item")
+    counted = lookup(seeds.groupBy("seed").count().coalesce(parts), "seed").attach(seeds)
+    telling = lookup(_telling(counted, min_tile).coalesce(parts), "seed")
+    suspects = telling.attach(hits).select("doc_id", "item")
     distinct_seeds = seeds.groupBy("item", "needed", "seed").agg(
         F.min("item_place").alias("item_place")
     )
     shared = (
-        lookup(distinct_seeds, "item")
+        lookup(distinct_seeds.coalesce(parts), "item")
         .attach(suspects.distinct())
         .join(hits, ["doc_id", "seed"])
         .groupBy("doc_id", "item", "needed")
@@ -99,13 +105,12 @@ def flag_contaminated(docs: DataFrame, overlaps: DataFrame) -> DataFrame:
     )
 
 
-def _telling(seeds: DataFrame, size: int) -> DataFrame:
+def _telling(counted: DataFrame, size: int) -> DataFrame:
     """The seeds of each item of which a document must hold at least one to cover enough of it.
 
-    An item's commonest seeds are left out as long as they cannot cover enough by themselves. So an
-    instruction that opens every item does not pair each document that holds it with all items.
+    An item's seeds of highest ``count`` are left out as long as they cannot cover enough alone. So
+    an instruction that opens every item does not pair each document that holds it with all items.
     """
-    counted = lookup(seeds.groupBy("seed").count(), "seed").attach(seeds)
     word = F.explode(F.sequence("item_place", F.col("item_place") + size - 1))
     commonest_first = Window.partitionBy("item").orderBy(F.desc("most"))
     limits = (
