@@ -55,7 +55,7 @@ class Scope:
 
     def narrow(self, rows: DataFrame, columns: Sequence[str], time: str) -> DataFrame:
         """Apply the scope to any table, as filters that its source can use to skip data."""
-        rows = rows.where(leading_values_filter(columns, self.partitions))
+        rows = rows.where(_values_filter(columns, self.partitions))
         spans = [
             (F.col(time) >= start_of_period(first, MINUTE))
             & (F.col(time) < start_of_period(last + 1, MINUTE))
@@ -64,7 +64,15 @@ class Scope:
         return rows.where(any_of(spans)) if spans else rows
 
 
-def leading_values_filter(columns: Sequence[str], partitions: Collection[tuple]) -> str:
+def combinations_filter(columns: Sequence[str], partitions: Collection[tuple]) -> str:
+    """SQL that picks out partitions by their leading columns taken together, to prune folders."""
+    depth = min(map(len, partitions), default=0)
+    together = f"concat_ws('/', {', '.join(columns[:depth])})"
+    joined = [("/".join(map(str, values[:depth])),) for values in partitions]
+    return _values_filter([together] if depth else [], joined)
+
+
+def _values_filter(columns: Sequence[str], partitions: Collection[tuple]) -> str:
     """SQL that holds for at least these partitions. Text is given as bytes, to need no quoting."""
 
     def one_of(name: str, values: set) -> str:
