@@ -1,12 +1,14 @@
 """Connecting items that share a hash bucket and prove to be similar, without listing all pairs.
 
-Only connectivity is wanted, so a pair matters only while its ends are not yet connected. Each pass
-lets an item propose its closest few partners by sketch, verifies those, and merges components.
-First every item proposes two, from its own slice of a bucket, which connects a crowd of near copies
-with a number of checks linear in its size. Then only items outside a bucket's largest component
-propose, against the whole bucket and with a larger quota. The last pass has no quota, so the
-classes are exactly those that verifying every pair would give. Large buckets are cut into tiles of
-bounded size, which are spread over tasks.
+Only connectivity is wanted, so a pair matters only while its ends are not yet connected.
+
+1. Every item proposes the two partners with the closest sketches in its own slice of a bucket, and
+   these pairs are verified. That connects a crowd of near copies with a linear number of checks.
+2. In buckets that are still divided, the items outside the largest component meet all the others,
+   in tiles of bounded size. A tile verifies its pairs in place, and reports only the components
+   that it joins.
+
+The classes are exactly those that verifying every pair of every bucket would give.
 """
 
 from __future__ import annotations
@@ -20,22 +22,18 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tapehouse.llm.arrays import (
-    flat_bytes,
-    list_field,
-    list_lengths,
-    mix,
-    offsets_of,
-    owners,
-    ranges,
-    slices,
-)
+from tapehouse.llm.arrays import flat_bytes, list_lengths, mix, offsets_of, owners, ranges, slices
 from tapehouse.llm.frames import lookup, materialise
-from tapehouse.operators.components import connected_components
+from tapehouse.operators.components import connected_components, lowest_connected
 
-_QUOTAS = (2, 16, np.inf)
+_PROPOSALS = 2
 _TILE = ("bucket", "row", "column")
-_PAIRS_AT_ONCE = 1 << 17
+# A text takes one more of a tile's places for every so many bytes.
+_BYTES_PER_PLACE = 8192
+_SKETCHES_AT_ONCE, _CHECKS_AT_ONCE = 1 << 17, 256
+
+# Tells for two arrays of indexes into some texts whether each pair of texts is similar.
+Check = Callable[[np.ndarray, np.ndarray], np.ndarray]
 
 
 @dataclass(frozen=True)
@@ -43,13 +41,23 @@ class Similarity:
     """When two items of one bucket are linked.
 
     Their sketches must differ in at most ``max_bits`` bits, the smaller size must be at least
-    ``min_size_ratio`` of the larger, and ``verify`` must accept their texts. It takes two lists of
-    up to 256 texts and returns a boolean for each pair.
+    ``min_size_ratio`` of the larger, and their texts must pass the check that ``prepare`` makes.
     """
 
     max_bits: int
     min_size_ratio: float
-    verify: Callable[[list[str], list[str]], np.ndarray]
+    prepare: Callable[[list[str]], Check]
+
+    def plausible(self, members: pa.RecordBatch, own: np.ndarray, other: np.ndarray) -> tuple:
+        """Those pairs of members that are not connected but could be linked, with their bits."""
+        sizes, components = members["size"].to_numpy(), members["component"].to_numpy()
+        smaller, larger = (pick(sizes[own], sizes[other]) for pick in (np.minimum, np.maximum))
+        fitting = smaller >= self.min_size_ratio * larger - 1e-9
+        undecided = fitting & (components[own] != components[other])
+        own, other = own[undecided], other[undecided]
+        sketches = flat_bytes(members["sketch"])[0].view(np.uint64).reshape(len(members), -1)
+        bits = np.bitwise_count(sketches[own] ^ sketches[other]).sum(axis=1)
+        return tuple(values[bits <= self.max_bits] for values in (own, other, bits))
 
 
 def similarity_classes(
@@ -66,82 +74,120 @@ def similarity_classes(
     of ``items`` into rows of ``id`` and ``text``, and is called once.
     """
     postings = items.select("id", F.explode(buckets).alias("bucket"))
-    shared = postings.groupBy("bucket").agg(F.count("*").alias("members")).where("members > 1")
-    columns = F.ceil(F.col("members") / tile_size)
+    shared = postings.groupBy("bucket").count().where("count > 1")
     members = materialise(
         lookup(shared, "bucket")
         .attach(postings)
         .join(items.select("id", "size", "sketch"), "id")
-        .select("bucket", "id", "size", "sketch", columns.alias("columns"))
+        .selectExpr("bucket", "id", "size", "sketch", f"ceil(count / {tile_size}) AS slices")
     )
-
-    def propose(tiles: DataFrame, quota: float) -> DataFrame:
-        tile = F.collect_list(F.struct("id", "size", "sketch", "component", "asks", "answers"))
-        closest = partial(_closest, similarity=similarity, quota=quota)
-        gathered = tiles.repartition(*_TILE).groupBy(*_TILE).agg(tile.alias("tile"))
-        schema = "bucket long, low long, high long, has_more boolean"
-        return materialise(gathered.mapInArrow(closest, schema))
-
-    proposals = propose(_own_slices(members), _QUOTAS[0])
-    sliced = members.where("columns > 1")
-    involved = proposals.select(F.explode(F.array("low", "high")).alias("id"))
+    proposals = materialise(
+        _own_slices(members).mapInArrow(
+            partial(_propose, similarity=similarity),
+            "bucket long, node long, neighbour long, has_more boolean",
+        )
+    )
+    sliced = members.where("slices > 1")
+    involved = proposals.select(F.explode(F.array("node", "neighbour")).alias("id"))
     involved = involved.union(sliced.select("id")).distinct()
     texts = materialise(fetch(items.join(involved, "id", "left_semi")))
+    pairs = proposals.select("node", "neighbour").distinct()
+    components = _components(_verified(pairs, texts, similarity))
 
-    verdicts = _verified(proposals.select("low", "high").distinct(), texts, similarity)
-    components = _components(verdicts)
     unsettled = proposals.where("has_more").select("bucket").union(sliced.select("bucket"))
-    for quota in _QUOTAS[1:]:
-        open_buckets = lookup(unsettled.distinct(), "bucket")
-        if not open_buckets.row_count:
-            break
-        labelled = (
-            open_buckets.matching(members)
-            .join(components, "id", "left")
-            .withColumn("component", F.coalesce("component", "id"))
-        )
-        proposals = propose(_outsiders_against_all(materialise(labelled), tile_size), quota)
-        if proposals.isEmpty():
-            break
-        pairs = proposals.select("low", "high").distinct()
-        latest = _verified(pairs.join(verdicts, pairs.columns, "left_anti"), texts, similarity)
-        verdicts = verdicts.union(latest)
-        if not latest.where("linked").isEmpty():
-            components = _components(verdicts)
-        unsettled = proposals.where("has_more").select("bucket")
-    return components
+    unsettled = lookup(unsettled.distinct(), "bucket")
+    if not unsettled.row_count:
+        return components
+    labelled = texts.join(components, "id", "left").selectExpr(
+        "id", "text", "nvl(component, id) AS component"
+    )
+    joins = (
+        _outsiders_against_all(unsettled.matching(members).join(labelled, "id"), tile_size)
+        .repartition(*_TILE)
+        .groupBy(*_TILE)
+        .applyInArrow(lambda tile: _join_components(tile, similarity), "node long, neighbour long")
+    )
+    return _components(joins.union(components))
+
+
+def _components(links: DataFrame) -> DataFrame:
+    return connected_components(links).selectExpr("node AS id", "component")
 
 
 def _slice_of(count: str, *salt: str) -> Column:
-    """One of ``count`` slices. Items that meet in one bucket tend to meet in the others too, so
-    that they propose the same pairs there."""
+    """One of ``count`` slices; items that meet in one bucket tend to meet in the others too."""
     return F.floor(F.pmod(F.xxhash64("id", *salt), F.lit(1 << 30)) / (1 << 30) * F.col(count))
 
 
 def _own_slices(members: DataFrame) -> DataFrame:
-    """Tiles in which each member meets the others of its own slice of the bucket.
+    """The members of each slice. Large buckets are sliced in two ways, to tie slices together."""
+    ways = F.sequence(F.lit(0), (F.col("slices") > 1).cast("int"))
+    return (
+        members.withColumn("row", F.explode(ways))
+        .withColumn("column", _slice_of("slices", "row"))
+        .repartition(*_TILE)
+        .groupBy(*_TILE)
+        .agg(F.expr("collect_list(struct(id, size, sketch, id AS component)) AS members"))
+    )
+
+
+def _propose(batches: Iterable[pa.RecordBatch], similarity: Similarity) -> Iterator[pa.RecordBatch]:
+    """For each member, the closest plausible partners in its slice, and whether it has more."""
+    for batch in batches:
+        members = pa.RecordBatch.from_struct_array(batch["members"].flatten())
+        ids, sizes = members["id"].to_numpy(), list_lengths(batch["members"])
+        row, firsts = owners(sizes), offsets_of(sizes)
+        load = np.cumsum(sizes[row]) // _SKETCHES_AT_ONCE
+
+        for some in np.split(np.arange(len(ids)), np.flatnonzero(np.diff(load)) + 1):
+            met = sizes[row[some]]
+            own, other, bits = similarity.plausible(
+                members, np.repeat(some, met), ranges(firsts[row[some]], met)
+            )
+            # Ties go by a hash of the pair: alike in every bucket, yet favouring no single item.
+            draw = mix(mix(ids[own].view(np.uint64)) + ids[other].view(np.uint64))
+            counts = np.unique(own, return_counts=True)[1]
+            leading = ranges(0, counts) < _PROPOSALS
+            chosen = np.lexsort((draw >> 16 | bits << 48, own))[leading]
+            node, neighbour = np.sort([ids[own[chosen]], ids[other[chosen]]], axis=0)
+            yield pa.record_batch(
+                {
+                    "bucket": batch["bucket"].take(row[own[chosen]]),
+                    "node": node,
+                    "neighbour": neighbour,
+                    "has_more": np.repeat(counts > _PROPOSALS, counts)[leading],
+                }
+            )
 
-    A bucket of several slices is sliced in two unrelated ways, which ties the slices together.
-    """
-    ways = F.sequence(F.lit(0), (F.col("columns") > 1).cast("int"))
-    place = {"column": _slice_of("columns", "row"), "component": F.col("id")}
-    roles = {"asks": F.lit(True), "answers": F.lit(True)}
-    return members.withColumn("row", F.explode(ways)).withColumns(place | roles)
+
+def _verified(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    ends, sides = pairs.columns, [f"{end}_text" for end in pairs.columns]
+
+    def verify(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, sides, max_rows=_CHECKS_AT_ONCE):
+            check = similarity.prepare([text for side in sides for text in batch[side].to_pylist()])
+            yield batch.select(ends).filter(check(*np.arange(2 * len(batch)).reshape(2, -1)))
+
+    for end, side in zip(ends, sides):
+        pairs = pairs.join(texts.toDF(end, side), end)
+    # An original is in a pair with each of its copies, so the pairs are dealt out anew.
+    return pairs.repartition(*ends).mapInArrow(verify, "node long, neighbour long")
 
 
 def _outsiders_against_all(members: DataFrame, tile_size: int) -> DataFrame:
     """A grid of tiles per bucket: rows of those outside its largest component, columns of all."""
+    places = F.sum(F.expr(f"1 + octet_length(text) DIV {_BYTES_PER_PLACE}"))
     divided = (
         members.groupBy("bucket", "component")
-        .count()
+        .agg(places.alias("places"))
         .groupBy("bucket")
         .agg(
-            F.max(F.struct("count", "component")).component.alias("largest"),
-            F.ceil((F.sum("count") - F.max("count")) / tile_size).alias("rows"),
+            F.max(F.struct("places", "component")).component.alias("largest"),
+            F.ceil((F.sum("places") - F.max("places")) / tile_size).alias("rows"),
+            F.ceil(F.sum("places") / tile_size).alias("columns"),
         )
         .where("rows > 0")
     )
-    own_row, own_column = _slice_of("rows"), _slice_of("columns")
 
     def along(count: str, place: Callable[[Column], tuple[Column, Column]], asks: bool) -> Column:
         def seat(index: Column) -> Column:
@@ -150,71 +196,25 @@ def _outsiders_against_all(members: DataFrame, tile_size: int) -> DataFrame:
 
         return F.transform(F.sequence(F.lit(0), F.col(count) - 1), seat)
 
-    answering = along("rows", lambda row: (row, own_column), asks=False)
-    asking = along("columns", lambda column: (own_row, column), asks=True)
+    answering = along("rows", lambda row: (row, _slice_of("columns")), asks=False)
+    asking = along("columns", lambda column: (_slice_of("rows"), column), asks=True)
     seats = F.when(F.expr("component = largest"), answering).otherwise(F.concat(answering, asking))
-    seated = lookup(divided, "bucket").attach(members).select(*members.columns, F.inline(seats))
-    return seated.withColumn("answers", ~F.col("asks"))
-
-
-def _closest(
-    batches: Iterable[pa.RecordBatch], similarity: Similarity, quota: float
-) -> Iterator[pa.RecordBatch]:
-    """For each member that asks, the ``quota`` closest in its tile that could be linked to it."""
-    for batch in batches:
-        tiles = batch["tile"]
-        ids, sizes, components = (list_field(tiles, name) for name in ("id", "size", "component"))
-        members, tile = tiles.flatten(), owners(list_lengths(tiles))
-        sketches = flat_bytes(members.field("sketch"))[0].view(np.uint64).reshape(len(ids), -1)
-        askers, answerers = (
-            np.flatnonzero(members.field(role).to_numpy(zero_copy_only=False))
-            for role in ("asks", "answers")
-        )
-        offered = np.bincount(tile[answerers], minlength=len(tiles))
-        first_offered = offsets_of(offered)
-        load = np.cumsum(offered[tile[askers]]) // _PAIRS_AT_ONCE
-
-        for some in np.split(askers, np.flatnonzero(np.diff(load)) + 1):
-            own = np.repeat(some, offered[tile[some]])
-            other = answerers[ranges(first_offered[tile[some]], offered[tile[some]])]
-            smaller, larger = (pick(sizes[own], sizes[other]) for pick in (np.minimum, np.maximum))
-            fitting = smaller >= similarity.min_size_ratio * larger - 1e-9
-            open_pairs = fitting & (components[own] != components[other])
-            own, other = own[open_pairs], other[open_pairs]
-            bits = np.bitwise_count(sketches[own] ^ sketches[other]).sum(axis=1)
-            close = bits <= similarity.max_bits
-            own, other = own[close], other[close]
-
-            # Ties go by a hash of the pair: alike in every bucket, yet favouring no single item.
-            draw = mix(mix(ids[own].view(np.uint64)) + ids[other].view(np.uint64))
-            order = np.lexsort((draw >> 16 | bits[close] << 48, own))
-            counts = np.unique(own, return_counts=True)[1]
-            within = ranges(0, counts) < quota
-            own, other = own[order[within]], other[order[within]]
-            yield pa.record_batch(
-                {
-                    "bucket": batch["bucket"].take(tile[own]),
-                    "low": np.minimum(ids[own], ids[other]),
-                    "high": np.maximum(ids[own], ids[other]),
-                    "has_more": np.repeat(counts > quota, counts)[within],
-                }
-            )
-
-
-def _verified(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    def verify(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sides = "low_text", "high_text"
-        for batch in slices(batches, sides, max_rows=256):
-            linked = similarity.verify(*(batch[side].to_pylist() for side in sides))
-            yield batch.select(["low", "high"]).append_column("linked", pa.array(linked))
-
-    for end in ("low", "high"):
-        pairs = pairs.join(texts.toDF(end, f"{end}_text"), end)
-    # An original is in a pair with each of its copies, so the pairs are dealt out anew.
-    spread = pairs.repartition("low", "high")
-    return materialise(spread.mapInArrow(verify, "low long, high long, linked boolean"))
-
-
-def _components(verdicts: DataFrame) -> DataFrame:
-    links = verdicts.where("linked").selectExpr("low AS node", "high AS neighbour")
-    return connected_components(links).selectExpr("node AS id", "component")
+    return lookup(divided, "bucket").attach(members).select(*members.columns, F.inline(seats))
+
+
+def _join_components(tile: pa.Table, similarity: Similarity) -> pa.Table:
+    """Verify a tile's pairs, closest first; return an edge per component that is absorbed."""
+    (members,) = tile.combine_chunks().to_batches()
+    asks = members["asks"].to_numpy(zero_copy_only=False)
+    *pairs, bits = similarity.plausible(members, *np.nonzero(np.outer(asks, ~asks)))
+    involved, pairs = np.unique(np.array(pairs)[:, np.argsort(bits)], return_inverse=True)
+    names, label = np.unique(members["component"].to_numpy()[involved], return_inverse=True)
+    pairs, joined = pairs.reshape(2, -1), np.arange(len(names))
+
+    check = pairs.size and similarity.prepare(members["text"].take(involved).to_pylist())
+    while pairs.size:
+        some, pairs = np.split(pairs, [_CHECKS_AT_ONCE], axis=1)
+        if (links := some[:, check(*some)]).size:
+            joined = lowest_connected(*joined[label[links]], len(names))[joined]
+            pairs = pairs[:, np.not_equal(*joined[label[pairs]])]
+    return pa.table({"node": names, "neighbour": names[joined]}).filter(names != names[joined])

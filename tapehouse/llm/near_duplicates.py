@@ -11,15 +11,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tapehouse.llm.arrays import binary_rows, mix, owners, slices
+from tapehouse.llm.arrays import binary_rows, mix, offsets_of, owners, ranges, slices
 from tapehouse.llm.darts import dart_signatures
 from tapehouse.llm.frames import identified_texts, lookup, materialise
-from tapehouse.llm.linking import Similarity, similarity_classes
+from tapehouse.llm.linking import Check, Similarity, similarity_classes
 from tapehouse.llm.words import WordReader
 from tapehouse.operators.keyed import first_per_key
 
-# A shingle's key is the index of its text, of which there are at most 256, and 56 bits of hash.
-_TEXT_BITS, _HASH_BITS = 8, 56
+# Shingles are sorted by a key that has the index of their text above their hash.
+_TEXT_BITS = 8
 _SKETCH_DEVIATIONS = 4.5
 
 
@@ -57,7 +57,7 @@ def near_duplicate_classes(
     similarity = Similarity(
         _sketch_tolerance(bands * band_size, threshold),
         threshold,
-        lambda some, others: shingler.jaccard(some, others) >= threshold - 1e-12,
+        partial(shingler.check, threshold=threshold),
     )
     linked = similarity_classes(
         distinct.where("size > 0"), F.col("bands"), similarity, fetch, tile_size
@@ -78,27 +78,34 @@ def near_duplicate_classes(
 
 
 class _Shingler:
-    """Turns up to 256 texts at a time into weighted sets of shingles."""
+    """Turns texts into weighted sets of shingles."""
 
     def __init__(self, words: int) -> None:
         self._words = words
         self._reader = WordReader()
 
-    def weighted(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def weighted(self, texts: list[str], text_bits: int) -> tuple[np.ndarray, ...]:
         """The sorted keys of all shingles, the index of each one's text, and their weights."""
         hashes, counts = self._reader.read(texts).shingles(self._words, pad=True)
-        keys = owners(counts).view(np.uint64) << _HASH_BITS | hashes >> _TEXT_BITS
+        keys = owners(counts).view(np.uint64) << (64 - text_bits) | hashes >> text_bits
         keys, occurrences = np.unique(keys, return_counts=True)
-        return keys, (keys >> _HASH_BITS).view(np.int64), 1 + np.log(occurrences)
+        return keys, (keys >> (64 - text_bits)).view(np.int64), 1 + np.log(occurrences)
 
-    def jaccard(self, some: list[str], others: list[str]) -> np.ndarray:
-        keys, pair, weights = self.weighted(some)
-        other_keys, other_pair, other_weights = self.weighted(others)
-        at = np.searchsorted(other_keys, keys).clip(max=len(other_keys) - 1)
-        common = np.minimum(weights, other_weights[at]) * (other_keys[at] == keys)
-        shared = np.bincount(pair, common)
-        both = np.bincount(pair, weights) + np.bincount(other_pair, other_weights)
-        return shared / (both - shared)
+    def check(self, texts: list[str], threshold: float) -> Check:
+        """Whether pairs of these texts have a weighted Jaccard index of at least ``threshold``."""
+        text_bits = len(texts).bit_length()
+        keys, text, weights = self.weighted(texts, text_bits)
+        counts, totals = np.bincount(text), np.bincount(text, weights)
+
+        def similar(own: np.ndarray, other: np.ndarray) -> np.ndarray:
+            pair, at = owners(counts[own]), ranges(offsets_of(counts)[own], counts[own])
+            in_other = keys[at] ^ ((own ^ other).view(np.uint64) << (64 - text_bits))[pair]
+            found = np.searchsorted(keys, in_other).clip(max=len(keys) - 1)
+            common = np.minimum(weights[at], weights[found]) * (keys[found] == in_other)
+            shared = np.bincount(pair, common)
+            return shared >= threshold * (totals[own] + totals[other] - shared) - 1e-9
+
+        return similar
 
 
 def _sign(
@@ -107,7 +114,7 @@ def _sign(
     """Each text's total weight, its band keys, and a sketch of four bits per coordinate."""
     size = bands * band_size
     for batch in slices(batches, max_bytes=1 << 19, max_rows=128):
-        keys, text, weights = shingler.weighted(batch["text"].to_pylist())
+        keys, text, weights = shingler.weighted(batch["text"].to_pylist(), _TEXT_BITS)
         signatures = mix(dart_signatures(text, keys << _TEXT_BITS, weights, len(batch), size))
         nibbles = np.pad(signatures.astype(np.uint8) & 15, ((0, 0), (0, -size % 16)))
         band_keys = signatures.reshape(-1, band_size).sum(axis=1).view(np.int64)

@@ -13,7 +13,7 @@ def classes(spark, count: int, verify, tile_size: int) -> list[list[int]]:
     found = similarity_classes(
         items,
         F.array(F.lit(7).cast("long")),
-        Similarity(0, 1.0, verify),
+        Similarity(0, 1.0, lambda texts: lambda *pairs: verify(*np.array(texts, int)[[*pairs]])),
         lambda rows: rows.selectExpr("id", "string(id) AS text"),
         tile_size,
     )
@@ -23,7 +23,7 @@ def classes(spark, count: int, verify, tile_size: int) -> list[list[int]]:
 
 def test_rare_links_are_found_when_sketches_tell_nothing(spark):
     def sum_to_hundred(some, others):
-        return np.array(some, int) + np.array(others, int) == 100
+        return some + others == 100
 
     assert classes(spark, 100, sum_to_hundred, 40) == [[low, 100 - low] for low in range(1, 50)]
 
