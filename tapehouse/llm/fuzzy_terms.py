@@ -2,8 +2,9 @@
 
 Each word is a Levenshtein automaton, held as one bit mask per number of edits (Wu and Manber,
 1992). The automata of many words walk down the lexicon's trie together, and a branch is left as
-soon as its automaton has no live state. Either the first or the last letter must be right, which
-prunes most branches at once and still finds every single edit (Mihov and Schulz, 2004).
+soon as its automaton has no live state. One half of a term holds at most half of the edits, so the
+trie is walked once from each end, with half the allowance until the middle (Mihov and Schulz,
+2004). Either the first or the last letter must be right, which still finds every single edit.
 """
 
 from __future__ import annotations
@@ -57,7 +58,8 @@ class _Trie:
         slack = {"": 0}
         for term in terms:
             for size in range(1, len(term) + 1):
-                slack[term[:size]] = max(slack.get(term[:size], 0), allowed_edits(term))
+                edits = allowed_edits(term) // (2 if 2 * size <= len(term) else 1)
+                slack[term[:size]] = max(slack.get(term[:size], 0), edits)
         stems = sorted(slack, key=lambda stem: (len(stem), stem))
         numbers = {stem: number for number, stem in enumerate(stems)}
         alphabet = sorted({ord(stem[-1]) for stem in stems[1:]})

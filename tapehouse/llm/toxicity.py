@@ -117,7 +117,8 @@ def _learn_lexicon(counts: DataFrame, mentions: DataFrame, max_terms: int) -> To
     """Weigh each word by the posterior that it is a term rather than blind to the label.
 
     All rare words of a much-copied toxic text would pass that test. So a word must also be among
-    the likeliest few of some toxic text: three, and one more per fifty distinct words.
+    the likeliest few of some toxic text (three, and one more per fifty distinct words), in which no
+    other candidate is known from over five times as many toxic texts.
     """
     counts = counts.groupBy("word").agg(*(F.sum(name).alias(name) for name in ("toxic", "clean")))
     _, toxic_texts, clean_texts = counts.where("word = ''").first() or ("", 0, 0)
@@ -130,7 +131,7 @@ def _learn_lexicon(counts: DataFrame, mentions: DataFrame, max_terms: int) -> To
     )
     weight = toxic / (toxic + clean) / (1 + F.exp(-log_odds))
     likeliest_first = F.desc("log_odds"), "word"
-    candidates = counts.select("word", log_odds.alias("log_odds"), weight.alias("weight"))
+    candidates = counts.withColumns({"log_odds": log_odds, "weight": weight})
 
     in_text = Window.partitionBy("doc_id")
     chosen = (
@@ -139,7 +140,8 @@ def _learn_lexicon(counts: DataFrame, mentions: DataFrame, max_terms: int) -> To
         .withColumn("quota", 3 + F.max("place").over(in_text) / 50)
         .where("word != ''")
         .withColumn("rank", F.rank().over(in_text.orderBy(*likeliest_first)))
-        .where("rank <= quota")
+        .withColumn("best_known", F.max("toxic").over(in_text))
+        .where("rank <= quota AND 5 * toxic >= best_known")
         .select(*candidates.columns)
         .distinct()
     )
