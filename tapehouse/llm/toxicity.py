@@ -195,7 +195,10 @@ class _HitFinder:
         words = self._reader.read(texts)
         hits, terms, edits = self._hits(words)
         text_of = np.searchsorted(words.borders, hits, "right") - 1
-        weights = self._weights[terms] * _PER_EDIT**edits * self._context(words, hits, text_of)
+        # A near miss that a text keeps repeating is likely a word of its own, and counts once.
+        spelling = np.unique(words.hashes[hits] + text_of.view(np.uint64), return_inverse=True)[1]
+        likeness = _PER_EDIT**edits / np.where(edits > 0, np.bincount(spelling)[spelling], 1)
+        weights = self._weights[terms] * likeness * self._context(words, hits, text_of)
 
         running = np.append(0, np.cumsum(weights))
         reach = np.minimum(hits + _CLUSTER_WORDS, words.borders[text_of + 1])
