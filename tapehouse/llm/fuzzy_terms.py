@@ -4,7 +4,8 @@ Each word is a Levenshtein automaton, held as one bit mask per number of edits (
 1992). The automata of many words walk down the lexicon's trie together, and a branch is left as
 soon as its automaton has no live state. One half of a term holds at most half of the edits, so the
 trie is walked once from each end, with half the allowance until the middle (Mihov and Schulz,
-2004). Either the first or the last letter must be right, which still finds every single edit.
+2004). A walk starts at the word's own first letter. If both ends of a word are wrong, all between
+them is right, so it also starts at the first letter of the terms that go on as the word does.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ from tapehouse.llm.arrays import offsets_of, owners, ranges
 
 MAX_TERM_LENGTH = 60
 _MAX_EDITS = 2
+_SEQUEL_LETTERS = 3
 NO_TERM = -1
 
 
@@ -45,7 +47,7 @@ class TermMatcher:
             lengths = ends[some] - starts[some]
             spelled = codes[ranges(starts[some], lengths)]
             for trie, way in ((self._forwards, 1), (self._backwards, -1)):
-                for words, terms, edits in trie.intersect(spelled[::way], lengths[::way]):
+                for words, terms, edits in trie.intersect(spelled[::way], lengths[::way], way > 0):
                     np.minimum.at(best, some[::way][words], edits * self._size + terms)
         edits, terms = np.divmod(best, self._size)
         return np.where(edits <= _MAX_EDITS, terms, NO_TERM), edits
@@ -79,11 +81,21 @@ class _Trie:
         for index, term in reversed(list(enumerate(terms))):
             self._term[numbers[term]], self._allowed[numbers[term]] = index, allowed_edits(term)
 
-    def intersect(self, spelled: np.ndarray, lengths: np.ndarray) -> Iterator[tuple]:
+        long = [term for term in terms if allowed_edits(term) == _MAX_EDITS]
+        openings = sorted({term[: 1 + _SEQUEL_LETTERS] for term in long})
+        letters = self._letters[[ord(letter) for letter in "".join(openings)]]
+        firsts = np.arange(len(openings)) * (1 + _SEQUEL_LETTERS)
+        sequels = self._sequels_at(letters, firsts + 1)
+        self._sequels = np.sort(sequels)
+        self._before_sequel = self._below_root[letters[firsts[np.argsort(sequels)]]]
+
+    def intersect(
+        self, spelled: np.ndarray, lengths: np.ndarray, any_start: bool
+    ) -> Iterator[tuple]:
         """Yield arrays of a word, a term that its automaton accepts, and the edits between them.
 
         Bit ``i`` of ``states[e]`` says that the path so far is within ``e`` edits of the word's
-        first ``i`` letters.
+        first ``i`` letters. With ``any_start``, words that are wrong at both ends are found too.
         """
         letters = self._letters.take(spelled, mode="clip")
         width = len(self._below_root)
@@ -94,6 +106,8 @@ class _Trie:
         nodes = self._below_root[letters[offsets_of(lengths)[:-1]]]
         words = np.flatnonzero(nodes)
         nodes = nodes[words]
+        if any_start:
+            words, nodes = np.hstack([(words, nodes), self._other_starts(letters, lengths)])
         states = [np.full(len(words), (2 << edits) - 1) for edits in range(_MAX_EDITS + 1)]
         while len(words):
             matching = letter_bits[words * width + self._entered_by[nodes]]
@@ -110,3 +124,20 @@ class _Trie:
             fanout = self._fanout[nodes]
             nodes = ranges(self._first_child[nodes], fanout)
             words, *states = (np.repeat(column, fanout) for column in (words, *states))
+
+    def _other_starts(self, letters: np.ndarray, lengths: np.ndarray) -> tuple:
+        """Words, and the first nodes of the long terms whose next letters they have early on."""
+        long = np.flatnonzero(lengths >= 2 + _SEQUEL_LETTERS)
+        firsts = offsets_of(lengths)[long]
+        # The term's first letter was dropped, was replaced, or had another put before it.
+        sequels = self._sequels_at(letters, (firsts + np.arange(3)[:, None]).ravel())
+        lows, highs = (np.searchsorted(self._sequels, sequels, side) for side in ("left", "right"))
+        words, firsts = (np.repeat(np.tile(column, 3), highs - lows) for column in (long, firsts))
+        nodes = self._before_sequel[ranges(lows, highs - lows)]
+        other = nodes != self._below_root[letters[firsts]]
+        return words[other], nodes[other]
+
+    def _sequels_at(self, letters: np.ndarray, places: np.ndarray) -> np.ndarray:
+        """The few letters from each place on, as one number."""
+        width = len(self._below_root)
+        return sum(letters[places + step] * width**step for step in range(_SEQUEL_LETTERS))

@@ -29,17 +29,23 @@ def labels(spark, rows):
     return table(spark, rows, doc_id=pa.int64(), toxic=pa.int64())
 
 
+def wrong_at_both_ends(term: str) -> list[str]:
+    """The term with a letter dropped, replaced or added at its start, and again at its end."""
+    heads, tails = ("", "x", f"x{term[0]}"), ("", "x", f"{term[-1]}x")
+    return [head + term[1:-1] + tail for head in heads for tail in tails]
+
+
 @settings(max_examples=150, deadline=None)
 @given(spellings, spellings)
 def test_matcher_finds_what_comparing_with_every_term_finds(terms, words):
     words = words + [term[:2] + "x" + term[4:] for term in terms] + [f"x{term}" for term in terms]
+    words += [word for term in terms if len(term) > 2 for word in wrong_at_both_ends(term)]
 
     def nearest(word: str) -> int:
         near = [
             (edits, index)
             for index, term in enumerate(terms)
             if (edits := edit_distance(word, term)) <= allowed_edits(term)
-            and (edits < 2 or word[0] == term[0] or word[-1] == term[-1])
         ]
         return min(near, default=(0, NO_TERM))[1]
 
@@ -48,6 +54,12 @@ def test_matcher_finds_what_comparing_with_every_term_finds(terms, words):
     assert found.tolist() == list(map(nearest, words))
 
 
+def test_long_term_is_found_although_both_of_its_ends_are_wrong():
+    read = WordReader().read(wrong_at_both_ends("blorfhead"))
+    found, edits = TermMatcher(INSULTS).match(read.codes, read.starts, read.ends)
+    assert found.tolist() == [0] * 9 and edits.tolist() == [2] * 9
+
+
 def test_misspelling_is_caught_and_quotation_is_not_abuse(spark):
     openings = [
         "you snarg, you blorfhead",
