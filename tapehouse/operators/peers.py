@@ -30,6 +30,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 _RANKING_DECIMALS = 6
 # A variance this small beside the sum of squares has lost too many digits, and is worked out anew.
 _CANCELLATION = 1e-4
+_CELLS_AT_ONCE = 1 << 18
 _CANDIDATES = schema_of(
     exchange="string", member="bigint", peer="bigint", common_days="bigint", correlation="double"
 ).add("closeness", "double")
@@ -124,15 +125,22 @@ def _moments(batch: pa.RecordBatch, size: int) -> _Moments:
     xy = x.T @ y - days * mean_x * mean_y
 
     doubtful = (days > 1) & ((xx < _CANCELLATION * squares_x) | (yy < _CANCELLATION * squares_y))
-    for i, j in np.argwhere(doubtful):
-        both = has_x[:, i] * has_y[:, j] > 0
-        pair = np.stack([x[both, i], y[both, j]], axis=1)
-        means = pair[0] + (pair - pair[0]).mean(axis=0)
-        mean_x[i, j], mean_y[i, j] = means
-        (xx[i, j], xy[i, j]), (_, yy[i, j]) = (pair - means).T @ (pair - means)
+    pairs = np.argwhere(doubtful).T
+    for i, j in np.array_split(pairs, 1 + doubtful.sum() * len(x) // _CELLS_AT_ONCE, axis=1):
+        both = has_x[:, i] * has_y[:, j]
+        mean_x[i, j], dx = _centred(x[:, i], both)
+        mean_y[i, j], dy = _centred(y[:, j], both)
+        xx[i, j], yy[i, j], xy[i, j] = (part.sum(axis=0) for part in (dx * dx, dy * dy, dx * dy))
     return _Moments(days, mean_x, mean_y, xx, yy, xy)
 
 
+def _centred(values: np.ndarray, counted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each column's mean and deviations where ``counted`` is 1; a constant one has none at all."""
+    first = values[counted.argmax(axis=0), np.arange(values.shape[1])]
+    means = first + ((values - first) * counted).sum(axis=0) / counted.sum(axis=0)
+    return means, (values - means) * counted
+
+
 def _merge(a: _Moments, b: _Moments) -> _Moments:
     """The moments over two sets of days together (Chan, Golub and LeVeque, 1979)."""
     days = a.days + b.days

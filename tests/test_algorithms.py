@@ -105,6 +105,26 @@ def test_returns_that_are_constant_only_on_the_common_days_make_no_peer(spark):
     assert values(peers, "peer_symbol", "common_days", "correlation") == [("long", 27, expected)]
 
 
+def test_nearly_constant_returns_keep_their_digits(spark):
+    draw = random.Random(0)
+    # Closes double daily, but for a few parts in a million; 32-bit floats hold them exactly.
+    closes = {
+        f"S{number}": [2.0**day * (2**20 + draw.randrange(8)) for day in range(25 + number)]
+        for number in range(6)
+    }
+    bars = [
+        row(day * DAY, symbol=symbol, price=close, bar_interval="d")
+        for symbol, history in closes.items()
+        for day, close in enumerate(history)
+    ]
+    peers = correlated_peers(stored(spark, BAR, bars), count=5, block_size=4).collect()
+    assert len(peers) == 30
+    for peer in peers:
+        common = (closes[name][: peer.common_days + 1] for name in (peer.symbol, peer.peer_symbol))
+        returns = ([math.log(b / a) for a, b in pairwise(history)] for history in common)
+        assert peer.correlation == pytest.approx(statistics.correlation(*returns), abs=1e-8)
+
+
 def test_renamed_series_do_not_depend_on_blocks(spark, awkward_dir):
     groups = renamed_series(Inputs(spark, awkward_dir).bars(), block_size=2)
     assert_same_rows(groups.toArrow(), run_sql(expected_sql("find_renamed_series"), awkward_dir))
