@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 import pytest
 
 from tapehouse import BAR, TICK
@@ -9,8 +11,10 @@ from tapehouse.operators import (
     backtests,
     bar_studies,
     feed_reports,
+    loading,
     overviews,
     quality,
+    resampling,
     tick_studies,
     trading_hours,
 )
@@ -20,6 +24,8 @@ from tests.builders import START, at, feed, row, stored, table, values
 
 MINUTE_US = 60_000_000
 TODAY = START.date()
+DAY = 24 * 60
+MIDNIGHT = -9 * 60
 
 
 @pytest.fixture
@@ -36,6 +42,10 @@ def bar(minute: float, *prices: float, **others: object) -> dict:
     return row(minute, volume=1.0, **dict(zip(BAR_PRICES, prices))) | others
 
 
+def quote(minute: float, bid: float | None, ask: float | None, **others: object) -> dict:
+    return row(minute, bid_price_1=bid, ask_price_1=ask, **others)
+
+
 def test_preview_puts_each_record_in_one_class(spark):
     records = [row(1), row(2), row(2), row(4), row(5, batch_id=2), row(batch_id=2, symbol=None)]
     preview = feed_reports.preview_save(
@@ -172,3 +182,178 @@ def test_trades_are_signed_by_the_mid_price_and_then_by_the_last_move(spark):
     ]
     found = tick_studies.trading_costs(stored(spark, TICK, ticks))
     assert values(found) == [("A", "EAST", TODAY, 3, 2, 4, 1, 2 * 2, 2 * 4 - 4 * 3)]
+
+
+def test_each_fault_of_a_bar_is_named_and_negative_prices_are_none(spark):
+    bars = [
+        bar(0, -2, 0, -3, -1),
+        bar(1, 2, math.nan, 1, 2),
+        bar(2, 2, 3, 1, 4),
+        bar(3.5, 2, 3, 1, 2, turnover=-1.0),
+        bar(0, 2, 3, 1, 2),
+        bar(MIDNIGHT, 2, 3, 1, 2, bar_interval="w"),
+        bar(MIDNIGHT + DAY, 2, 3, 1, 2, bar_interval="w"),
+    ]
+    assert values(quality.check_bars(stored(spark, BAR, bars)), "row_id", "fault") == [
+        (1, "missing_price"),
+        (2, "bad_range"),
+        (3, "negative_amount"),
+        (3, "off_grid"),
+        (4, "repeated_key"),
+        (6, "off_grid"),
+    ]
+
+
+def test_each_fault_of_a_book_is_named_and_absent_levels_are_none(spark):
+    faulty = {
+        "no_book": quote(0, 0, None),
+        "one_sided": quote(0, 1, math.inf),
+        "crossed": quote(0, 3, 2),
+        "locked": quote(0, 2, 2),
+        "unordered": quote(0, 1, 2, ask_price_2=2),
+        "negative_size": quote(0, 1, 2, bid_volume_5=-1),
+        "outside_limits": quote(0, 1, 2, limit_down=1.5),
+    }
+    sound = quote(0, -2, -1, bid_price_2=0, limit_up=0)
+    found = quality.check_books(stored(spark, TICK, [*faulty.values(), sound]))
+    assert values(found, "row_id", "fault") == list(enumerate(faulty))
+
+
+def test_spike_needs_neighbours_on_both_sides_and_more_than_a_tenth(spark):
+    prices = [99, 10, 10, 11, 10, 10, 0, 12, 10, 10]
+    ticks = stored(spark, TICK, [row(n, price=price) for n, price in enumerate(prices)])
+    assert values(quality.price_spikes(ticks)) == [(7, "A", "EAST", at(7), 12, 10)]
+
+
+def test_rolling_figures_start_once_their_window_is_full(spark):
+    bars = stored(spark, BAR, [row(n, price=price) for n, price in enumerate([1, 2, 0, 8])])
+    double = math.log(2)
+    found = bar_studies.rolling_stats(bars, length=2).drop(*BAR.series)
+    assert values(found) == [
+        (at(0), None, None, None, None, None),
+        (at(1), pytest.approx(double), 1.5, 2, 1, None),
+        (at(3), pytest.approx(2 * double), 5, 8, 2, pytest.approx(double / math.sqrt(2))),
+    ]
+
+
+def test_exponential_average_over_three_bars_moves_half_way(spark):
+    bars = stored(spark, BAR, [row(0, price=8), row(1, price=4), row(1, price=99), row(2, price=2)])
+    found = values(bar_studies.exponential_averages(bars, [3]), "datetime", "ema_3")
+    assert found == [(at(n), pytest.approx(average)) for n, average in enumerate([8, 6, 4])]
+
+
+def test_roll_scales_only_the_closes_before_it(spark):
+    # Each day's close and open interest.
+    months = {"cu2411": [(10, 5), (20, 4), (21, 1)], "cu2412": [(11, 5), (30, 6), (33, 9)]}
+    bars = [
+        row(MIDNIGHT + day * DAY, symbol=symbol, bar_interval="d", price=close, open_interest=held)
+        for symbol, days in months.items()
+        for day, (close, held) in enumerate(days)
+    ]
+    found = bar_studies.continuous_futures(stored(spark, BAR, bars))
+    assert values(found, "adjusted_close", "symbol", "rolled") == [
+        (pytest.approx(15), "cu2411", False),
+        (30, "cu2412", True),
+        (33, "cu2412", False),
+    ]
+
+
+def test_quote_weighs_as_long_as_it_stood_up_to_a_minute(spark):
+    ticks = [
+        quote(0, 99, 101, bid_volume_1=1, bid_volume_5=2, ask_volume_1=-5),
+        quote(0.25, 101, 99),
+        quote(0.5, 96, 104, bid_volume_1=6, ask_volume_2=3),
+        quote(30, 1, 2),
+    ]
+    found = tick_studies.book_liquidity(stored(spark, TICK, ticks))
+    assert values(found) == [("A", "EAST", at(0), 90, (200 + 2 * 800) / 3, 5, 2)]
+
+
+def test_series_saved_two_hours_late_is_moved_back(spark, sessions):
+    bars = stored(spark, BAR, [*map(row, (1, 120, 120, 131)), row(exchange="WEST")])
+    assert values(trading_hours.zone_shifts(bars, sessions)) == [
+        ("A", "EAST", 3, 1, 2, -2),
+        ("A", "WEST", 1, 0, 0, 0),
+    ]
+
+
+def test_day_bar_joins_its_sessions_and_skips_the_break(spark, sessions):
+    bars = [bar(0, 2, 5, 1, 4), bar(5, 9, 9, 9, 9), bar(10, 4, 8, 3, 8, volume=3.0)]
+    found = trading_hours.trading_day_bars(stored(spark, BAR, bars), sessions)
+    assert values(found) == [("A", "EAST", TODAY, 2, 8, 1, 8, 4, (4 + 3 * 8) / 4, 2)]
+
+
+def test_minute_bar_gets_the_rises_of_the_running_volume(spark):
+    # Minute, price and running volume, which restarts at the fourth tick.
+    tape = [(0, 5, 100), (0.5, 7, 103), (1, 6, 107), (1.25, 4, 2), (1.5, 0, 50), (1.75, 5, 3)]
+    ticks = [row(minute, price=price, volume=volume) for minute, price, volume in tape]
+    found = resampling.minute_bars(stored(spark, TICK, ticks))
+    assert values(found, "datetime", "volume", *BAR_PRICES) == [
+        (at(0), 3, 5, 7, 5, 7),
+        (at(1), 5, 6, 6, 4, 5),
+    ]
+
+
+def test_hour_bar_is_built_from_its_fully_priced_minutes(spark):
+    bars = [bar(0, 2, 5, 1, 3), bar(1, 9, 9, None, 9), bar(59, 3, 6, 2, 4), bar(60, 7, 7, 7, 7)]
+    found = resampling.resample(stored(spark, BAR, bars))
+    assert values(found, "bar_interval", "datetime", "volume", *BAR_PRICES, "source_bars") == [
+        ("1h", at(0), 2, 2, 6, 1, 4, 2),
+        ("1h", at(60), 1, 7, 7, 7, 7, 1),
+    ]
+
+
+def test_only_what_lies_outside_the_listed_span_is_fetched(spark):
+    wanted = [("A", 0, 30), ("A", 10, 20), ("A", 25, 30), ("B", 0, 5), ("B", 5, 0)]
+    requests = [
+        row(request_id=n, kind="tick", symbol=symbol, range_start=at(start), range_end=at(end))
+        for n, (symbol, start, end) in enumerate(wanted)
+    ]
+    found = loading.missing_ranges(
+        table(spark, requests, SCHEMAS["load_requests"]),
+        table(spark, [], BAR.overview_schema()),
+        table(spark, [row(start_time=at(10), end_time=at(20))], TICK.overview_schema()),
+    )
+    assert values(found) == [
+        (0, "after", at(20), at(30)),
+        (0, "before", at(0), at(10)),
+        (2, "after", at(25), at(30)),
+        (3, "all", at(0), at(5)),
+    ]
+
+
+def test_bar_is_replayed_at_its_end_before_the_tick_of_that_moment(spark):
+    bars, ticks = stored(spark, BAR, [row(0), row(0)]), stored(spark, TICK, [row(1), row(0.5)])
+    assert values(loading.replay_events(bars, ticks), *loading.REPLAY_ORDER) == [
+        (at(0.5), "tick", 1),
+        (at(1), "bar", 0),
+        (at(1), "tick", 0),
+    ]
+
+
+def test_closing_quote_is_two_sided_fresh_and_before_the_end(spark):
+    ticks = [quote(0.5, 1, 2), quote(0.5, 3, 4), quote(0.75, 5, 0), quote(1, 6, 7)]
+    bars = stored(spark, BAR, map(row, (0, 5, 6)))
+    found = loading.closing_quotes(bars, stored(spark, TICK, ticks))
+    assert values(found, "datetime", "quote_time", "bid_price_1") == [
+        (at(0), at(0.5), 1),
+        (at(5), at(1), 6),
+        (at(6), None, None),
+    ]
+
+
+def test_inventory_counts_an_instrument_once_in_each_subtotal(spark):
+    bars = stored(spark, BAR, [row(0), row(1, price=None), row(2, bar_interval="1h")])
+    found = overviews.inventory(bars, stored(spark, TICK, [row(3), row(4, symbol="B")]))
+    assert values(found.where("detail < 2")) == [
+        (0, "*", "*", "*", 4, 2, 5, 4, 2, at(0), at(4)),
+        (1, "bar", "*", "*", 2, 1, 3, 2, 2, at(0), at(2)),
+        (1, "tick", "*", "*", 2, 2, 2, 2, 1, at(3), at(4)),
+    ]
+
+
+def test_first_whole_number_that_a_float_cannot_hold_loses_one(spark):
+    prices = 2.0**24 + 1, 0.5, 0, math.nan, 1e39
+    records = feed(spark, BAR, [row(price=price) for price in prices])
+    expected = [("EAST", "close_price", 3, 1, 1, 1 / (2**24 + 1))]
+    assert values(feed_reports.narrowing_loss(records, BAR)) == expected
