@@ -55,15 +55,62 @@ distributed on an "AS IS" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, e
 implied. See the License for the specific language governing permissions and limitations under the
 License.
 """
+_ISC_GRANT = """
+Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee
+is hereby granted"""
+_ISC_CONDITION = """, provided that the above copyright notice and this permission notice appear in
+all copies"""
+_ISC_DISCLAIMER = """.
+THE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES WITH REGARD TO THIS
+SOFTWARE INCLUDING ALL IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS. IN NO EVENT SHALL THE
+AUTHOR BE LIABLE FOR ANY SPECIAL, DIRECT, INDIRECT, OR CONSEQUENTIAL DAMAGES OR ANY DAMAGES
+WHATSOEVER RESULTING FROM LOSS OF USE, DATA OR PROFITS, WHETHER IN AN ACTION OF CONTRACT, NEGLIGENCE
+OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE USE OR PERFORMANCE OF THIS
+SOFTWARE.
+"""
+_ZLIB = """
+This software is provided 'as-is', without any express or implied warranty. In no event will the
+authors be held liable for any damages arising from the use of this software.
+Permission is granted to anyone to use this software for any purpose, including commercial
+applications, and to alter it and redistribute it freely, subject to the following restrictions:
+1. The origin of this software must not be misrepresented; you must not claim that you wrote the
+original software. If you use this software in a product, an acknowledgment in the product
+documentation would be appreciated but is not required.
+2. Altered source versions must be plainly marked as such, and must not be misrepresented as being
+the original software.
+3. This notice may not be removed or altered from any source distribution.
+"""
+_MPL_HEADER = """
+This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of
+the MPL was not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/.
+"""
+# The paragraph of a GNU header that grants the licence.
+_GNU_GRANT = """
+This {subject} is free software: you can redistribute it and/or modify it under the terms of the
+GNU {family}General Public License as published by the Free Software Foundation,
+either version {version} of the License, or (at your option) any later version.
+"""
+_GNU_LICENCES = {
+    "AGPL-3.0": ("Affero ", "3"),
+    "GPL-2.0": ("", "2"),
+    "GPL-3.0": ("", "3"),
+    "LGPL-2.1": ("Lesser ", "2.1"),
+    "LGPL-3.0": ("Lesser ", "3"),
+}
 TEXTS = {
+    "0BSD": _ISC_GRANT + _ISC_DISCLAIMER,
     "Apache-2.0": _APACHE_HEADER,
     "BSD-2-Clause": _BSD_CONDITIONS + _BSD_DISCLAIMER,
     "BSD-3-Clause": _BSD_CONDITIONS + _BSD_ENDORSEMENT + _BSD_DISCLAIMER,
+    "ISC": _ISC_GRANT + _ISC_CONDITION + _ISC_DISCLAIMER,
     "MIT": _MIT,
+    "MPL-2.0": _MPL_HEADER,
+    "Zlib": _ZLIB,
 }
 
 # The names by which titles and one-line notices refer to each licence.
 _NAMES = {
+    "0BSD": ("BSD Zero Clause License",),
     "AGPL-3.0": ("GNU Affero General Public License, version 3", "AGPLv3"),
     "Apache-2.0": ("Apache License, Version 2.0", "Apache License 2.0"),
     "BSD-2-Clause": ("BSD 2-Clause License",),
@@ -76,6 +123,7 @@ _NAMES = {
     "LGPL-3.0": ("GNU Lesser General Public License, version 3",),
     "MIT": ("MIT License", "MIT License (MIT)"),
     "MPL-2.0": ("Mozilla Public License, version 2.0", "Mozilla Public License 2.0"),
+    "Zlib": ("zlib License",),
 } | {
     f"CC-BY{commercial}{sharing}-{version}": ()
     for commercial, sharing, version in product(("", "-NC"), ("", "-ND", "-SA"), ("3.0", "4.0"))
@@ -104,6 +152,9 @@ def _wordings() -> Iterator[tuple[str, str]]:
         yield licence, text
         for article, name in product(("", "The"), _NAMES[licence]):
             yield licence, f"{article} {name}\n{text}"
+    for licence, (family, version) in _GNU_LICENCES.items():
+        for subject in ("program", "library"):
+            yield licence, _GNU_GRANT.format(subject=subject, family=family, version=version)
     for licence, names in _NAMES.items():
         yield licence, f"SPDX-License-Identifier: {licence}"
         for notice in product(_SUBJECTS, _VERBS, ["under"], _ARTICLES, [licence, *names]):

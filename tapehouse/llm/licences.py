@@ -15,7 +15,10 @@ from tapehouse.llm.licence_texts import known_licences
 from tapehouse.operators.keyed import Lookup
 
 _COPYRIGHT_LINE = r"^[^\pL\pN]*?(copyright:?\s*(\(c\)|©|\d{4}|[\[<]y)|©|\(c\)\s*\d{4})"
-_LIST_MARKER = r"^[^\pL\pN]*(\d{1,2}|[a-z]|[ivx]{2,4})[.)]\s"
+# A marker opens a line or, where a list was run together, a sentence.
+_LIST_MARKER = r"(^[^\pL\pN]*|[.:;]\s+\(?)(\d{1,2}|[a-z]|[ivx]{2,4})[.)](\s|$)"
+# Without this gap, a version cannot be taken for a marker wherever the line breaks.
+_GAP_IN_VERSION = r"v(ersion|\.)[^\pL\pN]++(?=\d)"
 # Spellings that mean the same, as they read without spaces and punctuation.
 _EQUIVALENTS = {
     "acknowledgement": "acknowledgment",
@@ -74,7 +77,9 @@ def _canonical_parts(text: Column) -> Column:
         bare = F.regexp_replace(line, rf"{_LIST_MARKER}|[^\pL\pN]+", "")
         return F.when(~line.rlike(_COPYRIGHT_LINE), bare)
 
-    lines = F.array_join(F.transform(F.split(F.lower(text), "\n"), letters), "\n")
+    text = F.replace(F.lower(text), F.lit("&"), F.lit("and"))
+    text = F.regexp_replace(text, _GAP_IN_VERSION, "v$1")
+    lines = F.array_join(F.transform(F.split(text, "\n"), letters), "\n")
     for variant, standard in _EQUIVALENTS.items():
         lines = F.replace(lines, F.lit(variant), F.lit(standard))
 

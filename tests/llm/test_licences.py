@@ -25,6 +25,7 @@ def test_variants_match_and_changed_wordings_do_not(any_session):
             ["CC-BY-SA-4.0", "GPL-3.0"],
             False,
         ),
+        "Licensed under the GNU General Public License, version\n2.": (["GPL-2.0"], True),
         mit.replace("free of charge", "for a fee"): ([], False),
         "This is not released under the MIT License.": ([], False),
         **dict.fromkeys(ODD_TEXTS, ([], False)),
@@ -33,6 +34,43 @@ def test_variants_match_and_changed_wordings_do_not(any_session):
     assert [(row.licences, row.is_licence) for row in found] == list(cases.values())
 
 
+def test_every_wording_is_told_apart_in_a_comment_with_ampersands(spark):
+    def commented(text: str) -> str:
+        lines = ["Copyright (C) 2020 Someone", "", *textwrap.wrap(text.replace(" and ", " & "), 60)]
+        return "\n".join(f"// {line}" for line in lines)
+
+    found = scan_licences(documents(spark, enumerate(map(commented, TEXTS.values()))))
+    outcomes = [(row.licences, row.is_licence) for row in found.orderBy("doc_id").collect()]
+    assert outcomes == [([name], True) for name in TEXTS]
+
+
+def test_wordings_match_wherever_their_lines_break(spark):
+    cases = [
+        (name, textwrap.fill(text, width, break_long_words=False))
+        for name, text in TEXTS.items()
+        for width in range(10, 130)
+    ]
+    found = scan_licences(documents(spark, enumerate(text for _, text in cases)))
+    rows = found.orderBy("doc_id").collect()
+    missed = [case for case, row in zip(cases, rows, strict=True) if case[0] not in row.licences]
+    assert not missed and all(row.is_licence for row in rows)
+
+
+def test_gnu_header_is_known_by_its_family_and_version(spark):
+    header = """# Copyright 2004 Someone
+#
+# This library is free software; you can redistribute it and/or
+# modify it under the terms of the GNU Lesser General Public
+# License as published by the Free Software Foundation; either version
+# 2.1 of the License, or (at your option) any later version.
+#
+print("hello")
+"""
+    texts = [header, header.replace("2.1", "3").replace("Lesser", ""), header.replace("2.1", "9")]
+    found = scan_licences(documents(spark, enumerate(texts))).orderBy("doc_id").collect()
+    assert [row.licences for row in found] == [["LGPL-2.1"], ["GPL-3.0"], []]
+
+
 def test_reservation_after_the_copyright_line_does_not_hide_the_licence(spark):
     text = f"Copyright 2001 Someone\nAll rights reserved.\n{TEXTS['BSD-2-Clause']}"
     (row,) = scan_licences(documents(spark, [(1, text)])).collect()
