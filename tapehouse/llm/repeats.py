@@ -29,7 +29,7 @@ from tapehouse.llm.arrays import (
     slices,
 )
 from tapehouse.llm.bwt import build_suffix_array, private_folder
-from tapehouse.llm.frames import materialise, texts_of
+from tapehouse.llm.frames import identified_texts, materialise
 
 _COLLECTION_PIECES = 16_384
 # The sample only decides which anchors are split up. Results do not depend on it.
@@ -51,7 +51,7 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 100, crowd: int = 2_000) ->
     pieces are recognised by their anchor and a 64-bit digest.
     """
     spark = docs.sparkSession
-    texts = texts_of(docs).dropna().select("doc_id", F.col("text").cast("binary").alias("content"))
+    texts = identified_texts(docs).select("doc_id", F.col("text").cast("binary").alias("content"))
     crowded = spark.sparkContext.broadcast(_crowded_anchors(texts, min_bytes, crowd))
     pieces = texts.mapInArrow(lambda rows: cut_pieces(rows, min_bytes, crowded.value), PIECES)
     marks = materialise(_sort_out(pieces))
@@ -69,6 +69,7 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 100, crowd: int = 2_000) ->
         .agg(F.collect_list(F.struct("start", "end")).alias("found"))
     )
     spans = F.flatten(F.array_compact(F.array("copied", "found")))
+    # The inner join above adds no filter that ``texts`` lacks, so both joins share one shuffle.
     return (
         texts.join(marks, "doc_id", "left")
         .join(found, "doc_id", "left")

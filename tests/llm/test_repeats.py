@@ -90,6 +90,15 @@ def test_a_repeated_row_is_not_a_repeat_of_itself(spark):
     assert left == [(1, len(text))] * 3 + [(2, 0)] * 2
 
 
+def test_texts_are_shuffled_once(crowded, tmp_path):
+    base = prose(1, 120)
+    documents(crowded, [(1, base), (2, edited(base, 1, 4))]).write.parquet(str(tmp_path / "docs"))
+    result = remove_repeats(crowded.read.parquet(str(tmp_path / "docs")))
+    result.collect()
+    plan = result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert plan.count("FileScan") == 1 and "ReusedExchange" in plan
+
+
 def test_empty_table(spark):
     assert remove_repeats(documents(spark, [])).collect() == []
 
