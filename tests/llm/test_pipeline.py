@@ -4,7 +4,7 @@ import pyarrow as pa
 import pytest
 
 import corpus_pipeline
-from tests.llm.samples import ODD_TEXTS, prose, table
+from tests.llm.samples import ODD_TEXTS, edited, prose, table
 
 DOCUMENTS = {
     "doc_id": pa.int64(),
@@ -52,6 +52,15 @@ def test_every_stage_takes_effect(spark, corpus_dir, tmp_path):
     assert {row.doc_id for row in packed.collect()} == {1, 2, 7}
 
 
+def test_near_copy_leaves_no_remnant_of_lines_with_a_changed_word(spark, tmp_path):
+    lines = [prose(100 + words, words) for words in range(10, 51)]
+    changed = [edited(line, seed, 1) for seed, line in enumerate(lines, 1)]
+    texts = ["\n".join(some) for some in (lines, changed, [QUESTION, *changed])]
+    docs = table(spark, enumerate(texts), **DOCUMENTS)
+    left = dict(corpus_pipeline.STAGES)["line_dedup"](spark, docs, str(tmp_path))
+    assert {row.doc_id: row.text for row in left.collect()} == {0: texts[0], 2: QUESTION}
+
+
 @pytest.mark.parametrize(
     ("stage", "expected"),
     [
