@@ -3,6 +3,7 @@ from __future__ import annotations
 import numpy as np
 from pyspark.sql import functions as F
 
+from tapehouse.llm import linking
 from tapehouse.llm.linking import Similarity, similarity_classes
 
 
@@ -37,3 +38,21 @@ def test_a_crowd_is_connected_without_verifying_all_pairs(spark):
 
     assert classes(spark, 1500, always, 256) == [list(range(1500))]
     assert checks.value < 10 * 1500
+
+
+def test_copies_of_texts_are_made_a_share_at_a_time_and_no_link_is_lost(spark, monkeypatch):
+    in_turns, steps = linking._in_turns, []
+
+    def watched(rows, keys, shares, work):
+        def counted(some):
+            steps[-1].append(some.count())
+            return work(some)
+
+        steps.append([])
+        return in_turns(rows, keys, shares, counted)
+
+    monkeypatch.setattr(linking, "_MIN_TURN_BYTES", 1)
+    monkeypatch.setattr(linking, "_in_turns", watched)
+    found = classes(spark, 40, lambda some, others: some + others == 40, 20)
+    assert found == [[low, 40 - low] for low in range(1, 20)]
+    assert len(steps) == 2 and all(max(shares) < sum(shares) for shares in steps)
