@@ -120,6 +120,24 @@ def test_upkeep_leaves_the_full_files_of_a_long_series_alone(long_history, tmp_p
     assert values(live.overview()) == [("A", "EAST", 249_943, at(1), at(9_002))]
 
 
+@pytest.mark.parametrize("job", ["compact", "merge", "replace"])
+def test_a_series_that_is_rewritten_whole_is_not_emptied_file_by_file(spark, store, job):
+    ticks = store.ticks
+    for minute in (1, 2):
+        ticks.append(stored(spark, TICK, [row(minute), row(minute, symbol="测")]))
+    jobs = {
+        "compact": ticks.compact,
+        "merge": lambda: ticks.merge_small_files(10),
+        "replace": lambda: ticks.replace_series(ticks.rows()),
+    }
+    with mock.patch.object(ticks._table, "_overwrite", wraps=ticks._table._overwrite) as overwrite:
+        jobs[job]()
+    assert overwrite.call_count == 1
+    assert len(data_files(f"{store.root}/ticks")) == 2
+    expected = [(symbol, at(minute)) for symbol in "A测" for minute in (1, 2)]
+    assert values(ticks.rows(), "symbol", "datetime") == expected
+
+
 def compared_in_save(ticks: SeriesStore, records: list[dict]) -> DataFrame:
     """Save records whose keys are stored, and return the stored rows they were compared with."""
     with mock.patch.object(ticks, "_contested", wraps=ticks._contested) as contested:
