@@ -11,16 +11,18 @@ from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from itertools import accumulate, pairwise
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tapehouse.functions.measures import any_of
 from tapehouse.functions.times import HOUR, MINUTE, period_number, start_of_period
-from tapehouse.runtime import run_together
+from tapehouse.runtime import pin, run_together
 
 # The listing that these partitions stand in for would take more of the application's memory.
 _MAX_PARTITIONS = 500_000
 _MAX_FILTER_VALUES = 20_000
+_FEW_PARTITIONS = 200
 _MAX_HOURS = 20_000
 _MAX_RANGES = 16
 
@@ -64,12 +66,23 @@ class Scope:
         return rows.where(any_of(spans)) if spans else rows
 
 
-def combinations_filter(columns: Sequence[str], partitions: Collection[tuple]) -> str:
-    """SQL that picks out partitions by their leading columns taken together, to prune folders."""
+def only_partitions(
+    scan: DataFrame, columns: Sequence[str], partitions: Collection[tuple]
+) -> DataFrame:
+    """Prune a scan's folders to these partitions, by their leading columns taken together.
+
+    A long list of literals would be analysed anew with every plan built on the scan, and sent with
+    every task. It is joined as a table instead, by which Spark prunes when the query runs.
+    """
     depth = min(map(len, partitions), default=0)
     together = f"concat_ws('/', {', '.join(columns[:depth])})"
-    joined = [("/".join(map(str, values[:depth])),) for values in partitions]
-    return _values_filter([together] if depth else [], joined)
+    joined = ["/".join(map(str, values[:depth])) for values in partitions]
+    if not depth or len(joined) <= _FEW_PARTITIONS:
+        return scan.where(_values_filter([together] if depth else [], list(zip(joined))))
+    listed = scan.sparkSession.createDataFrame(pa.table({"_partition": joined})).coalesce(1)
+    # Spark prunes by a join only if the other side has a filter, and folds one on local rows away.
+    wanted = F.broadcast(pin(listed).where("length(_partition) >= 0"))
+    return scan.join(wanted, F.expr(f"{together} = _partition"), "left_semi")
 
 
 def _values_filter(columns: Sequence[str], partitions: Collection[tuple]) -> str:

@@ -19,7 +19,7 @@ from tapehouse.functions.times import MINUTE, period_number
 from tapehouse.operators.ordering import MIN_SLICE_ROWS, SLICE, SlicedOrder
 from tapehouse.sources.folder import Folder, OwnFiles
 from tapehouse.sources.layouts import DIGEST, SEGMENT, Layout, folder_name
-from tapehouse.sources.scopes import Scope, combinations_filter
+from tapehouse.sources.scopes import Scope, only_partitions
 
 # Spark cannot skip row groups by a timestamp_ntz, so each row also carries its minute's number.
 # Files that other programs wrote lack it, and are read without skipping.
@@ -213,8 +213,8 @@ class PartitionedTable:
             self.folder.spark.read.schema(StructType([*self.staged_schema.fields, *extra]))
             .option("basePath", self.folder.path)
             .parquet(*(folder.pattern for folder in folders))
-            .where(combinations_filter(self.layout.levels, labels))
         )
+        rows = only_partitions(rows, self.layout.levels, labels)
         # A table without segments may hold a row without a time, in place of a deleted partition.
         return rows if self.layout.segmented else rows.where(f"{self._time} IS NOT NULL")
 

@@ -371,8 +371,9 @@ class SeriesStore:
         series, segment = self.kind.series, [*self.kind.series, SEGMENT]
         ranges = pin(ranges.select(*series, *loading.SPAN))
         nearby = self.rows_around(ranges, loading.SPAN, [SEGMENT]).select(*segment, *TIME_ORDER)
-        hit = flag_in_ranges(nearby, ranges, series).where("in_range").groupBy(*segment).count()
-        hit = Lookup(hit, segment)
+        # Flagging reads its rows several times, and opening a file per series is the costly part.
+        erased = flag_in_ranges(pin(nearby), ranges, series).where("in_range")
+        hit = Lookup(erased.groupBy(*segment).count(), segment)
         if hit.row_count:
             flagged = flag_in_ranges(self.rows_of(hit), ranges, series)
             self.replace_segments(hit, flagged.where("NOT in_range"))

@@ -91,6 +91,21 @@ def test_a_batch_of_many_symbols_lists_only_their_folders(spark, store):
     assert listed == {f"symbol=S{number}" for number in range(1_000)}
 
 
+def test_many_wanted_segments_are_read_alone_without_being_spelt_out_in_the_plan(spark, store):
+    store.ticks.append(stored(spark, TICK, [row()]))
+    (file,) = data_files(f"{store.root}/ticks")
+    for number in range(250):
+        # The second file is made up for the test, and fails any scan that opens it.
+        for segment, content in enumerate([file.read_bytes(), b"-"]):
+            folder = Path(store.root, f"ticks/exchange=EAST/symbol=S{number}/segment={segment}")
+            folder.mkdir(parents=True)
+            (folder / "rows.parquet").write_bytes(content)
+    wanted = spark.range(250).selectExpr("'S' || id symbol", "'EAST' exchange", "0L segment")
+    read = store.ticks.rows_around(wanted)
+    assert values(read, "symbol") == values(wanted, "symbol")
+    assert "EAST/S" not in read._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_saving_one_row_takes_few_jobs(spark, store):
     store.ticks.save(feed(spark, TICK, [row(1)]))
     context = spark.sparkContext
