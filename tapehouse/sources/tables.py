@@ -10,7 +10,7 @@ from collections.abc import Collection, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import starmap
 
-from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
@@ -38,6 +38,7 @@ _AS_FIRST_SEGMENT = {"mapreduce.output.basename": f"{SEGMENT}=0/part"}
 # Measures rarely repeat enough for dictionaries. Plain zstd is smaller and faster both ways.
 _ENCODING = {"compression": "zstd", "parquet.enable.dictionary": "false"}
 _SPELLING = "spelling"
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
 def rows_per_file(total_rows: int) -> int:
@@ -92,6 +93,7 @@ class PartitionedTable:
         self._texts = [n for n in layout.columns if schema[n].dataType.typeName() == "string"]
         segment = [StructField(SEGMENT, LongType())] if layout.segmented else []
         self.staged_schema = StructType([*schema.fields, *segment])
+        _list_in_few_tasks(folder.spark)
 
     def read(
         self, scope: Scope = Scope(), file_columns: Sequence[str] = (), helpers: Sequence[str] = ()
@@ -290,5 +292,14 @@ def append_unseen(rows: DataFrame, folder: Folder) -> None:
     rows.distinct().write.mode("append").options(**own_attempt()).parquet(folder.path)
 
 
+def _list_in_few_tasks(spark: SparkSession) -> None:
+    """Have the session list folders with a task per core, unless it has a setting of its own.
+
+    By default each folder gets a task, which costs far more than listing a series' few files.
+    """
+    if spark.conf.get(_LISTING_TASKS, None) is None:
+        spark.conf.set(_LISTING_TASKS, spark.sparkContext.defaultParallelism)
+
+
 def _writing_tasks(staged: Folder) -> int:
     return max(1, math.ceil(staged.size_in_bytes() / _BYTES_PER_WRITING_TASK))

@@ -106,6 +106,24 @@ def test_many_wanted_segments_are_read_alone_without_being_spelt_out_in_the_plan
     assert "EAST/S" not in read._jdf.queryExecution().optimizedPlan().toString()
 
 
+def test_listing_a_table_does_not_take_a_task_per_series(spark, tmp_path):
+    context, store = spark.sparkContext, MarketStore(spark.newSession(), str(tmp_path))
+    for number in range(300):
+        folder = tmp_path / f"ticks/exchange=EAST/symbol=S{number}/segment=0"
+        folder.mkdir(parents=True)
+        (folder / "only-listed.parquet").write_text("-")
+    context.setJobGroup(store.root, "one listing")
+    try:
+        assert len(store.ticks.rows().inputFiles()) == 300
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty(60_000)
+    tracker = context.statusTracker()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(store.root))
+    tasks = sum(tracker.getStageInfo(stage).numTasks for job in jobs for stage in job.stageIds)
+    assert 0 < tasks <= context.defaultParallelism
+
+
 def test_saving_one_row_takes_few_jobs(spark, store):
     store.ticks.save(feed(spark, TICK, [row(1)]))
     context = spark.sparkContext
