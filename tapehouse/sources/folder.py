@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 import uuid
-from functools import cached_property
+from functools import cached_property, lru_cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -88,7 +88,7 @@ class Folder:
         self._files.createNewFile((self / name)._hadoop_path)
 
     def _java(self, hadoop_class: str):
-        return getattr(self.spark._jvm, f"org.apache.hadoop.{hadoop_class}")
+        return _java_class(self.spark._jvm, f"org.apache.hadoop.{hadoop_class}")
 
     @cached_property
     def _hadoop_path(self):
@@ -134,3 +134,9 @@ class OwnFolder(Folder):
         for name in self._markers:
             self._files.delete((self / name)._hadoop_path, False)
         self._files.delete(self._hadoop_path, True)
+
+
+@lru_cache(maxsize=8)
+def _java_class(jvm, name: str):
+    """A class of the JVM, remembered because looking it up is slower than most file operations."""
+    return getattr(jvm, name)

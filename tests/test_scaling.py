@@ -14,6 +14,7 @@ from tapehouse import TICK, MarketStore, SeriesStore, minute_number
 from tapehouse.functions.times import MINUTE, period_number
 from tapehouse.operators.keyed import first_per_key
 from tapehouse.runtime import CHECKPOINT_DIR, run_together, scratch_path, shared_folder
+from tapehouse.sources.folder import Folder
 from tapehouse.sources.inputs import SCHEMAS, Inputs
 from tapehouse.sources.scopes import Scope
 from tapehouse.store import transfer
@@ -124,6 +125,10 @@ def test_listing_a_table_does_not_take_a_task_per_series(spark, tmp_path):
     assert 0 < tasks <= context.defaultParallelism
 
 
+def test_folders_share_one_lookup_of_a_java_class(spark):
+    assert Folder(spark, "one")._java("fs.Path") is Folder(spark, "other")._java("fs.Path")
+
+
 def test_saving_one_row_takes_few_jobs(spark, store):
     store.ticks.save(feed(spark, TICK, [row(1)]))
     context = spark.sparkContext
