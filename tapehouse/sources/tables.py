@@ -8,6 +8,7 @@ import time
 from collections import defaultdict
 from collections.abc import Collection, Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 from itertools import starmap
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -25,7 +26,8 @@ from tapehouse.sources.scopes import Scope, only_partitions
 # Files that other programs wrote lack it, and are read without skipping.
 MINUTE_NO = "minute_no"
 
-_MAX_FILE_ROWS = 4_000_000
+# A task sorts all that it writes: about so many rows, but always whole files.
+_ROWS_PER_SORTING_TASK, _MAX_FILE_ROWS = 250_000, 500_000
 _FILES_PER_SMALL_TABLE = 16
 _BYTES_PER_WRITING_TASK = 128 * 1024 * 1024
 # Up to so many folders are looked for one by one, rather than in a listing of their parent.
@@ -51,8 +53,7 @@ def spread_for_writing(rows: DataFrame, order: SlicedOrder) -> DataFrame:
 
     A group's slices go to consecutive tasks, so its files never overlap in time.
     """
-    cores = min(rows.sparkSession.sparkContext.defaultParallelism, order.row_count)
-    tasks = max(cores, order.most_cuts + 1, math.ceil(order.row_count / _MAX_FILE_ROWS))
+    tasks = max(_sorting_tasks(rows.sparkSession, order.row_count), order.most_cuts + 1)
     if tasks == 1:
         return order.assign(rows).coalesce(1)
     task = F.pmod(F.hash(*order.keys).cast("bigint") + F.col(SLICE), F.lit(tasks))
@@ -148,12 +149,12 @@ class PartitionedTable:
             return
         afresh, columns = F.isnull(SEGMENT), self.layout.columns
         fresh_rows, other_rows = rows.agg(F.count_if(afresh), F.count(SEGMENT)).first()
-        tasks = max(self.folder.spark.sparkContext.defaultParallelism, _writing_tasks(staged))
+        tasks = partial(_sorting_tasks, self.folder.spark)
         if fresh_rows:
-            spread = rows.where(afresh).repartition(tasks, *columns)
+            spread = rows.where(afresh).repartition(tasks(fresh_rows), *columns)
             self._overwrite(self._writer(spread, columns).options(**_AS_FIRST_SEGMENT))
         if other_rows:
-            spread = rows.where(~afresh).repartition(tasks, *self.layout.levels)
+            spread = rows.where(~afresh).repartition(tasks(other_rows), *self.layout.levels)
             self._overwrite(self._writer(spread))
 
     def empty(self, segments: DataFrame) -> None:
@@ -301,5 +302,10 @@ def _list_in_few_tasks(spark: SparkSession) -> None:
         spark.conf.set(_LISTING_TASKS, spark.sparkContext.defaultParallelism)
 
 
+def _sorting_tasks(spark: SparkSession, row_count: int) -> int:
+    cores = min(spark.sparkContext.defaultParallelism, row_count)
+    return max(cores, math.ceil(row_count / _ROWS_PER_SORTING_TASK))
+
+
 def _writing_tasks(staged: Folder) -> int:
     return max(1, math.ceil(staged.size_in_bytes() / _BYTES_PER_WRITING_TASK))

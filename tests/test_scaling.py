@@ -13,10 +13,12 @@ from pyspark.sql import DataFrame
 from tapehouse import TICK, MarketStore, SeriesStore, minute_number
 from tapehouse.functions.times import MINUTE, period_number
 from tapehouse.operators.keyed import first_per_key
+from tapehouse.operators.ordering import SlicedOrder
 from tapehouse.runtime import CHECKPOINT_DIR, run_together, scratch_path, shared_folder
 from tapehouse.sources.folder import Folder
 from tapehouse.sources.inputs import SCHEMAS, Inputs
 from tapehouse.sources.scopes import Scope
+from tapehouse.sources.tables import rows_per_file, spread_for_writing
 from tapehouse.store import transfer
 from tests.builders import START, at, data_files, feed, row, stored, table, values
 
@@ -129,6 +131,13 @@ def test_folders_share_one_lookup_of_a_java_class(spark):
     assert Folder(spark, "one")._java("fs.Path") is Folder(spark, "other")._java("fs.Path")
 
 
+@pytest.mark.parametrize("row_count", [60_000_000, 600_000_000])
+def test_a_larger_write_takes_more_tasks_rather_than_larger_ones(spark, row_count):
+    order = SlicedOrder(TICK.series, ("datetime",), row_count)
+    tasks = spread_for_writing(stored(spark, TICK, [row()]), order).rdd.getNumPartitions()
+    assert row_count / tasks + rows_per_file(row_count) < 1_000_000
+
+
 def test_saving_one_row_takes_few_jobs(spark, store):
     store.ticks.save(feed(spark, TICK, [row(1)]))
     context = spark.sparkContext
