@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from pathlib import Path
 from unittest import mock
 
 import pyarrow.parquet as pq
 import pytest
 
-from tapehouse import TICK, MarketStore
+from tapehouse import TICK, MarketStore, SeriesStore
 from tapehouse.sources.folder import Folder
 from tapehouse.sources.mounted import append_files
 from tapehouse.store import upkeep
@@ -52,3 +53,34 @@ def test_a_merge_and_its_report_share_one_count_of_the_old_files(spark, store):
     with mock.patch.object(store.ticks._table, "read", wraps=store.ticks._table.read) as read:
         assert values(upkeep.merge_and_report(store.ticks, 9)) == [("A", "EAST", 2, 1, 2, 0, 2)]
     assert read.call_count == 3
+
+
+def listings(ticks: SeriesStore, job: Callable[[], object]) -> int:
+    """How often a job lists the table's files."""
+    scans, list_files = [], ticks._table._listed
+
+    def noted(folders: frozenset[str]):
+        scans.append(list_files(folders))
+        return scans[-1]
+
+    with mock.patch.object(ticks._table, "_listed", noted):
+        job()
+    return len(set(map(id, scans)))
+
+
+def test_compaction_lists_the_files_once(spark, store):
+    for minute in (1, 2):
+        store.ticks.append(stored(spark, TICK, [row(minute), row(symbol=f"S{minute}")]))
+    assert listings(store.ticks, store.ticks.compact) == 1
+    assert values(store.ticks.file_counts(), "stored_rows", "files") == [(1, 1), (1, 1), (2, 1)]
+
+
+def test_a_shared_listing_ends_with_a_write_and_with_its_block(spark, store):
+    ticks = store.ticks
+    with ticks.listed_once():
+        assert ticks.rows().isEmpty()
+        ticks.append(stored(spark, TICK, [row(), row(symbol="B")]))
+        assert ticks.rows().count() == 2 and ticks.delete("A", "EAST") == 1
+        assert values(ticks.rows(), "symbol") == [("B",)]
+    MarketStore(spark, store.root).ticks.append(stored(spark, TICK, [row(symbol="C")]))
+    assert values(ticks.rows(), "symbol") == [("B",), ("C",)]
