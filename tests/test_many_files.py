@@ -13,7 +13,7 @@ import pytest
 from tapehouse import TICK, MarketStore, SeriesStore
 from tapehouse.sources.folder import Folder
 from tapehouse.sources.mounted import append_files
-from tapehouse.store import upkeep
+from tapehouse.store import replicas, upkeep
 from tests.builders import at, data_files, row, stored, values
 
 
@@ -84,3 +84,13 @@ def test_a_shared_listing_ends_with_a_write_and_with_its_block(spark, store):
         assert values(ticks.rows(), "symbol") == [("B",)]
     MarketStore(spark, store.root).ticks.append(stored(spark, TICK, [row(symbol="C")]))
     assert values(ticks.rows(), "symbol") == [("B",), ("C",)]
+
+
+def test_sync_does_not_search_the_replica_for_keys_that_it_lacks(spark, store, tmp_path):
+    replica = MarketStore(spark, str(tmp_path / "replica")).ticks
+    store.ticks.append(stored(spark, TICK, [row(1), row(2)]))
+    replica.append(stored(spark, TICK, [row(1)]))
+    with mock.patch.object(replica, "rows_around", wraps=replica.rows_around) as read:
+        changes = replicas.sync(store.ticks, replica, str(tmp_path / "report"))
+    assert values(changes) == [("A", "EAST", at(2), "added", 0, 1, 1.0)]
+    assert read.call_count == 2
