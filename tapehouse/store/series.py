@@ -260,17 +260,18 @@ class SeriesStore:
             rows = rows.withColumn("batch_id", F.lit(0))
         hours = Lookup(overviews.offered_hours(rows, kind), [*kind.series, "hour"])
         scope = self._table.scope_of(hours.gathered, ("first_offered", "last_offered"))
-        missing = intake.missing_rows(rows, self._contested(hours, scope), kind)
-        new, (count, highest) = pin_measured(
-            missing.selectExpr(*self._table.schema.names, "batch_id", "row_id AS record_id"),
-            F.count("*"),
-            F.max("row_id"),
-        )
+        with self.listed_once():
+            missing = intake.missing_rows(rows, self._contested(hours, scope), kind)
+            new, (count, highest) = pin_measured(
+                missing.selectExpr(*self._table.schema.names, "batch_id", "row_id AS record_id"),
+                F.count("*"),
+                F.max("row_id"),
+            )
+            overview = self._overview_after(hours.table, new, scope, stream_id)
         if keep_ids:
             self._row_ids.skip_past(highest)
         added = new if keep_ids or not count else self.with_new_ids(new, count)
         if hours.row_count:
-            overview = self._overview_after(hours.table, new, scope, stream_id)
             if count:
                 with self._rewrites.change() as stage:
                     run_together(

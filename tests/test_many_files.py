@@ -14,7 +14,7 @@ from tapehouse import TICK, MarketStore, SeriesStore
 from tapehouse.sources.folder import Folder
 from tapehouse.sources.mounted import append_files
 from tapehouse.store import replicas, upkeep
-from tests.builders import at, data_files, row, stored, values
+from tests.builders import at, data_files, feed, row, stored, values
 
 
 def test_a_large_append_files_its_rows_like_a_small_one_but_without_hadoop(spark, tmp_path):
@@ -94,3 +94,9 @@ def test_sync_does_not_search_the_replica_for_keys_that_it_lacks(spark, store, t
         changes = replicas.sync(store.ticks, replica, str(tmp_path / "report"))
     assert values(changes) == [("A", "EAST", at(2), "added", 0, 1, 1.0)]
     assert read.call_count == 2
+
+
+def test_a_save_lists_the_files_once(spark, store):
+    store.ticks.append(stored(spark, TICK, [row(1)]))
+    assert listings(store.ticks, lambda: store.ticks.save(feed(spark, TICK, [row(1), row(2)]))) == 1
+    assert values(store.ticks.overview()) == [("A", "EAST", 2, at(1), at(2))]
