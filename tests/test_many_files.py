@@ -100,3 +100,12 @@ def test_a_save_lists_the_files_once(spark, store):
     store.ticks.append(stored(spark, TICK, [row(1)]))
     assert listings(store.ticks, lambda: store.ticks.save(feed(spark, TICK, [row(1), row(2)]))) == 1
     assert values(store.ticks.overview()) == [("A", "EAST", 2, at(1), at(2))]
+
+
+def test_replacing_a_series_does_not_open_its_old_files(spark, store):
+    store.ticks.append(stored(spark, TICK, [row(1)]))
+    (file,) = data_files(f"{store.root}/ticks")
+    # This damage is made up for the test, and fails any scan that opens the file.
+    file.write_text("-")
+    store.ticks.replace_series(stored(spark, TICK, [row(2)]))
+    assert values(store.ticks.rows(), "datetime") == [(at(2),)]
