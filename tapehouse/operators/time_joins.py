@@ -134,7 +134,7 @@ def _requested_rows(rows: DataFrame, requests: DataFrame, series: Sequence[str])
         outer = ranges.table.groupBy(*series).agg(
             F.min("range_start").alias("_from"), F.max("range_end").alias("_to")
         )
-        return Lookup(outer, series).prefilter(rows, F.expr("datetime BETWEEN _from AND _to"))
+        return pin(Lookup(outer, series).prefilter(rows, F.expr("datetime BETWEEN _from AND _to")))
 
     reach = F.max("range_end").over(Window.partitionBy(*series).orderBy("range_start"))
     by_start = (

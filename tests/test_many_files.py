@@ -11,6 +11,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from tapehouse import TICK, MarketStore, SeriesStore
+from tapehouse.operators.time_joins import rows_in_ranges
 from tapehouse.sources.folder import Folder
 from tapehouse.sources.mounted import append_files
 from tapehouse.store import replicas, upkeep
@@ -109,3 +110,20 @@ def test_replacing_a_series_does_not_open_its_old_files(spark, store):
     file.write_text("-")
     store.ticks.replace_series(stored(spark, TICK, [row(2)]))
     assert values(store.ticks.rows(), "datetime") == [(at(2),)]
+
+
+def test_requests_too_many_to_broadcast_read_the_rows_once(crowded):
+    seen = crowded.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            seen.add(len(batch))
+            yield batch
+
+    rows = stored(crowded, TICK, map(row, range(3)))
+    requests = rows.selectExpr(
+        "row_id request_id", *TICK.series, "datetime range_start", "datetime range_end"
+    )
+    found = rows_in_ranges(rows.mapInArrow(counted, rows.schema), requests, TICK.series)
+    assert values(found, "request_id", "row_id") == [(0, 0), (1, 1), (2, 2)]
+    assert seen.value == 3
