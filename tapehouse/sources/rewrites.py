@@ -15,7 +15,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame
 
 from tapehouse.sources.folder import Folder, OwnFolder
-from tapehouse.sources.tables import EmptiedSegments, FlatTable, PartitionedTable
+from tapehouse.sources.tables import ENCODING, EmptiedSegments, FlatTable, PartitionedTable
 
 _log = logging.getLogger(__name__)
 
@@ -51,7 +51,8 @@ class Rewrites:
         def stage(name: str, rows: DataFrame, **layout: int | None) -> DataFrame:
             layouts[name] = layout
             schema = self._tables[name].staged_schema
-            rows.select(*schema.names).to(schema).write.parquet((folder / name).path)
+            writer = rows.select(*schema.names).to(schema).write.options(**ENCODING)
+            writer.parquet((folder / name).path)
             return (folder / name).read_parquet(schema)
 
         try:

@@ -42,7 +42,7 @@ _SLICE_BITS = 20
 _AS_FIRST_SEGMENT = {"mapreduce.output.basename": f"{SEGMENT}=0/part"}
 
 # Measures rarely repeat enough for dictionaries. Plain zstd is smaller and faster both ways.
-_ENCODING = {"compression": "zstd", "parquet.enable.dictionary": "false"}
+ENCODING = {"compression": "zstd", "parquet.enable.dictionary": "false"}
 _VERIFIED = {"parquet.page.verify-checksum.enabled": "true"}
 _SPELLING = "spelling"
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
@@ -234,7 +234,7 @@ class PartitionedTable:
     def _writer(self, spread: DataFrame, levels: Sequence[str] = ()) -> DataFrameWriter:
         levels = levels or self.layout.levels
         writer = self._as_filed(spread, levels).write.partitionBy(*levels)
-        return writer.options(**_ENCODING, **own_attempt())
+        return writer.options(**ENCODING, **own_attempt())
 
     def _as_filed(self, spread: DataFrame, levels: Sequence[str]) -> DataFrame:
         minute = period_number(self._time, MINUTE).alias(MINUTE_NO)

@@ -127,3 +127,12 @@ def test_requests_too_many_to_broadcast_read_the_rows_once(crowded):
     found = rows_in_ranges(rows.mapInArrow(counted, rows.schema), requests, TICK.series)
     assert values(found, "request_id", "row_id") == [(0, 0), (1, 1), (2, 2)]
     assert seen.value == 3
+
+
+def test_staged_rows_are_encoded_like_stored_ones(spark, store):
+    rows = stored(spark, TICK, map(row, range(100))).selectExpr("*", "1L AS segment").coalesce(1)
+    with store.ticks._rewrites.change() as stage:
+        stage("rows", rows)
+        (file,) = data_files(f"{store.root}/staging")
+        prices = pq.read_metadata(file).row_group(0).column(rows.columns.index("last_price"))
+    assert prices.compression == "ZSTD" and not prices.has_dictionary_page
