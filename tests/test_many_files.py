@@ -14,7 +14,7 @@ from tapehouse import TICK, MarketStore, SeriesStore
 from tapehouse.operators.time_joins import rows_in_ranges
 from tapehouse.sources.folder import Folder
 from tapehouse.sources.mounted import append_files
-from tapehouse.store import replicas, upkeep
+from tapehouse.store import replicas, transfer, upkeep
 from tests.builders import at, data_files, feed, row, stored, values
 
 
@@ -136,3 +136,14 @@ def test_staged_rows_are_encoded_like_stored_ones(spark, store):
         (file,) = data_files(f"{store.root}/staging")
         prices = pq.read_metadata(file).row_group(0).column(rows.columns.index("last_price"))
     assert prices.compression == "ZSTD" and not prices.has_dictionary_page
+
+
+def test_archiving_sizes_its_files_without_opening_the_live_ones_again(spark, store, tmp_path):
+    archive = MarketStore(spark, str(tmp_path / "archive")).ticks
+    store.ticks.append(stored(spark, TICK, [row(1), row(2)]))
+    with mock.patch.object(archive, "append", wraps=archive.append) as append:
+        transfer.archive_before(store.ticks, archive, at(2))
+    _, sized_like = append.call_args.args
+    assert not sized_like.inputFiles()
+    assert values(archive.rows(), "datetime") == [(at(1),)]
+    assert values(store.ticks.rows(), "datetime") == [(at(2),)]
