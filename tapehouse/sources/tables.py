@@ -46,6 +46,7 @@ ENCODING = {"compression": "zstd", "parquet.enable.dictionary": "false"}
 _VERIFIED = {"parquet.page.verify-checksum.enabled": "true"}
 _SPELLING = "spelling"
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+_OPEN_COST, _OPEN_COST_BYTES = "spark.sql.files.openCostInBytes", 256 * 1024
 
 
 def rows_per_file(total_rows: int) -> int:
@@ -100,7 +101,7 @@ class PartitionedTable:
         segment = [StructField(SEGMENT, LongType())] if layout.segmented else []
         self.staged_schema = StructType([*schema.fields, *segment])
         self._listings: dict[frozenset[str], DataFrame] | None = None
-        _list_in_few_tasks(folder.spark)
+        _read_in_few_tasks(folder.spark)
 
     @contextmanager
     def listed_once(self) -> Iterator[None]:
@@ -338,13 +339,16 @@ def append_unseen(rows: DataFrame, folder: Folder) -> None:
     rows.distinct().write.mode("append").options(**own_attempt()).parquet(folder.path)
 
 
-def _list_in_few_tasks(spark: SparkSession) -> None:
-    """Have the session list folders with a task per core, unless it has a setting of its own.
+def _read_in_few_tasks(spark: SparkSession) -> None:
+    """Have the session give a task many folders or small files, unless it has settings of its own.
 
-    By default each folder gets a task, which costs far more than listing a series' few files.
+    By default each folder gets a task to list it, and each file counts as 4 MB of a scan. Such a
+    task costs far more than listing or reading a series' few files.
     """
-    if spark.conf.get(_LISTING_TASKS, None) is None:
-        spark.conf.set(_LISTING_TASKS, spark.sparkContext.defaultParallelism)
+    wanted = {_LISTING_TASKS: spark.sparkContext.defaultParallelism, _OPEN_COST: _OPEN_COST_BYTES}
+    for name, value in wanted.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
 
 
 def _lies_in(path: str, folders: frozenset[str]) -> bool:

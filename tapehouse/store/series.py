@@ -41,6 +41,9 @@ _log = logging.getLogger(__name__)
 _ROWS, _EMPTIED, _OVERVIEW = "rows", "emptied", "overview"
 # In the overview's files: which streaming writer last counted the series, if any.
 _COUNTED_BY = "counted_by"
+# Opening the files of so few series twice takes less time than one more job.
+_FEW_SERIES = 64
+_AMONG_OFFERED = "datetime BETWEEN first_offered AND last_offered"
 
 
 class InvalidRecords(ValueError):
@@ -261,13 +264,14 @@ class SeriesStore:
         hours = Lookup(overviews.offered_hours(rows, kind), [*kind.series, "hour"])
         scope = self._table.scope_of(hours.gathered, ("first_offered", "last_offered"))
         with self.listed_once():
-            missing = intake.missing_rows(rows, self._contested(hours, scope), kind)
+            contested, counts = self._keys_and_counts(hours, scope, stream_id)
+            missing = intake.missing_rows(rows, contested, kind)
             new, (count, highest) = pin_measured(
                 missing.selectExpr(*self._table.schema.names, "batch_id", "row_id AS record_id"),
                 F.count("*"),
                 F.max("row_id"),
             )
-            overview = self._overview_after(hours.table, new, scope, stream_id)
+            overview = self._overview_after(hours.table, new, counts, stream_id)
         if keep_ids:
             self._row_ids.skip_past(highest)
         added = new if keep_ids or not count else self.with_new_ids(new, count)
@@ -480,34 +484,61 @@ class SeriesStore:
         counted = _uncounted(overviews.recount(rows, self.kind))
         return series.others(self._overview.read()).unionByName(counted)
 
+    def _keys_and_counts(
+        self, hours: Lookup, scope: Scope, stream_id: str | None
+    ) -> tuple[DataFrame, DataFrame]:
+        """The contested keys, and parts of ``stored_priced`` for the series yet to be counted.
+
+        If these are most of many series, one scan gives both, so that no file is opened twice.
+        """
+        kind, keys = self.kind, list(self.kind.series)
+        to_count = scope.at_all_times()
+        if stream_id:
+            counted = self._overview.read().where(F.col(_COUNTED_BY) == stream_id)
+            to_count = self._table.scope_of(hours.table.join(counted, keys, "left_anti"))
+        priced = F.isnotnull(kind.price).cast("bigint")
+        if len(to_count.partitions) <= max(_FEW_SERIES, len(scope.partitions) // 2):
+            contested, uncounted = self._contested(hours, scope), self._table.read(to_count)
+            return contested, uncounted.select(*keys, priced.alias("stored_priced"))
+
+        spans, stored = self._offered_spans(hours), self._with_hours(scope.at_all_times())
+        if spans.is_small:
+            # Without their times, the uncontested rows of a series add up before the shuffle.
+            time = F.when(F.expr(_AMONG_OFFERED), F.col("datetime"))
+            stored = spans.attach(stored, "left").withColumn("datetime", time)
+        counts = pin(stored.groupBy(*kind.key).agg(F.sum(priced).alias("stored_priced")))
+        return counts.where("datetime IS NOT NULL"), counts
+
     def _contested(self, hours: Lookup, scope: Scope) -> DataFrame:
         """The stored rows that lie among the offered times, so that only these are shuffled."""
-        spans = hours
-        if not hours.is_small:
-            spans = Lookup(overviews.summarize_offer(hours.table, self.kind), self.kind.series)
-        stored = self._table.read(scope).withColumn("hour", period_number("datetime", HOUR))
-        return spans.prefilter(stored, F.expr("datetime BETWEEN first_offered AND last_offered"))
+        return self._offered_spans(hours).prefilter(self._with_hours(scope), F.expr(_AMONG_OFFERED))
+
+    def _offered_spans(self, hours: Lookup) -> Lookup:
+        if hours.is_small:
+            return hours
+        return Lookup(overviews.summarize_offer(hours.table, self.kind), self.kind.series)
+
+    def _with_hours(self, scope: Scope) -> DataFrame:
+        return self._table.read(scope).withColumn("hour", period_number("datetime", HOUR))
 
     def _overview_after(
-        self, hours: DataFrame, added: DataFrame, scope: Scope, stream_id: str | None
+        self, hours: DataFrame, added: DataFrame, counts: DataFrame, stream_id: str | None
     ) -> DataFrame:
         """The overview once ``added`` is appended, and which of its rows have ``changed``."""
         kind, keys = self.kind, list(self.kind.series)
         this_stream = F.lit(stream_id).cast("string")
         flags = {"listed": F.lit(True), "counted": F.col(_COUNTED_BY) == this_stream}
         listed = self._overview.read().withColumns(flags).drop(_COUNTED_BY)
-        to_count = scope.at_all_times()
-        if stream_id:
-            to_count = self._table.scope_of(hours.join(listed.where("counted"), keys, "left_anti"))
 
         # One aggregation over all that is known of each series takes the place of several joins.
         facts = (
             listed,
             hours,
-            self._table.read(to_count).selectExpr(*keys, f"{kind.price} AS stored_price"),
+            counts.select(*keys, "stored_priced"),
             added.selectExpr(*keys, f"{kind.price} AS added_price"),
         )
-        priced_before = F.expr("if(bool_or(counted), max(overview_count), count(stored_price))")
+        recounted = "nvl(sum(stored_priced), 0)"
+        priced_before = F.expr(f"if(bool_or(counted), max(overview_count), {recounted})")
         totals = overviews.summarize_offer(
             reduce(partial(DataFrame.unionByName, allowMissingColumns=True), facts),
             kind,

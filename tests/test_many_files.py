@@ -103,6 +103,32 @@ def test_a_save_lists_the_files_once(spark, store):
     assert values(store.ticks.overview()) == [("A", "EAST", 2, at(1), at(2))]
 
 
+@pytest.mark.parametrize("stream", [False, True])
+def test_a_save_into_many_series_scans_their_files_once(any_session, tmp_path, stream):
+    ticks, symbols = MarketStore(any_session, str(tmp_path)).ticks, [f"S{n:02}" for n in range(70)]
+    held = [(1, 1.0), (1, 1.0), (2, None), (500, 1.0)]
+    rows = [row(minute, symbol=name, price=price) for name in symbols for minute, price in held]
+    ticks.append(stored(any_session, TICK, rows))
+    offer = [row(n, symbol=name, batch_id=n) for name in symbols for n in (1, 2, 3)]
+    with mock.patch.object(ticks._table, "read", wraps=ticks._table.read) as read:
+        added = ticks.save_feed(feed(any_session, TICK, offer), stream=stream).added
+    assert read.call_count == 1
+    assert values(added, "symbol", "datetime") == [(name, at(3)) for name in symbols]
+    assert values(ticks.overview(), "symbol", "overview_count") == [(name, 4) for name in symbols]
+
+
+def test_small_files_share_tasks_unless_the_session_says_otherwise(spark, tmp_path):
+    usual, own = spark.newSession(), spark.newSession()
+    for session in (usual, own):
+        session.conf.set("spark.sql.files.maxPartitionBytes", "16m")
+        session.conf.set("spark.sql.files.minPartitionNum", "1")
+    own.conf.set("spark.sql.files.openCostInBytes", "16m")
+    ticks = MarketStore(usual, str(tmp_path)).ticks
+    ticks.append(stored(usual, TICK, [row(n, symbol=f"S{n % 40}") for n in range(1_200)]))
+    assert ticks.rows().rdd.getNumPartitions() == 1
+    assert MarketStore(own, str(tmp_path)).ticks.rows().rdd.getNumPartitions() == 40
+
+
 def test_replacing_a_series_does_not_open_its_old_files(spark, store):
     store.ticks.append(stored(spark, TICK, [row(1)]))
     (file,) = data_files(f"{store.root}/ticks")
