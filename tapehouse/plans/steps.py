@@ -115,11 +115,7 @@ def write_time_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the ticks, and number each series' rows by where they physically lie in its files."""
     store = unlisted_store(Inputs(spark, data_dir), TICK)
     rows, file = store.ticks.rows(["file_name", "row_index"]), [*TICK.series, "file_name"]
-    files = pin(
-        rows.groupBy(*file).agg(
-            F.min(F.struct(*TIME_ORDER)).alias("first"), F.count("*").alias("rows")
-        )
-    )
+    files = pin(_file_starts(rows, file))
     order = SlicedOrder.of(files, TICK.series, ["first"])
     offsets = order.running(files, through=Total.sum("rows"))
     placed = Lookup(offsets, file).attach(rows)
@@ -206,6 +202,13 @@ def tick_overview_delete(spark: SparkSession, data_dir: str) -> DataFrame:
     return _after_deletes(Inputs(spark, data_dir), TICK)
 
 
+def _file_starts(rows: DataFrame, file: list[str]) -> DataFrame:
+    """Each file's number of ``rows``, and the time and id of the one that lies ``first`` in it."""
+    # For the minimum of a struct, each task would have to sort all the rows that it reads.
+    first = F.struct(*(F.min(F.when(F.col("row_index") == 0, F.col(n))) for n in TIME_ORDER))
+    return rows.groupBy(*file).agg(first.alias("first"), F.count("*").alias("rows"))
+
+
 def _offered(inputs: Inputs, kind: Kind) -> DataFrame:
     screened = intake.screen(inputs.feed(kind), kind, inputs.exchange_codes())
     return intake.conform(screened.accepted, kind)

@@ -14,6 +14,7 @@ from tapehouse import TICK, MarketStore, SeriesStore, minute_number
 from tapehouse.functions.times import MINUTE, period_number
 from tapehouse.operators.keyed import first_per_key
 from tapehouse.operators.ordering import SlicedOrder
+from tapehouse.plans import steps
 from tapehouse.runtime import CHECKPOINT_DIR, run_together, scratch_path, shared_folder
 from tapehouse.sources.folder import Folder
 from tapehouse.sources.inputs import SCHEMAS, Inputs
@@ -138,6 +139,13 @@ def test_a_larger_write_takes_more_tasks_rather_than_larger_ones(spark, row_coun
     assert row_count / tasks + rows_per_file(row_count) < 1_000_000
 
 
+def test_the_starts_of_files_are_found_without_sorting_their_rows(spark, store):
+    store.ticks.append(stored(spark, TICK, [row(2), row(1), row(1)]))
+    files = steps._file_starts(store.ticks.rows(["file_name", "row_index"]), ["file_name"])
+    assert "Sort" not in files._jdf.queryExecution().executedPlan().toString()
+    assert values(files, "first", "rows") == [((at(1), 1), 3)]
+
+
 def test_saving_one_row_takes_few_jobs(spark, store):
     store.ticks.save(feed(spark, TICK, [row(1)]))
     context = spark.sparkContext
