@@ -279,3 +279,12 @@ def test_sql_binds_values_as_data_and_restores_the_sessions_views(spark, store):
     assert values(found) == [(at(1),)]
     assert spark.table("bars").count() == 5 and not spark.catalog.tableExists("ticks")
     spark.catalog.dropTempView("bars")
+
+
+def test_rows_saved_after_an_id_are_what_the_store_gained(spark, store):
+    ticks = store.ticks
+    ticks.append(stored(spark, TICK, [row(5, row_id=70), row(6, row_id=None)]))
+    ticks.save(feed(spark, TICK, [row(1), row(5), row(9)]))
+    ticks.compact()
+    assert values(ticks.rows_saved_after(70), "datetime") == [(at(1),), (at(9),)]
+    assert values(ticks.rows_saved_after(None), "row_id") == [(70,), (71,), (72,)]
