@@ -56,3 +56,25 @@ def test_copies_of_texts_are_made_a_share_at_a_time_and_no_link_is_lost(spark, m
     found = classes(spark, 40, lambda some, others: some + others == 40, 20)
     assert found == [[low, 40 - low] for low in range(1, 20)]
     assert len(steps) == 2 and all(max(shares) < sum(shares) for shares in steps)
+
+
+def test_a_pair_that_shares_many_buckets_is_not_verified_in_each(spark):
+    checks = spark.sparkContext.accumulator(0)
+
+    def prepare(texts):
+        def sum_to_forty(some, others):
+            checks.add(len(some))
+            return np.array(texts, int)[[some, others]].sum(axis=0) == 40
+
+        return sum_to_forty
+
+    found = similarity_classes(
+        spark.range(40).withColumns({"size": F.lit(1), "sketch": F.lit(bytes(8))}),
+        F.expr("filter(sequence(-6L, 6L), bucket -> pmod(bucket + id, 3) > 0)"),
+        Similarity(0, 1.0, prepare),
+        lambda rows: rows.selectExpr("id", "string(id) AS text"),
+        256,
+    )
+    groups = found.groupBy("component").agg(F.sort_array(F.collect_list("id")).alias("ids"))
+    assert sorted(row.ids for row in groups.collect()) == [[low, 40 - low] for low in range(1, 20)]
+    assert checks.value < 1.5 * (40 * 39 // 2)
